@@ -1,6 +1,4 @@
-"""Names, comparison forms and keys as text."""
-
-from collections.abc import Iterable
+"""Names, and the forms in which typed text is compared."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,9 +22,3 @@ def folded(text: Column | str) -> Column:
 def squeezed(text: Column | str) -> Column:
     """Lower-case text without any spaces; null if nothing is left."""
     return null_if_empty(F.replace(F.lower(text), F.lit(" ")))
-
-
-def key_text(columns: Iterable[str]) -> Column:
-    """A key of any width as one value: its parts separated by '|', with nothing for a null."""
-    parts = ", ".join(f"coalesce(CAST(`{column}` AS STRING), '')" for column in columns)
-    return F.expr(f"concat_ws('|', {parts})")

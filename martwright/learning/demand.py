@@ -65,7 +65,8 @@ def forecast_demand(history: DataFrame, catalogue: DataFrame, origin: int, horiz
     sold = history.groupBy("product_number", "family").agg(
         F.min("month").alias("month"), _stable(F.sum(_weight(origin) * F.col("units"))).alias("sold")
     )
-    levels = sold.join(exposures, ["family", "month"]).selectExpr("product_number", "try_divide(sold, exposure) AS level")
+    levels = sold.join(exposures, ["family", "month"])
+    levels = levels.selectExpr("product_number", "try_divide(sold, exposure) AS level")
 
     months = F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + horizon)))
     wanted = lookup(catalogue, levels, "product_number").withColumn("month", months)
@@ -105,5 +106,5 @@ def _weight(origin: int) -> Column:
 
 
 def _stable(value: Column) -> Column:
-    """Round away the noise that the order of adding doubles leaves."""
+    """Drop the last digits, where the order of adding doubles shows."""
     return F.round(value, 6)

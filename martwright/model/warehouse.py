@@ -339,15 +339,10 @@ VERSIONED_DIMENSIONS = (DIM_CUSTOMER_SITE, DIM_CUSTOMER_CONTACT, DIM_SALES_BRANC
 LABEL_DIMENSIONS = (DIM_ORDER_METHOD, DIM_RETURN_REASON, DIM_SATISFACTION_TYPE, DIM_COURSE)
 CURRENT_DIMENSIONS = (DIM_PRODUCT, *LABEL_DIMENSIONS)
 CALENDAR_DIMENSIONS = (DIM_YEAR, DIM_MONTH_YEAR, DIM_DATE)
-FACTS = (
-    FACT_ORDER_DETAILS,
-    FACT_RETURNED_ITEM,
-    FACT_PRODUCT_FORECAST,
-    FACT_INVENTORY_LEVELS,
-    FACT_SALES_TARGET,
-    FACT_SATISFACTION,
-    FACT_TRAINING,
-)
+PERIODIC_FACTS = (FACT_PRODUCT_FORECAST, FACT_INVENTORY_LEVELS, FACT_SALES_TARGET, FACT_SATISFACTION, FACT_TRAINING)
+FACTS = (FACT_ORDER_DETAILS, FACT_RETURNED_ITEM, *PERIODIC_FACTS)
+
+# Every table comes after those that it refers to.
 WAREHOUSE_TABLES = {
     spec.name: spec for spec in (*VERSIONED_DIMENSIONS, *CURRENT_DIMENSIONS, *CALENDAR_DIMENSIONS, *FACTS)
 }

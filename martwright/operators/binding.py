@@ -29,13 +29,18 @@ def bind_by_name(rows: DataFrame, spec: TableSpec) -> DataFrame:
         raise BindingError(f"{spec.name} has no column {', '.join(unknown)}")
     if len(set(names)) < len(names):
         raise BindingError(f"the source of {spec.name} names a column twice")
-    omitted = {name: F.lit(None).cast(field.type) for name, field in spec.fields.items() if name not in names}
-    return rows.toDF(*names).withColumns(omitted).select(spec.columns)
+    return rows.selectExpr(
+        *(
+            f"`{name}` AS `{name}`" if name in names else f"CAST(NULL AS {field.type}) AS `{name}`"
+            for name, field in spec.fields.items()
+        )
+    )
 
 
-def as_declared(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Project rows that are known to fit onto the table's columns and types."""
-    return rows.selectExpr(*(f"CAST(`{name}` AS {field.type}) AS `{name}`" for name, field in spec.fields.items()))
+def as_declared(rows: DataFrame, spec: TableSpec, lenient: bool = False) -> DataFrame:
+    """Project rows onto the table's columns and types. If ``lenient``, a value that does not fit is null."""
+    cast = "TRY_CAST" if lenient else "CAST"
+    return rows.selectExpr(*(f"{cast}(`{name}` AS {field.type}) AS `{name}`" for name, field in spec.fields.items()))
 
 
 def coerce_types(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:

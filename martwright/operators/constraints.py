@@ -1,26 +1,22 @@
 """Declared constraints as queries that return what breaks them.
 
-The functions that take several tables stack all their keys into one narrow frame, so that a whole
-schema is checked with a few shuffles rather than a few per constraint. Keys are counted before they
-are shuffled, so a hot key costs no more than any other. They return *findings*, with the columns
-``table_name``, ``rule``, ``column_name``, ``key_text`` and ``row_count``.
+Most return *findings*, with the columns ``table_name``, ``column_name``, ``rule``, ``key_text`` and
+``row_count``, so that the results of all checks can be stacked, counted and stored together.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.text import key_text
 from martwright.model.spec import MONEY, ForeignKey, TableSpec
 from martwright.operators.history import BEGINNING
 from martwright.operators.joins import union_all
 
 Tables = Mapping[TableSpec, DataFrame]
 Link = tuple[TableSpec, ForeignKey]
-_KeyColumns = tuple[TableSpec, Sequence[str]]
 
 
 @dataclass(frozen=True)
@@ -64,6 +60,14 @@ def declared_rules(spec: TableSpec) -> list[Rule]:
     ]
 
 
+def count_broken(rules: Sequence[Rule]) -> Column:
+    """Aggregate, as an array, the number of rows that break each rule.
+
+    Observed while a table is written, this tells which rules are worth a second scan to list the rows.
+    """
+    return F.expr(f"CAST(array({', '.join(f'count_if({rule.broken})' for rule in rules)}) AS ARRAY<BIGINT>)")
+
+
 def broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Repeat each row once per rule that it breaks, in a single scan.
 
@@ -72,88 +76,104 @@ def broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
 
     def describe(rule: Rule) -> str:
-        lengths = "int(NULL), int(NULL)"
-        if rule.max_length is not None:
-            lengths = f"{rule.max_length}, length(`{rule.column}`)"
+        lengths = f"{rule.max_length}, length(`{rule.column}`)" if rule.max_length else "int(NULL), int(NULL)"
         return f"{rule.broken}, '{rule.name}', '{rule.column}', {lengths}"
 
-    cases = ", ".join(map(describe, rules))
-    return (
-        rows.where(" OR ".join(f"({rule.broken})" for rule in rules))
-        .selectExpr("*", f"stack({len(rules)}, {cases}) AS (_broken, rule, column_name, allowed, actual)")
-        .where("_broken")
-        .drop("_broken")
-    )
-
-
-def repeated_keys(rows: DataFrame, key: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """The keys that several rows of one ``scope`` hold, with ``row_count``. A null never conflicts."""
-    counted = rows.dropna(subset=list(key)).groupBy(*scope, *key).agg(F.count("*").alias("row_count"))
-    return counted.where(F.col("row_count") > 1)
+    offending = rows.where(" OR ".join(f"({rule.broken})" for rule in rules))
+    cases = _stack(map(describe, rules), "_broken, rule, column_name, allowed, actual")
+    return offending.selectExpr("*", cases).where("_broken").drop("_broken")
 
 
 def rule_findings(table_name: str, rows: DataFrame, key: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """One finding per value that breaks a rule, located by its row's key."""
-    return broken_rules(rows, rules).select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        "rule",
-        key_text(key).alias("key_text"),
-        F.lit(1).alias("row_count"),
+    return broken_rules(rows, rules).selectExpr(
+        f"'{table_name}' AS table_name", "column_name", "rule", f"{_key_text(key)} AS key_text", "1L AS row_count"
     )
 
 
-def value_findings(tables: Tables) -> list[DataFrame]:
-    """The ``rule_findings`` of each table that declares any rules."""
-    return [
-        rule_findings(spec.name, rows, spec.key, rules)
-        for spec, rows in tables.items()
-        if (rules := declared_rules(spec))
-    ]
-
-
-def key_findings(tables: Tables) -> DataFrame:
-    """Primary keys that are 'repeated', and those with a 'null_in_key', which never conflict."""
-    keys = [(spec, spec.key) for spec in tables]
-    counted = _count(_stack_keys(tables, keys), "_complete").where("row_count > 1 OR NOT _complete")
-    return _as_findings(counted, keys, F.when(F.col("_complete"), "repeated").otherwise("null_in_key"))
+def repeated_keys(rows: DataFrame, key: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """The keys that several rows of one ``scope`` hold, with ``row_count``. A null never conflicts."""
+    counted = rows.dropna(subset=list(key)).groupBy(*scope, *key).agg(F.count("*").alias("row_count"))
+    return counted.where(F.col("row_count") > 1)
 
 
-def declared_links(tables: Tables) -> list[Link]:
+def declared_links(tables: Iterable[TableSpec]) -> list[Link]:
     """The foreign keys of the given tables whose parent is among them too."""
-    names = {spec.name for spec in tables}
-    return [(spec, key) for spec in tables for key in spec.foreign_keys if key.parent in names]
+    specs = {spec.name: spec for spec in tables}
+    return [(spec, key) for spec in specs.values() for key in spec.foreign_keys if key.parent in specs]
+
 
+def key_findings(tables: Tables, unique: Iterable[TableSpec] = (), links: Sequence[Link] = ()) -> DataFrame:
+    """Check the primary keys of the ``unique`` tables and the foreign keys in ``links``.
 
-def missing_parents(tables: Tables, links: Sequence[Link]) -> DataFrame:
-    """One 'missing_parent' finding per foreign key and value that its parent lacks.
+    A primary key may be 'repeated' or have a 'null_in_key', which never conflicts. A foreign key
+    without a null in it may have a 'missing_parent', named in ``parent_table``.
 
-    Adds ``parent_table``. A foreign key with a null in it passes.
+    Each table is scanned once and nothing is joined. Every row emits the key that it holds and those
+    that it refers to, and a single aggregation counts the holders and the users of each value. Hot
+    keys are folded before that shuffle.
     """
     specs = {spec.name: spec for spec in tables}
-    children = [(spec, key.columns) for spec, key in links]
-    parents = [(specs[key.parent], key.parent_columns) for _, key in links]
-    used = _count(_stack_keys(tables, children).where("_complete"))
-    missing = used.join(_stack_keys(tables, parents).where("_complete"), ["_key", "key_text"], "left_anti")
-    parent_table = _label([key.parent for _, key in links]).alias("parent_table")
-    return _as_findings(missing, children, F.lit("missing_parent"), parent_table)
+    primary = [(spec, spec.key) for spec in unique]
+    users = {held: [] for held in primary}
+    for child, key in links:
+        users.setdefault((specs[key.parent], key.parent_columns), []).append((child, key.columns))
+
+    # Role 0 holds a key; the roles from 1 are the foreign keys that use it.
+    emitted, outcomes = defaultdict(list), []
+    for number, (held, referring) in enumerate(users.items()):
+        for role, (spec, columns) in enumerate([held, *referring]):
+            emitted[spec].append(f"{number}, {role}, {_key_text(columns)}, {_is_complete(columns)}")
+            place = f"'{spec.name}', '{','.join(columns)}', _rows_{role}"
+            if role:
+                fault = f"_rows_0 = 0 AND _rows_{role} > 0, 'missing_parent', '{held[0].name}'"
+            elif held in primary:
+                fault = "_rows_0 > 0, if(_complete, 'repeated', 'null_in_key'), string(NULL)"
+            else:
+                continue
+            outcomes.append(f"_key = {number} AND {fault}, {place}")
+
+    values = union_all(
+        [tables[spec].selectExpr(_stack(cells, "_key, _role, key_text, _complete")) for spec, cells in emitted.items()]
+    )
+    roles = range(max(map(len, users.values())) + 1)
+    return (
+        values.where("_complete OR _role = 0")
+        .groupBy("_key", "key_text", "_complete")
+        .agg(*(F.expr(f"count_if(_role = {role}) AS _rows_{role}") for role in roles))
+        .where("_rows_0 <> 1 OR NOT _complete")
+        .selectExpr("key_text", _stack(outcomes, "_found, rule, parent_table, table_name, column_name, row_count"))
+        .where("_found")
+        .drop("_found")
+    )
 
 
 def count_orphan_rows(tables: Tables, links: Sequence[Link], findings: DataFrame) -> DataFrame:
-    """Per ``table_name``, the ``orphan_rows`` behind the findings of ``missing_parents``.
+    """Per ``table_name``, the ``orphan_rows`` behind the 'missing_parent' findings.
 
     A row with several missing parents counts once. Rows are told apart by the values of all their
     foreign keys, since their primary keys may be repeated or null.
     """
-    children = [(spec, key.columns) for spec, key in links]
-    uses = _stack_keys(tables, children, with_row_identity=True).where("_complete")
-    missing = findings.where(F.col("rule") == "missing_parent")
-    orphans = uses.select(*_labels(children), "key_text", "_row").join(
-        missing, ["table_name", "column_name", "key_text"], "left_semi"
-    )
+    foreign_keys = defaultdict(list)
+    for child, key in links:
+        foreign_keys[child].append(key.columns)
+
+    def uses(child: TableSpec) -> DataFrame:
+        cells = (f"'{','.join(columns)}', {_key_text(columns)}" for columns in foreign_keys[child])
+        identity = _key_text([column for columns in foreign_keys[child] for column in columns])
+        return tables[child].selectExpr(
+            f"'{child.name}' AS table_name", f"{identity} AS _row", _stack(cells, "column_name, key_text")
+        )
+
+    value = ["table_name", "column_name", "key_text"]
+    missing = findings.where("rule = 'missing_parent'").select(value)
     return (
-        orphans.groupBy("table_name", "_row")
-        .agg(F.expr("count(*) div count(DISTINCT column_name)").alias("row_count"))
+        union_all([uses(child) for child in foreign_keys])
+        .join(missing, value)
+        .groupBy("table_name", "_row", "column_name")
+        .count()
+        .groupBy("table_name", "_row")
+        .agg(F.max("count").alias("row_count"))
         .groupBy("table_name")
         .agg(F.sum("row_count").alias("orphan_rows"))
     )
@@ -175,49 +195,25 @@ def interval_findings(tables: Tables) -> DataFrame:
     start, end = F.col("valid_from"), F.col("valid_till")
     starts_well = F.coalesce(F.lag(start).over(timeline) < start, start == BEGINNING, F.lit(False))
     ends_well = end.eqNullSafe(F.lead(start).over(timeline))
+    faulty = versions.withColumn("_sound", starts_well & ends_well).where("NOT _sound")
     return (
-        versions.withColumn("_sound", starts_well & ends_well)
-        .where("NOT _sound")
-        .groupBy("table_name", key_text(["code"]).alias("key_text"))
-        .agg(F.count("*").alias("row_count"))
-        .withColumns({"rule": F.lit("bad_interval"), "column_name": F.lit("valid_from,valid_till")})
+        faulty.groupBy("table_name", "code")
+        .count()
+        .selectExpr("table_name", "'bad_interval' AS rule", "string(code) AS key_text", "count AS row_count")
     )
 
 
-def _stack_keys(tables: Tables, keys: Sequence[_KeyColumns], with_row_identity: bool = False) -> DataFrame:
-    """One row per table row and key, which ``_key`` identifies by position. Scans each table once."""
-    numbers = defaultdict(list)
-    for number, (spec, _) in enumerate(keys):
-        numbers[spec].append(number)
+def _stack(rows: Iterable[str], columns: str) -> str:
+    """SQL that turns one row into several, each given as its comma-separated expressions."""
+    rows = list(rows)
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"
 
-    def stack(spec: TableSpec) -> DataFrame:
-        cells = []
-        for number in numbers[spec]:
-            columns = keys[number][1]
-            complete = F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
-            cells += [F.lit(number), key_text(columns), complete]
-        stacked = [F.stack(F.lit(len(numbers[spec])), *cells).alias("_key", "key_text", "_complete")]
-        if with_row_identity:
-            stacked.append(key_text(name for number in numbers[spec] for name in keys[number][1]).alias("_row"))
-        return tables[spec].select(stacked)
 
-    return union_all([stack(spec) for spec in numbers])
-
-
-def _count(stacked: DataFrame, *extra: str) -> DataFrame:
-    return stacked.groupBy("_key", "key_text", *extra).agg(F.count("*").alias("row_count"))
-
-
-def _label(names: Sequence[str]) -> Column:
-    return F.expr(f"elt(_key + 1, {', '.join(map(repr, names))})")
-
-
-def _labels(keys: Sequence[_KeyColumns]) -> list[Column]:
-    return [
-        _label([spec.name for spec, _ in keys]).alias("table_name"),
-        _label([",".join(columns) for _, columns in keys]).alias("column_name"),
-    ]
+def _key_text(columns: Sequence[str]) -> str:
+    """SQL for a key of any width as one value: its parts separated by '|', with nothing for a null."""
+    parts = ", ".join(f"coalesce(string(`{column}`), '')" for column in columns)
+    return f"concat_ws('|', {parts})"
 
 
-def _as_findings(counted: DataFrame, keys: Sequence[_KeyColumns], rule: Column, *extra: Column) -> DataFrame:
-    return counted.select(*_labels(keys), rule.alias("rule"), "key_text", "row_count", *extra)
+def _is_complete(columns: Sequence[str]) -> str:
+    return " AND ".join(f"`{column}` IS NOT NULL" for column in columns)

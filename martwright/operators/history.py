@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.storage.scratch import materialize
+
 BEGINNING = datetime.date(1900, 1, 1)
 
 
@@ -118,7 +120,7 @@ def diff_snapshots(snapshots: DataFrame, series: str, key: str) -> DataFrame:
         "_previous_extract": F.lag("extract_date").over(by_date),
         "_next_extract": F.lead("extract_date").over(by_date),
     }
-    extracts = snapshots.select(series, "extract_date").distinct().withColumns(neighbours)
+    extracts = materialize(snapshots.select(series, "extract_date").distinct().withColumns(neighbours), "extracts")
 
     timeline = Window.partitionBy(series, key).orderBy("extract_date")
     sightings = snapshots.select(series, key, "extract_date", F.struct(*attributes).alias("_state"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.model.spec import INT, LONG, TEXT, TIMESTAMP, TableSpec
-from martwright.operators.binding import bind_by_name
 from martwright.session import small_frame
 from martwright.storage.namespace import Namespace
 
@@ -95,9 +94,9 @@ class Run:
     @classmethod
     def resume(cls, target: Namespace) -> "Run":
         """The next attempt at the last refresh if it never finished, or else a new run."""
-        history = target.audit.read_if_present(LOAD_AUDIT)
-        last = history and history.where("source IS NULL").orderBy(F.desc("logged_at")).first()
-        if not last or last.status == "finished":
+        target.audit.create([LOAD_AUDIT])
+        last = target.audit.read(LOAD_AUDIT).where("source IS NULL").orderBy(F.desc("logged_at")).first()
+        if last is None or last.status == "finished":
             return cls(target)
         return cls(target, last.run_id, last.attempt + 1)
 
@@ -108,7 +107,7 @@ class Run:
     def record_rows(self, spec: TableSpec, rows: DataFrame) -> None:
         """Append any number of rows to an audit table, stamped with this attempt."""
         stamp = {"run_id": F.lit(self.run_id), "attempt": F.lit(self.attempt), "logged_at": F.now()}
-        self.target.audit.append(spec, bind_by_name(rows.withColumns(stamp), spec))
+        self.target.audit.append(spec, rows.withColumns(stamp))
 
     def recorded(self, spec: TableSpec) -> DataFrame:
         """What this attempt has appended to an audit table, without the stamp."""

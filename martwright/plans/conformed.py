@@ -109,9 +109,9 @@ def product_lines(source: SourceTables) -> DataFrame:
 def merge_customer_sites(spark: SparkSession, source: Source) -> DataFrame:
     """One current record per site from the CRM and sales lists, showing which of them know it."""
     source = open_source(spark, source)
-    return merge_sites(source.table("customer_store"), source.table("retailer_site")).select(
-        "site_code", "pk_customer_store", "pk_retailer_site", "customer_code", *ADDRESS, "country_code", "active_indicator"
-    )
+    sites = merge_sites(source.table("customer_store"), source.table("retailer_site"))
+    codes = ("site_code", "pk_customer_store", "pk_retailer_site", "customer_code")
+    return sites.select(*codes, *ADDRESS, "country_code", "active_indicator")
 
 
 def pivot_age_bands(spark: SparkSession, source: Source) -> DataFrame:

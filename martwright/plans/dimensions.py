@@ -17,6 +17,7 @@ from martwright.plans import conformed
 from martwright.plans.stored_history import LoadWindow, extend_history
 from martwright.session import once_per_key, small_frame
 from martwright.sources.base import SourceTables
+from martwright.storage.namespace import Namespace
 from martwright.storage.scratch import materialize
 
 # Gives the members of a dimension, without its unknown member.
@@ -111,6 +112,11 @@ def derived_dimensions(source: SourceTables) -> Dimensions:
     return members
 
 
+def stored_dimensions(warehouse: Namespace) -> Dimensions:
+    """The dimensions as a warehouse has published them at the moment that they are asked for."""
+    return lambda spec: without_unknown_member(spec, warehouse.read(spec))
+
+
 def with_unknown_member(spec: TableSpec, members: DataFrame) -> DataFrame:
     """Add the member that facts point at when they find no other, if the dimension has one.
 

@@ -18,10 +18,11 @@ from martwright.model.spec import LONG, TEXT, TableSpec
 from martwright.model.staging import STAGING_TABLES
 from martwright.operators.binding import as_declared
 from martwright.operators.history import lookup_version
-from martwright.operators.joins import UNKNOWN_MEMBER, flatten_snowflake, lookup, resolve_member, splittable
+from martwright.operators.joins import UNKNOWN_MEMBER, lookup, resolve_member
 from martwright.plans.dimensions import Dimensions, derived_dimensions
 from martwright.plans.orders import with_amounts, with_order_date
 from martwright.sources.base import SourceTables
+from martwright.storage.scratch import materialize
 
 # Per versioned dimension of an order: the header's code for it, and the column for the version's start.
 _ORDER_ROLES = {
@@ -51,9 +52,9 @@ def rejects_table(fact: TableSpec) -> TableSpec:
 
 
 def fact_rows(fact: TableSpec, source: SourceTables, dimensions: Dimensions) -> FactRows:
-    """Derive a fact from its input table and the members of its dimensions."""
+    """Derive a fact from its input table and its dimensions. An amount too large for its column is null."""
     rows = _BUILDERS[fact](source.table(input_table(fact).name), source, dimensions)
-    return FactRows(as_declared(rows.accepted, fact), rows.rejected)
+    return FactRows(as_declared(rows.accepted, fact, lenient=True), rows.rejected)
 
 
 def derived_fact(fact: TableSpec, source: SourceTables, dimensions: Dimensions | None = None) -> DataFrame:
@@ -61,7 +62,9 @@ def derived_fact(fact: TableSpec, source: SourceTables, dimensions: Dimensions |
     return fact_rows(fact, source, dimensions or derived_dimensions(source)).accepted
 
 
-def with_version(rows: DataFrame, spec: TableSpec, dimensions: Dimensions, code: str, date: str, start: str) -> DataFrame:
+def with_version(
+    rows: DataFrame, spec: TableSpec, dimensions: Dimensions, code: str, date: str, start: str
+) -> DataFrame:
     """Add the surrogate key and, as ``start``, the first day of member ``code``'s version on ``date``."""
     (surrogate,) = spec.key
     take = {surrogate: surrogate, start: "valid_from"}
@@ -76,11 +79,15 @@ def _with_order_context(headers: DataFrame, dimensions: Dimensions) -> DataFrame
     return orders
 
 
-def _with_line_measures(lines: DataFrame, source: SourceTables, dimensions: Dimensions) -> DataFrame:
-    """Add product and measures to lines that have their order's context, or lack an order."""
+def _with_product(lines: DataFrame, source: SourceTables, dimensions: Dimensions) -> DataFrame:
     margins = source.table("product").select("product_number", to_money("margin").alias("margin"))
     products = dimensions(model.DIM_PRODUCT).select("product_number", "product_image")
-    products = splittable(lookup(products, margins, "product_number"))
+    products = materialize(lookup(products, margins, "product_number"), "margins")
+    return resolve_member(lines, products, "product_number")
+
+
+def _with_measures(lines: DataFrame) -> DataFrame:
+    """Finish lines that have their order's context; those without an order get unknown members."""
     measures = {
         "order_code": F.col("order_detail_code"),
         "unit_cost": from_cents("cost_cents"),
@@ -91,34 +98,30 @@ def _with_line_measures(lines: DataFrame, source: SourceTables, dimensions: Dime
         "profit": from_cents("profit_cents"),
     }
     order_keys = ["order_method_code", *(spec.key[0] for spec in _ORDER_ROLES)]
-    resolved = resolve_member(lines, products, "product_number").fillna(UNKNOWN_MEMBER, order_keys)
-    return with_amounts(resolved).withColumns(measures)
+    return with_amounts(lines.fillna(UNKNOWN_MEMBER, order_keys)).withColumns(measures)
 
 
 def _order_details(lines: DataFrame, source: SourceTables, dimensions: Dimensions) -> FactRows:
-    # Versions are looked up once per order, before the join multiplies orders by their lines.
+    # Versions are looked up once per order, and orders are joined last, so the wide rows are never shuffled.
+    lines = _with_product(lines, source, dimensions)
     orders = _with_order_context(source.table("order_header"), dimensions)
-    return FactRows(_with_line_measures(lookup(lines, orders, "order_number"), source, dimensions))
+    return FactRows(_with_measures(lookup(lines, orders, "order_number")))
 
 
 def _returned_item(returns: DataFrame, source: SourceTables, dimensions: Dimensions) -> FactRows:
     # Few lines come back, so their versions and measures are derived again for those lines alone.
     # That is far cheaper than shuffling the wide order fact to find them.
     reasons = dimensions(model.DIM_RETURN_REASON).select("return_reason_code")
-    lines = flatten_snowflake(
-        resolve_member(returns, reasons, "return_reason_code"),
-        (source.table("order_details"), "order_detail_code"),
-        (source.table("order_header"), "order_number"),
-    )
-    measured = _with_line_measures(_with_order_context(lines, dimensions), source, dimensions)
-    dated = measured.withColumn("return_date", parse_date("return_date"))
-    return FactRows(dated.withColumns(date_parts("return_date", "return_")))
+    returns = returns.withColumn("return_date", parse_date("return_date"))
+    returns = resolve_member(returns, reasons, "return_reason_code")
+    lines = _with_product(lookup(returns, source.table("order_details"), "order_detail_code"), source, dimensions)
+    lines = _with_order_context(lookup(lines, source.table("order_header"), "order_number"), dimensions)
+    return FactRows(_with_measures(lines).withColumns(date_parts("return_date", "return_")))
 
 
 def _product_forecast(forecasts: DataFrame, _: SourceTables, dimensions: Dimensions) -> FactRows:
     rows = _flag_listed(forecasts, model.DIM_PRODUCT, dimensions)
-    tests = {"unknown_product": F.col("is_listed"), **_period_tests("year", "month")}
-    return _screen(rows, tests, expected_volume=to_money("expected_volume"))
+    return _screen(rows, {"unknown_product": F.col("is_listed"), **_period_tests("year", "month")})
 
 
 def _inventory_levels(counts: DataFrame, _: SourceTables, dimensions: Dimensions) -> FactRows:
@@ -134,7 +137,7 @@ def _sales_target(targets: DataFrame, _: SourceTables, dimensions: Dimensions) -
         **_period_tests("sales_year", "sales_period"),
         "unknown_employee": F.isnotnull("staff_from"),
     }
-    return _screen(rows, tests, sales_target=to_money("sales_target"))
+    return _screen(rows, tests)
 
 
 def _satisfaction(ratings: DataFrame, _: SourceTables, dimensions: Dimensions) -> FactRows:
@@ -171,15 +174,12 @@ def _period_tests(year: str, month: str) -> dict[str, Column]:
     return {"invalid_year": is_valid_year(year), "invalid_month": is_valid_month(month)}
 
 
-def _screen(rows: DataFrame, tests: Mapping[str, Column], **conversions: Column) -> FactRows:
+def _screen(rows: DataFrame, tests: Mapping[str, Column]) -> FactRows:
     """Accept the rows that pass all tests; the name of the first that fails is the others' reason."""
     reason = F.coalesce(*(F.when(~passes.eqNullSafe(True), name) for name, passes in tests.items()))
     copies = F.col("row_count") if "row_count" in rows.columns else F.lit(1)
     set_aside = {"reason": F.coalesce(reason, F.lit("repeated")), "row_count": copies - reason.isNull().cast("int")}
-    return FactRows(
-        accepted=rows.where(reason.isNull()).withColumns(conversions),
-        rejected=rows.withColumns(set_aside).where("row_count > 0"),
-    )
+    return FactRows(rows.where(reason.isNull()), rejected=rows.withColumns(set_aside).where("row_count > 0"))
 
 
 _BUILDERS: Mapping[TableSpec, Callable[[DataFrame, SourceTables, Dimensions], FactRows]] = {

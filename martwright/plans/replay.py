@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from martwright.model.spec import DATE, TableSpec
 from martwright.model.staging import DATABASES, STAGING_TABLES, SYSTEM_OF
-from martwright.operators.constraints import key_findings, value_findings
+from martwright.operators.constraints import key_findings
 from martwright.operators.joins import lookup, union_all
 from martwright.plans.audit import LOAD_AUDIT, Run
-from martwright.plans.database_load import FATAL_FINDINGS
+from martwright.plans.database_load import FATAL_FINDINGS, flag_findings
 from martwright.plans.publication import FATAL_COUNTS, CheckedSource
 from martwright.session import in_parallel, side_by_side
 from martwright.sources.landing import DATED_POOLS, Landing, tables_in
@@ -77,11 +77,11 @@ def _copy_extracts(staging: Namespace, landing: Landing, name: str) -> Draft:
 def _check_extracts(copies: Mapping[str, Draft]) -> _Counts:
     tables = {draft.spec: draft.rows for draft in copies.values()}
     extract = ["table_name", "extract_date"]
-    sizes = union_all([rows.selectExpr(f"'{spec.name}' AS table_name", "extract_date") for spec, rows in tables.items()])
-    findings = union_all([key_findings(tables), *value_findings(tables)])
+    labelled = [rows.selectExpr(f"'{spec.name}' AS table_name", "extract_date") for spec, rows in tables.items()]
+    findings = union_all([key_findings(tables, unique=tables), *flag_findings(tables)])
     findings = findings.withColumn("extract_date", F.substring_index("key_text", "|", 1).cast("date"))
     checked = lookup(
-        sizes.groupBy(extract).agg(F.count("*").alias("rows_read")),
+        union_all(labelled).groupBy(extract).agg(F.count("*").alias("rows_read")),
         findings.groupBy(extract).agg(*map(F.expr, FATAL_FINDINGS)),
         extract,
     )

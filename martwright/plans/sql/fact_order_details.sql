@@ -1,7 +1,8 @@
 -- The order fact; each version shows by its first day rather than its surrogate key.
 -- uses: priced_lines, dim_customer_site, dim_customer_contact, dim_sales_representative, dim_sales_branch
 WITH lines AS (
-    SELECT *, ((unit_price - unit_sale_price) * 100::HUGEINT)::HUGEINT AS off, (unit_price * 100::HUGEINT)::HUGEINT AS list
+    SELECT *, ((unit_price - unit_sale_price) * 100::HUGEINT)::HUGEINT AS off,
+        (unit_price * 100::HUGEINT)::HUGEINT AS list
     FROM priced_lines
 )
 SELECT order_detail_code AS order_code, order_number, coalesce(p.product_number, -1) AS product_number, retailer_name,

@@ -3,14 +3,15 @@
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.model import warehouse as model
-from martwright.model.spec import MONEY
+from martwright.model.spec import MONEY, TableSpec
 from martwright.operators import constraints
-from martwright.operators.joins import union_all
+from martwright.operators.joins import UNKNOWN_MEMBER, union_all
 from martwright.plans.audit import FINDINGS, Run
 from martwright.plans.dimensions import without_unknown_member
 from martwright.plans.facts import input_table
@@ -27,13 +28,28 @@ BOUND_RULES = ("too_long", "too_large")
 
 @dataclass(frozen=True)
 class BuiltTable:
-    """A written warehouse table. A fact also has the size of its input, and perhaps rejects."""
+    """A table written with ``write_metrics``. A fact also has the size of its input, and perhaps rejects."""
 
     draft: Draft
     input_rows: int | None = None
     rejects: Draft | None = None
 
 
+def write_metrics(spec: TableSpec) -> dict[str, Column]:
+    """What validation needs counted while a table is written, which spares it a scan."""
+    is_added = "is_unknown" if "is_unknown" in spec.fields else "false"
+    unresolved = [
+        f"{key.columns[0]} = {UNKNOWN_MEMBER}"
+        for key in spec.foreign_keys
+        if spec not in model.PERIODIC_FACTS and "is_unknown" in model.WAREHOUSE_TABLES[key.parent].fields
+    ]
+    return {
+        "added_members": F.expr(f"count_if({is_added})"),
+        "unknown_rows": F.expr(f"count_if(NOT {is_added} AND ({' OR '.join(unresolved) or 'false'}))"),
+        "rules_broken": constraints.count_broken(constraints.declared_rules(spec)),
+    }
+
+
 def validate(run: Run, built: Sequence[BuiltTable], source: SourceTables) -> list[dict]:
     """Check the written tables, record the findings, and return one audit record per table.
 
@@ -42,38 +58,59 @@ def validate(run: Run, built: Sequence[BuiltTable], source: SourceTables) -> lis
     """
     tables = {table.draft.spec: table.draft.rows for table in built}
     links = constraints.declared_links(tables)
-    findings, size = materialize_measuring(_find(tables, links, source), "findings", findings=F.count("*"))
+    results = side_by_side(
+        source.spark,
+        lambda: _evaluate([_key_findings(tables, links)]),
+        lambda: _evaluate(_interval_findings(tables)),
+        lambda: _evaluate([check for table in built for check in _value_findings(table.draft, source)]),
+    )
 
     found, orphans = defaultdict(Counter), {}
-    if size["findings"]:
+    if results := [result for result in results if result is not None]:
+        findings = union_all(results)
         summary, _ = side_by_side(
-            run.target.spark,
+            source.spark,
             findings.groupBy("table_name", "rule").count().collect,
             lambda: run.record_rows(FINDINGS, findings),
         )
         for table_name, rule, count in summary:
             found[table_name][rule] = count
-    if any(rules["missing_parent"] for rules in found.values()):
-        orphans = dict(constraints.count_orphan_rows(tables, links, findings).collect())
-    names = [spec.name for spec in tables]
-    return [_audit_record(table, found[name], orphans.get(name, 0)) for name, table in zip(names, built)]
-
-
-def _find(tables: constraints.Tables, links: Sequence[constraints.Link], source: SourceTables) -> DataFrame:
-    checks = [constraints.key_findings(tables), *constraints.value_findings(tables)]
-    if links:
-        checks.append(constraints.missing_parents(tables, links))
-    if versioned := {spec: without_unknown_member(spec, rows) for spec, rows in tables.items() if spec.business_key}:
-        checks.append(constraints.interval_findings(versioned))
+        if any(rules["missing_parent"] for rules in found.values()):
+            orphans = dict(constraints.count_orphan_rows(tables, links, findings).collect())
+    return [_audit_record(table, found[spec.name], orphans.get(spec.name, 0)) for spec, table in zip(tables, built)]
+
+
+def _evaluate(checks: Sequence[DataFrame]) -> DataFrame | None:
+    """Run checks in one job and return their findings, or None if there are none."""
+    if not checks:
+        return None
+    findings, counts = materialize_measuring(union_all(checks), "findings", findings=F.count("*"))
+    return findings if counts["findings"] else None
+
+
+def _key_findings(tables: constraints.Tables, links: Sequence[constraints.Link]) -> DataFrame:
     if model.DIM_SALES_REPRESENTATIVE in tables and model.DIM_SALES_BRANCH in tables:
-        offices = constraints.missing_parents(tables, [(model.DIM_SALES_REPRESENTATIVE, model.EMPLOYEE_OFFICE)])
-        checks.append(offices.withColumn("rule", F.lit("unknown_office")))
-    for fact in (spec for spec in tables if spec in model.FACTS):
-        staged = input_table(fact)
-        if amounts := [name for name in staged.columns if fact.fields.get(name) == MONEY]:
-            rules = [constraints.fits_money(name) for name in amounts]
-            checks.append(constraints.rule_findings(fact.name, source.table(staged.name), staged.key, rules))
-    return union_all(checks)
+        links = [*links, (model.DIM_SALES_REPRESENTATIVE, model.EMPLOYEE_OFFICE)]
+    is_office = F.col("column_name") == ",".join(model.EMPLOYEE_OFFICE.columns)
+    findings = constraints.key_findings(tables, unique=tables, links=links)
+    return findings.withColumn("rule", F.when(is_office, "unknown_office").otherwise(F.col("rule")))
+
+
+def _interval_findings(tables: constraints.Tables) -> list[DataFrame]:
+    versioned = {spec: without_unknown_member(spec, rows) for spec, rows in tables.items() if spec.business_key}
+    return [constraints.interval_findings(versioned)] if versioned else []
+
+
+def _value_findings(draft: Draft, source: SourceTables) -> list[DataFrame]:
+    """List the values behind the rules that the write saw broken, and a fact's oversized input amounts."""
+    spec, checks = draft.spec, []
+    if broken := list(compress(constraints.declared_rules(spec), draft.metrics["rules_broken"])):
+        checks.append(constraints.rule_findings(spec.name, draft.rows, spec.key, broken))
+    if spec in model.FACTS:
+        staged = input_table(spec)
+        if amounts := [constraints.fits_money(name) for name in staged.columns if spec.fields.get(name) == MONEY]:
+            checks.append(constraints.rule_findings(spec.name, source.table(staged.name), staged.key, amounts))
+    return checks
 
 
 def _audit_record(table: BuiltTable, found: Counter, orphan_rows: int) -> dict:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.model import warehouse as model
 from martwright.model.spec import TableSpec
 from martwright.operators.joins import lookup, union_all
-from martwright.plans.dimensions import without_unknown_member
+from martwright.plans.dimensions import stored_dimensions, without_unknown_member
 from martwright.plans.warehouse_load import load_warehouse
 from martwright.sources.base import Source
 from martwright.sources.landing import Landing, open_source
@@ -47,10 +47,9 @@ def compare_versions(before: Mapping[TableSpec, DataFrame], warehouse: Namespace
 
     def compare(spec: TableSpec) -> DataFrame:
         (surrogate,), version = spec.key, [spec.business_key, "valid_from"]
-        old, new = (
-            without_unknown_member(spec, rows).selectExpr(*version, f"{surrogate} AS {age}_key", f"valid_till AS {age}_till")
-            for age, rows in (("old", before[spec]), ("new", warehouse.read(spec)))
-        )
+        columns = [*version, surrogate, "valid_till"]
+        old = without_unknown_member(spec, before[spec]).select(columns).toDF(*version, "old_key", "old_till")
+        new = stored_dimensions(warehouse)(spec).select(columns).toDF(*version, "new_key", "new_till")
         lines = order_lines.groupBy(F.col(surrogate).alias("new_key")).agg(F.count("*").alias("lines"))
         return old.join(lookup(new, lines, "new_key"), version, "full_outer").selectExpr(
             f"'{spec.name}' AS table_name",

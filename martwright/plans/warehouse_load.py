@@ -4,17 +4,15 @@ import datetime
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from martwright.functions.numbers import total
 from martwright.model import warehouse as model
 from martwright.model.spec import TableSpec
-from martwright.operators.joins import UNKNOWN_MEMBER
 from martwright.plans import calendar, dimensions, facts
 from martwright.plans.audit import BUILD_AUDIT, Run
 from martwright.plans.stored_history import LoadWindow
-from martwright.plans.validation import BuiltTable, validate
+from martwright.plans.validation import BuiltTable, validate, write_metrics
 from martwright.session import in_parallel, once_per_key, side_by_side
 from martwright.sources.base import SourceTables
 from martwright.storage.namespace import Draft, Namespace
@@ -103,18 +101,4 @@ class _Build:
         return dimensions.without_unknown_member(spec, self.table(spec).draft.rows)
 
     def _stage(self, spec: TableSpec, rows: DataFrame) -> Draft:
-        return self._warehouse.stage(spec, dimensions.with_unknown_member(spec, rows), **_unknown_counts(spec))
-
-
-def _unknown_counts(spec: TableSpec) -> dict[str, Column]:
-    """Aggregates for a table's own unknown member, and for its other rows that point at one."""
-    added = "is_unknown" if "is_unknown" in spec.fields else "false"
-    unresolved = [
-        f"{key.columns[0]} = {UNKNOWN_MEMBER}"
-        for key in spec.foreign_keys
-        if "is_unknown" in model.WAREHOUSE_TABLES[key.parent].fields
-    ]
-    return {
-        "added_members": F.expr(f"count_if({added})"),
-        "unknown_rows": F.expr(f"count_if(NOT {added} AND ({' OR '.join(unresolved) or 'false'}))"),
-    }
+        return self._warehouse.stage(spec, dimensions.with_unknown_member(spec, rows), **write_metrics(spec))

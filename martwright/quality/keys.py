@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.money import from_cents, money_or_zero
 from martwright.model.staging import FEEDS, STAGING_TABLES
 from martwright.operators.constraints import key_findings, repeated_keys
 from martwright.operators.joins import union_all
+from martwright.plans.orders import with_amounts
 from martwright.session import in_parallel
 from martwright.sources.base import Source
 from martwright.sources.feeds import parse_feed
@@ -41,7 +43,8 @@ def check_composite_keys(spark: SparkSession, folder: str) -> DataFrame:
         return landing.table(name)
 
     specs = [spec for spec in STAGING_TABLES.values() if len(spec.key) > 1]
-    findings = key_findings(dict(zip(specs, in_parallel(spark, rows, (spec.name for spec in specs)))))
+    tables = dict(zip(specs, in_parallel(spark, rows, (spec.name for spec in specs))))
+    findings = key_findings(tables, unique=specs)
     return findings.select("table_name", "key_text", F.col("rule").alias("finding"), "row_count")
 
 
@@ -58,3 +61,18 @@ def check_target_grain(spark: SparkSession, source: Source) -> DataFrame:
         F.sum(F.col("sales_target").cast("decimal(28,0)")).alias("total_target"),
     )
     return per_product.where("row_count > 1")
+
+
+def check_duplicate_order_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Lines of one order that differ only in their code, which suggests that they were keyed in twice.
+
+    No key check can see them. Each group goes by its first code, and ``excess_turnover`` is what the
+    lines after the first add to the books.
+    """
+    lines = open_source(spark, source).table("order_details").where("order_number IS NOT NULL")
+    code, *content = lines.columns
+    groups = lines.groupBy(content).agg(F.min(code).alias("first_code"), F.count("*").alias("line_count"))
+    excess = money_or_zero(from_cents("turnover_cents") * (F.col("line_count") - 1))
+    return with_amounts(groups.where("line_count > 1")).select(
+        "first_code", "order_number", "product_number", "line_count", excess.alias("excess_turnover")
+    )

@@ -26,8 +26,8 @@ def source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _conflicts(landing: Landing, entity: str) -> DataFrame:
-    sales, other = (landing.latest(LAYOUT[name][0], name).drop("source_table", "extract_date") for name in OVERLAPS[entity])
-    code, *attributes = sales.columns
+    sales, other = (landing.latest(LAYOUT[name][0], name) for name in OVERLAPS[entity])
+    code, *attributes = (name for name in sales.columns if name not in ("source_table", "extract_date"))
     sales, other = (
         rows.distinct().select(F.col(code).alias("code"), F.struct(*attributes).alias(side))
         for side, rows in (("sales", sales), ("other", other))
@@ -53,8 +53,8 @@ def match_sites_across_systems(spark: SparkSession, folder: str, max_edits: int
     """
     town, address = ["country_code", "city"], ["country_code", "city", "street"]
     current = Landing(spark, folder).latest("premises", *SITE_TABLES)
-    current = current.withColumns({"city": folded("city"), "street": folded("address1")})
-    current = materialize(current.select("source_table", F.col("premises_code").alias("code"), *address).distinct(), "sites")
+    typed = {"code": F.col("premises_code"), "city": folded("city"), "street": folded("address1")}
+    current = materialize(current.withColumns(typed).select("source_table", "code", *address).distinct(), "sites")
     sites, stores = (current.where(F.col("source_table") == name).drop("source_table") for name in SITE_TABLES)
 
     at_address = stores.dropna().groupBy(address).agg(F.count("*").alias("stores"), F.min("code").alias("first_store"))
@@ -88,7 +88,8 @@ def link_duplicate_sites(spark: SparkSession, folder: str) -> DataFrame:
         squeezed("postal_zone").alias("postcode"),
     )
     # Linking each site to the first of its address connects them all without listing pairs.
-    shared = residents.dropna().groupBy(address).agg(F.min("site_code").alias("first"), F.max("site_code").alias("last"))
+    codes = F.min("site_code").alias("first"), F.max("site_code").alias("last")
+    shared = residents.dropna().groupBy(address).agg(*codes)
     links = residents.join(materialize(shared.where("first < last"), "shared-addresses"), address)
     linked = connected_components(links, "site_code", "first").toDF("site_code", "group_code")
 

@@ -59,6 +59,7 @@ def approx_hot_keys(spark: SparkSession, source: Source, share: float = 0.01) ->
         )
         return source.table(name).selectExpr(f"array({sketches}) AS sketches").selectExpr("inline(sketches)")
 
-    counted = union_all([frequent(name) for name in JOIN_KEYS]).selectExpr("*", "inline(top) AS (key_value, row_estimate)")
+    sketched = union_all([frequent(name) for name in JOIN_KEYS])
+    counted = sketched.selectExpr("*", "inline(top) AS (key_value, row_estimate)")
     hot = counted.where(F.col("row_estimate") >= F.col("key_rows") * (share * _SHARE_MARGIN))
     return hot.select("column_name", "key_value", "row_estimate")

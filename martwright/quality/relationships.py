@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import parse_date
+from martwright.model.spec import TableSpec
 from martwright.model.staging import STAGING_TABLES
-from martwright.model.warehouse import DIM_MONTH_YEAR, DIM_YEAR
-from martwright.operators.constraints import declared_links, missing_parents
+from martwright.model.warehouse import DIM_MONTH_YEAR, DIM_YEAR, PERIODIC_FACTS
+from martwright.operators.constraints import declared_links, key_findings
 from martwright.operators.history import lookup_version
 from martwright.operators.joins import lookup, splittable, union_all
 from martwright.plans.calendar import PERIOD_COLUMNS, calendar_days, calendar_members, periods_in_use
+from martwright.plans.dimensions import derived_dimensions
+from martwright.plans.facts import fact_rows
 from martwright.plans.orders import with_order_date
+from martwright.session import in_parallel
 from martwright.sources.base import Source
 from martwright.sources.landing import BRANCH_TABLES, EMPLOYEE_TABLES, SITE_TABLES, open_source
 from martwright.storage.scratch import materialize
@@ -27,7 +31,7 @@ ORDER_MEMBERS = {
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """For all 33 foreign keys of staging, the values that the parent lacks and how many rows hold them."""
     tables = {STAGING_TABLES[name]: rows for name, rows in open_source(spark, source).tables(STAGING_TABLES).items()}
-    return missing_parents(tables, declared_links(tables)).selectExpr(
+    return key_findings(tables, links=declared_links(tables)).selectExpr(
         "table_name AS child_table",
         "column_name AS child_column",
         "parent_table",
@@ -66,6 +70,19 @@ def check_calendar_references(spark: SparkSession, source: Source) -> DataFrame:
     return used.join(known, F.expr("period_year = year AND period_month <=> month"), "left_anti")
 
 
+def fact_reject_reasons(spark: SparkSession, source: Source) -> DataFrame:
+    """How many input rows each plan, stock and staff fact would set aside, by the first reason that applies."""
+    source = open_source(spark, source)
+    dimensions = derived_dimensions(source)
+
+    def rejects(fact: TableSpec) -> DataFrame:
+        rows = fact_rows(fact, source, dimensions).rejected
+        return rows.selectExpr(f"'{fact.name}' AS table_name", "reason", "row_count")
+
+    rejected = union_all(in_parallel(spark, rejects, PERIODIC_FACTS))
+    return rejected.groupBy("table_name", "reason").agg(F.sum("row_count").alias("row_count"))
+
+
 def check_return_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Returns without an order line, dated before their order, or of a line returned beyond its quantity."""
     source = open_source(spark, source)
@@ -92,11 +109,11 @@ def late_arriving_members(spark: SparkSession, source: Source) -> DataFrame:
     source = open_source(spark, source)
     member = ["entity", "code"]
     sightings = [
-        source.extracts(name).selectExpr(f"'{entity}' AS entity", f"{STAGING_TABLES[name].key[0]} AS code", "extract_date")
+        source.extracts(name).select(F.lit(entity), *STAGING_TABLES[name].key, "extract_date").toDF(*member, "day")
         for entity, (_, tables) in ORDER_MEMBERS.items()
         for name in tables
     ]
-    arrivals = union_all(sightings).groupBy(member).agg(F.min("extract_date").alias("first_extract"))
+    arrivals = union_all(sightings).groupBy(member).agg(F.min("day").alias("first_extract"))
 
     codes = [F.col(column).alias(entity) for entity, (column, _) in ORDER_MEMBERS.items()]
     uses = with_order_date(source.table("order_header")).unpivot("order_date", codes, *member)

@@ -15,7 +15,8 @@ WITH places AS (
     FROM sites JOIN places AS store USING (country_code, town)
     WHERE store.source_table = 'customer_store'
 )
-SELECT code AS retailer_site_code, first(store_code ORDER BY edits, store_code <> code, store_code) AS customer_site_code,
+SELECT code AS retailer_site_code,
+    first(store_code ORDER BY edits, store_code <> code, store_code) AS customer_site_code,
     min(edits)::INT AS edit_distance, count(store_code) AS candidate_count
 FROM sites LEFT JOIN (SELECT * FROM candidates WHERE edits <= 2) USING (code)
 GROUP BY code

@@ -9,6 +9,7 @@ from martwright.model.spec import TableSpec
 from martwright.model.staging import ACTIVE_FLAG
 from martwright.operators.constraints import Rule, broken_rules, fits_money, in_domain, no_longer_than, not_null
 from martwright.operators.joins import union_all
+from martwright.plans.conformed import age_shares
 from martwright.session import side_by_side
 from martwright.sources.base import Source
 from martwright.sources.landing import EMPLOYEE_TABLES, SITE_TABLES, Landing, open_source
@@ -89,6 +90,15 @@ def _violations(table_name: str, rows: DataFrame, rules: list[Rule]) -> DataFram
     )
 
 
+def check_age_shares(spark: SparkSession, source: Source) -> DataFrame:
+    """Headquarters whose six age shares do not add up to 100, and so leave turnover misallocated."""
+    shares = age_shares(open_source(spark, source))
+    missing = F.concat_ws(",", *(F.when(F.isnull(band), band) for band in model.AGE_BANDS))
+    covered = sum(map(F.zeroifnull, model.AGE_BANDS))
+    totals = shares.select("customer_codemr", covered.alias("total_percent"), missing.alias("missing_bands"))
+    return totals.where("total_percent <> 100")
+
+
 def parse_text_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Per date column and spelling, how many values were read and which span they cover."""
     source = open_source(spark, source)

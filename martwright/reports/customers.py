@@ -11,11 +11,12 @@ from martwright.functions.numbers import total
 from martwright.functions.sketches import distinct_sketch
 from martwright.model.warehouse import AGE_BANDS
 from martwright.operators.history import build_history, lookup_version
-from martwright.operators.joins import flatten_snowflake, lookup, splittable
+from martwright.operators.joins import flatten_snowflake, lookup, matching, splittable
 from martwright.plans.conformed import age_shares, merge_sites, product_lines
 from martwright.plans.orders import dated_lines, dated_order_totals, dated_orders, order_lines, per_order
 from martwright.sources.base import Source, SourceTables
 from martwright.sources.landing import open_source
+from martwright.storage.scratch import materialize
 
 
 def net_sales_by_customer(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,7 +56,8 @@ def sales_as_was_and_as_is(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly sales by the country that a site was in when it ordered and the one that it is in now."""
     source = open_source(spark, source)
     site = "retailer_site_code"
-    moves = build_history(source.extracts("retailer_site").select(site, "country_code", "extract_date").distinct(), [site])
+    countries = source.extracts("retailer_site").select(site, "country_code", "extract_date").distinct()
+    moves = build_history(countries, [site])
     moves = moves.withColumn("now", F.max_by("country_code", "opened_on").over(Window.partitionBy(site)))
     take = {"was_country_code": "country_code", "is_country_code": "now", "site_from": "valid_from"}
     orders = lookup_version(dated_order_totals(source), splittable(moves), (site, site), "order_date", take)
@@ -96,12 +98,13 @@ def sales_by_age_band(spark: SparkSession, source: Source) -> DataFrame:
     """
     source = open_source(spark, source)
     orders = dated_order_totals(source).where("turnover IS NOT NULL")
-    orders = _with_headquarters(orders, source, splittable(age_shares(source)))
+    listed = matching(age_shares(source), source.table("customer_headquarters"), "customer_codemr")
+    orders = _with_headquarters(orders, source, splittable(listed))
     per_mix = orders.groupBy("order_year", *AGE_BANDS).agg(total_money("turnover").alias("turnover"))
 
     percentages = {band: F.zeroifnull(band) for band in AGE_BANDS}
     percentages["unallocated"] = 100 - sum(percentages.values())
-    shares = per_mix.withColumns(percentages).unpivot(["order_year", "turnover"], list(percentages), "age_band", "percent")
+    shares = per_mix.withColumns(percentages).unpivot(["order_year", "turnover"], None, "age_band", "percent")
     allocated = F.sum(F.col("turnover") * F.col("percent")) * F.lit(Decimal("0.01"))
     return shares.groupBy("order_year", "age_band").agg(allocated.cast("decimal(29,4)").alias("allocated_turnover"))
 
@@ -125,7 +128,8 @@ def approx_buying_sites(spark: SparkSession, source: Source) -> DataFrame:
     """
     source = open_source(spark, source)
     year = ["product_line_en", "order_year"]
-    lines = lookup(dated_lines(source).where("retailer_site_code IS NOT NULL"), product_lines(source), "product_number")
+    line_names = materialize(product_lines(source), "product-lines")
+    lines = lookup(dated_lines(source).where("retailer_site_code IS NOT NULL"), line_names, "product_number")
     quarters = lines.groupBy(*year, quarter_of("order_month").alias("quarter")).agg(
         F.count("*").alias("line_count"), distinct_sketch("retailer_site_code").alias("sites")
     )

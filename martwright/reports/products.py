@@ -43,8 +43,10 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
 def products_bought_together(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
     """Product pairs that share at least ``min_orders`` orders, with their lift over chance."""
     lines = open_source(spark, source).table("order_details").where("quantity > 0")
-    items = materialize(lines.selectExpr("order_number AS basket", "product_number AS item").dropna().distinct(), "items")
-    pairs, baskets = side_by_side(spark, lambda: frequent_pairs(items, min_orders), items.select("basket").distinct().count)
+    items = lines.selectExpr("order_number AS basket", "product_number AS item").dropna().distinct()
+    items = materialize(items, "items")
+    count_baskets = items.select("basket").distinct().count
+    pairs, baskets = side_by_side(spark, lambda: frequent_pairs(items, min_orders), count_baskets)
 
     support = splittable(items.groupBy("item").count())
     return (

@@ -60,9 +60,8 @@ def sales_rollup_by_territory(spark: SparkSession, source: Source) -> DataFrame:
     place = ["territory_name_en", "country", "city"]
     levels = ["order_year", *place]
     branches = derived_dimensions(source)(DIM_SALES_BRANCH)
-    orders = lookup_version(
-        dated_order_totals(source), branches, ("sales_branch_code", "branch_code"), "order_date", dict(zip(place, place))
-    )
+    on, take = ("sales_branch_code", "branch_code"), {name: name for name in place}
+    orders = lookup_version(dated_order_totals(source), branches, on, "order_date", take)
     # The rollup copies every row once per level, so it gets one row per site and city, not per order.
     per_site = orders.groupBy(*levels, "retailer_site_code").agg(
         F.count("*").alias("order_count"), F.sum("turnover").alias("turnover"), F.sum("profit").alias("profit")

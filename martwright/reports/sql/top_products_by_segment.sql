@@ -9,7 +9,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT segment_name, order_year,
-    (row_number() OVER (PARTITION BY segment_name, order_year ORDER BY turnover DESC, product_number))::INT AS sales_rank,
+    (row_number() OVER (PARTITION BY segment_name, order_year ORDER BY turnover DESC, product_number))::INT
+        AS sales_rank,
     product_number, product_name, units, turnover
 FROM totals
 QUALIFY sales_rank <= 10

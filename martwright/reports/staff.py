@@ -30,8 +30,9 @@ def dimension_as_of(
     """Every employee as they stood on each of ``days``; on the day of a change the new version counts."""
     employees = derived_dimensions(open_source(spark, source))(DIM_SALES_REPRESENTATIVE)
     moments = F.array(*(F.when(is_valid_on(day), str(day or "current")) for day in days))
-    columns = ("staff_code", "last_name", "position_en", "sales_office_code", "manager_code", "valid_from", "valid_till")
-    return employees.select(F.explode(moments).alias("as_of"), *columns).where("as_of IS NOT NULL")
+    columns = ("staff_code", "last_name", "position_en", "sales_office_code", "manager_code")
+    versions = employees.select(F.explode(moments).alias("as_of"), *columns, "valid_from", "valid_till")
+    return versions.where("as_of IS NOT NULL")
 
 
 def target_attainment(spark: SparkSession, source: Source) -> DataFrame:
@@ -110,9 +111,8 @@ def representative_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """
     source = open_source(spark, source)
     dimensions = derived_dimensions(source)
-    targets, training, ratings = in_parallel(
-        spark, lambda fact: derived_fact(fact, source, dimensions), (FACT_SALES_TARGET, FACT_TRAINING, FACT_SATISFACTION)
-    )
+    facts = (FACT_SALES_TARGET, FACT_TRAINING, FACT_SATISFACTION)
+    targets, training, ratings = in_parallel(spark, lambda fact: derived_fact(fact, source, dimensions), facts)
     returns = (
         source.table("returned_item")
         .withColumn("year", F.year(parse_date("return_date")))

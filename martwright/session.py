@@ -1,5 +1,6 @@
 """The Spark session that jobs run in, and helpers for submitting several jobs to it at once."""
 
+import contextvars
 import operator
 import threading
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
@@ -47,7 +48,9 @@ def in_background(
     The block gets one future per item, in order, and ends only when all calls have.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        yield [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        yield [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -65,14 +68,18 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def once_per_key(compute: Callable[[Key], Result]) -> Callable[[Key], Result]:
-    """Remember the results of ``compute``; threads that ask for the same key wait for one call."""
+    """Remember the results of ``compute``; threads that ask for the same key wait for one call.
+
+    A result outlives the caller that first asks for it, so it is computed outside that caller's
+    context, and hence outside any scratch scope.
+    """
     locks: dict[Key, threading.Lock] = {}
     results: dict[Key, Result] = {}
 
     def remembered(key: Key) -> Result:
         with locks.setdefault(key, threading.Lock()):
             if key not in results:
-                results[key] = compute(key)
+                results[key] = contextvars.Context().run(compute, key)
             return results[key]
 
     return remembered

@@ -74,7 +74,7 @@ def parse_feed(feed: Feed, raw_lines: DataFrame) -> ParsedFeed:
     """Decode, split and type the lines of any number of files, each by its own header."""
     split = raw_lines.withColumn("text", decode_line("line_bytes", feed.encoding))
     split = split.withColumn("fields", split_fields("text"))
-    layouts = materialize(_usable_layouts(feed, split.where("line_no = 1")), "layouts")
+    layouts = materialize(_layouts(feed, split.where("line_no = 1")), "layouts")
 
     place = ["file_name", "line_no", "line_bytes"]
     is_data = F.expr("line_no <> 1 AND length(line_bytes) > 0")
@@ -104,8 +104,12 @@ def parse_feed(feed: Feed, raw_lines: DataFrame) -> ParsedFeed:
     return ParsedFeed(feed, materialize(lines, feed.name))
 
 
-def _usable_layouts(feed: Feed, headers: DataFrame) -> DataFrame:
-    """Per file whose header names every number column, none twice and no other, where each one is."""
+def _layouts(feed: Feed, headers: DataFrame) -> DataFrame:
+    """Per header, where each column is, and its ``width`` if it is usable.
+
+    A usable header names every number column, none twice and no other. That is not made a filter,
+    which Spark would merge with the one that finds the headers and then test on every line.
+    """
 
     def as_name(field: Column) -> Column:
         return F.translate(F.trim(unquote(field)), _UPPER_CASE, _UPPER_CASE.lower())
@@ -114,7 +118,8 @@ def _usable_layouts(feed: Feed, headers: DataFrame) -> DataFrame:
     known_once = F.size(F.array_intersect("names", F.lit(feed.table.columns))) == F.size("names")
     complete = F.size(F.array_except(F.lit(feed.number_columns), "names")) == 0
     places = (f"int(array_position(names, '{name}')) - 1 AS at_{name}" for name in feed.table.columns)
-    return named.where(known_once & complete).selectExpr("file_name", "size(names) AS width", *places)
+    measured = named.withColumn("width", F.when(known_once & complete, F.size("names")))
+    return measured.selectExpr("file_name", "width", *places)
 
 
 def judge_files(parsed: ParsedFeed, stored: DataFrame | None = None) -> JudgedFeed:

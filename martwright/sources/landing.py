@@ -93,6 +93,7 @@ class Landing(SourceTables):
         self.spark = spark
         self.folder = folder
         self._before: datetime.date | None = None
+        self._scans = once_per_key(self._scan)
         self._latest_dates = once_per_key(self._find_latest_dates)
         self._loadable_rows = once_per_key(self._find_loadable_rows)
 
@@ -105,12 +106,11 @@ class Landing(SourceTables):
 
     def landed(self, name: str, *source_tables: str) -> DataFrame:
         """A table as delivered. Of a pool, only the rows of the given source tables, if any are given."""
-        schema = POOL_SCHEMAS.get(name) or STAGING_TABLES[UNPOOLED[name]].schema
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        rows = self._scans(name)
         if name in DATED_POOLS and self._before:
             rows = rows.where(F.col("extract_date") < self._before)
         if name in POOL_SCHEMAS and source_tables:
-            rows = rows.where(F.col("source_table").isin(*source_tables))
+            rows = rows.where(f"source_table IN ({', '.join(map(repr, source_tables))})")
         return rows
 
     def latest(self, pool: str, *source_tables: str) -> DataFrame:
@@ -138,19 +138,24 @@ class Landing(SourceTables):
     def extracts(self, name: str) -> DataFrame:
         """Every delivered extract of a dated table, repeated rows included."""
         pool, columns = LAYOUT[name]
-        rows = self.landed(pool, name).select(*columns, "extract_date")
+        rows = self.landed(pool, name).selectExpr(*columns, "extract_date")
         return rows.toDF(*STAGING_TABLES[name].columns, "extract_date")
 
     def read_table(self, spec: TableSpec) -> DataFrame:
         """A database table's current rows under their landed column names."""
         landed, columns = LAYOUT[spec.name]
         read = self.latest if landed in DATED_POOLS else self.landed
-        return read(landed, spec.name).select(*columns)
+        return read(landed, spec.name).selectExpr(*columns)
 
     def read_lines(self, feed: Feed) -> DataFrame:
         """The raw lines of all files of a feed."""
         pool, columns = LAYOUT[feed.name]
-        return self.landed(pool, feed.name).select(*columns)
+        return self.landed(pool, feed.name).selectExpr(*columns)
+
+    def _scan(self, name: str) -> DataFrame:
+        """Made once per table, so that its files are listed once and every job sees the same ones."""
+        schema = POOL_SCHEMAS.get(name) or STAGING_TABLES[UNPOOLED[name]].schema
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def _find_latest_dates(self, pool: str) -> dict[str, datetime.date]:
         """Fetched once, at most four rows, so that every later scan can push the dates down as literals."""

@@ -18,13 +18,6 @@ class Folder:
         self._files.mkdirs(self._path)
         return self._files.makeQualified(self._path).toString()
 
-    def make_temporary_child(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that goes away when this application ends."""
-        child = self._new_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return self._files.makeQualified(child).toString()
-
     def names(self) -> list[str]:
         """The sorted names in the folder, without those that start with a dot or an underscore."""
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
@@ -49,3 +42,17 @@ class Folder:
         final = self._new_path(self._path, name)
         if self._files.exists(final) or not self._files.rename(pending, final):
             raise FileExistsError(final.toString())
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent``. It is the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/martwright-{uuid.uuid4().hex}")
+        self.address = self.make()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

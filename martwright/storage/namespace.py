@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.model.spec import TableSpec
-from martwright.operators.binding import as_declared
+from martwright.operators.binding import as_declared, bind_by_name, require_types
 from martwright.session import in_parallel
 from martwright.storage.folders import Folder
 from martwright.storage.scratch import scratch_path
@@ -118,7 +118,7 @@ class Namespace:
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
-        return self.spark.catalog.tableExists(self._qualified(table))
+        return table in self._placements or self.spark.catalog.tableExists(self._qualified(table))
 
     def read(self, table: TableSpec | str) -> DataFrame:
         """A table's published rows; given its declaration, with the columns in declared order."""
@@ -171,10 +171,15 @@ class Namespace:
         return self.read(spec)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table, creating it if it is missing."""
+        """Add rows to an unpartitioned table, creating it if it is missing.
+
+        Columns bind by name. One that is omitted is null; an unknown one, or a value that does not
+        fit its column, fails the append.
+        """
+        typed = require_types(bind_by_name(rows, spec), spec)
         self.create([spec])
         with self._append_locks.setdefault(spec.name, threading.Lock()):
-            as_declared(rows, spec).write.insertInto(self._qualified(spec.name))
+            typed.write.insertInto(self._qualified(spec.name))
 
     def truncate(self, tables: Iterable[str]) -> None:
         """Empty the given tables together, keeping their schemas."""
@@ -193,14 +198,13 @@ class Namespace:
 
         Ask only while no load is running, since drafts in progress are listed too.
         """
-        used = set()
-        for placement in self._placements.values():
-            used.add(placement.folder)
-            for folder in placement.partitions.values():
-                used.update((folder, folder.rpartition("/")[0]))
-        data = Folder(self.spark, f"{self.location}/data")
-        root = data.make()
-        return [folder for name in data.names() if (folder := f"{root}/{name}") not in used]
+        root = Folder(self.spark, f"{self.location}/data").make()
+        used = {
+            folder.removeprefix(f"{root}/").partition("/")[0]
+            for placement in self._placements.values()
+            for folder in (placement.folder, *placement.partitions.values())
+        }
+        return [f"{root}/{name}" for name in Folder(self.spark, root).names() if name not in used]
 
     def _qualified(self, table: str) -> str:
         return f"{_identifier(self.name)}.{_identifier(table)}"

@@ -2,15 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from martwright.session import once_per_key
-from martwright.storage.folders import Folder
+from martwright.storage.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: WeakKeyDictionary[SparkContext, TemporaryFolder] = WeakKeyDictionary()
+_scope: ContextVar[TemporaryFolder] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single machine may do without one."""
@@ -23,14 +30,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@once_per_key
-def _session_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).make_temporary_child("martwright")
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path in the shared folder. It lasts as long as the application or the current scope."""
+    context = spark.sparkContext
+    if context not in _application_folders:
+        _application_folders.setdefault(context, TemporaryFolder(spark, shared_folder(spark)))
+    return f"{_scope.get(_application_folders[context]).address}/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder that lasts as long as the application."""
-    return f"{_session_folder(spark)}/{label}-{uuid.uuid4().hex}"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes when it ends. No DataFrame over it may outlive the block."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

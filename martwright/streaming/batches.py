@@ -13,13 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.model.spec import LONG, TableSpec
 from martwright.storage.namespace import Draft, Namespace
+from martwright.storage.scratch import scratch_scope
 
 StageBatch = Callable[[DataFrame, int], Sequence[Draft]]
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in ``folder``, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 2**31 - 1).parquet(folder)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def start_batches(
@@ -39,7 +41,9 @@ def start_batches(
     target.create(tables)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if target.mark(name) != str(batch_id):
+        if target.mark(name) == str(batch_id):
+            return
+        with scratch_scope(target.spark):
             target.publish([draft.marked(batch_id) for draft in stage_batch(batch, batch_id)])
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{target.location}/streams/{name}")

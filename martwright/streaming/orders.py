@@ -60,7 +60,9 @@ def start_order_facts(
     def stage_batch(batch: DataFrame, batch_id: int) -> list[Draft]:
         # Narrowing the headers to the batch's orders first keeps the cost in step with the batch.
         orders = with_order_date(matching(source.table("order_header"), batch, "order_number"))
-        orders = with_version(orders, DIM_SALES_REPRESENTATIVE, dimensions, "sales_staff_code", "order_date", "staff_from")
+        orders = with_version(
+            orders, DIM_SALES_REPRESENTATIVE, dimensions, code="sales_staff_code", date="order_date", start="staff_from"
+        )
         products = dimensions(DIM_PRODUCT).select("product_number")
         facts = with_amounts(resolve_member(lookup(batch, orders, "order_number"), products, "product_number"))
         facts = facts.withColumnRenamed("order_detail_code", "order_code").withColumns(

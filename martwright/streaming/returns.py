@@ -43,7 +43,8 @@ def start_return_matching(
 
     def stage_batch(batch: DataFrame, batch_id: int) -> list[Draft]:
         new_lines = batch.where("NOT is_return").withColumn("sale_cents", to_cents("unit_sale_price"))
-        new_returns = batch.where(f"is_return AND {code} IS NOT NULL").withColumn("return_date", parse_date("return_date"))
+        new_returns = batch.where(f"is_return AND {code} IS NOT NULL")
+        new_returns = new_returns.withColumn("return_date", parse_date("return_date"))
         unpriced = target.read(WAITING_RETURNS).union(new_returns.select(WAITING_RETURNS.columns))
         prices, (unpriced, span) = side_by_side(
             target.spark,
@@ -54,7 +55,8 @@ def start_return_matching(
         # The span of the codes reaches the Parquet scan, which skips the row groups outside it.
         known = target.read(LINE_PRICES).unionByName(prices.rows).where(F.col(code).between(span["low"], span["high"]))
         matches = unpriced.join(known, code).withColumn("refund_cents", line_cents("return_quantity", "sale_cents"))
-        priced = stage_append(target, PRICED_RETURNS, matches.withColumn("refund", from_cents("refund_cents")), batch_id)
+        matches = matches.withColumn("refund", from_cents("refund_cents"))
+        priced = stage_append(target, PRICED_RETURNS, matches, batch_id)
         return [priced, prices, target.stage(WAITING_RETURNS, unpriced.join(priced.rows, "return_code", "left_anti"))]
 
     both = returns.withColumn("is_return", F.lit(True)).unionByName(

@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import os
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,25 @@ from pyspark.sql.types import StructType
 
 from martwright.session import small_frame
 from martwright.sources.landing import POOL_SCHEMAS, UNPOOLED
+from martwright.statements import expand
+
+
+def sample_folder(scale: str) -> str:
+    """The landing folder of the sample data at a scale such as 'sf0.01'."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -32,9 +53,24 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def stated(folder: str | Path, query: str) -> pa.Table:
+    """Run SQL, which may use the library's statements, over a landing folder."""
+    return duckdb_over(folder).sql(expand(query)).to_arrow_table()
+
+
+def without_surrogate_keys(table: pa.Table) -> pa.Table:
+    """Drop the columns whose values are arbitrary."""
+    return table.drop_columns([name for name in table.schema.names if name.endswith("_sk")])
+
+
+def assert_as_stated(rows: DataFrame, folder: str | Path, name: str) -> None:
+    """Require ``rows``, apart from surrogate keys, to be what the named statement returns."""
+    assert_same_table(without_surrogate_keys(rows.toArrow()), stated(folder, f"-- uses: {name}\nFROM {name}"))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Require equal column names, types and rows in any order. Doubles may differ in the last digits."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     order = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     actual, expected = (table.sort_by([(field.name, "ascending") for field in order]) for table in (actual, expected))
@@ -42,7 +78,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if actual[name].equals(expected[name]):
             continue
         for place, (found, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _agree(found, wanted), (name, actual.slice(place, 1).to_pylist(), expected.slice(place, 1).to_pylist())
+            assert _agree(found, wanted), (name, *(table.slice(place, 1).to_pylist() for table in (actual, expected)))
 
 
 def _agree(found, wanted) -> bool:
