@@ -1,8 +1,9 @@
 """Monthly demand per product, as a level times the seasonal pattern of its product line.
 
 Single products sell too irregularly to show their own seasons, so the pattern and the growth rate
-are learned per product line. A product's level is its exponentially weighted share of that curve.
-Everything is learned by aggregation, in a fixed number of passes.
+are learned per product line, here called a family. A product's level is its exponentially weighted
+share of that curve. Everything is learned by aggregation, in a fixed number of passes, and a family
+has one row per calendar month, which bounds every window.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,15 +18,22 @@ from martwright.sources.landing import open_source
 from martwright.storage.scratch import materialize, materialize_measuring
 
 # The weight of a month's sales in a product's level, relative to the month after it.
-MEMORY = 0.9
+MEMORY = 0.8
 
 # The greatest yearly growth or decline, as a factor, that is projected forward.
 MAX_GROWTH = 1.5
 
+# A month that sells this many times more than any comparable one holds a one-off, not demand.
+ONE_OFF_FACTOR = 2.5
+
+# Forecasts drop the last digits, where the order in which tasks add up doubles would show.
+_DECIMALS = 4
+
 
 def learn_demand_forecast(spark: SparkSession, source: Source, held_out_months: int = 3) -> DataFrame:
     """Forecast every product's units in the last months from the earlier ones, beside the actual units."""
     source = open_source(spark, source)
+    # As a struct, the family of the products without a line is a value that joins like any other.
     catalogue = products(source).select("product_number", F.struct("product_line_code").alias("family"))
     sales = (
         dated_lines(source)
@@ -33,13 +41,11 @@ def learn_demand_forecast(spark: SparkSession, source: Source, held_out_months:
         .agg(F.sum(F.greatest("quantity", F.lit(0))).alias("units"))
         .join(catalogue, "product_number")
     )
-    sales, span = materialize_measuring(sales, "monthly-units", last=F.max("month"))
-    if span["last"] is None:
-        catalogue = catalogue.limit(0)
-    origin = (span["last"] or 0) - held_out_months
+    sales, span = materialize_measuring(sales, "monthly-units", last=F.zeroifnull(F.max("month")))
+    origin = span["last"] - held_out_months
 
     forecast = forecast_demand(sales.where(F.col("month") <= origin), catalogue, origin, held_out_months)
-    return lookup(forecast, sales, ["product_number", "month"]).selectExpr(
+    return lookup(forecast.where("month > 0"), sales, ["product_number", "month"]).selectExpr(
         "product_number",
         "int((month - 1) div 12) AS order_year",
         "(month - 1) % 12 + 1 AS order_month",
@@ -54,57 +60,61 @@ def forecast_demand(history: DataFrame, catalogue: DataFrame, origin: int, horiz
     ``history`` has ``units`` per ``product_number`` and ``month``, as counted by ``month_number``, up
     to ``origin``. Both frames name each product's ``family``. A product that never sold gets zero.
     """
+    family_month = ["family", "month"]
     history = history.where("units > 0")
-    curves = materialize(_family_curves(history, origin, horizon), "demand-curves")
-
-    # What a product of level 1 would have sold, weighted, from each month up to the origin.
-    since = Window.partitionBy("family").orderBy(F.desc("month"))
-    exposures = curves.where(F.col("month") <= origin).select(
-        "family", "month", F.sum(_weight(origin) * F.col("curve")).over(since).alias("exposure")
+    months = _without_one_offs(_family_months(history, origin, horizon))
+    curves = materialize(_with_curve(months, origin), "demand-curves")
+
+    # A product's level compares its sales with those of level 1 from its first month on.
+    sold = F.sum(_weight(origin) * F.col("units") * F.col("recurring"))
+    levels = history.join(curves, family_month).groupBy("product_number")
+    levels = levels.agg(F.try_divide(sold, F.max("exposure")).alias("level"))
+
+    future = F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + horizon)))
+    wanted = lookup(catalogue, levels, "product_number").withColumn("month", future)
+    predicted = F.round(F.zeroifnull(F.col("level") * F.col("curve")), _DECIMALS)
+    return lookup(wanted, curves, family_month).select("product_number", "month", predicted.alias("predicted_units"))
+
+
+def _family_months(history: DataFrame, origin: int, horizon: int) -> DataFrame:
+    """A family's ``units`` in every month from its first sale: zero without sales, null in the future."""
+    next_sale = F.lead("month").over(Window.partitionBy("family").orderBy("month"))
+    return (
+        history.groupBy("family", "month")
+        .agg(F.sum("units").alias("units"))
+        .withColumn("gap_end", F.coalesce(next_sale - 1, F.lit(origin + horizon)))
+        .selectExpr("family", "units", "posexplode(sequence(month, gap_end)) AS (offset, month)")
+        .selectExpr("family", "month", f"CASE WHEN offset = 0 THEN units WHEN month <= {origin} THEN 0 END AS units")
     )
-    sold = history.groupBy("product_number", "family").agg(
-        F.min("month").alias("month"), _stable(F.sum(_weight(origin) * F.col("units"))).alias("sold")
-    )
-    levels = sold.join(exposures, ["family", "month"])
-    levels = levels.selectExpr("product_number", "try_divide(sold, exposure) AS level")
 
-    months = F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + horizon)))
-    wanted = lookup(catalogue, levels, "product_number").withColumn("month", months)
-    return lookup(wanted, curves, ["family", "month"]).select(
-        "product_number", "month", _stable(F.zeroifnull(F.col("level") * F.col("curve"))).alias("predicted_units")
-    )
 
+def _without_one_offs(months: DataFrame) -> DataFrame:
+    """Cut back a month far above its neighbours and its twins in other years; ``recurring`` is the share kept."""
+    in_order = Window.partitionBy("family").orderBy("month")
+    usual = F.greatest(*(F.lag("units", distance).over(in_order) for distance in (-12, -1, 1, 12)))
+    is_one_off = (usual > 0) & (F.col("units") > usual * ONE_OFF_FACTOR)
+    judged = months.withColumn("recurring", F.when(is_one_off, usual / F.col("units")).otherwise(1.0))
+    return judged.withColumn("units", F.col("units") * F.col("recurring"))
 
-def _family_curves(history: DataFrame, origin: int, horizon: int) -> DataFrame:
-    """Per family and month, past and forecast, the ``curve``: growth times season.
 
-    A family has one row per calendar month, which bounds every window here.
-    """
-    family = Window.partitionBy("family")
-    in_order = family.orderBy("month")
-    sold = history.groupBy("family", "month").agg(F.sum("units").alias("units"))
-    gap_end = F.coalesce(F.lead("month").over(in_order) - 1, F.lit(origin + horizon))
-    months = sold.withColumn("gap_end", gap_end).selectExpr(
-        "family", "units", "posexplode(sequence(month, gap_end)) AS (offset, month)"
-    )
-    months = months.withColumn("units", F.expr(f"CASE WHEN offset = 0 THEN units WHEN month <= {origin} THEN 0 END"))
+def _with_curve(months: DataFrame, origin: int) -> DataFrame:
+    """Add the ``curve``, growth times season, and as ``exposure`` its weighted sum from a month to the origin."""
+    family, units = Window.partitionBy("family"), F.col("units")
 
     # Growth compares each month with the same month a year earlier, so that seasons cancel out.
-    months = months.withColumn("year_ago", F.when(F.isnotnull("units"), F.lag("units", 12).over(in_order)))
-    comparable = F.sum(F.when(F.isnotnull("year_ago"), F.col("units"))).over(family)
-    growth = F.coalesce(F.try_divide(comparable, F.sum("year_ago").over(family)), F.lit(1.0))
-    growth = F.least(F.greatest(growth, F.lit(1 / MAX_GROWTH)), F.lit(MAX_GROWTH))
+    months = months.withColumn("year_ago", F.when(units.isNotNull(), F.lag(units, 12).over(family.orderBy("month"))))
+    growth = F.try_divide(F.sum(F.when(F.isnotnull("year_ago"), units)).over(family), F.sum("year_ago").over(family))
+    growth = F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(1 / MAX_GROWTH)), F.lit(MAX_GROWTH))
     months = months.withColumn("trend", F.pow(growth, (F.col("month") - origin) / 12))
 
-    typical = F.avg(F.col("units") / F.col("trend"))
+    typical = F.avg(units / F.col("trend"))
     season = F.coalesce(typical.over(Window.partitionBy("family", F.col("month") % 12)), typical.over(family))
-    return months.select("family", "month", (F.col("trend") * season).alias("curve"))
+    months = months.withColumn("curve", F.col("trend") * season)
+
+    past = F.when(units.isNotNull(), _weight(origin) * F.col("curve"))
+    exposure = F.sum(past).over(family.orderBy(F.desc("month")))
+    return months.select("family", "month", "recurring", "curve", exposure.alias("exposure"))
 
 
 def _weight(origin: int) -> Column:
     return F.pow(F.lit(MEMORY), origin - F.col("month"))
-
-
-def _stable(value: Column) -> Column:
-    """Drop the last digits, where the order of adding doubles shows."""
-    return F.round(value, 6)

@@ -123,9 +123,6 @@ DIM_SALES_REPRESENTATIVE = TableSpec(
     business_key="staff_code",
 )
 
-# An employee's office is a business code, not a key of the branch dimension, so a miss only warns.
-EMPLOYEE_OFFICE = refers_to("dim_sales_branch", sales_office_code="pk_sales_office")
-
 DIM_PRODUCT = TableSpec(
     "dim_product",
     {

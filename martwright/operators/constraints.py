@@ -1,22 +1,20 @@
-"""Declared constraints as queries that return what breaks them.
+"""Declared rules on values and version intervals, as queries that return what breaks them.
 
-Most return *findings*, with the columns ``table_name``, ``column_name``, ``rule``, ``key_text`` and
+Several return *findings*, with the columns ``table_name``, ``column_name``, ``rule``, ``key_text`` and
 ``row_count``, so that the results of all checks can be stacked, counted and stored together.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.model.spec import MONEY, ForeignKey, TableSpec
+from martwright.functions.sql_text import key_text, literal, stack
+from martwright.model.spec import MONEY, TableSpec
 from martwright.operators.history import BEGINNING
 from martwright.operators.joins import union_all
-
-Tables = Mapping[TableSpec, DataFrame]
-Link = tuple[TableSpec, ForeignKey]
+from martwright.operators.key_checks import Tables
 
 
 @dataclass(frozen=True)
@@ -75,19 +73,19 @@ def broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     length.
     """
 
-    def describe(rule: Rule) -> str:
-        lengths = f"{rule.max_length}, length(`{rule.column}`)" if rule.max_length else "int(NULL), int(NULL)"
-        return f"{rule.broken}, '{rule.name}', '{rule.column}', {lengths}"
+    def describe(rule: Rule) -> list[object]:
+        lengths = [rule.max_length, f"length(`{rule.column}`)"] if rule.max_length else ["int(NULL)"] * 2
+        return [rule.broken, literal(rule.name), literal(rule.column), *lengths]
 
     offending = rows.where(" OR ".join(f"({rule.broken})" for rule in rules))
-    cases = _stack(map(describe, rules), "_broken, rule, column_name, allowed, actual")
+    cases = stack(map(describe, rules), "_broken", "rule", "column_name", "allowed", "actual")
     return offending.selectExpr("*", cases).where("_broken").drop("_broken")
 
 
 def rule_findings(table_name: str, rows: DataFrame, key: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """One finding per value that breaks a rule, located by its row's key."""
     return broken_rules(rows, rules).selectExpr(
-        f"'{table_name}' AS table_name", "column_name", "rule", f"{_key_text(key)} AS key_text", "1L AS row_count"
+        f"'{table_name}' AS table_name", "column_name", "rule", f"{key_text(key)} AS key_text", "1L AS row_count"
     )
 
 
@@ -97,88 +95,6 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], scope: Sequence[str] = ()
     return counted.where(F.col("row_count") > 1)
 
 
-def declared_links(tables: Iterable[TableSpec]) -> list[Link]:
-    """The foreign keys of the given tables whose parent is among them too."""
-    specs = {spec.name: spec for spec in tables}
-    return [(spec, key) for spec in specs.values() for key in spec.foreign_keys if key.parent in specs]
-
-
-def key_findings(tables: Tables, unique: Iterable[TableSpec] = (), links: Sequence[Link] = ()) -> DataFrame:
-    """Check the primary keys of the ``unique`` tables and the foreign keys in ``links``.
-
-    A primary key may be 'repeated' or have a 'null_in_key', which never conflicts. A foreign key
-    without a null in it may have a 'missing_parent', named in ``parent_table``.
-
-    Each table is scanned once and nothing is joined. Every row emits the key that it holds and those
-    that it refers to, and a single aggregation counts the holders and the users of each value. Hot
-    keys are folded before that shuffle.
-    """
-    specs = {spec.name: spec for spec in tables}
-    primary = [(spec, spec.key) for spec in unique]
-    users = {held: [] for held in primary}
-    for child, key in links:
-        users.setdefault((specs[key.parent], key.parent_columns), []).append((child, key.columns))
-
-    # Role 0 holds a key; the roles from 1 are the foreign keys that use it.
-    emitted, outcomes = defaultdict(list), []
-    for number, (held, referring) in enumerate(users.items()):
-        for role, (spec, columns) in enumerate([held, *referring]):
-            emitted[spec].append(f"{number}, {role}, {_key_text(columns)}, {_is_complete(columns)}")
-            place = f"'{spec.name}', '{','.join(columns)}', _rows_{role}"
-            if role:
-                fault = f"_rows_0 = 0 AND _rows_{role} > 0, 'missing_parent', '{held[0].name}'"
-            elif held in primary:
-                fault = "_rows_0 > 0, if(_complete, 'repeated', 'null_in_key'), string(NULL)"
-            else:
-                continue
-            outcomes.append(f"_key = {number} AND {fault}, {place}")
-
-    values = union_all(
-        [tables[spec].selectExpr(_stack(cells, "_key, _role, key_text, _complete")) for spec, cells in emitted.items()]
-    )
-    roles = range(max(map(len, users.values())) + 1)
-    return (
-        values.where("_complete OR _role = 0")
-        .groupBy("_key", "key_text", "_complete")
-        .agg(*(F.expr(f"count_if(_role = {role}) AS _rows_{role}") for role in roles))
-        .where("_rows_0 <> 1 OR NOT _complete")
-        .selectExpr("key_text", _stack(outcomes, "_found, rule, parent_table, table_name, column_name, row_count"))
-        .where("_found")
-        .drop("_found")
-    )
-
-
-def count_orphan_rows(tables: Tables, links: Sequence[Link], findings: DataFrame) -> DataFrame:
-    """Per ``table_name``, the ``orphan_rows`` behind the 'missing_parent' findings.
-
-    A row with several missing parents counts once. Rows are told apart by the values of all their
-    foreign keys, since their primary keys may be repeated or null.
-    """
-    foreign_keys = defaultdict(list)
-    for child, key in links:
-        foreign_keys[child].append(key.columns)
-
-    def uses(child: TableSpec) -> DataFrame:
-        cells = (f"'{','.join(columns)}', {_key_text(columns)}" for columns in foreign_keys[child])
-        identity = _key_text([column for columns in foreign_keys[child] for column in columns])
-        return tables[child].selectExpr(
-            f"'{child.name}' AS table_name", f"{identity} AS _row", _stack(cells, "column_name, key_text")
-        )
-
-    value = ["table_name", "column_name", "key_text"]
-    missing = findings.where("rule = 'missing_parent'").select(value)
-    return (
-        union_all([uses(child) for child in foreign_keys])
-        .join(missing, value)
-        .groupBy("table_name", "_row", "column_name")
-        .count()
-        .groupBy("table_name", "_row")
-        .agg(F.max("count").alias("row_count"))
-        .groupBy("table_name")
-        .agg(F.sum("row_count").alias("orphan_rows"))
-    )
-
-
 def interval_findings(tables: Tables) -> DataFrame:
     """Members of versioned dimensions with a 'bad_interval'.
 
@@ -201,19 +117,3 @@ def interval_findings(tables: Tables) -> DataFrame:
         .count()
         .selectExpr("table_name", "'bad_interval' AS rule", "string(code) AS key_text", "count AS row_count")
     )
-
-
-def _stack(rows: Iterable[str], columns: str) -> str:
-    """SQL that turns one row into several, each given as its comma-separated expressions."""
-    rows = list(rows)
-    return f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"
-
-
-def _key_text(columns: Sequence[str]) -> str:
-    """SQL for a key of any width as one value: its parts separated by '|', with nothing for a null."""
-    parts = ", ".join(f"coalesce(string(`{column}`), '')" for column in columns)
-    return f"concat_ws('|', {parts})"
-
-
-def _is_complete(columns: Sequence[str]) -> str:
-    return " AND ".join(f"`{column}` IS NOT NULL" for column in columns)

@@ -42,7 +42,7 @@ def lookup_role(rows: DataFrame, table: DataFrame, key: str, prefix: str) -> Dat
 
 
 def matching(rows: DataFrame, other: DataFrame, key: str | list[str]) -> DataFrame:
-    """Keep the rows whose key occurs in ``other``."""
+    """Keep the rows whose key occurs in ``other``, which must not have a hot key of its own."""
     return rows.join(other.select(key), key, "left_semi")
 
 

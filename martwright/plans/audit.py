@@ -5,13 +5,14 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.model.spec import INT, LONG, TEXT, TIMESTAMP, TableSpec
-from martwright.session import small_frame
+from martwright.session import side_by_side, small_frame
 from martwright.storage.namespace import Namespace
 
 log = logging.getLogger(__name__)
@@ -109,6 +110,13 @@ class Run:
         stamp = {"run_id": F.lit(self.run_id), "attempt": F.lit(self.attempt), "logged_at": F.now()}
         self.target.audit.append(spec, rows.withColumns(stamp))
 
+    def record_load(self, tables: Sequence[Mapping[str, Any]], files: DataFrame | None = None) -> None:
+        """Record how a staging load ended for its tables and, if it read a feed, for its files."""
+        steps = [partial(self.record, LOAD_AUDIT, tables)]
+        if files is not None:
+            steps.append(partial(self.record_rows, FILE_AUDIT, files))
+        side_by_side(self.target.spark, *steps)
+
     def recorded(self, spec: TableSpec) -> DataFrame:
         """What this attempt has appended to an audit table, without the stamp."""
         rows = self.target.audit.read(spec)

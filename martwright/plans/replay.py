@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from martwright.model.spec import DATE, TableSpec
 from martwright.model.staging import DATABASES, STAGING_TABLES, SYSTEM_OF
-from martwright.operators.constraints import key_findings
 from martwright.operators.joins import lookup, union_all
+from martwright.operators.key_checks import key_findings, key_offenders
 from martwright.plans.audit import LOAD_AUDIT, Run
 from martwright.plans.database_load import FATAL_FINDINGS, flag_findings
 from martwright.plans.publication import FATAL_COUNTS, CheckedSource
@@ -78,7 +78,7 @@ def _check_extracts(copies: Mapping[str, Draft]) -> _Counts:
     tables = {draft.spec: draft.rows for draft in copies.values()}
     extract = ["table_name", "extract_date"]
     labelled = [rows.selectExpr(f"'{spec.name}' AS table_name", "extract_date") for spec, rows in tables.items()]
-    findings = union_all([key_findings(tables, unique=tables), *flag_findings(tables)])
+    findings = union_all([key_findings(key_offenders(tables, unique=tables)), *flag_findings(tables)])
     findings = findings.withColumn("extract_date", F.substring_index("key_text", "|", 1).cast("date"))
     checked = lookup(
         union_all(labelled).groupBy(extract).agg(F.count("*").alias("rows_read")),

@@ -12,13 +12,14 @@ from martwright.model import warehouse as model
 from martwright.model.spec import MONEY, TableSpec
 from martwright.operators import constraints
 from martwright.operators.joins import UNKNOWN_MEMBER, union_all
+from martwright.operators.key_checks import Tables, count_orphan_rows, declared_links, key_findings, key_offenders
 from martwright.plans.audit import FINDINGS, Run
 from martwright.plans.dimensions import without_unknown_member
 from martwright.plans.facts import input_table
 from martwright.session import side_by_side
 from martwright.sources.base import SourceTables
 from martwright.storage.namespace import Draft
-from martwright.storage.scratch import materialize_measuring
+from martwright.storage.scratch import materialize, materialize_measuring
 
 FATAL_RULES = ("repeated", "null_in_key", "not_null", "missing_parent", "bad_interval")
 
@@ -57,46 +58,58 @@ def validate(run: Run, built: Sequence[BuiltTable], source: SourceTables) -> lis
     do not add up to its input.
     """
     tables = {table.draft.spec: table.draft.rows for table in built}
-    links = constraints.declared_links(tables)
-    results = side_by_side(
+    offenders, other_findings = side_by_side(
         source.spark,
-        lambda: _evaluate([_key_findings(tables, links)]),
-        lambda: _evaluate(_interval_findings(tables)),
-        lambda: _evaluate([check for table in built for check in _value_findings(table.draft, source)]),
+        lambda: key_offenders(tables, unique=tables, links=declared_links(tables)),
+        lambda: _other_findings(built, tables, source),
     )
+    checks, orphans = [] if other_findings is None else [other_findings], {}
+    if not offenders.isEmpty():
+        offenders = materialize(offenders, "offenders")
+        checks.append(key_findings(offenders))
+        orphans = dict(count_orphan_rows(offenders).collect())
 
-    found, orphans = defaultdict(Counter), {}
-    if results := [result for result in results if result is not None]:
-        findings = union_all(results)
-        summary, _ = side_by_side(
-            source.spark,
-            findings.groupBy("table_name", "rule").count().collect,
-            lambda: run.record_rows(FINDINGS, findings),
-        )
-        for table_name, rule, count in summary:
-            found[table_name][rule] = count
-        if any(rules["missing_parent"] for rules in found.values()):
-            orphans = dict(constraints.count_orphan_rows(tables, links, findings).collect())
+    found = _record_findings(run, union_all(checks)) if checks else defaultdict(Counter)
     return [_audit_record(table, found[spec.name], orphans.get(spec.name, 0)) for spec, table in zip(tables, built)]
 
 
-def _evaluate(checks: Sequence[DataFrame]) -> DataFrame | None:
-    """Run checks in one job and return their findings, or None if there are none."""
+def _record_findings(run: Run, findings: DataFrame) -> dict[str, Counter]:
+    """Store the findings, and count them per table and rule."""
+    count_them = findings.groupBy("table_name", "rule").count().collect
+    summary, _ = side_by_side(run.target.spark, count_them, lambda: run.record_rows(FINDINGS, findings))
+    found = defaultdict(Counter)
+    for table_name, rule, count in summary:
+        found[table_name][rule] = count
+    return found
+
+
+def _other_findings(built: Sequence[BuiltTable], tables: Tables, source: SourceTables) -> DataFrame | None:
+    """Run all checks but those of keys in one job; None if they find nothing."""
+    checks = [check for table in built for check in _value_findings(table.draft, source)]
+    checks += _interval_findings(tables) + _office_findings(tables)
     if not checks:
         return None
     findings, counts = materialize_measuring(union_all(checks), "findings", findings=F.count("*"))
     return findings if counts["findings"] else None
 
 
-def _key_findings(tables: constraints.Tables, links: Sequence[constraints.Link]) -> DataFrame:
-    if model.DIM_SALES_REPRESENTATIVE in tables and model.DIM_SALES_BRANCH in tables:
-        links = [*links, (model.DIM_SALES_REPRESENTATIVE, model.EMPLOYEE_OFFICE)]
-    is_office = F.col("column_name") == ",".join(model.EMPLOYEE_OFFICE.columns)
-    findings = constraints.key_findings(tables, unique=tables, links=links)
-    return findings.withColumn("rule", F.when(is_office, "unknown_office").otherwise(F.col("rule")))
+def _office_findings(tables: Tables) -> list[DataFrame]:
+    """An employee's office is a business code rather than a key of the branch dimension, so a miss only warns."""
+    employees, branches = tables.get(model.DIM_SALES_REPRESENTATIVE), tables.get(model.DIM_SALES_BRANCH)
+    if employees is None or branches is None:
+        return []
+    offices = employees.where("sales_office_code IS NOT NULL").groupBy("sales_office_code").count()
+    unknown = offices.join(branches, F.expr("sales_office_code = pk_sales_office"), "left_anti").selectExpr(
+        f"'{model.DIM_SALES_REPRESENTATIVE.name}' AS table_name",
+        "'sales_office_code' AS column_name",
+        "'unknown_office' AS rule",
+        "sales_office_code AS key_text",
+        "count AS row_count",
+    )
+    return [unknown]
 
 
-def _interval_findings(tables: constraints.Tables) -> list[DataFrame]:
+def _interval_findings(tables: Tables) -> list[DataFrame]:
     versioned = {spec: without_unknown_member(spec, rows) for spec, rows in tables.items() if spec.business_key}
     return [constraints.interval_findings(versioned)] if versioned else []
 

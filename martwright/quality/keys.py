@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import from_cents, money_or_zero
 from martwright.model.staging import FEEDS, STAGING_TABLES
-from martwright.operators.constraints import key_findings, repeated_keys
+from martwright.operators.constraints import repeated_keys
 from martwright.operators.joins import union_all
+from martwright.operators.key_checks import key_findings, key_offenders
 from martwright.plans.orders import with_amounts
 from martwright.session import in_parallel
 from martwright.sources.base import Source
@@ -44,7 +45,7 @@ def check_composite_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     specs = [spec for spec in STAGING_TABLES.values() if len(spec.key) > 1]
     tables = dict(zip(specs, in_parallel(spark, rows, (spec.name for spec in specs))))
-    findings = key_findings(tables, unique=specs)
+    findings = key_findings(key_offenders(tables, unique=specs))
     return findings.select("table_name", "key_text", F.col("rule").alias("finding"), "row_count")
 
 

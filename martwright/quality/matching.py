@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.sql_text import literal, stack
 from martwright.functions.text import folded, squeezed
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup, splittable, union_all
@@ -26,20 +27,20 @@ def source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _conflicts(landing: Landing, entity: str) -> DataFrame:
-    sales, other = (landing.latest(LAYOUT[name][0], name) for name in OVERLAPS[entity])
-    code, *attributes = (name for name in sales.columns if name not in ("source_table", "extract_date"))
+    sides = dict(zip(("sales", "other"), (landing.latest(LAYOUT[name][0], name) for name in OVERLAPS[entity])))
+    code, *attributes = (name for name in sides["sales"].columns if name not in ("source_table", "extract_date"))
     sales, other = (
-        rows.distinct().select(F.col(code).alias("code"), F.struct(*attributes).alias(side))
-        for side, rows in (("sales", sales), ("other", other))
+        rows.distinct().select(code, F.struct(attributes)).toDF("code", side) for side, rows in sides.items()
     )
     comparisons = [
-        "sales IS NULL OR other IS NULL, 'code', nvl2(sales, string(code), NULL), nvl2(other, string(code), NULL)",
-        *(f"sales.{name} <> other.{name}, '{name}', string(sales.{name}), string(other.{name})" for name in attributes),
+        ("sales IS NULL OR other IS NULL", "'code'", *(f"nvl2({side}, string(code), NULL)" for side in sides)),
+        *(
+            (f"sales.{name} <> other.{name}", literal(name), f"string(sales.{name})", f"string(other.{name})")
+            for name in attributes
+        ),
     ]
     compared = sales.join(other, "code", "full_outer").selectExpr(
-        f"'{entity}' AS entity",
-        "code",
-        f"stack({len(comparisons)}, {', '.join(comparisons)}) AS (differs, attribute, sales_value, other_value)",
+        f"'{entity}' AS entity", "code", stack(comparisons, "differs", "attribute", "sales_value", "other_value")
     )
     return compared.where("differs").drop("differs")
 
@@ -81,12 +82,10 @@ def link_duplicate_sites(spark: SparkSession, folder: str) -> DataFrame:
     goes by its smallest code.
     """
     address = ["country_code", "street", "postcode"]
-    residents = Landing(spark, folder).landed("premises", *SITE_TABLES).select(
-        F.col("premises_code").alias("site_code"),
-        "country_code",
-        squeezed("address1").alias("street"),
-        squeezed("postal_zone").alias("postcode"),
-    )
+    extracted = Landing(spark, folder).landed("premises", *SITE_TABLES)
+    residents = extracted.select("premises_code", "country_code", squeezed("address1"), squeezed("postal_zone"))
+    residents = materialize(residents.toDF("site_code", *address).distinct(), "residents")
+
     # Linking each site to the first of its address connects them all without listing pairs.
     codes = F.min("site_code").alias("first"), F.max("site_code").alias("last")
     shared = residents.dropna().groupBy(address).agg(*codes)

@@ -60,9 +60,14 @@ def sales_as_was_and_as_is(spark: SparkSession, source: Source) -> DataFrame:
     moves = build_history(countries, [site])
     moves = moves.withColumn("now", F.max_by("country_code", "opened_on").over(Window.partitionBy(site)))
     take = {"was_country_code": "country_code", "is_country_code": "now", "site_from": "valid_from"}
-    orders = lookup_version(dated_order_totals(source), splittable(moves), (site, site), "order_date", take)
+    daily = (
+        dated_order_totals(source)
+        .groupBy(site, "order_date", "order_year")
+        .agg(F.sum("line_count").alias("line_count"), F.sum("turnover").alias("turnover"))
+    )
     return (
-        orders.where("site_from IS NOT NULL")
+        lookup_version(daily, moves, (site, site), "order_date", take)
+        .where("site_from IS NOT NULL")
         .groupBy("order_year", "was_country_code", "is_country_code")
         .agg(
             total("line_count").alias("line_count"),

@@ -24,6 +24,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.sql_text import identifier, literal
 from martwright.model.spec import TableSpec
 from martwright.operators.binding import as_declared, bind_by_name, require_types
 from martwright.session import in_parallel
@@ -86,7 +87,7 @@ class Namespace:
         self._append_locks: dict[str, threading.Lock] = {}
         self._releases = Folder(spark, f"{self.location}/releases")
         self._releases.make()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {_literal(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(self.location)}")
 
         releases = self._releases.names()
         self._release_number = int(releases[-1].removesuffix(".json")) if releases else 0
@@ -108,7 +109,7 @@ class Namespace:
 
     def tables(self) -> list[str]:
         """The names of all tables in the catalog database, whoever made them; views are left out."""
-        database = _identifier(self.name)
+        database = identifier(self.name)
         listed = self.spark.sql(f"SHOW TABLES IN {database}").collect()
         views = self.spark.sql(f"SHOW VIEWS IN {database}").collect() if listed else []
         return sorted(
@@ -207,7 +208,7 @@ class Namespace:
         return [f"{root}/{name}" for name in Folder(self.spark, root).names() if name not in used]
 
     def _qualified(self, table: str) -> str:
-        return f"{_identifier(self.name)}.{_identifier(table)}"
+        return f"{identifier(self.name)}.{identifier(table)}"
 
     def _new_folder(self, table: str) -> str:
         return f"{self.location}/data/{table}-{uuid.uuid4().hex}"
@@ -275,9 +276,9 @@ def _placement(spec: TableSpec, folder: str) -> _Placement:
 
 
 def _create_statements(table: str, placement: _Placement) -> list[str]:
-    columns = ", ".join(map(_identifier, placement.partition_columns))
+    columns = ", ".join(map(identifier, placement.partition_columns))
     partitioning = f"PARTITIONED BY ({columns})" if columns else ""
-    location = _literal(placement.folder)
+    location = literal(placement.folder)
     return [
         f"CREATE TABLE {table} ({placement.schema}) USING parquet {partitioning} LOCATION {location}",
         *_add_partitions(table, placement.partitions),
@@ -288,29 +289,21 @@ def _repoint_statements(table: str, placement: _Placement, previous: _Placement
     known = previous.partitions if previous else {}
     changed = {name: folder for name, folder in placement.partitions.items() if known.get(name) != folder}
     return [
-        f"ALTER TABLE {table} SET LOCATION {_literal(placement.folder)}",
+        f"ALTER TABLE {table} SET LOCATION {literal(placement.folder)}",
         *_add_partitions(table, {name: folder for name, folder in changed.items() if name not in known}),
         *(
-            f"ALTER TABLE {table} {_partition(name)} SET LOCATION {_literal(folder)}"
+            f"ALTER TABLE {table} {_partition(name)} SET LOCATION {literal(folder)}"
             for name, folder in changed.items()
         ),
     ]
 
 
 def _add_partitions(table: str, partitions: Mapping[str, str]) -> list[str]:
-    clauses = " ".join(f"{_partition(name)} LOCATION {_literal(folder)}" for name, folder in partitions.items())
+    clauses = " ".join(f"{_partition(name)} LOCATION {literal(folder)}" for name, folder in partitions.items())
     return [f"ALTER TABLE {table} ADD IF NOT EXISTS {clauses}"] if clauses else []
 
 
 def _partition(name: str) -> str:
     pairs = (level.split("=", 1) for level in name.split("/"))
-    values = ", ".join(f"{_identifier(column)} = {_literal(unquote(value))}" for column, value in pairs)
+    values = ", ".join(f"{identifier(column)} = {literal(unquote(value))}" for column, value in pairs)
     return f"PARTITION ({values})"
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

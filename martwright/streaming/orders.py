@@ -8,7 +8,7 @@ from martwright.functions.money import from_cents, sum_cents, total_money
 from martwright.functions.numbers import total
 from martwright.model.spec import DATE, INT, LONG, MONEY, MONEY_TOTAL, TableSpec
 from martwright.model.warehouse import DIM_PRODUCT, DIM_SALES_REPRESENTATIVE
-from martwright.operators.joins import lookup, matching, resolve_member
+from martwright.operators.joins import lookup, matching, resolve_member, splittable
 from martwright.plans.dimensions import Dimensions
 from martwright.plans.facts import with_version
 from martwright.plans.orders import dated_orders, with_amounts, with_order_date
@@ -59,13 +59,14 @@ def start_order_facts(
 
     def stage_batch(batch: DataFrame, batch_id: int) -> list[Draft]:
         # Narrowing the headers to the batch's orders first keeps the cost in step with the batch.
-        orders = with_order_date(matching(source.table("order_header"), batch, "order_number"))
+        wanted = batch.select("order_number").distinct()
+        orders = with_order_date(matching(source.table("order_header"), wanted, "order_number"))
         orders = with_version(
             orders, DIM_SALES_REPRESENTATIVE, dimensions, code="sales_staff_code", date="order_date", start="staff_from"
         )
         products = dimensions(DIM_PRODUCT).select("product_number")
-        facts = with_amounts(resolve_member(lookup(batch, orders, "order_number"), products, "product_number"))
-        facts = facts.withColumnRenamed("order_detail_code", "order_code").withColumns(
+        facts = lookup(resolve_member(batch, products, "product_number"), splittable(orders), "order_number")
+        facts = with_amounts(facts).withColumnRenamed("order_detail_code", "order_code").withColumns(
             {"turnover": from_cents("turnover_cents"), "profit": from_cents("profit_cents")}
         )
         return [stage_append(target, LIVE_ORDER_FACTS, facts, batch_id)]

@@ -1,5 +1,6 @@
 """Binding rows to a table, and finding what breaks its declaration."""
 
+import random
 from collections import Counter
 from datetime import date
 
@@ -10,6 +11,7 @@ from martwright.model.spec import DATE, DOUBLE, LONG, TEXT, Field, TableSpec, re
 from martwright.operators import constraints
 from martwright.operators.binding import BindingError, bind_by_name, bind_by_position, coerce_types, require_types
 from martwright.operators.history import BEGINNING
+from martwright.operators.key_checks import count_orphan_rows, declared_links, key_findings, key_offenders
 from tests.support import frame, rows_of
 
 ITEM = TableSpec("item", {"code": LONG, "price": DOUBLE, "label": TEXT}, key=("code",))
@@ -75,7 +77,7 @@ def tables(spark):
 
 
 def test_keys_with_a_null_are_reported_but_never_repeat(tables):
-    assert rows_of(constraints.key_findings(tables, unique=tables), *FINDING) == Counter(
+    assert rows_of(key_findings(key_offenders(tables, unique=tables)), *FINDING) == Counter(
         [
             ("month", "year,month", "repeated", "2020|1", 2),
             ("month", "year,month", "null_in_key", "2020|", 2),
@@ -86,11 +88,23 @@ def test_keys_with_a_null_are_reported_but_never_repeat(tables):
 
 
 def test_self_and_composite_foreign_keys_skip_nulls_and_count_a_row_once(tables):
-    links = constraints.declared_links(tables)
-    findings = constraints.key_findings(tables, links=links)
+    offenders = key_offenders(tables, links=declared_links(tables))
     expected = [("sale", "follows", "missing_parent", "99", 3), ("sale", "year,month", "missing_parent", "2020|13", 3)]
-    assert rows_of(findings, *FINDING) == Counter(expected)
-    assert rows_of(constraints.count_orphan_rows(tables, links, findings)) == Counter([("sale", 4)])
+    assert rows_of(key_findings(offenders), *FINDING) == Counter(expected)
+    assert rows_of(count_orphan_rows(offenders)) == Counter([("sale", 4)])
+
+
+def test_keys_are_exact_across_block_borders_and_at_the_ends_of_the_range(spark):
+    generator = random.Random(5)
+    values = [centre + step for centre in (-(2**63) + 70, 0, 2**40, 2**63 - 70) for step in range(-70, 70)]
+    sales = [(generator.choice(values), generator.choice(values)) for _ in range(500)]
+    held, used = (Counter(column) for column in zip(*sales))
+    expected = [("repeated", str(code), count) for code, count in held.items() if count > 1]
+    expected += [("missing_parent", str(code), count) for code, count in used.items() if code not in held]
+
+    tables = {SALE: frame(spark, SALE.schema, sales)}
+    findings = key_findings(key_offenders(tables, unique=tables, links=declared_links(tables)))
+    assert rows_of(findings, "rule", "key_text", "row_count") == Counter(expected)
 
 
 def test_gaps_overlaps_and_loose_ends_are_bad_intervals(spark):

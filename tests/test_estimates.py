@@ -25,7 +25,8 @@ def is_near(estimate, count):
 
 def test_buying_sites(spark, folder):
     query = """-- uses: priced_lines, named_products
-        SELECT product_line_en, order_year, coalesce(quarter(order_date), 0), count(*), count(DISTINCT retailer_site_code)
+        SELECT product_line_en, order_year, coalesce(quarter(order_date), 0),
+            count(*), count(DISTINCT retailer_site_code)
         FROM priced_lines LEFT JOIN named_products USING (product_number)
         WHERE order_date IS NOT NULL AND retailer_site_code IS NOT NULL
         GROUP BY product_line_en, order_year, ROLLUP (quarter(order_date))"""

@@ -6,7 +6,6 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from martwright.model.spec import DATE, LONG, TEXT, TableSpec
 from martwright.operators.history import BEGINNING, StaleSnapshotError, build_history, is_valid_on, lookup_version
@@ -99,7 +98,9 @@ def test_an_older_snapshot_is_refused_even_if_the_last_merge_changed_nothing(spa
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(
-    st.dictionaries(st.tuples(st.integers(0, 30), st.sampled_from(DAYS)), st.sampled_from(["A", "a", None]), min_size=50),
+    st.dictionaries(
+        st.tuples(st.integers(0, 30), st.sampled_from(DAYS)), st.sampled_from(["A", "a", None]), min_size=50
+    ),
     st.sets(st.sampled_from(DAYS[:-1]), min_size=1),
 )
 def test_merging_in_any_steps_equals_one_backfill(spark, cities, load_dates):
@@ -113,7 +114,8 @@ def test_merging_in_any_steps_equals_one_backfill(spark, cities, load_dates):
 
 def test_an_upsert_overwrites_adds_and_retains(spark, namespace):
     spec = TableSpec("current", {"code": LONG, "city": TEXT, "last_seen": DATE, "outcome": TEXT}, key=("code",))
-    upsert_snapshots(namespace, spec, frame(spark, SNAPSHOT, [(1, JANUARY, "A"), (2, JANUARY, "B"), (3, JANUARY, None)]))
+    earlier = frame(spark, SNAPSHOT, [(1, JANUARY, "A"), (2, JANUARY, "B"), (3, JANUARY, None)])
+    upsert_snapshots(namespace, spec, earlier)
     latest = frame(spark, SNAPSHOT, [(2, MARCH, None), (3, MARCH, None), (4, MARCH, "D"), (4, MARCH, "D")])
     stored = upsert_snapshots(namespace, spec, latest)
     expected = [(1, "A", "retained"), (2, None, "updated"), (3, None, "unchanged"), (4, "D", "inserted")]

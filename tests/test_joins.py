@@ -7,8 +7,9 @@ from tests.support import frame, rows_of
 
 
 def test_merging_prefers_per_column_and_keeps_one_sided_rows(spark):
-    stores = frame(spark, "code int, a string, b string, store int", [(1, "A", None, 1)] * 3 + [(3, "", None, 3)])
-    sites = frame(spark, "code int, a string, b string, site int", [(1, "B", "x", 1), (2, "C", "y", 2), (3, "D", None, 3)])
+    shared = "code int, a string, b string"
+    stores = frame(spark, f"{shared}, store int", [(1, "A", None, 1)] * 3 + [(3, "", None, 3)])
+    sites = frame(spark, f"{shared}, site int", [(1, "B", "x", 1), (2, "C", "y", 2), (3, "D", None, 3)])
     expected = [(1, "A", "x", 1, 1), (2, "C", "y", None, 2), (3, "", None, 3, 3)]
     assert rows_of(merge_sources(stores, sites, ["code"])) == Counter(expected)
 

@@ -109,6 +109,14 @@ def test_a_pure_season_is_continued_also_for_a_new_product(spark):
     assert set(rows_of(forecast_demand(history, catalogue, origin=30, horizon=2))) == expected
 
 
+def test_a_one_off_is_not_forecast_but_a_yearly_peak_is(spark):
+    sales = [(1, "bulk order", month, 900 if month == 19 else 10) for month in range(1, 31)]
+    sales += [(2, "festive", month, 900 if month % 12 == 7 else 10) for month in range(1, 31)]
+    history = frame(spark, "product_number bigint, family string, month int, units bigint", sales)
+    catalogue = history.select("product_number", "family").distinct()
+    assert set(rows_of(forecast_demand(history, catalogue, origin=30, horizon=1))) == {(1, 31, 10.0), (2, 31, 900.0)}
+
+
 def age_mixes(folder):
     shares = stated(folder, "-- uses: pivot_age_bands\nFROM pivot_age_bands").to_pandas()
     shares = shares.set_index("customer_codemr").fillna(0).sort_index()

@@ -97,7 +97,8 @@ def test_a_refused_database_ends_the_refresh_and_a_resume_goes_on_from_there(spa
         return Sources.landed(spark, write_landing(tmp_path / name, **tables))
 
     def visible():
-        return [namespace.read(name).first()[0] for name in ("order_method", "course", "customer_type", "product_forecast")]
+        one_per_source = ("order_method", "course", "customer_type", "product_forecast")
+        return [namespace.read(name).first()[0] for name in one_per_source]
 
     refresh_staging(sources("first", 1, [5]), namespace)
     failed = refresh_staging(sources("second", 2, [5, 5]), namespace, resume=True)
@@ -108,7 +109,8 @@ def test_a_refused_database_ends_the_refresh_and_a_resume_goes_on_from_there(spa
     assert (resumed.failed_source, resumed.run.run_id, visible()) == (None, failed.run.run_id, [2, 2, 3, 3])
     assert rows_of(reopened.read("sales_demographic"), "demographic_code") == Counter(zip([5, 6]))
     events = reopened.audit.read(LOAD_AUDIT).where(f"source IS NULL AND run_id = '{failed.run.run_id}'")
-    assert rows_of(events, "attempt", "status") == Counter([(1, "started"), (1, "failed"), (2, "started"), (2, "finished")])
+    expected = [(1, "started"), (1, "failed"), (2, "started"), (2, "finished")]
+    assert rows_of(events, "attempt", "status") == Counter(expected)
 
 
 def test_an_append_counts_its_own_rows_apart_from_the_table_and_refuses_known_keys(spark, namespace, tmp_path):
@@ -126,7 +128,8 @@ def test_an_append_counts_its_own_rows_apart_from_the_table_and_refuses_known_ke
 def test_typed_and_quarantined_lines_add_up_to_the_data_lines(spark, namespace, odd_folder):
     feed_type_rejects(spark, odd_folder, namespace)
     counts = count_rows(namespace)
-    totals = "-- uses: feed_load_audit\nSELECT source_table, sum(data_lines), sum(bad_lines) FROM feed_load_audit GROUP BY 1"
+    totals = """-- uses: feed_load_audit
+        SELECT source_table, sum(data_lines), sum(bad_lines) FROM feed_load_audit GROUP BY 1"""
     for feed, data_lines, bad_lines in (row.values() for row in stated(odd_folder, totals).to_pylist()):
         assert (counts[f"{feed}_lines"], counts[f"{feed}_quarantine"]) == (data_lines - bad_lines, bad_lines)
 

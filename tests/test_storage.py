@@ -38,7 +38,8 @@ def test_creating_again_keeps_the_rows(spark, namespace):
 
 
 def test_appends_bind_by_name_and_may_run_at_once(spark, namespace):
-    in_parallel(spark, lambda code: namespace.append(NOTES, frame(spark, "NOTE string, code int", [("x", code)])), range(4))
+    additions = [frame(spark, "NOTE string, code int", [("x", code)]) for code in range(4)]
+    in_parallel(spark, lambda rows: namespace.append(NOTES, rows), additions)
     assert rows_of(namespace.read(NOTES)) == Counter((code, None, "x") for code in range(4))
     with pytest.raises(BindingError):
         namespace.append(NOTES, frame(spark, "colour string", [("red",)]))

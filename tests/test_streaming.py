@@ -91,8 +91,9 @@ def test_a_return_is_priced_whether_it_comes_before_or_after_its_line(spark, nam
         ([(4, "bad date", 10, 1, None), (5, "06-01-2020", 11, 1, 9)], [(11, 1, None, 1, 1.0, 1.0, 1.0)]),
     ]
     for returns, lines in deliveries:
-        streams = deliver(spark, tmp_path / "returns", RETURNS, *returns), deliver(spark, tmp_path / "lines", LINES, *lines)
-        start_return_matching(*streams, namespace).awaitTermination()
+        return_stream = deliver(spark, tmp_path / "returns", RETURNS, *returns)
+        line_stream = deliver(spark, tmp_path / "lines", LINES, *lines)
+        start_return_matching(return_stream, line_stream, namespace).awaitTermination()
 
     assert rows_of(namespace.read(PRICED_RETURNS).drop("batch_id")) == Counter(
         [

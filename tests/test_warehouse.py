@@ -75,10 +75,22 @@ def test_order_lines_point_at_a_version_of_their_own_member(warehouse, source, s
     lines = warehouse.read(model.FACT_ORDER_DETAILS).select("order_number", *spec.key, VERSION_STARTS[spec])
     versions = warehouse.read(spec).select(*spec.key, F.col(spec.business_key).alias("member"), "valid_from")
     joined = lines.join(source.table("order_header"), "order_number", "left").join(versions, list(spec.key), "left")
-    for key, start, named, member, valid_from in rows_of(joined, *spec.key, VERSION_STARTS[spec], code, "member", "valid_from"):
+    pointers = rows_of(joined, *spec.key, VERSION_STARTS[spec], code, "member", "valid_from")
+    for key, start, named, member, valid_from in pointers:
         assert (key == -1) if start is None else ((member, valid_from) == (named, start))
 
 
+def test_plain_sql_on_the_star_gives_the_same_report_as_the_sources(spark, warehouse, odd_folder):
+    report = spark.sql(f"""
+        SELECT product_line_en, order_year, quarter AS order_quarter, count(*) AS line_count,
+            zeroifnull(sum(quantity)) AS units, zeroifnull(sum(turnover)) AS turnover, zeroifnull(sum(profit)) AS profit
+        FROM {warehouse.name}.fact_order_details
+        JOIN {warehouse.name}.dim_product USING (product_number)
+        LEFT JOIN {warehouse.name}.dim_date ON full_date = order_date
+        GROUP BY ALL""")
+    assert_as_stated(report, odd_folder, "sales_by_line_quarter")
+
+
 def test_rejected_rows_are_stored_with_their_reason(warehouse, odd_folder):
     stored = Counter()
     for spec in model.PERIODIC_FACTS:
