@@ -20,7 +20,7 @@ from martwright.session import small_frame
 from martwright.sources.base import Source, SourceTables
 from martwright.sources.landing import open_source
 from martwright.storage.namespace import Namespace
-from martwright.storage.scratch import materialize_measuring
+from martwright.storage.scratch import materialize, materialize_measuring
 
 RISK_WEIGHTS = TableSpec("return_risk_weights", {"term": TEXT, "weight": DOUBLE}, key=("term",))
 RISK_RATES = TableSpec(
@@ -44,6 +44,10 @@ _PRIOR_LINES = 100
 _FOLDS = 5
 _NO_FOLD = -1
 
+# The resolution at which features are told apart in training.
+_GRID_STEPS = {"discount": 0.05, "log_quantity": 1.0, "log_price": 1.0}
+_ODDS_STEP = 0.2
+
 _REGULARISATION = 1e-4
 
 # Weights are rounded so that the order in which tasks add up gradients does not show in the scores.
@@ -144,8 +148,12 @@ def _with_features(lines: DataFrame, rates: DataFrame, base_rate: float) -> tupl
 
 
 def _fit(featured: DataFrame, names: list[str]) -> dict[str, float]:
-    examples = VectorAssembler(inputCols=names, outputCol="features").transform(featured)
-    examples = examples.select("features", F.col("was_returned").cast("double").alias("label"))
-    fitted = LogisticRegression(regParam=_REGULARISATION, maxIter=25, tol=1e-4).fit(examples)
+    """Fit on the counts of a grid of feature values, so that the optimiser's passes do not reread the lines."""
+    steps = {name: _GRID_STEPS.get(name, _ODDS_STEP) for name in names}
+    cell = [(F.rint(F.col(name) / step) * step).alias(name) for name, step in steps.items()]
+    grid = materialize(featured.groupBy(*cell, F.col("was_returned").cast("double").alias("label")).count(), "grid")
+
+    examples = VectorAssembler(inputCols=names, outputCol="features").transform(grid)
+    fitted = LogisticRegression(weightCol="count", regParam=_REGULARISATION, maxIter=25, tol=1e-4).fit(examples)
     weights = {"intercept": fitted.intercept, **dict(zip(names, fitted.coefficients))}
     return {term: round(float(weight), _WEIGHT_DECIMALS) for term, weight in weights.items()}

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.sql_text import key_text, stack
+from martwright.functions.sql_text import key_text, literal, stack
 from martwright.model.spec import INT, LONG, ForeignKey, TableSpec
 from martwright.operators.joins import union_all
 from martwright.session import small_frame
@@ -93,47 +93,53 @@ def _suspect_blocks(values: DataFrame, primary_keys: int) -> DataFrame:
 
 
 def _count_offenders(tables: Tables, uses: Sequence[_KeyUse], suspects: DataFrame) -> DataFrame:
-    rule = F.expr("CASE WHEN NOT holds THEN 'missing_parent' WHEN complete THEN 'repeated' ELSE 'null_in_key' END")
+    offence = [
+        F.expr("if(holds, if(complete, 'repeated', 'null_in_key'), 'missing_parent') AS rule"),
+        F.expr("concat_ws('', prefix, number) AS key_text"),
+        F.expr("if(holds, '', row_identity) AS row_identity"),
+    ]
     counted = (
-        _emit(tables, uses, with_text=True)
+        _emit(tables, uses)
         .join(suspects, _BLOCK)
         .where("if(holds, crowded, (bit & missing) <> 0)")
-        .groupBy("use_id", rule.alias("rule"), "key_text", "row_identity")
+        .groupBy("use_id", *offence)
         .agg(F.count("*").alias("row_count"))
         .where("rule <> 'repeated' OR row_count > 1")
     )
-    labels = [
-        {"use_id": place, "table_name": use.spec.name, "column_name": ",".join(use.columns), "parent_table": use.parent}
-        for place, use in enumerate(uses)
-    ]
-    return small_frame(suspects.sparkSession, labels, f"use_id int, {_LABELS}").join(counted, "use_id").drop("use_id")
+    labels = {
+        "table_name": [literal(use.spec.name) for use in uses],
+        "column_name": [literal(",".join(use.columns)) for use in uses],
+        "parent_table": [literal(use.parent) if use.parent else "NULL" for use in uses],
+    }
+    by_use = (f"elt(use_id + 1, {', '.join(values)}) AS {name}" for name, values in labels.items())
+    return counted.selectExpr(*by_use, "rule", "key_text", "row_identity", "row_count")
 
 
-def _emit(tables: Tables, uses: Sequence[_KeyUse], with_text: bool = False) -> DataFrame:
+def _emit(tables: Tables, uses: Sequence[_KeyUse]) -> DataFrame:
     """One row per table row and use, locating its value as a ``bit`` in a block. Scans each table once.
 
-    ``with_text`` adds the value as text and, for a foreign key, the row's identity. That is the value
-    of all its foreign keys, since its primary key may be repeated or null.
+    The ``row_identity`` is the value of all the row's foreign keys, since its primary key may be
+    repeated or null.
     """
-    referring = defaultdict(list)
-    for use in uses:
-        referring[use.spec] += use.columns if use.parent else ()
-
-    names, emitted = ["use_id", "key_id", "holds", "complete", "prefix", "number"], defaultdict(list)
+    cells, referring = defaultdict(list), defaultdict(list)
     for use_id, use in enumerate(uses):
         complete = " AND ".join(f"`{column}` IS NOT NULL" for column in use.columns)
-        texts = [key_text(use.columns), key_text(referring[use.spec] if use.parent else [])] if with_text else []
-        emitted[use.spec].append([use_id, use.key_id, not use.parent, complete, *_prefix_and_number(use), *texts])
-    if with_text:
-        names += ["key_text", "row_identity"]
+        cells[use.spec].append([use_id, use.key_id, not use.parent, complete, *_prefix_and_number(use)])
+        if use.parent:
+            referring[use.spec] += use.columns
+
+    def values(spec: TableSpec) -> DataFrame:
+        rows = tables[spec].selectExpr("*", f"{key_text(referring[spec])} AS row_identity")
+        stacked = stack(cells[spec], "use_id", "key_id", "holds", "complete", "prefix", "number")
+        return rows.selectExpr("row_identity", stacked)
 
-    values = union_all([tables[spec].selectExpr(stack(cells, *names)) for spec, cells in emitted.items()])
-    return values.where("complete OR holds").selectExpr("*", "number >> 6 AS block", "1L << int(number & 63) AS bit")
+    place = "zeroifnull(number) >> 6 AS block", "1L << int(zeroifnull(number) & 63) AS bit"
+    return union_all([values(spec) for spec in cells]).where("complete OR holds").selectExpr("*", *place)
 
 
 def _prefix_and_number(use: _KeyUse) -> tuple[str, str]:
-    """Split a key into the text of its leading parts and its last part, if that is an integer."""
+    """Split the text of a key before its last part, if that is an integer."""
     *leading, last = use.columns
-    if use.spec.fields[last].type in (INT.type, LONG.type):
-        return key_text(leading), f"coalesce(`{last}`, 0L)"
-    return key_text(use.columns), "0L"
+    if use.spec.fields[last].type not in (INT.type, LONG.type):
+        return key_text(use.columns), "bigint(NULL)"
+    return f"concat({key_text(leading)}, '|')" if leading else "''", f"bigint(`{last}`)"

@@ -4,6 +4,8 @@ The staging load refuses a file over a single bad line or a known key. That suit
 but it also refuses corrections. Here bad lines go to a quarantine and known keys are updated.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from martwright.model.staging import FORECAST_FEED, Feed
 from martwright.operators.numbering import running_totals
 from martwright.plans.calendar import PERIOD_COLUMNS
 from martwright.plans.feed_load import quarantine_table
-from martwright.session import side_by_side
-from martwright.sources.feeds import parse_feed
+from martwright.session import in_parallel
+from martwright.sources.feeds import ParsedFeed, parse_feed
 from martwright.sources.landing import Landing
 from martwright.storage.monthly import by_month, stage_monthly_merge
 from martwright.storage.namespace import Draft, Namespace
@@ -26,14 +28,25 @@ def corrected_table(feed: Feed) -> TableSpec:
     return by_month(TableSpec(f"{feed.name}_corrected", {**fields, **firsts}, key=feed.table.key))
 
 
+def skipped_lines_table(feed: Feed) -> TableSpec:
+    """The quarantine of the lenient load, to which each merge adds its new bad lines as a partition."""
+    fields = {**quarantine_table(feed).fields, "merge_id": TEXT}
+    return TableSpec(f"{feed.name}_skipped", fields, key=("file_name", "line_no"), partition_by="merge_id")
+
+
 def stage_corrections(target: Namespace, feed: Feed, raw_lines: DataFrame) -> list[Draft]:
     """Draft the merge of some whole files into the feed's corrected table and its quarantine.
 
     Rows remember which line they came from, so neither the order in which files are merged nor
     merging one again affects the result.
     """
-    parsed, spec, quarantine = parse_feed(feed, raw_lines), corrected_table(feed), quarantine_table(feed)
-    line = ["file_name", "line_no", *(name for name in feed.table.columns if name not in spec.key)]
+    parsed = parse_feed(feed, raw_lines)
+    return in_parallel(target.spark, lambda stage: stage(target, parsed), [_stage_good_lines, _stage_bad_lines])
+
+
+def _stage_good_lines(target: Namespace, parsed: ParsedFeed) -> Draft:
+    spec = corrected_table(parsed.feed)
+    line = [name for name in parsed.good_lines.columns if name not in spec.key]
     first_line = [f"first_{name}" for name in line]
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -41,16 +54,18 @@ def stage_corrections(target: Namespace, feed: Feed, raw_lines: DataFrame) -> li
         return rows.groupBy("period", *spec.key).agg(*ends).select("period", *spec.key, "last.*", "first.*")
 
     changes = parsed.good_lines.withColumns(dict(zip(first_line, map(F.col, line))))
-    return side_by_side(
-        target.spark,
-        lambda: stage_monthly_merge(target, spec, changes, PERIOD_COLUMNS[feed.name], combine),
-        lambda: target.stage(quarantine, target.read(quarantine).unionByName(parsed.bad_lines).distinct()),
-    )
+    return stage_monthly_merge(target, spec, changes, PERIOD_COLUMNS[parsed.feed.name], combine)
+
+
+def _stage_bad_lines(target: Namespace, parsed: ParsedFeed) -> Draft:
+    spec = skipped_lines_table(parsed.feed)
+    unseen = parsed.bad_lines.join(target.read(spec), list(spec.key), "left_anti")
+    return target.stage_partitions(spec, unseen.withColumn("merge_id", F.lit(uuid.uuid4().hex)))
 
 
 def merge_corrections(target: Namespace, feed: Feed, raw_lines: DataFrame) -> None:
     """Merge some whole files into the feed's corrected table, creating it on first use."""
-    target.create([corrected_table(feed), quarantine_table(feed)])
+    target.create([corrected_table(feed), skipped_lines_table(feed)])
     target.publish(stage_corrections(target, feed, raw_lines))
 
 

@@ -16,10 +16,9 @@ import logging
 import threading
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +28,13 @@ from martwright.model.spec import TableSpec
 from martwright.operators.binding import as_declared, bind_by_name, require_types
 from martwright.session import in_parallel
 from martwright.storage.folders import Folder
+from martwright.storage.placement import Placement, register_table, repoint_table
 from martwright.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+_RELEASE_NAME = "{:012d}.json"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -64,17 +66,6 @@ class Draft:
         return self.metrics["row_count"]
 
 
-@dataclass(frozen=True)
-class _Placement:
-    """What a release notes about one table. Partitions are keyed by names such as ``year=2024``."""
-
-    schema: str
-    folder: str
-    partition_columns: list[str]
-    partitions: dict[str, str] = field(default_factory=dict)
-    mark: str | None = None
-
-
 class Namespace:
     """The tables of catalog database ``name``, with their files under ``location``."""
 
@@ -89,11 +80,14 @@ class Namespace:
         self._releases.make()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(self.location)}")
 
+        # A release is only written once the catalog has caught up with the one before it.
         releases = self._releases.names()
         self._release_number = int(releases[-1].removesuffix(".json")) if releases else 0
-        previous, self._placements = [{}, {}, *map(self._read_release, releases[-2:])][-2:]
-        if releases:
-            self._update_catalog(previous)
+        self._placements = self._read_release(self._release_number)
+        previous = self._read_release(self._release_number - 1)
+        present = self.tables() if previous else []
+        self._registered = {table: previous[table] for table in present if table in previous}
+        self._update_catalog()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Namespace":
@@ -141,7 +135,7 @@ class Namespace:
         """Create the tables that are missing, empty, and leave the others as they are."""
         with self._lock:
             missing = [spec for spec in specs if not self.has(spec.name)]
-            self._release({spec.name: _placement(spec, self._empty_folder(spec.name)) for spec in missing})
+            self._release({spec.name: Placement.of(spec, self._empty_folder(spec.name)) for spec in missing})
 
     def stage(self, spec: TableSpec, rows: DataFrame, **metrics: Column) -> Draft:
         """Write a table's next contents out of sight, evaluating ``metrics`` in the same pass."""
@@ -177,6 +171,8 @@ class Namespace:
         Columns bind by name. One that is omitted is null; an unknown one, or a value that does not
         fit its column, fails the append.
         """
+        if spec.partition_by:
+            raise ValueError(f"{spec.name} is partitioned; stage and publish its partitions instead")
         typed = require_types(bind_by_name(rows, spec), spec)
         self.create([spec])
         with self._append_locks.setdefault(spec.name, threading.Lock()):
@@ -216,8 +212,8 @@ class Namespace:
     def _empty_folder(self, table: str) -> str:
         return Folder(self.spark, self._new_folder(table)).make()
 
-    def _place(self, draft: Draft) -> _Placement:
-        placement = dataclasses.replace(_placement(draft.spec, draft.folder), mark=draft.mark)
+    def _place(self, draft: Draft) -> Placement:
+        placement = dataclasses.replace(Placement.of(draft.spec, draft.folder), mark=draft.mark)
         if not draft.spec.partition_by:
             return placement
         written = {name: f"{draft.folder}/{name}" for name in Folder(self.spark, draft.folder).names()}
@@ -226,7 +222,7 @@ class Namespace:
             kept = dict.fromkeys(kept, self._empty_folder(draft.spec.name))
         return dataclasses.replace(placement, partitions=kept | written)
 
-    def _emptied(self, table: str) -> _Placement:
+    def _emptied(self, table: str) -> Placement:
         name, folder = self._qualified(table), self._empty_folder(table)
         if table in self._placements:
             columns = self._placements[table].partition_columns
@@ -234,76 +230,33 @@ class Namespace:
             columns = [column.name for column in self.spark.catalog.listColumns(name) if column.isPartition]
         partitions = self.spark.sql(f"SHOW PARTITIONS {name}").collect() if columns else []
         schema = self.read(table).schema.toDDL()
-        return _Placement(schema, folder, columns, {row.partition: folder for row in partitions})
+        return Placement(schema, folder, columns, {row.partition: folder for row in partitions})
 
-    def _read_release(self, name: str) -> dict[str, _Placement]:
-        noted = json.loads(self._releases.read_text(name))
-        return {table: _Placement(**placement) for table, placement in noted.items()}
+    def _read_release(self, number: int) -> dict[str, Placement]:
+        noted = json.loads(self._releases.read_text(_RELEASE_NAME.format(number))) if number > 0 else {}
+        return {table: Placement(**placement) for table, placement in noted.items()}
 
-    def _release(self, changes: Mapping[str, _Placement]) -> None:
+    def _release(self, changes: Mapping[str, Placement]) -> None:
+        self._update_catalog()
         if not changes:
             return
-        previous, placements = self._placements, {**self._placements, **changes}
+        placements = {**self._placements, **changes}
         noted = json.dumps({table: asdict(placement) for table, placement in placements.items()})
-        self._releases.add_text(f"{self._release_number + 1:012d}.json", noted)
+        self._releases.add_text(_RELEASE_NAME.format(self._release_number + 1), noted)
         self._release_number += 1
         self._placements = placements
-        self._update_catalog(previous)
+        self._update_catalog()
 
-    def _update_catalog(self, previous: Mapping[str, _Placement]) -> None:
-        """Bring the catalog from the previous release, or from nothing, to the current one."""
-        present = set(self.tables())
+    def _update_catalog(self) -> None:
+        """Bring the catalog from the placements that it is known to have to those of the last release."""
 
         def update(table: str) -> None:
             name, placement = self._qualified(table), self._placements[table]
-            if table in present:
-                statements = _repoint_statements(name, placement, previous.get(table))
+            if table in self._registered or self.spark.catalog.tableExists(name):
+                repoint_table(self.spark, name, placement, self._registered.get(table))
             else:
-                statements = _create_statements(name, placement)
-            for statement in statements:
-                self.spark.sql(statement)
-
-        outdated = [
-            table
-            for table, placement in self._placements.items()
-            if table not in present or placement != previous.get(table)
-        ]
-        in_parallel(self.spark, update, outdated)
-
+                register_table(self.spark, name, placement)
 
-def _placement(spec: TableSpec, folder: str) -> _Placement:
-    return _Placement(spec.schema, folder, [spec.partition_by] if spec.partition_by else [])
-
-
-def _create_statements(table: str, placement: _Placement) -> list[str]:
-    columns = ", ".join(map(identifier, placement.partition_columns))
-    partitioning = f"PARTITIONED BY ({columns})" if columns else ""
-    location = literal(placement.folder)
-    return [
-        f"CREATE TABLE {table} ({placement.schema}) USING parquet {partitioning} LOCATION {location}",
-        *_add_partitions(table, placement.partitions),
-    ]
-
-
-def _repoint_statements(table: str, placement: _Placement, previous: _Placement | None) -> list[str]:
-    known = previous.partitions if previous else {}
-    changed = {name: folder for name, folder in placement.partitions.items() if known.get(name) != folder}
-    return [
-        f"ALTER TABLE {table} SET LOCATION {literal(placement.folder)}",
-        *_add_partitions(table, {name: folder for name, folder in changed.items() if name not in known}),
-        *(
-            f"ALTER TABLE {table} {_partition(name)} SET LOCATION {literal(folder)}"
-            for name, folder in changed.items()
-        ),
-    ]
-
-
-def _add_partitions(table: str, partitions: Mapping[str, str]) -> list[str]:
-    clauses = " ".join(f"{_partition(name)} LOCATION {literal(folder)}" for name, folder in partitions.items())
-    return [f"ALTER TABLE {table} ADD IF NOT EXISTS {clauses}"] if clauses else []
-
-
-def _partition(name: str) -> str:
-    pairs = (level.split("=", 1) for level in name.split("/"))
-    values = ", ".join(f"{identifier(column)} = {literal(unquote(value))}" for column, value in pairs)
-    return f"PARTITION ({values})"
+        outdated = [table for table, placement in self._placements.items() if placement != self._registered.get(table)]
+        in_parallel(self.spark, update, outdated)
+        self._registered = self._placements

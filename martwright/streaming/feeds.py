@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.model.staging import Feed
-from martwright.plans.feed_corrections import corrected_table, stage_corrections
-from martwright.plans.feed_load import quarantine_table
+from martwright.plans.feed_corrections import corrected_table, skipped_lines_table, stage_corrections
 from martwright.sources.csv_files import located_lines, number_lines
 from martwright.storage.namespace import Draft, Namespace
 from martwright.streaming.batches import start_batches
@@ -27,4 +26,4 @@ def start_feed(lines: DataFrame, feed: Feed, target: Namespace, interval: str |
         numbered = batch if "line_no" in batch.columns else number_lines(batch, feed.name)
         return stage_corrections(target, feed, numbered)
 
-    return start_batches(lines, target, [corrected_table(feed), quarantine_table(feed)], stage_batch, interval)
+    return start_batches(lines, target, [corrected_table(feed), skipped_lines_table(feed)], stage_batch, interval)

@@ -1,5 +1,7 @@
 """Returns matched with their order lines, whichever of the two arrives first."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,6 @@ from martwright.functions.money import from_cents, line_cents, to_cents
 from martwright.model.spec import DATE, LONG, MONEY, TableSpec
 from martwright.session import side_by_side
 from martwright.storage.namespace import Draft, Namespace
-from martwright.storage.scratch import materialize_measuring
 from martwright.streaming.batches import by_batch, stage_append, start_batches
 
 _RETURN = {"return_code": LONG, "order_detail_code": LONG, "return_date": DATE}
@@ -39,27 +40,30 @@ def start_return_matching(
     Lines are remembered in ``LINE_PRICES`` for returns that come later, and returns stay in
     ``WAITING_RETURNS`` until their line comes.
     """
-    code = "order_detail_code"
+    both = returns.withColumn("is_return", F.lit(True)).unionByName(
+        lines.withColumn("is_return", F.lit(False)), allowMissingColumns=True
+    )
+    tables = [PRICED_RETURNS, LINE_PRICES, WAITING_RETURNS]
+    return start_batches(both, target, tables, partial(_stage_matches, target), interval)
 
-    def stage_batch(batch: DataFrame, batch_id: int) -> list[Draft]:
-        new_lines = batch.where("NOT is_return").withColumn("sale_cents", to_cents("unit_sale_price"))
-        new_returns = batch.where(f"is_return AND {code} IS NOT NULL")
-        new_returns = new_returns.withColumn("return_date", parse_date("return_date"))
-        unpriced = target.read(WAITING_RETURNS).union(new_returns.select(WAITING_RETURNS.columns))
-        prices, (unpriced, span) = side_by_side(
-            target.spark,
-            lambda: stage_append(target, LINE_PRICES, new_lines, batch_id),
-            lambda: materialize_measuring(unpriced, "unpriced", low=F.min(code), high=F.max(code)),
-        )
 
-        # The span of the codes reaches the Parquet scan, which skips the row groups outside it.
-        known = target.read(LINE_PRICES).unionByName(prices.rows).where(F.col(code).between(span["low"], span["high"]))
-        matches = unpriced.join(known, code).withColumn("refund_cents", line_cents("return_quantity", "sale_cents"))
-        matches = matches.withColumn("refund", from_cents("refund_cents"))
-        priced = stage_append(target, PRICED_RETURNS, matches, batch_id)
-        return [priced, prices, target.stage(WAITING_RETURNS, unpriced.join(priced.rows, "return_code", "left_anti"))]
+def _stage_matches(target: Namespace, batch: DataFrame, batch_id: int) -> list[Draft]:
+    code = F.col("order_detail_code")
+    lines = batch.where("NOT is_return").withColumn("sale_cents", to_cents("unit_sale_price"))
+    returns = batch.where(F.col("is_return") & code.isNotNull()).withColumn("return_date", parse_date("return_date"))
+    prices, (low, high) = side_by_side(
+        target.spark,
+        lambda: stage_append(target, LINE_PRICES, lines, batch_id),
+        returns.agg(F.min(code), F.max(code)).first,
+    )
 
-    both = returns.withColumn("is_return", F.lit(True)).unionByName(
-        lines.withColumn("is_return", F.lit(False)), allowMissingColumns=True
+    # Only new returns can match earlier lines. The scan skips the row groups outside their codes.
+    candidates = target.read(LINE_PRICES).where(code.between(low, high)).unionByName(prices.rows)
+    unpriced = target.read(WAITING_RETURNS).union(returns.select(WAITING_RETURNS.columns))
+    matches = (
+        unpriced.join(candidates, "order_detail_code")
+        .withColumn("refund_cents", line_cents("return_quantity", "sale_cents"))
+        .withColumn("refund", from_cents("refund_cents"))
     )
-    return start_batches(both, target, [PRICED_RETURNS, LINE_PRICES, WAITING_RETURNS], stage_batch, interval)
+    priced = stage_append(target, PRICED_RETURNS, matches, batch_id)
+    return [priced, prices, target.stage(WAITING_RETURNS, unpriced.join(priced.rows, "return_code", "left_anti"))]

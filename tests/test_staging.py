@@ -10,8 +10,8 @@ from martwright.model.staging import DATABASES, FEEDS, FORECAST_FEED, STAGING_TA
 from martwright.operators.binding import BindingError
 from martwright.plans.audit import FILE_AUDIT, FINDINGS, LOAD_AUDIT
 from martwright.plans.database_load import load_database
-from martwright.plans.feed_corrections import corrected_table, merge_corrections
-from martwright.plans.feed_load import feed_type_rejects, load_feed, quarantine_table
+from martwright.plans.feed_corrections import corrected_table, merge_corrections, skipped_lines_table
+from martwright.plans.feed_load import feed_type_rejects, load_feed
 from martwright.plans.staging_refresh import Sources, refresh_staging
 from martwright.session import in_parallel
 from martwright.sources.landing import Landing
@@ -148,5 +148,5 @@ def test_corrections_may_come_in_any_order_or_twice_and_rewrite_only_their_month
 
     stored = rows_of(namespace.read(spec), "month", "first_expected_volume", "expected_volume", "file_name")
     assert stored == Counter([(1, 10, 31, "late"), (2, 7, 7, "late"), (13, 5, 5, "early")])
-    quarantined = rows_of(namespace.read(quarantine_table(FORECAST_FEED)))
+    quarantined = rows_of(namespace.read(skipped_lines_table(FORECAST_FEED)).drop("merge_id"))
     assert quarantined == Counter([("late", 5, "bad_number", b"1,2020,1,n/a")])

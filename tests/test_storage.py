@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -76,8 +77,9 @@ def test_a_new_catalog_gets_its_tables_and_marks_from_the_location(spark, tmp_pa
 def test_a_stop_while_repointing_is_completed_on_the_next_opening(spark, namespace, monkeypatch):
     namespace.publish([namespace.stage(spec, notes(spark, (1, 2020, "old"))) for spec in (NOTES, YEARLY)])
     drafts = [namespace.stage(spec, notes(spark, (2, 2021, "new"))) for spec in (NOTES, YEARLY)]
-    monkeypatch.setattr(namespace, "_update_catalog", lambda previous: None)
-    namespace.publish(drafts)
+    with monkeypatch.context() as patches, pytest.raises(InterruptedError):
+        patches.setattr("martwright.storage.namespace.repoint_table", Mock(side_effect=InterruptedError))
+        namespace.publish(drafts)
     assert namespace.read(NOTES).first().note == "old"
 
     reopened = Namespace(spark, namespace.name, namespace.location)

@@ -10,8 +10,7 @@ from pyspark.errors import StreamingQueryException
 from martwright.model.staging import INVENTORY_FEED, STAGING_TABLES
 from martwright.operators.history import BEGINNING
 from martwright.plans.dimensions import derived_dimensions
-from martwright.plans.feed_corrections import corrected_table
-from martwright.plans.feed_load import quarantine_table
+from martwright.plans.feed_corrections import corrected_table, skipped_lines_table
 from martwright.sources.landing import Landing
 from martwright.storage.namespace import Namespace
 from martwright.streaming.batches import read_arrivals
@@ -44,7 +43,7 @@ def test_a_late_csv_file_never_overwrites_a_newer_one(spark, namespace, tmp_path
 
     counts = rows_of(namespace.read(corrected_table(INVENTORY_FEED)), "product_number", "inventory_count", "file_name")
     assert counts == Counter([(1, 31, "2020-03.csv"), (2, 20, "2020-02.csv")])
-    quarantined = rows_of(namespace.read(quarantine_table(INVENTORY_FEED)))
+    quarantined = rows_of(namespace.read(skipped_lines_table(INVENTORY_FEED)).drop("merge_id"))
     assert quarantined == Counter([("2020-03.csv", 4, "field_count", b"7,1")])
 
 
