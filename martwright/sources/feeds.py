@@ -68,6 +68,7 @@ class JudgedFeed:
     verdicts: DataFrame
     rows: DataFrame
     data_lines: int
+    refused_files: int
 
 
 def parse_feed(feed: Feed, raw_lines: DataFrame) -> ParsedFeed:
@@ -159,6 +160,6 @@ def judge_files(parsed: ParsedFeed, stored: DataFrame | None = None) -> JudgedFe
         status.alias("status"),
         F.when(status == "loaded", F.col("data_lines")).otherwise(0).alias("rows_loaded"),
     )
-    verdicts = materialize(verdicts, "verdicts")
+    verdicts, refused = materialize_measuring(verdicts, "verdicts", files=F.expr("count_if(status <> 'loaded')"))
     rows = matching(good, verdicts.where("status = 'loaded'"), "file_name")
-    return JudgedFeed(verdicts, rows.select(parsed.feed.table.columns), counts["data_lines"])
+    return JudgedFeed(verdicts, rows.select(parsed.feed.table.columns), counts["data_lines"], refused["files"])

@@ -8,7 +8,7 @@ import pytest
 
 from martwright.model.staging import DATABASES, FEEDS, FORECAST_FEED, STAGING_TABLES
 from martwright.operators.binding import BindingError
-from martwright.plans.audit import FILE_AUDIT, FINDINGS, LOAD_AUDIT
+from martwright.plans.audit import FILE_AUDIT, FINDINGS, LOAD_AUDIT, Run
 from martwright.plans.database_load import load_database
 from martwright.plans.feed_corrections import corrected_table, merge_corrections, skipped_lines_table
 from martwright.plans.feed_load import feed_type_rejects, load_feed
@@ -113,6 +113,16 @@ def test_a_refused_database_ends_the_refresh_and_a_resume_goes_on_from_there(spa
     assert rows_of(events, "attempt", "status") == Counter(expected)
 
 
+def test_a_source_that_was_published_but_never_audited_is_loaded_again(spark, namespace, empty_folder):
+    stopped = Run(namespace)
+    stopped.record(LOAD_AUDIT, [{"status": "started"}])
+    namespace.publish(namespace.adopt(spec, "", 0).marked(stopped.run_id) for spec in DATABASES["sales"])
+
+    resumed = refresh_staging(Sources.landed(spark, empty_folder), namespace, resume=True).run
+    assert resumed.run_id == stopped.run_id
+    assert resumed.recorded(LOAD_AUDIT).where("status = 'loaded' AND rows_loaded = 0").count() == 31
+
+
 def test_an_append_counts_its_own_rows_apart_from_the_table_and_refuses_known_keys(spark, namespace, tmp_path):
     january = forecast_file("b", b"1,2020,1,5", b"2,2020,1,5", b"3,2020,1,5")
     february = forecast_file("a", b"1,2020,2,5", b"2,2020,2,5")
