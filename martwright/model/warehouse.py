@@ -343,3 +343,8 @@ FACTS = (FACT_ORDER_DETAILS, FACT_RETURNED_ITEM, *PERIODIC_FACTS)
 WAREHOUSE_TABLES = {
     spec.name: spec for spec in (*VERSIONED_DIMENSIONS, *CURRENT_DIMENSIONS, *CALENDAR_DIMENSIONS, *FACTS)
 }
+
+
+def has_unknown_member(spec: TableSpec) -> bool:
+    """Whether a table is a dimension with a member for facts that find no other."""
+    return "is_unknown" in spec.fields

@@ -24,8 +24,10 @@ Tables = Mapping[TableSpec, DataFrame]
 Link = tuple[TableSpec, ForeignKey]
 
 _BLOCK = ["key_id", "complete", "prefix", "block"]
-_LABELS = "table_name string, column_name string, parent_table string"
-_OFFENDERS = f"{_LABELS}, rule string, key_text string, row_identity string, row_count bigint"
+_OFFENDERS = (
+    "table_name string, column_name string, parent_table string, rule string, key_text string,"
+    " row_identity string, row_count bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -51,17 +53,10 @@ def key_offenders(tables: Tables, unique: Iterable[TableSpec] = (), links: Seque
     without a null in it may have a 'missing_parent'. Read the result with ``key_findings`` and
     ``count_orphan_rows``.
     """
-    specs = {spec.name: spec for spec in tables}
-    key_ids = {(spec, spec.key): key_id for key_id, spec in enumerate(unique)}
-    primary_keys = len(key_ids)
-    uses = []
-    for child, key in links:
-        key_id = key_ids.setdefault((specs[key.parent], key.parent_columns), len(key_ids))
-        uses.append(_KeyUse(key_id, child, key.columns, key.parent))
-    uses += [_KeyUse(key_id, spec, columns) for (spec, columns), key_id in key_ids.items()]
-
+    unique = list(unique)
+    uses = _key_uses(tables, unique, links)
     suspects, at_fault = materialize_measuring(
-        _suspect_blocks(_emit(tables, uses), primary_keys),
+        _suspect_blocks(_emit(tables, uses), primary_keys=len(unique)),
         "suspect-keys",
         holders=F.expr("collect_set(if(crowded, key_id, NULL))"),
         users=F.expr("collect_set(if(missing <> 0, key_id, NULL))"),
@@ -83,6 +78,17 @@ def count_orphan_rows(offenders: DataFrame) -> DataFrame:
     return per_identity.groupBy("table_name").agg(F.sum("row_count").alias("orphan_rows"))
 
 
+def _key_uses(tables: Tables, unique: Sequence[TableSpec], links: Sequence[Link]) -> list[_KeyUse]:
+    """Number the keys, those that must be unique first, and list who refers to each and who holds it."""
+    specs = {spec.name: spec for spec in tables}
+    key_ids = {(spec, spec.key): key_id for key_id, spec in enumerate(unique)}
+    users = []
+    for child, key in links:
+        key_id = key_ids.setdefault((specs[key.parent], key.parent_columns), len(key_ids))
+        users.append(_KeyUse(key_id, child, key.columns, key.parent))
+    return users + [_KeyUse(key_id, spec, columns) for (spec, columns), key_id in key_ids.items()]
+
+
 def _suspect_blocks(values: DataFrame, primary_keys: int) -> DataFrame:
     held = "bit_or(if(holds, bit, 0))"
     blocks = values.groupBy(_BLOCK).agg(

@@ -122,7 +122,7 @@ def with_unknown_member(spec: TableSpec, members: DataFrame) -> DataFrame:
 
     Its keys are -1 and its attributes null. A real member with the key -1 takes its place.
     """
-    if "is_unknown" not in spec.fields:
+    if not model.has_unknown_member(spec):
         return members
     keys = [name for name, field in spec.fields.items() if field.required and field.type == LONG.type]
     record = {**dict.fromkeys(keys, UNKNOWN_MEMBER), "valid_from": BEGINNING, "is_unknown": True}
@@ -135,4 +135,4 @@ def with_unknown_member(spec: TableSpec, members: DataFrame) -> DataFrame:
 
 def without_unknown_member(spec: TableSpec, rows: DataFrame) -> DataFrame:
     """The real members among a dimension's stored rows."""
-    return rows.where("NOT is_unknown").drop("is_unknown") if "is_unknown" in spec.fields else rows
+    return rows.where("NOT is_unknown").drop("is_unknown") if model.has_unknown_member(spec) else rows

@@ -1,9 +1,9 @@
 """Replaying all dated extracts through the all-or-nothing rule of the staging loads."""
 
-import dataclasses
 import datetime
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Sequence
+from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,45 +16,30 @@ from martwright.operators.key_checks import key_findings, key_offenders
 from martwright.plans.audit import LOAD_AUDIT, Run
 from martwright.plans.database_load import FATAL_FINDINGS, flag_findings
 from martwright.plans.publication import FATAL_COUNTS, CheckedSource
-from martwright.session import in_parallel, side_by_side
+from martwright.session import in_parallel
 from martwright.sources.landing import DATED_POOLS, Landing, tables_in
 from martwright.storage.inspection import count_each
 from martwright.storage.namespace import Draft, Namespace
 
 REPLAY_AUDIT = TableSpec("replay_audit", {**LOAD_AUDIT.fields, "extract_date": DATE, "visible_extract": DATE})
 
+_DATED_TABLES = [STAGING_TABLES[name] for pool in DATED_POOLS for name in tables_in(pool)]
 _DAYS_PER_AUDIT_WRITE = 16
 
-_Counts = Mapping[tuple[str, datetime.date], Mapping[str, int]]
-
 
 def replay_source_loads(spark: SparkSession, folder: str, staging: Namespace | None = None) -> DataFrame:
     """Refresh each system's dated staging tables from every extract in turn.
 
     One row per extract date and table says whether its system loaded that day, and which extract
     and how many rows a reader found afterwards: after a failure, those of the last good load.
-    Extracts are copied and checked in one pass, so each day only has to publish its own folders.
     """
     landing, run = Landing(spark, folder), Run(staging or Namespace.scratch(spark, "staging"))
-    names = [name for pool in DATED_POOLS for name in tables_in(pool)]
-    copies = dict(zip(names, in_parallel(spark, lambda name: _copy_extracts(run.target, landing, name), names)))
-    counts, days = side_by_side(spark, lambda: _check_extracts(copies), landing.extract_dates)
-
-    visible: dict[str, datetime.date] = {}
-    for some_days in batched(days, _DAYS_PER_AUDIT_WRITE):
-        records, as_read = [], []
-        for day in some_days:
-            sources = [_extract_of(run.target, system, day, copies, counts) for system in DATABASES]
-            sound = [source for source in sources if not source.error]
-            run.target.publish(draft for source in sound for draft in source.drafts)
-            visible.update((source.name, day) for source in sound)
-            for record in (record for source in sources for record in source.audit_records()):
-                records.append({**record, "extract_date": day, "visible_extract": visible.get(record["source"])})
-                run.target.create([STAGING_TABLES[record["table_name"]]])
-                as_read.append(run.target.read(record["table_name"]))
-        run.record(REPLAY_AUDIT, [{**record, "rows_total": rows} for record, rows in zip(records, count_each(as_read))])
-
+    run.target.create(_DATED_TABLES)
     run.target.audit.create([REPLAY_AUDIT])
+
+    replay = _Replay(run, landing)
+    for days in batched(landing.extract_dates(), _DAYS_PER_AUDIT_WRITE):
+        replay.load(days)
     return run.recorded(REPLAY_AUDIT).selectExpr(
         "extract_date",
         "table_name",
@@ -66,38 +51,62 @@ def replay_source_loads(spark: SparkSession, folder: str, staging: Namespace | N
     )
 
 
-def _copy_extracts(staging: Namespace, landing: Landing, name: str) -> Draft:
-    spec = STAGING_TABLES[name]
-    dated = dataclasses.replace(
-        spec, fields={**spec.fields, "extract_date": DATE}, key=("extract_date", *spec.key), partition_by="extract_date"
-    )
-    return staging.stage(dated, landing.extracts(name))
-
-
-def _check_extracts(copies: Mapping[str, Draft]) -> _Counts:
-    tables = {draft.spec: draft.rows for draft in copies.values()}
-    extract = ["table_name", "extract_date"]
-    labelled = [rows.selectExpr(f"'{spec.name}' AS table_name", "extract_date") for spec, rows in tables.items()]
-    findings = union_all([key_findings(key_offenders(tables, unique=tables)), *flag_findings(tables)])
-    findings = findings.withColumn("extract_date", F.substring_index("key_text", "|", 1).cast("date"))
-    checked = lookup(
-        union_all(labelled).groupBy(extract).agg(F.count("*").alias("rows_read")),
-        findings.groupBy(extract).agg(*map(F.expr, FATAL_FINDINGS)),
-        extract,
-    )
-    measures = ("rows_read", *FATAL_COUNTS)
-    counts = defaultdict(lambda: dict.fromkeys(measures, 0))
-    for row in checked.fillna(0).collect():
-        counts[row.table_name, row.extract_date] = {name: row[name] for name in measures}
-    return counts
-
-
-def _extract_of(
-    staging: Namespace, system: str, day: datetime.date, copies: Mapping[str, Draft], counts: _Counts
-) -> CheckedSource:
-    names = [name for name in copies if SYSTEM_OF[name] == system]
-    drafts = [
-        staging.adopt(STAGING_TABLES[name], f"{copies[name].folder}/extract_date={day}", counts[name, day]["rows_read"])
-        for name in names
-    ]
-    return CheckedSource(system, drafts, {name: counts[name, day] for name in names})
+class _Replay:
+    """Copies and checks all extracts in one pass, so that each day only has to publish its own folders."""
+
+    def __init__(self, run: Run, landing: Landing):
+        self._run = run
+        self._landing = landing
+        self._copies = dict(zip(_DATED_TABLES, in_parallel(landing.spark, self._copy_extracts, _DATED_TABLES)))
+        self._counts = self._check_extracts()
+        self._visible: dict[str, datetime.date] = {}
+
+    def load(self, days: Sequence[datetime.date]) -> None:
+        """Load the days in order, and audit what each one left for readers."""
+        records, tables_as_read = [], []
+        for day in days:
+            of_day = self._load_day(day)
+            records += of_day
+            tables_as_read += [self._run.target.read(record["table_name"]) for record in of_day]
+        sizes = count_each(tables_as_read)
+        self._run.record(REPLAY_AUDIT, [{**record, "rows_total": size} for record, size in zip(records, sizes)])
+
+    def _load_day(self, day: datetime.date) -> list[dict]:
+        sources = [self._extract_of(system, day) for system in DATABASES]
+        sound = [source for source in sources if not source.error]
+        self._run.target.publish(draft for source in sound for draft in source.drafts)
+        self._visible.update((source.name, day) for source in sound)
+        return [
+            {**record, "extract_date": day, "visible_extract": self._visible.get(source.name)}
+            for source in sources
+            for record in source.audit_records()
+        ]
+
+    def _extract_of(self, system: str, day: datetime.date) -> CheckedSource:
+        drafts, counts = [], {}
+        for spec, copy in self._copies.items():
+            if SYSTEM_OF[spec.name] == system:
+                counts[spec.name] = self._counts[spec.name, day]
+                folder = f"{copy.folder}/extract_date={day}"
+                drafts.append(self._run.target.adopt(spec, folder, counts[spec.name]["rows_read"]))
+        return CheckedSource(system, drafts, counts)
+
+    def _copy_extracts(self, spec: TableSpec) -> Draft:
+        fields, key = {**spec.fields, "extract_date": DATE}, ("extract_date", *spec.key)
+        dated = replace(spec, fields=fields, key=key, partition_by="extract_date")
+        return self._run.target.stage(dated, self._landing.extracts(spec.name))
+
+    def _check_extracts(self) -> dict[tuple[str, datetime.date], dict[str, int]]:
+        """The audit counts per table name and extract date."""
+        tables = {copy.spec: copy.rows for copy in self._copies.values()}
+        findings = union_all([key_findings(key_offenders(tables, unique=tables)), *flag_findings(tables)])
+        findings = findings.withColumn("extract_date", F.substring_index("key_text", "|", 1).cast("date"))
+        labelled = [rows.selectExpr(f"'{spec.name}' AS table_name", "extract_date") for spec, rows in tables.items()]
+
+        extract, measures = ["table_name", "extract_date"], ("rows_read", *FATAL_COUNTS)
+        sizes = union_all(labelled).groupBy(extract).agg(F.count("*").alias("rows_read"))
+        faults = findings.groupBy(extract).agg(*map(F.expr, FATAL_FINDINGS))
+        counts = defaultdict(lambda: dict.fromkeys(measures, 0))
+        for row in lookup(sizes, faults, extract).fillna(0).collect():
+            counts[row.table_name, row.extract_date] = {name: row[name] for name in measures}
+        return counts

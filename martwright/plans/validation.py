@@ -38,11 +38,11 @@ class BuiltTable:
 
 def write_metrics(spec: TableSpec) -> dict[str, Column]:
     """What validation needs counted while a table is written, which spares it a scan."""
-    is_added = "is_unknown" if "is_unknown" in spec.fields else "false"
+    is_added = "is_unknown" if model.has_unknown_member(spec) else "false"
     unresolved = [
         f"{key.columns[0]} = {UNKNOWN_MEMBER}"
         for key in spec.foreign_keys
-        if spec not in model.PERIODIC_FACTS and "is_unknown" in model.WAREHOUSE_TABLES[key.parent].fields
+        if spec not in model.PERIODIC_FACTS and model.has_unknown_member(model.WAREHOUSE_TABLES[key.parent])
     ]
     return {
         "added_members": F.expr(f"count_if({is_added})"),
@@ -58,39 +58,42 @@ def validate(run: Run, built: Sequence[BuiltTable], source: SourceTables) -> lis
     do not add up to its input.
     """
     tables = {table.draft.spec: table.draft.rows for table in built}
-    offenders, other_findings = side_by_side(
-        source.spark,
-        lambda: key_offenders(tables, unique=tables, links=declared_links(tables)),
-        lambda: _other_findings(built, tables, source),
+    (of_keys, orphans), of_values = side_by_side(
+        source.spark, lambda: _check_keys(tables), lambda: _check_values(built, tables, source)
     )
-    checks, orphans = [] if other_findings is None else [other_findings], {}
-    if not offenders.isEmpty():
-        offenders = materialize(offenders, "offenders")
-        checks.append(key_findings(offenders))
-        orphans = dict(count_orphan_rows(offenders).collect())
-
-    found = _record_findings(run, union_all(checks)) if checks else defaultdict(Counter)
+    found = _record_findings(run, of_keys + of_values)
     return [_audit_record(table, found[spec.name], orphans.get(spec.name, 0)) for spec, table in zip(tables, built)]
 
 
-def _record_findings(run: Run, findings: DataFrame) -> dict[str, Counter]:
+def _record_findings(run: Run, results: Sequence[DataFrame]) -> dict[str, Counter]:
     """Store the findings, and count them per table and rule."""
-    count_them = findings.groupBy("table_name", "rule").count().collect
-    summary, _ = side_by_side(run.target.spark, count_them, lambda: run.record_rows(FINDINGS, findings))
     found = defaultdict(Counter)
-    for table_name, rule, count in summary:
-        found[table_name][rule] = count
+    if results:
+        findings = union_all(results)
+        summary = findings.groupBy("table_name", "rule").count()
+        counts, _ = side_by_side(run.target.spark, summary.collect, lambda: run.record_rows(FINDINGS, findings))
+        for table_name, rule, count in counts:
+            found[table_name][rule] = count
     return found
 
 
-def _other_findings(built: Sequence[BuiltTable], tables: Tables, source: SourceTables) -> DataFrame | None:
-    """Run all checks but those of keys in one job; None if they find nothing."""
+def _check_keys(tables: Tables) -> tuple[list[DataFrame], dict[str, int]]:
+    """The findings on primary and foreign keys, if there are any, and the orphan rows per table."""
+    offenders = key_offenders(tables, unique=tables, links=declared_links(tables))
+    if offenders.isEmpty():
+        return [], {}
+    offenders = materialize(offenders, "offenders")
+    return [key_findings(offenders)], dict(count_orphan_rows(offenders).collect())
+
+
+def _check_values(built: Sequence[BuiltTable], tables: Tables, source: SourceTables) -> list[DataFrame]:
+    """The findings of all other checks, run as one job, if there are any."""
     checks = [check for table in built for check in _value_findings(table.draft, source)]
     checks += _interval_findings(tables) + _office_findings(tables)
     if not checks:
-        return None
+        return []
     findings, counts = materialize_measuring(union_all(checks), "findings", findings=F.count("*"))
-    return findings if counts["findings"] else None
+    return [findings] if counts["findings"] else []
 
 
 def _office_findings(tables: Tables) -> list[DataFrame]:

@@ -5,7 +5,11 @@ header and binds the columns by name; every other non-empty line is a data line.
 where they lie, so a file of any length is shared among tasks.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +21,6 @@ from martwright.model.staging import Feed
 from martwright.operators.joins import lookup, matching
 from martwright.storage.scratch import materialize, materialize_measuring
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
 
 @dataclass(frozen=True)
 class ParsedFeed:
@@ -73,36 +75,40 @@ class JudgedFeed:
 
 def parse_feed(feed: Feed, raw_lines: DataFrame) -> ParsedFeed:
     """Decode, split and type the lines of any number of files, each by its own header."""
-    split = raw_lines.withColumn("text", decode_line("line_bytes", feed.encoding))
-    split = split.withColumn("fields", split_fields("text"))
+    decoded = raw_lines.withColumn("text", decode_line("line_bytes", feed.encoding))
+    split = decoded.withColumn("fields", split_fields("text"))
     layouts = materialize(_layouts(feed, split.where("line_no = 1")), "layouts")
+    typed = _convert_fields(feed, _name_fields(feed, lookup(split, layouts, "file_name")))
 
-    place = ["file_name", "line_no", "line_bytes"]
-    is_data = F.expr("line_no <> 1 AND length(line_bytes) > 0")
-    shape_fault = F.when(F.isnull("width"), "bad_header").when(
-        is_data & (F.size("fields") != F.col("width")), "field_count"
-    )
-    picked = lookup(split, layouts, "file_name").select(
-        *place,
-        is_data.alias("is_data"),
-        shape_fault.alias("fault"),
-        *(unquote(F.expr(f"get(fields, at_{name})")).alias(f"raw_{name}") for name in feed.table.columns),
+    # Only faulty lines keep what they looked like.
+    raw_numbers = F.struct(*(F.col(f"raw_{name}").alias(name) for name in feed.number_columns))
+    is_faulty = F.isnotnull("fault")
+    lines = typed.select(
+        "file_name",
+        "line_no",
+        "is_data",
+        "fault",
+        F.when(is_faulty, F.col("line_bytes")).alias("line_bytes"),
+        F.when(is_faulty, raw_numbers).alias("raw_numbers"),
+        *feed.table.columns,
     )
+    return ParsedFeed(feed, materialize(lines, feed.name))
 
-    numbers = feed.number_columns
-    typed = picked.withColumns(
-        {name: (whole_number if name in numbers else null_if_empty)(f"raw_{name}") for name in feed.table.columns}
-    )
-    unreadable = F.expr(f"is_data AND ({' OR '.join(f'`{name}` IS NULL' for name in numbers)})")
-    judged = typed.withColumn("fault", F.coalesce("fault", F.when(unreadable, "bad_number")))
 
-    def if_faulty(evidence: str) -> Column:
-        return F.expr(f"if(fault IS NULL, NULL, {evidence})")
+def _name_fields(feed: Feed, lines: DataFrame) -> DataFrame:
+    """Pick each column's text as ``raw_<column>``, and note the faults that the layout reveals."""
+    is_data = F.expr("line_no <> 1 AND length(line_bytes) > 0")
+    wrong_width = is_data & (F.size("fields") != F.col("width"))
+    fault = F.when(F.isnull("width"), "bad_header").when(wrong_width, "field_count")
+    texts = {f"raw_{name}": unquote(F.get("fields", f"at_{name}")) for name in feed.table.columns}
+    return lines.withColumns({"is_data": is_data, "fault": fault, **texts})
 
-    raw_numbers = ", ".join(f"raw_{name} AS `{name}`" for name in numbers)
-    evidence = {"line_bytes": if_faulty("line_bytes"), "raw_numbers": if_faulty(f"struct({raw_numbers})")}
-    lines = judged.withColumns(evidence).select(*place, "is_data", "fault", "raw_numbers", *feed.table.columns)
-    return ParsedFeed(feed, materialize(lines, feed.name))
+
+def _convert_fields(feed: Feed, lines: DataFrame) -> DataFrame:
+    numbers = {name: whole_number(f"raw_{name}") for name in feed.number_columns}
+    texts = {name: null_if_empty(f"raw_{name}") for name in feed.table.columns if name not in numbers}
+    unreadable = F.col("is_data") & reduce(or_, map(F.isnull, numbers))
+    return lines.withColumns(numbers | texts).withColumn("fault", F.coalesce("fault", F.when(unreadable, "bad_number")))
 
 
 def _layouts(feed: Feed, headers: DataFrame) -> DataFrame:
@@ -113,7 +119,7 @@ def _layouts(feed: Feed, headers: DataFrame) -> DataFrame:
     """
 
     def as_name(field: Column) -> Column:
-        return F.translate(F.trim(unquote(field)), _UPPER_CASE, _UPPER_CASE.lower())
+        return F.translate(F.trim(unquote(field)), ascii_uppercase, ascii_lowercase)
 
     named = headers.select("file_name", F.transform("fields", as_name).alias("names"))
     known_once = F.size(F.array_intersect("names", F.lit(feed.table.columns))) == F.size("names")
@@ -130,30 +136,13 @@ def judge_files(parsed: ParsedFeed, stored: DataFrame | None = None) -> JudgedFe
     holds a key twice; 'key_exists' if it shares a key with the ``stored`` rows, or with a file of a
     smaller name that has none of the first three faults; else 'loaded'.
     """
-    key = list(parsed.feed.table.key)
-    per_key = parsed.lines.groupBy("file_name", "is_data", "fault", *key).agg(F.count("*").alias("lines"))
-    flaw = (
-        F.when(F.expr("any(fault = 'bad_header')"), "bad_header")
-        .when(F.expr("any(fault IS NOT NULL)"), "bad_line")
-        .when(F.expr("any(is_data AND lines > 1)"), "repeated_key")
-    )
-    files = per_key.groupBy("file_name").agg(
-        F.expr("sum(if(is_data, lines, 0)) AS data_lines"),
-        F.expr("sum(if(is_data AND fault IS NOT NULL, lines, 0)) AS bad_lines"),
-        flaw.alias("flaw"),
-    )
-    files, counts = materialize_measuring(files, "files", data_lines=total("data_lines"))
-
-    # Sound files hold a key once each, so no window here is larger than the number of files.
-    good = parsed.good_lines
-    claims = matching(good, files.where("flaw IS NULL"), "file_name").select("file_name", *key)
-    if stored is not None:
-        claims = claims.unionByName(stored.select(key), allowMissingColumns=True)
-    arrival = F.row_number().over(Window.partitionBy(*key).orderBy(F.asc_nulls_first("file_name")))
-    late = claims.withColumn("arrival", arrival).where("arrival > 1").select("file_name").distinct()
+    files, counts = materialize_measuring(_own_flaws(parsed), "files", data_lines=total("data_lines"))
+    good_lines = parsed.good_lines
+    sound_lines = matching(good_lines, files.where("flaw IS NULL"), "file_name")
+    clashes = _clashes(sound_lines, stored, parsed.feed.table.key)
 
     status = F.coalesce("flaw", "clash", F.lit("loaded"))
-    verdicts = lookup(files, late.withColumn("clash", F.lit("key_exists")), "file_name").select(
+    verdicts = lookup(files, clashes, "file_name").select(
         "file_name",
         "data_lines",
         "bad_lines",
@@ -161,5 +150,33 @@ def judge_files(parsed: ParsedFeed, stored: DataFrame | None = None) -> JudgedFe
         F.when(status == "loaded", F.col("data_lines")).otherwise(0).alias("rows_loaded"),
     )
     verdicts, refused = materialize_measuring(verdicts, "verdicts", files=F.expr("count_if(status <> 'loaded')"))
-    rows = matching(good, verdicts.where("status = 'loaded'"), "file_name")
+    rows = matching(good_lines, verdicts.where("status = 'loaded'"), "file_name")
     return JudgedFeed(verdicts, rows.select(parsed.feed.table.columns), counts["data_lines"], refused["files"])
+
+
+def _own_flaws(parsed: ParsedFeed) -> DataFrame:
+    """Per file, its line counts and the ``flaw``, if any, that it has regardless of other files."""
+    per_key = parsed.lines.groupBy("file_name", "is_data", "fault", *parsed.feed.table.key).count()
+    flaw = (
+        F.when(F.expr("any(fault = 'bad_header')"), "bad_header")
+        .when(F.expr("any(fault IS NOT NULL)"), "bad_line")
+        .when(F.expr("any(is_data AND count > 1)"), "repeated_key")
+    )
+    return per_key.groupBy("file_name").agg(
+        F.expr("sum(if(is_data, count, 0)) AS data_lines"),
+        F.expr("sum(if(is_data AND fault IS NOT NULL, count, 0)) AS bad_lines"),
+        flaw.alias("flaw"),
+    )
+
+
+def _clashes(sound_lines: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """The files that are not the first to claim one of their keys; stored rows claim before any file.
+
+    Sound files hold a key once each, so no window here is larger than the number of files.
+    """
+    claims = sound_lines.select("file_name", *key)
+    if stored is not None:
+        claims = claims.unionByName(stored.select(*key), allowMissingColumns=True)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.asc_nulls_first("file_name")))
+    late = claims.withColumn("place", place).where("place > 1")
+    return late.select("file_name", F.lit("key_exists").alias("clash")).distinct()
