@@ -14,8 +14,9 @@ from martwright.model.spec import MONEY, MONEY_TOTAL, RATE
 
 _CENTS_LIMIT = 10**15
 
-# Below this size a half cent has at most 15 digits, so the nearest double identifies it.
-_HALF_CENTS_EXACT_BELOW = 1e12
+# Below this many cents a double is off by under 0.05 cent, which can only matter near a half.
+_PRECISE_BELOW = 1e14
+_CLEAR_OF_HALF = 0.45
 
 # Cents have up to 50 bits. Summing their halves apart leaves room for hundreds of billions of rows.
 _HALF_BITS = 25
@@ -27,13 +28,10 @@ def to_money(amount: str) -> Column:
 
 
 def to_cents(amount: str) -> Column:
-    """The value of ``to_money`` as whole cents, computed without printing the double."""
-    size = F.abs(amount)
-    whole = F.floor(size * 100)
-    rounded = whole + (size >= (whole + 0.5) / 100).cast("bigint")
-    return F.when(size < _HALF_CENTS_EXACT_BELOW, rounded * F.signum(amount).cast("bigint")).otherwise(
-        (to_money(amount) * 100).cast("bigint")
-    )
+    """The value of ``to_money`` as whole cents. Only doubtful amounts take the slow way through a decimal."""
+    cents = F.col(amount) * 100
+    is_clear = (F.abs(cents - F.rint(cents)) < _CLEAR_OF_HALF) & (F.abs(cents) < _PRECISE_BELOW)
+    return F.when(is_clear, F.rint(cents).cast("bigint")).otherwise((to_money(amount) * 100).cast("bigint"))
 
 
 def from_cents(cents: str) -> Column:

@@ -16,20 +16,12 @@ from pyspark.sql import functions as F
 from martwright.model.spec import DOUBLE, INT, LONG, TEXT, TableSpec
 from martwright.operators.joins import flatten_snowflake, lookup
 from martwright.plans.orders import dated_lines
-from martwright.session import small_frame
+from martwright.session import in_parallel, small_frame
 from martwright.sources.base import Source, SourceTables
 from martwright.sources.landing import open_source
 from martwright.storage.namespace import Namespace
 from martwright.storage.scratch import materialize, materialize_measuring
 
-RISK_WEIGHTS = TableSpec("return_risk_weights", {"term": TEXT, "weight": DOUBLE}, key=("term",))
-RISK_RATES = TableSpec(
-    "return_risk_rates",
-    {"factor": TEXT, "code": LONG, "held_out": INT, "lines": LONG, "returns": LONG},
-    key=("factor", "code", "held_out"),
-    partition_by="factor",
-)
-
 # Per factor, the broader factor whose rate it falls back on while it has few lines of its own.
 FACTORS = {
     "product_type_code": None,
@@ -39,6 +31,16 @@ FACTORS = {
 }
 _PRIOR_LINES = 100
 
+RISK_WEIGHTS = TableSpec("return_risk_weights", {"term": TEXT, "weight": DOUBLE}, key=("term",))
+RETURN_COUNTS = {
+    factor: TableSpec(
+        f"returns_by_{factor}",
+        {factor: LONG, "held_out": INT, "lines": LONG, "returns": LONG},
+        key=(factor, "held_out"),
+    )
+    for factor in FACTORS
+}
+
 # A training line sees rates from which its own fold of the orders is held out, and so never its own
 # outcome. Lines that are scored hold out no fold.
 _FOLDS = 5
@@ -58,36 +60,39 @@ _WEIGHT_DECIMALS = 5
 class ReturnRiskModel:
     """Return counts per factor, and a weight per feature beside an 'intercept' and the 'base_rate'."""
 
-    rates: DataFrame
+    counts: Mapping[str, DataFrame]
     weights: Mapping[str, float]
 
     @classmethod
     def train(cls, lines: DataFrame, models: Namespace) -> "ReturnRiskModel":
         """Fit the model to ``labelled_lines`` and store it in ``models``."""
         lines = lines.withColumn("held_out", F.pmod(F.xxhash64("order_number"), F.lit(_FOLDS)).cast("int"))
-        count, returned = lines.agg(F.count("*"), F.count_if("was_returned")).first()
-        base_rate = (returned + 1) / (count + 2)
-        rates = models.stage(RISK_RATES, _return_counts(lines))
-
-        weights = {"base_rate": base_rate}
-        if 0 < returned < count:
-            weights |= _fit(*_with_features(lines, rates.rows, base_rate))
+        size, returned = lines.agg(F.count("*"), F.count_if("was_returned")).first()
+        drafts = in_parallel(
+            models.spark, lambda factor: models.stage(RETURN_COUNTS[factor], _return_counts(lines, factor)), FACTORS
+        )
+        counts = {factor: draft.rows for factor, draft in zip(FACTORS, drafts)}
+
+        weights = {"base_rate": (returned + 1) / (size + 2)}
+        if 0 < returned < size:
+            weights |= _fit(*_with_features(lines, counts, weights["base_rate"]))
         records = [{"term": term, "weight": weight} for term, weight in weights.items()]
         terms = small_frame(models.spark, records, RISK_WEIGHTS.schema).coalesce(1)
-        models.publish([rates, models.stage(RISK_WEIGHTS, terms)])
-        return cls(rates.rows, weights)
+        models.publish([*drafts, models.stage(RISK_WEIGHTS, terms)])
+        return cls(counts, weights)
 
     @classmethod
     def load(cls, models: Namespace) -> "ReturnRiskModel":
         """The model that was last stored in ``models``."""
-        return cls(models.read(RISK_RATES), dict(models.read(RISK_WEIGHTS).collect()))
+        counts = {factor: models.read(spec) for factor, spec in RETURN_COUNTS.items()}
+        return cls(counts, dict(models.read(RISK_WEIGHTS).collect()))
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``risk``. A model that never saw both outcomes gives the base rate."""
         base_rate = self.weights["base_rate"]
         if "intercept" not in self.weights:
             return lines.withColumn("risk", F.lit(base_rate))
-        featured, names = _with_features(lines.withColumn("held_out", F.lit(_NO_FOLD)), self.rates, base_rate)
+        featured, names = _with_features(lines.withColumn("held_out", F.lit(_NO_FOLD)), self.counts, base_rate)
         log_odds = sum((F.col(name) * self.weights[name] for name in names), F.lit(self.weights["intercept"]))
         return featured.select(*lines.columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
@@ -119,30 +124,27 @@ def learn_return_risk(spark: SparkSession, source: Source, models: Namespace | N
     return model.score(lines.where(is_scored)).select("order_code", "was_returned", "risk")
 
 
-def _return_counts(lines: DataFrame) -> DataFrame:
-    """Per factor and code, the lines and returns of all folds, and of all but each one."""
-    member = ["factor", "code"]
-    per_fold = (
-        lines.unpivot(["held_out", "was_returned"], list(FACTORS), *member)
-        .groupBy(*member, "held_out")
-        .agg(F.count("*").alias("lines"), F.count_if("was_returned").alias("returns"))
+def _return_counts(lines: DataFrame, factor: str) -> DataFrame:
+    """Per code of a factor, the lines and returns of all folds, and of all but each one."""
+    per_fold = lines.groupBy(factor, "held_out").agg(
+        F.count("*").alias("lines"), F.count_if("was_returned").alias("returns")
     )
-    nothing = per_fold.select(member).distinct().selectExpr("*", f"{_NO_FOLD}", "0", "0")
-    rest = {name: F.sum(name).over(Window.partitionBy(member)) - F.col(name) for name in ("lines", "returns")}
-    return per_fold.union(nothing).withColumns(rest)
+    empty_fold = per_fold.select(factor).distinct().select(factor, F.lit(_NO_FOLD), F.lit(0), F.lit(0))
+    rest = {name: F.sum(name).over(Window.partitionBy(factor)) - F.col(name) for name in ("lines", "returns")}
+    return per_fold.union(empty_fold).withColumns(rest)
 
 
-def _with_features(lines: DataFrame, rates: DataFrame, base_rate: float) -> tuple[DataFrame, list[str]]:
+def _with_features(lines: DataFrame, counts: Mapping[str, DataFrame], base_rate: float) -> tuple[DataFrame, list[str]]:
     features: dict[str, Column] = {
         "discount": F.expr("least(greatest(zeroifnull(try_divide(list_cents - sale_cents, list_cents)), -1), 1)"),
         "log_quantity": F.expr("log(greatest(quantity, 1))"),
         "log_price": F.expr("log(greatest(sale_cents, 1))"),
     }
     for factor, broader in FACTORS.items():
-        counts = rates.where(F.col("factor") == factor).selectExpr(f"code AS {factor}", "held_out", "lines", "returns")
         prior = F.col(f"{broader}_rate") if broader else F.lit(base_rate)
         rate = (F.zeroifnull("returns") + prior * _PRIOR_LINES) / (F.zeroifnull("lines") + _PRIOR_LINES)
-        lines = lookup(lines, counts, [factor, "held_out"]).withColumn(f"{factor}_rate", rate).drop("lines", "returns")
+        lines = lookup(lines, counts[factor], [factor, "held_out"])
+        lines = lines.withColumn(f"{factor}_rate", rate).drop("lines", "returns")
         features[f"{factor}_odds"] = F.expr(f"log({factor}_rate / (1 - {factor}_rate))")
     return lines.withColumns(features), list(features)
 

@@ -1,11 +1,16 @@
-"""One-pass profiles of the large tables, made with sketches so that no values are shuffled."""
+"""One-pass profiles of the large tables, made with sketches so that no values are shuffled.
+
+Every scan task makes its own sketches, and a large table has too many tasks for one to merge them
+all. They are merged in lanes first, and then the lanes are.
+"""
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.sketches import distinct_sketch
+from martwright.functions.sql_text import literal, stack
 from martwright.operators.joins import union_all
 from martwright.sources.base import Source
 from martwright.sources.landing import open_source
@@ -17,30 +22,37 @@ JOIN_KEYS = {
     "order_header": ("retailer_site_code", "retailer_contact_code", "sales_staff_code", "sales_branch_code"),
 }
 
+_MERGE_LANES = 1024
+
 # A frequent-items sketch that tracks k values miscounts by less than 3 / k of the rows. Tracking
 # this many per possible hot key keeps the error below a tenth of the share that makes a key hot.
 _TRACKED_PER_HOT_KEY = 40
+
+# Keys are listed from this fraction of the hot share, so that no miscount can hide one.
 _SHARE_MARGIN = 0.8
 
 
 def profile_source_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Per column of the large tables: exact rows and nulls, and an estimate of its distinct values."""
     source = open_source(spark, source)
+    return union_all([_profile(name, source.table(name)) for name in LARGE_TABLES])
 
-    def profile(name: str) -> DataFrame:
-        rows = source.table(name)
-        columns = (
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.expr("count(*) AS row_count"),
-                F.expr(f"count(*) - count({column}) AS null_count"),
-                F.hll_sketch_estimate(distinct_sketch(column)).alias("distinct_estimate"),
-            )
-            for column in rows.columns
-        )
-        return rows.agg(F.array(*columns).alias("columns")).selectExpr(f"'{name}' AS table_name", "inline(columns)")
 
-    return union_all([profile(name) for name in LARGE_TABLES])
+def _profile(table_name: str, rows: DataFrame) -> DataFrame:
+    lanes = _by_lane(rows).agg(
+        F.count("*").alias("rows"),
+        *(F.count(column).alias(f"{column}_values") for column in rows.columns),
+        *(distinct_sketch(column).alias(f"{column}_sketch") for column in rows.columns),
+    )
+    totals = lanes.selectExpr(
+        "zeroifnull(sum(rows)) AS rows",
+        *(f"zeroifnull(sum(rows - {column}_values)) AS {column}_nulls" for column in rows.columns),
+        *(f"hll_sketch_estimate(hll_union_agg({column}_sketch)) AS {column}_distinct" for column in rows.columns),
+    )
+    profiles = [(literal(column), "rows", f"{column}_nulls", f"{column}_distinct") for column in rows.columns]
+    return totals.selectExpr(
+        f"'{table_name}' AS table_name", stack(profiles, "column_name", "row_count", "null_count", "distinct_estimate")
+    )
 
 
 def approx_hot_keys(spark: SparkSession, source: Source, share: float = 0.01) -> DataFrame:
@@ -49,17 +61,19 @@ def approx_hot_keys(spark: SparkSession, source: Source, share: float = 0.01) ->
     None is missed. Keys a little below the share may be listed too.
     """
     source = open_source(spark, source)
-    most = math.ceil(1 / (share * _SHARE_MARGIN))
-
-    def frequent(name: str) -> DataFrame:
-        sketches = ", ".join(
-            f"struct('{key}' AS column_name, count({key}) AS key_rows,"
-            f" approx_top_k({key}, {2 * most}, {most * _TRACKED_PER_HOT_KEY}) FILTER (WHERE {key} IS NOT NULL) AS top)"
-            for key in JOIN_KEYS[name]
-        )
-        return source.table(name).selectExpr(f"array({sketches}) AS sketches").selectExpr("inline(sketches)")
-
-    sketched = union_all([frequent(name) for name in JOIN_KEYS])
-    counted = sketched.selectExpr("*", "inline(top) AS (key_value, row_estimate)")
-    hot = counted.where(F.col("row_estimate") >= F.col("key_rows") * (share * _SHARE_MARGIN))
-    return hot.select("column_name", "key_value", "row_estimate")
+    listed_from = share * _SHARE_MARGIN
+    most = math.ceil(1 / listed_from)
+
+    tables = [source.table(name).unpivot([], list(keys), "column_name", "key") for name, keys in JOIN_KEYS.items()]
+    lanes = _by_lane(union_all(tables).where("key IS NOT NULL"), "column_name").agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(key, {most * _TRACKED_PER_HOT_KEY}) AS sketch")
+    )
+    merged = lanes.groupBy("column_name").agg(
+        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {2 * most}) AS top")
+    )
+    counted = merged.selectExpr("column_name", "rows", "inline(top) AS (key_value, row_estimate)")
+    return counted.where(F.col("row_estimate") >= F.col("rows") * listed_from).drop("rows")
+
+
+def _by_lane(rows: DataFrame, *columns: str) -> GroupedData:
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("lane", *columns)

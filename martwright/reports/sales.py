@@ -11,14 +11,14 @@ from martwright.operators.history import lookup_version
 from martwright.operators.joins import lookup, resolve_member
 from martwright.plans.conformed import product_lines
 from martwright.plans.dimensions import derived_dimensions
-from martwright.plans.orders import dated_lines, dated_order_totals, dated_orders, order_lines
+from martwright.plans.orders import dated_order_totals, dated_orders, order_lines, per_order
 from martwright.sources.base import Source
 from martwright.sources.landing import open_source
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A percentile's rank is off by at most one in this many orders.
-_PERCENTILE_ACCURACY = 10_000
+_PERCENTILE_ACCURACY = 2_000
 
 
 def sales_by_line_quarter(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,20 +97,19 @@ def discount_by_order_method(spark: SparkSession, source: Source) -> DataFrame:
     """
     source = open_source(spark, source)
     group = ["order_year", "order_method_code"]
-    lines = dated_lines(source).where("quantity > 0 AND list_cents > 0 AND turnover_cents IS NOT NULL")
-    as_given = lines.groupBy(group).agg(
-        F.count("*").alias("line_count"),
+    counts, amounts = ["line_count", "discounted_lines", "loss_lines"], ["list_value", "turnover"]
+    orders = per_order(
+        order_lines(source).where("quantity > 0 AND list_cents > 0 AND turnover_cents IS NOT NULL"),
         F.expr("count_if(sale_cents < list_cents)").alias("discounted_lines"),
         F.expr("count_if(sale_cents < cost_cents)").alias("loss_lines"),
         F.sum(F.col("quantity") * from_cents("list_cents")).alias("list_value"),
-        sum_cents("turnover_cents").alias("turnover"),
     )
-
     methods = source.table("order_method")
-    resolved = resolve_member(as_given, methods.select("order_method_code"), "order_method_code")
-    counts, amounts = ["line_count", "discounted_lines", "loss_lines"], ["list_value", "turnover"]
-    per_method = resolved.groupBy(group).agg(
-        *(total(name).alias(name) for name in counts), *(total_money(name).alias(name) for name in amounts)
+    headers = resolve_member(dated_orders(source), methods.select("order_method_code"), "order_method_code")
+    per_method = (
+        orders.join(headers, "order_number")
+        .groupBy(group)
+        .agg(*(total(name).alias(name) for name in counts), *(total_money(name).alias(name) for name in amounts))
     )
     rate = ratio(F.col("list_value") - F.col("turnover"), F.col("list_value"))
     return lookup(per_method, methods, "order_method_code").select(
