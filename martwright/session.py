@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Facts span a few years, so a task can write them side by side instead of sorting by year first.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     # A load generates hundreds of classes, and micro-batches and iterative passes reuse theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

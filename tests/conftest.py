@@ -15,17 +15,18 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     """One local session. Tiny inputs never repay the JVM's optimising compiler, so it is switched off."""
     folder = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
-    with pytest.MonkeyPatch.context() as environment:
-        environment.setenv("_JAVA_OPTIONS", f"-Xmx8g {java_options}")
-        session = build_session(
-            "local[*]",
-            {
-                "spark.sql.shuffle.partitions": "8",
-                "spark.sql.warehouse.dir": str(folder / "warehouse"),
-                "spark.ui.showConsoleProgress": "false",
-            },
-        )
+    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -Dderby.system.home={folder}"
+    session = build_session(
+        "local[*]",
+        {
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": java_options,
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -47,7 +47,7 @@ def rows_of(rows: DataFrame, *columns: str) -> Counter:
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a landing folder's tables as views."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"threads": 2})
     for name in (*UNPOOLED, *POOL_SCHEMAS):
         database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return database
