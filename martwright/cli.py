@@ -136,10 +136,10 @@ def _load_warehouse(options: argparse.Namespace) -> None:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the jobs that can be run by name."""
+    lines = []
     for group, jobs in JOB_GROUPS.items():
-        print(group)
-        for job in jobs:
-            print(f"  {job.__name__:32}{job.__doc__.splitlines()[0]}")
+        lines += [group, *(f"  {job.__name__:32}{job.__doc__.splitlines()[0]}" for job in jobs)]
+    print("\n".join([*lines, ""]), end="")
 
 
 def _run_job(options: argparse.Namespace) -> None:

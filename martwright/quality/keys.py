@@ -19,16 +19,18 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Single-column primary keys that several rows hold, per source table and, if it is dated, extract."""
     landing = Landing(spark, folder)
 
-    def keys(landed: str) -> DataFrame:
-        rows = landing.landed(landed, *tables_in(landed))
-        table_name = f"'{UNPOOLED[landed]}'" if landed in UNPOOLED else "source_table"
-        extract_date = "extract_date" if landed in DATED_POOLS else "date(NULL)"
-        return rows.selectExpr(
-            f"{table_name} AS table_name", f"{extract_date} AS extract_date", f"{rows.columns[0]} AS key_value"
-        )
-
-    all_keys = union_all([keys(landed) for landed in (*UNPOOLED, *DATED_POOLS, "code_list")])
-    return repeated_keys(all_keys, ["key_value"], scope=["table_name", "extract_date"])
+    def pooled_keys(pool: str) -> DataFrame:
+        rows = landing.landed(pool, *tables_in(pool))
+        day = "extract_date" if pool in DATED_POOLS else "date(NULL) AS extract_date"
+        return rows.selectExpr("source_table AS table_name", day, f"{rows.columns[0]} AS key_value")
+
+    pooled = union_all([pooled_keys(pool) for pool in (*DATED_POOLS, "code_list")])
+    in_pools = repeated_keys(pooled, ["key_value"], scope=["table_name", "extract_date"])
+
+    # The other tables are the large ones and rarely repeat a key, which suits the bitmap screen.
+    tables = {STAGING_TABLES[name]: landing.table(name) for name in UNPOOLED.values()}
+    repeats = key_findings(key_offenders(tables, unique=tables)).where("rule = 'repeated'")
+    return union_all([in_pools, repeats.selectExpr("table_name", "bigint(key_text) AS key_value", "row_count")])
 
 
 def check_composite_keys(spark: SparkSession, folder: str) -> DataFrame:

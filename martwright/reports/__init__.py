@@ -1,5 +1,5 @@
 """Business questions, answered from a landing folder or from staging with the warehouse's rules.
 
-Every report sums its largest input to a coarser grain before it joins anything that has hot keys,
-and brings two facts to a shared grain before it joins them, so that neither multiplies the other.
+Reports sum order lines to a coarser grain as early as the question allows, and bring two facts to a
+shared grain before they join them, so that neither multiplies the other.
 """

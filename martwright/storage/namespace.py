@@ -10,6 +10,7 @@ Nothing is overwritten or deleted, so readers of the previous contents are never
 application at a time may write to a namespace.
 """
 
+import atexit
 import dataclasses
 import json
 import logging
@@ -92,7 +93,10 @@ class Namespace:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Namespace":
         """A new, empty namespace in the shared folder that lasts as long as the application."""
-        return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", scratch_path(spark, label))
+        namespace = cls(spark, f"{label}_{uuid.uuid4().hex}", scratch_path(spark, label))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(namespace._unregister_scratch)
+        return namespace
 
     @property
     def audit(self) -> "Namespace":
@@ -203,6 +207,12 @@ class Namespace:
         }
         return [f"{root}/{name}" for name in Folder(self.spark, root).names() if name not in used]
 
+    def _unregister_scratch(self) -> None:
+        """Keep a lasting metastore free of databases whose scratch folders are about to go."""
+        if SparkSession.getActiveSession():
+            for namespace in filter(None, (self._audit, self)):
+                self.spark.sql(f"DROP DATABASE IF EXISTS {identifier(namespace.name)} CASCADE")
+
     def _qualified(self, table: str) -> str:
         return f"{identifier(self.name)}.{identifier(table)}"
 
