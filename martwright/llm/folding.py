@@ -1,4 +1,7 @@
-"""Fold the spellings that disguise a word into one: case, accents, look-alike letters, digits and invisible marks."""
+"""Fold the spellings that disguise a word into one: case, look-alike letters, digits, loose and invisible marks.
+
+Accented letters stay, because in many languages an accent is all that tells a harmless word from an insult.
+"""
 
 import re
 import unicodedata
@@ -39,7 +42,7 @@ class _Folds(dict):
     """A translation table that works out each character when it first meets it."""
 
     def __missing__(self, code: int) -> str:
-        plain = _LETTERS.get(chr(code)) or unicodedata.normalize("NFKD", chr(code)).casefold()
+        plain = _LETTERS.get(chr(code)) or unicodedata.normalize("NFKC", chr(code)).casefold()
         visible = (sign for sign in plain if unicodedata.category(sign) not in ("Mn", "Me", "Cf"))
         self[code] = "".join(_LETTERS.get(sign, sign if _is_word_part(sign) else " ") for sign in visible)
         return self[code]
@@ -50,7 +53,8 @@ _FOLDS = _Folds()
 
 def folded_words(text: str) -> list[str]:
     """The words of a text in their folded spelling. Numbers that stand alone are not words."""
-    return _INNER_STROKE.sub("i", _NUMBER.sub(" ", text)).translate(_FOLDS).split()
+    text = _NUMBER.sub(" ", unicodedata.normalize("NFC", text))
+    return _INNER_STROKE.sub("i", text).translate(_FOLDS).split()
 
 
 def _is_word_part(sign: str) -> bool:

@@ -18,26 +18,26 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.numbers import total
 from martwright.llm.arrays import as_strings, sizes_of, slices
 from martwright.llm.batches import PORTION_BYTES, with_computed
 from martwright.llm.folding import folded_words
 from martwright.session import shuffle_partitions
-from martwright.storage.scratch import materialize, materialize_measuring
+from martwright.storage.scratch import materialize_measuring
 
 MAX_LABELLED = 30_000
 MAX_TERMS = 20_000
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 8)
 _LONGEST_TERM = 64
-_LEAST_WORD_PRECISION, _LEAST_STEM_PRECISION = 0.8, 0.99
 _LENGTH_EXPONENTS = (0.25, 0.5, 1.0, 0.1)
 
 # Common English abuse by weight: nearly always hostile, mostly hostile, and hostile only in some uses.
 _INSULTS = {
-    1.0: "asshole*, bastard*, bitch*, cunt*, dickhead*, dumbass*, fuck*, motherfuck*, scumbag*, shithead*, "
+    5.0: "asshole*, bastard*, bitch*, cunt*, dickhead*, dumbass*, fuck*, motherfuck*, scumbag*, shithead*, "
     "kill yourself, piece of shit",
-    0.8: "cretin, cretins, idiot*, imbecile*, moron*, scum, shit, slut, sluts, twat, wanker*, whore, go to hell",
-    0.3: "dumb, jerk, loser, losers, stupid, hate you, shut up",
+    4.0: "cretin, cretins, idiot*, imbecile*, moron*, scum, shit, slut, sluts, twat, wanker*, whore, go to hell",
+    1.5: "dumb, jerk, loser, losers, stupid, hate you, shut up",
 }
 # Harmless phrases that contain one of those terms.
 _HARMLESS = ("dumb luck", "dumb terminal", "idiot proof", "jerk chicken", "knee jerk", "pond scum", "soap scum")
@@ -51,7 +51,7 @@ class Lexicon:
     exceptions: tuple[str, ...] = ()
     """Phrases inside which no term counts."""
     length_exponent: float = 0.25
-    midpoint: float = 0.15
+    midpoint: float = 0.75
     """The density that scores one half."""
 
     def measure(self, text: str) -> tuple[float, int]:
@@ -140,54 +140,52 @@ def _scores(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
     return density / (density + lexicon.midpoint)
 
 
-def _terms_of(word: str) -> list[str]:
-    stems = [word[:length] + "*" for length in _STEM_LENGTHS if length <= len(word)]
-    return [word, *stems] if len(word) <= _LONGEST_TERM else stems
-
-
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the documents per term; toxic ones per ``context`` too, a hash of the words on either side."""
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per word, the number of ``clean`` documents, and a hash of the words around it in each toxic one."""
     for batch in batches:
         for portion in slices(sizes_of(batch["text"]), PORTION_BYTES):
-            clean_words, counts = Counter(), Counter()
+            clean, contexts = Counter(), set()
             for text, toxic in zip(as_strings(batch["text"][portion]), batch["toxic"][portion].to_pylist()):
                 words = folded_words(text)
-                if not toxic:
-                    clean_words.update(set(words))
-                    continue
-                for word, around in dict(zip(words, zip(["", *words], [*words[1:], ""]))).items():
-                    context = xxhash.xxh32_intdigest(" ".join(around).encode())
-                    counts.update((term, context) for term in _terms_of(word))
-            for word, count in clean_words.items():
-                for term in _terms_of(word):
-                    counts[term, None] += count
-            if counts:
-                terms, contexts = zip(*counts)
-                columns = [pa.array(terms), pa.array(contexts, pa.int64()), pa.array(counts.values())]
-                yield pa.record_batch(columns, ["term", "context", "count"])
+                if toxic:
+                    contexts.update(dict(zip(words, zip(["", *words], [*words[1:], ""]))).items())
+                else:
+                    clean.update(set(words))
+            hashes = [xxhash.xxh32_intdigest(" ".join(around).encode()) for _, around in contexts]
+            yield pa.record_batch(
+                {
+                    "term": pa.array([*clean, *(word for word, _ in contexts)], pa.string()),
+                    "clean": pa.array([*clean.values(), *[0] * len(hashes)], pa.int64()),
+                    "context": pa.array([None] * len(clean) + hashes, pa.int64()),
+                }
+            )
 
 
 def _learned_weights(examples: DataFrame, start: Lexicon, max_terms: int) -> dict[str, float]:
     """The start terms that the examples do not refute, and the terms that are too one-sided to be so by chance.
 
-    A term's toxic uses count only as far as their contexts differ. Otherwise every rare word of a toxic document with
-    many copies would look toxic. Its weight is its share of toxic uses, shrunk where they are few.
+    A word's toxic uses count only as far as their contexts differ. Otherwise every rare word of a toxic document with
+    many copies would look toxic. Words that are too rare to tell pool their uses under their stems. A term's weight
+    grows with the logarithm of its odds of a toxic use.
     """
     spread = examples.repartition(shuffle_partitions(examples.sparkSession), "id")
-    counts = spread.mapInArrow(_term_counts, "term string, context long, count long")
-    clean_uses = F.sum(F.when(F.isnull("context"), F.col("count")).otherwise(0))
-    uses = counts.groupBy("term").agg(F.size(F.collect_set("context")).alias("toxic"), clean_uses.alias("clean"))
-    uses = materialize(uses, "term-uses")
+    counts = spread.mapInArrow(_word_counts, "term string, clean long, context long")
+    words = counts.groupBy("term").agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
-    all_toxic, all_clean, tested = uses.agg(F.sum(toxic), F.sum(clean), F.count_if(toxic > 1)).first()
+    totals = {"toxic": total(toxic), "all": total(toxic + clean), "tested": F.count_if(toxic > 1)}
+    words, totals = materialize_measuring(words, "word-uses", **totals)
 
-    base, share = ((all_toxic or 0) + 1) / ((all_toxic or 0) + (all_clean or 0) + 2), toxic / (toxic + clean)
+    base, share = (totals["toxic"] + 1) / (totals["all"] + 2), toxic / (toxic + clean)
     surprise = toxic * F.log(share / base) + F.coalesce(clean * F.log((1 - share) / (1 - base)), F.lit(0.0))
-    least_share = F.when(F.col("term").endswith("*"), _LEAST_STEM_PRECISION).otherwise(_LEAST_WORD_PRECISION)
-    telling = uses.where((share >= least_share) & (surprise > math.log(tested + 1) + 2))
-    learned = telling.orderBy(surprise.desc(), "term").limit(max_terms).select("term", toxic / (toxic + clean + 2))
-
-    listed = uses.where(F.col("term").isin([_folded(term) for term in start.weights]))
+    tells = (share > (1 + base) / 2) & (surprise > math.log(totals["tested"] + 1) + 2)
+    stems = F.array_distinct(F.array(*(F.concat(F.left("term", F.lit(n)), F.lit("*")) for n in _STEM_LENGTHS)))
+    pooled = words.where(~tells).withColumn("term", F.explode(stems)).groupBy("term")
+    pooled = pooled.agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    learned = words.where(F.length("term") <= _LONGEST_TERM).union(pooled).where(tells)
+    weight = F.log1p(toxic / (clean + 0.5))
+    learned = learned.orderBy(surprise.desc(), "term").limit(max_terms).select("term", weight)
+
+    listed = words.where(F.col("term").isin([_folded(term) for term in start.weights]))
     refuted = {row.term for row in listed.where(clean > toxic + 2).collect()}
     kept = {term: weight for term, weight in start.weights.items() if _folded(term) not in refuted}
     return kept | dict(learned.collect())

@@ -48,8 +48,10 @@ def test_toxicity_on_the_held_out_labels(spark):
     folder = sample_folder("sf0.1")
     rows = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    verdicts = [(row.predicted, row.toxic) for row in rows if row.held_out and (row.predicted or row.toxic)]
-    assert verdicts.count((1, 1)) >= 0.95 * len(verdicts) > 0
+    held_out = [row for row in rows if row.held_out]
+    assert sum(row.predicted for row in held_out) >= 0.9 * sum(row.toxic for row in held_out) > 0
+    # About one in twenty toxic labels is on a text without any abusive word. No other mistake is allowed.
+    assert {(row.toxic, row.score) for row in held_out if row.predicted != row.toxic} <= {(1, 0.0)}
 
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):

@@ -11,15 +11,25 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import frame, rows_of
 
 LEXICON = Lexicon({"fool": 1.0, "old fool": 0.5, "old": 0.25, "wretch*": 2.0}, ("gooseberry fool", "fool proof"))
+DISGUISES = [
+    "IDIOT LOSERS",
+    "1d10t l0s3r$",
+    "іdіоt 1οsеrs",
+    "ｉｄｉｏｔ 𝐥𝐨𝐬𝐞𝐫𝐬",
+    "i\u0336d\u0336iot,lo\u200bsers!",
+    "id!ot 455 losers",
+]
 
 
-@pytest.mark.parametrize(
-    "disguised", ["IDIOT LOSERS", "1d10t l0s3r$", "іdіоt 1οsеrs", "ｉｄｉｏｔ 𝐥𝐨𝐬𝐞𝐫𝐬", "ídïôt,lo​sers!", "id!ot 455 losers"]
-)
+@pytest.mark.parametrize("disguised", DISGUISES)
 def test_disguises_fold_to_the_plain_spelling(disguised):
     assert folded_words(disguised) == folded_words("idiot losers")
 
 
+def test_an_accent_makes_another_word_however_it_is_encoded():
+    assert folded_words("AÑO") == folded_words("an\u0303o") != folded_words("ano")
+
+
 @pytest.mark.parametrize(
     ("text", "evidence"),
     [
