@@ -1,9 +1,9 @@
 """Byte-pair encoding and decoding with the vocabulary of a ``tokenizer.json`` file.
 
 The ids are those of the ``tokenizers`` library without added special tokens, truncation or padding; a special token
-that is spelled out in a text gets its own id. The merges are done by ``merge_tree``, once per distinct word of a
-portion of texts. The library only normalises and splits what is not a plain Latin word, because that depends on its
-Unicode tables. Nothing is shuffled, and the vocabulary travels with the job, so executors do not need the file.
+that is spelled out in a text gets its own id. Texts are cut into chunks of about a word, and ``merge_tree`` merges
+each distinct one once. The library only normalises and splits what is not a plain Latin word, because that depends on
+its Unicode tables. Nothing is shuffled, and the vocabulary travels with the job, so executors do not need the file.
 """
 
 import json
@@ -29,6 +29,8 @@ _WORD_NORMALIZERS = [
 ]
 _WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 _PLAIN_WORD = rb"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+# A task keeps the ids of the first chunks that it meets, which include the frequent ones.
+_REMEMBERED_CHUNKS = 1 << 18
 
 
 class BpeTokenizer:
@@ -55,6 +57,7 @@ class BpeTokenizer:
         spellings |= {number: token.encode() for token, number in self.special_ids.items()}
         self.size = max(spellings) + 1
         self._spellings = pa.array([spellings.get(number, b"") for number in range(self.size)], pa.binary())
+        self._remembered = (pa.array([], pa.large_binary()),) * 2
 
     @classmethod
     def load(cls, file_name: str, folder: str | None = None) -> "BpeTokenizer":
@@ -65,9 +68,14 @@ class BpeTokenizer:
         """The ids of all texts end to end, and the offsets between the texts."""
         data, bounds = flat_bytes(texts)
         cuts = self._chunk_bounds(data, bounds, as_binary(texts))
-        chunks = cut_bytes(data, cuts).dictionary_encode()
-        ids = self._encode_chunks(chunks.dictionary).take(chunks.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
+        known, known_ids = self._remembered
+        chunks = pa.concat_arrays([known, cut_bytes(data, cuts)]).dictionary_encode()
+        new_ids = self._encode_chunks(chunks.dictionary[len(known) :])
+        chunk_ids = pa.concat_arrays([known_ids, cut_bytes(new_ids.values.to_numpy(), new_ids.offsets.to_numpy())])
+        self._remembered = chunks.dictionary[:_REMEMBERED_CHUNKS], chunk_ids[:_REMEMBERED_CHUNKS]
+
+        ids, offsets = flat_bytes(chunk_ids.take(chunks.indices[len(known) :]))
+        return ids.view(np.int32), offsets[np.searchsorted(cuts, bounds)] // 4
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of the ids between each two offsets. Ids outside the vocabulary are skipped."""

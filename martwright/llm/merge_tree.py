@@ -14,7 +14,7 @@ import pandas as pd
 from martwright.llm.arrays import offsets_of, ranges
 
 _GONE = -1
-_NO_PAIR = np.iinfo(np.int64).max
+_NO_RANK = (1 << 24) - 1
 _LEAVES_AT_ONCE = 1 << 16
 # With fewer words than this in a step, array operations cost more than they save.
 _FEWEST_IN_STEP = 32
@@ -29,42 +29,33 @@ class Merges:
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the words that lie between ``offsets`` in ``symbols``. Returns their tokens in the same form."""
-        symbols, starts, lengths = symbols.copy(), offsets[:-1], np.diff(offsets)
+        tokens, starts, lengths = symbols.astype(np.int64), offsets[:-1], np.diff(offsets)
+        ranks = self._ranks(tokens, np.roll(tokens, -1))
+        ranks[offsets[1:][lengths > 0] - 1] = _NO_RANK
         widths = 1 << np.frexp(lengths + 1)[1].astype(np.int64)
         for width in np.unique(widths).tolist():
-            alike, step = np.flatnonzero(widths == width), max(1, _LEAVES_AT_ONCE // width)
-            for words in np.split(alike, range(step, len(alike), step)):
+            alike = np.flatnonzero(widths == width)
+            for words in np.array_split(alike, min(len(alike), len(alike) * width // _LEAVES_AT_ONCE + 1)):
                 places = ranges(starts[words], lengths[words])
                 leaves = ranges(np.arange(len(words)) * width + 1, lengths[words])
-                padded = np.full(len(words) * width, _GONE)
-                padded[leaves] = symbols[places]
+                padded, leaf_ranks = np.full(len(words) * width, _GONE), np.full(len(words) * width, _NO_RANK)
+                padded[leaves], leaf_ranks[leaves] = tokens[places], ranks[places]
                 if len(words) >= _FEWEST_IN_STEP:
-                    self._merge_in_step(padded, len(words))
+                    self._merge_in_step(padded, _trees(leaf_ranks, len(words)), len(words))
                 else:
-                    for word in padded.reshape(-1, width):
-                        word[:] = self._merge_one(word)
-                symbols[places] = padded[leaves]
-        left = symbols != _GONE
-        return symbols[left], offsets_of(left)[offsets]
-
-    def _keys(self, left: np.ndarray, right: np.ndarray, leaves: np.ndarray, width: int) -> np.ndarray:
-        ranks = self._pairs.get_indexer(left << 32 | right)
-        return np.where(ranks < 0, _NO_PAIR, ranks * width + leaves)
-
-    def _trees(self, symbols: np.ndarray, words: int) -> np.ndarray:
-        """The trees of equally wide words in one heap: roots start at ``words``, and node ``n`` is above ``2n``."""
-        size = len(symbols)
-        tree = np.full(2 * size, _NO_PAIR)
-        tree[size:-1] = self._keys(symbols[:-1], symbols[1:], np.arange(size - 1), size)
-        while size > words:
-            tree[size // 2 : size] = np.minimum(tree[size : 2 * size : 2], tree[size + 1 : 2 * size : 2])
-            size //= 2
-        return tree
-
-    def _merge_in_step(self, symbols: np.ndarray, words: int) -> None:
+                    for word, word_ranks in zip(padded.reshape(-1, width), leaf_ranks.reshape(-1, width)):
+                        word[:] = self._merge_one(word.tolist(), _trees(word_ranks, 1).tolist())
+                tokens[places] = padded[leaves]
+        left = np.flatnonzero(tokens != _GONE)
+        return tokens[left].astype(symbols.dtype), np.searchsorted(left, offsets)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._pairs.get_indexer(left << 32 | right) & _NO_RANK
+
+    def _merge_in_step(self, symbols: np.ndarray, tree: np.ndarray, words: int) -> None:
         """Merge many words in place, taking the root of every tree at once."""
-        size, tree = len(symbols), self._trees(symbols, words)
-        before, after = np.arange(size) - 1, np.arange(size) + 1
+        size = len(symbols)
+        before, after, no_pair = np.arange(-1, size - 1), np.arange(1, size + 1), _NO_RANK * size
 
         def update(leaves: np.ndarray, keys: np.ndarray | int) -> None:
             nodes = leaves + size
@@ -75,30 +66,31 @@ class Merges:
                 tree[nodes] = keys
 
         roots = tree[words : 2 * words]
-        while (best := roots[roots != _NO_PAIR]).size:
-            ranks, here = np.divmod(best, size)
+        while (best := roots[roots < no_pair]).size:
+            ranks = best // size
+            here, merged = best - ranks * size, self._merged[ranks]
             previous, absorbed = before[here], after[here]
             following = after[absorbed]
-            symbols[here], symbols[absorbed] = self._merged[ranks], _GONE
+            symbols[here], symbols[absorbed] = merged, _GONE
             after[here], before[following] = following, here
-            update(absorbed, _NO_PAIR)
-            update(here, self._keys(symbols[here], symbols[following], here, size))
-            update(previous, self._keys(symbols[previous], symbols[here], previous, size))
+            update(absorbed, no_pair)
+            update(here, self._ranks(merged, symbols[following]) * size + here)
+            update(previous, self._ranks(symbols[previous], merged) * size + previous)
 
-    def _merge_one(self, word: np.ndarray) -> list[int]:
+    def _merge_one(self, symbols: list[int], tree: list[int]) -> list[int]:
         """Merge one word of any length."""
-        size, tree, symbols = len(word), self._trees(word, 1).tolist(), word.tolist()
+        size = len(symbols)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
 
         def update(leaf: int) -> None:
             pair, node = symbols[leaf] << 32 | symbols[after[leaf]], leaf + size
-            key = self._pairs.get_loc(pair) * size + leaf if pair >= 0 and pair in self._pairs else _NO_PAIR
+            key = (self._pairs.get_loc(pair) if pair >= 0 and pair in self._pairs else _NO_RANK) * size + leaf
             while node and tree[node] != key:
                 tree[node] = key
                 key = min(key, tree[node ^ 1])
                 node >>= 1
 
-        while tree[1] != _NO_PAIR:
+        while tree[1] < _NO_RANK * size:
             rank, here = divmod(tree[1], size)
             absorbed = after[here]
             symbols[here], symbols[absorbed] = int(self._merged[rank]), _GONE
@@ -106,3 +98,14 @@ class Merges:
             for leaf in (absorbed, here, before[here]):
                 update(leaf)
         return symbols
+
+
+def _trees(ranks: np.ndarray, words: int) -> np.ndarray:
+    """The trees of equally wide words in one heap: the roots start at ``words``, and node ``n`` is above ``2n``."""
+    size = len(ranks)
+    tree = np.zeros(2 * size, np.int64)
+    tree[size:] = ranks * size + np.arange(size)
+    while size > words:
+        tree[size // 2 : size] = np.minimum(tree[size : 2 * size : 2], tree[size + 1 : 2 * size : 2])
+        size //= 2
+    return tree
