@@ -61,7 +61,7 @@ def test_every_item_goes_to_the_fullest_bin_that_it_fits(instance):
 
 
 def test_partitions_with_gaps_save_sequences_by_exchanging(spark):
-    lengths = np.random.default_rng(1).integers(20, 62, 2400).tolist()
+    lengths = np.random.default_rng(1).integers(15, 75, 2400).tolist()
     pieces = frame(spark, "tag long, length long, offset string", [(n, size, "old") for n, size in enumerate(lengths)])
     alone, exchanged = (pack_pieces(pieces, 100, 150, exchanges).collect() for exchanges in (0, 3))
     assert sorted((row.tag, row.length) for row in exchanged) == list(enumerate(lengths))
