@@ -18,8 +18,7 @@ from martwright.storage.scratch import scratch_path
 Compute = Callable[[pa.Array], Sequence]
 """Takes a portion of a column and returns one array or list, of the same length, per result column."""
 
-PORTION_BYTES = 4 << 20
-BLOCK_BYTES = 8 << 20
+PORTION_BYTES = 8 << 20
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

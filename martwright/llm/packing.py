@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import cut_bytes, offsets_of, ranges, sizes_of, slices
-from martwright.llm.batches import BLOCK_BYTES, spare_name
+from martwright.llm.batches import PORTION_BYTES, spare_name
 from martwright.llm.bin_packing import best_fit_decreasing, lower_bound
 from martwright.llm.bpe import BpeTokenizer, encode_documents
 from martwright.operators.joins import union_all
@@ -45,7 +45,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in slices(sizes_of(batch["text"]), BLOCK_BYTES):
+            for portion in slices(sizes_of(batch["text"]), PORTION_BYTES):
                 tokens, offsets = encode_documents(tokenizer, batch["text"][portion], end_id)
                 further, short = np.divmod(np.diff(offsets) - 1, capacity)
                 owners, numbers = np.repeat(np.arange(len(short)), further + 1), ranges(0, further + 1)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import bpe, embedding_dedup, exact_dedup, packing, pii, shards, simhash, substring_dedup, toxicity
+from martwright.llm.tuning import tune_for_texts
 from martwright.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from martwright.storage.scratch import scratch_path
 
@@ -26,7 +27,8 @@ _log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
+    """One table of a corpus folder, in a session that is tuned for it."""
+    tune_for_texts(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

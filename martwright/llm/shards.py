@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import cut_bytes, cut_lists, flat_bytes, offsets_of
-from martwright.llm.batches import BLOCK_BYTES, arrow_schema, cut_into_blocks, typed_batch
+from martwright.llm.batches import PORTION_BYTES, arrow_schema, cut_into_blocks, typed_batch
 from martwright.llm.bpe import BpeTokenizer, encode_documents
 from martwright.llm.feistel import shuffle
 from martwright.operators.numbering import running_totals
@@ -80,7 +80,7 @@ def write_shards(
     text_column: str = "text",
     sequence_length: int = SEQUENCE_LENGTH,
     sequences_per_shard: int = SEQUENCES_PER_SHARD,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Write all documents to a new or empty ``folder`` that every executor reaches, and return its index.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import Words, as_binary, cut_bytes, flat_bytes, offsets_of, ranges
-from martwright.llm.batches import BLOCK_BYTES, arrow_schema, cut_into_blocks, store_by_block, typed_batch
+from martwright.llm.batches import PORTION_BYTES, arrow_schema, cut_into_blocks, store_by_block, typed_batch
 from martwright.llm.feistel import mix
 from martwright.operators.joins import union_all
 from martwright.session import shuffle_partitions
@@ -34,6 +34,9 @@ _QUESTIONS = "block long, bucket long, names binary, checks binary, ids binary"
 _ANSWERS = "block long, bucket long, bits binary"
 _CLEANED = "id long, n_words long, n_removed long, text string, removed array<struct<start: long, stop: long>>"
 _NULL_ID = np.iinfo(np.int64).max
+_SHORT_WORD_BYTES = 32
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LANE_SEEDS = mix(np.array([1, 2], np.uint64))
 
 
 def remove_repeats(
@@ -42,7 +45,7 @@ def remove_repeats(
     text_column: str = "text",
     window: int = WINDOW_WORDS,
     keep_layout: bool = True,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Remove every word that lies in a run of ``window`` words which a document with a smaller id also has.
 
@@ -74,7 +77,7 @@ def repeat_lengths(
     id_column: str = "doc_id",
     text_column: str = "text",
     first_length: int = FIRST_LENGTH,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """How long the repeats of a corpus are, as a guide to the choice of a window.
 
@@ -111,7 +114,7 @@ class _Windows:
         self.passage = np.repeat(np.arange(len(passages)), counts)
         self.ids = passages["id"].fill_null(_NULL_ID).to_numpy()[self.passage] if level.spare_first else None
 
-        hashes = _window_hashes(self.words, level.length, lanes=1 + level.exact)[:, self.starts]
+        hashes = _window_hashes(self.words, level.length, lanes=1 + level.exact).take(self.starts, axis=1)
         names = ((hashes[0] >> 32) * level.buckets >> 32 << 32) | (hashes[0] & 0xFFFFFFFF)
         checks = hashes[1] if level.exact else None
         self.group, examples = _equal_groups(names, checks)
@@ -149,12 +152,25 @@ def _repeated(
     return answered.applyInArrow(lambda block, bits: _runs(block, bits, level, at_least), _PASSAGES)
 
 
+def _word_hashes(words: Words, lanes: int) -> np.ndarray:
+    """For each word, ``lanes`` independent 64-bit hashes. Short ones are hashed side by side, eight bytes a step."""
+    starts, lengths = words.offsets[:-1], np.diff(words.offsets)
+    padded = np.concatenate((words.joined, np.zeros(8, np.uint8)))
+    eights = np.ndarray(len(words.joined), "<u8", padded, strides=(1,))
+    hashes = mix((eights[starts] & _BYTE_MASKS[np.minimum(lengths, 8)]) ^ _LANE_SEEDS[:lanes, None])
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        more = eights[starts[longer] + done] & _BYTE_MASKS[np.minimum(lengths[longer] - done, 8)]
+        hashes[:, longer] = mix(hashes[:, longer] ^ more)
+        longer = longer[lengths[longer] > done + 8]
+    digests = b"".join(map(xxhash.xxh3_128_digest, words.phrases(longer, longer + 1)))
+    hashes[:, longer] = np.frombuffer(digests, "<u8").reshape(-1, 2).T[:lanes]
+    return hashes
+
+
 def _window_hashes(words: Words, length: int, lanes: int) -> np.ndarray:
     """For each word, ``lanes`` independent 64-bit hashes of the ``length`` words that start there."""
-    distinct = cut_bytes(words.joined, words.offsets).dictionary_encode()
-    digests = b"".join(map(xxhash.xxh3_128_digest, distinct.dictionary.to_numpy(zero_copy_only=False)))
-    hashes = np.frombuffer(digests, "<u8").reshape(-1, 2).T[:lanes].take(distinct.indices.to_numpy(), axis=1)
-    covered = 1
+    hashes, covered = _word_hashes(words, lanes), 1
     while step := min(covered, length - covered):
         hashes = mix(hashes[:, :-step] + covered) + hashes[:, step:]
         covered += step
@@ -193,7 +209,8 @@ def _ask(passages: pa.Table, level: _Level) -> pa.Table:
         name: pa.nulls(rows, pa.binary()) if values is None else cut_bytes(values, bounds).cast(pa.binary())
         for name, values in {"names": windows.names.astype(np.uint32), "checks": windows.checks, "ids": ids}.items()
     }
-    return pa.table({"block": pa.repeat(passages["block"][0], rows), "bucket": windows.buckets.view(np.int64), **packed})
+    address = {"block": pa.repeat(passages["block"][0], rows), "bucket": windows.buckets.view(np.int64)}
+    return pa.table(address | packed)
 
 
 def _answer(questions: pa.Table, level: _Level) -> pa.Table:
