@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from martwright.llm.arrays import as_binary, as_strings, cut_bytes, cut_lists, flat_bytes, is_blank, offsets_of, sizes_of
+from martwright.llm.arrays import as_strings, cut_bytes, cut_lists, flat_bytes, is_blank, offsets_of, sizes_of
 from martwright.llm.batches import with_computed
 from martwright.llm.merge_tree import Merges
 
@@ -50,7 +50,7 @@ class BpeTokenizer:
         suffix = model["end_of_word_suffix"] or ""
         self._final_ids = np.array([vocabulary[letter + suffix] for letter in letters], np.int32)
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = Merges({(vocabulary[left], vocabulary[right]): vocabulary[left + right] for left, right in pairs})
+        self._merges = Merges({(vocabulary[one], vocabulary[two]): vocabulary[one + two] for one, two in pairs})
 
         spell = self._bytes_of if self._decodes_bytes else str.encode
         spellings = {number: spell(token) for token, number in vocabulary.items()}
@@ -67,7 +67,7 @@ class BpeTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts."""
         data, bounds = flat_bytes(texts)
-        cuts = self._chunk_bounds(data, bounds, as_binary(texts))
+        cuts = self._chunk_bounds(data, bounds)
         known, known_ids = self._remembered
         chunks = pa.concat_arrays([known, cut_bytes(data, cuts)]).dictionary_encode()
         new_ids = self._encode_chunks(chunks.dictionary[len(known) :])
@@ -88,7 +88,7 @@ class BpeTokenizer:
     def _bytes_of(self, word: str) -> bytes:
         return word.translate(self._byte_of_letter).encode("latin-1")
 
-    def _chunk_bounds(self, data: np.ndarray, bounds: np.ndarray, texts: pa.Array) -> np.ndarray:
+    def _chunk_bounds(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Offsets at which no word, white space or special token goes on, so that the chunks encode separately."""
         latin = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
         ends_letter = latin.copy()
@@ -101,7 +101,7 @@ class BpeTokenizer:
 
         if self.special_ids:
             special = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))).encode()
-            for row in np.flatnonzero(pc.match_substring_regex(texts, special)):
+            for row in np.flatnonzero(pc.match_substring_regex(cut_bytes(data, bounds), special)):
                 for match in re.compile(special).finditer(data, bounds[row], bounds[row + 1]):
                     cuts[match.start() : match.end()] = False
                     cuts[[match.start(), match.end()]] = True

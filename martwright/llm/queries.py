@@ -60,9 +60,8 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and the digests of its ids and of the text that they decode to."""
     coded = bpe.encode_and_decode(read_table(spark, folder, "documents"), bpe.BpeTokenizer.load(WORD_TOKENIZER))
-    return coded.selectExpr(
-        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
-    )
+    digests = "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    return coded.selectExpr("doc_id", "length(ids) DIV 4 AS n_tokens", *digests)
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:

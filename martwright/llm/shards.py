@@ -38,6 +38,7 @@ SEQUENCE_LENGTH = 1024
 SEQUENCES_PER_SHARD = 1 << 14
 MANIFEST = "manifest.json"
 
+_ENCODED = "length long, hash long, tokens binary"
 _PARCELS = "shard int, places array<long>, lengths array<long>, documents array<long>, tokens binary"
 _INDEX = "slot long, sequence_id long, shard int, byte_offset long, n_tokens long, crc32 long, doc_ids array<long>"
 
@@ -101,7 +102,7 @@ def write_shards(
         tokens = cut_bytes(ids.astype(dtype), offsets)
         return [np.diff(offsets), [xxhash.xxh3_64_intdigest(some.as_buffer()) >> 1 for some in tokens], tokens]
 
-    blocks = cut_into_blocks(docs, id_column, text_column, encoded, "length long, hash long, tokens binary", block_bytes)
+    blocks = cut_into_blocks(docs, id_column, text_column, encoded, _ENCODED, block_bytes)
     ends, totals = running_totals(blocks.drop("tokens"), ["id", "hash", "block", "row"], end=F.col("length"))
     layout = ShardLayout(totals["end"], sequence_length, sequences_per_shard, dtype, end_id, key)
 

@@ -31,9 +31,9 @@ judged AS (
     FROM windows
 ),
 covered AS (
-    SELECT line, place, word,
-           bool_or(repeated) OVER (PARTITION BY line ORDER BY place ROWS BETWEEN 12 PRECEDING AND CURRENT ROW) AS removed
+    SELECT line, place, word, bool_or(repeated) OVER behind AS removed
     FROM judged
+    WINDOW behind AS (PARTITION BY line ORDER BY place ROWS BETWEEN 12 PRECEDING AND CURRENT ROW)
 ),
 kept AS (
     SELECT line, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text

@@ -44,7 +44,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     for cosine in [0.9301] * 400 + [0.9299] * 400:
         along, across = np.linalg.qr(draw((64, 2)))[0].T
         matrix += [along, 3 * (cosine * along + math.sqrt(1 - cosine**2) * across)]
-    found = dict(group_similar_vectors(vectors(spark, numbered(np.array(matrix)))).select("vec_id", "n_links").collect())
+    grouped = group_similar_vectors(vectors(spark, numbered(np.array(matrix))))
+    found = dict(grouped.select("vec_id", "n_links").collect())
     assert Counter(found[number] for number in range(800))[1] >= 0.99 * 800
     assert not any(found[number] for number in range(800, 1600))
 

@@ -58,7 +58,8 @@ def test_wildcard_rules_match_brute_force(spark):
             if fnmatchcase(f".{host}", f"*.{rule_host}") and fnmatchcase(path, f"{rule_path}*")
         ]
         expected[host, path, *min(fitting, default=(0, 0, None, "unknown"))[2:]] += 1
-    table = rule_table(spark, [*((verdict, host + path) for verdict, host, path in rules), (None, "a"), ("block", None)])
+    incomplete = [(None, "a"), ("block", None)]
+    table = rule_table(spark, [(verdict, host + path) for verdict, host, path in rules] + incomplete)
     judged = judge_urls(pages(spark, [f"http://{host}{path}" for host, path in addresses]), table, default="unknown")
     assert rows_of(judged, "host", "path", "rule", "verdict") == expected
 
