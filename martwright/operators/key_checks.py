@@ -4,12 +4,16 @@ Every row emits the key that it holds and the keys that it refers to. A first pa
 blocks of 64 neighbouring values, one bit each, which shrinks the shuffle of dense keys as many
 times and folds hot ones. A block with more holders than held bits has a repeat, and a bit that is
 used but not held is a missing parent. Only tables with such blocks are read a second time, to count
-the rows at fault exactly, so a sound schema costs one scan and no join.
+the rows of each value, so a sound schema costs one scan and no join. Either pass sums rows where it
+reads them: what is shuffled follows the distinct keys, however many rows share one.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import takewhile
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +27,10 @@ from martwright.storage.scratch import materialize_measuring
 Tables = Mapping[TableSpec, DataFrame]
 Link = tuple[TableSpec, ForeignKey]
 
-_BLOCK = ["key_id", "complete", "prefix", "block"]
-_OFFENDERS = (
-    "table_name string, column_name string, parent_table string, rule string, key_text string,"
-    " row_identity string, row_count bigint"
-)
+# A key's last three parts travel as numbers if they are integers, and the rest as text in ``prefix``.
+_NUMBERS = ["major", "minor", "number"]
+_BLOCK = ["key_id", "complete", "prefix", "major", "minor", "block"]
+_FINDINGS = "table_name string, column_name string, parent_table string, rule string, key_text string, row_count bigint"
 
 
 @dataclass(frozen=True)
@@ -46,36 +49,53 @@ def declared_links(tables: Iterable[TableSpec]) -> list[Link]:
     return [(spec, key) for spec in specs.values() for key in spec.foreign_keys if key.parent in specs]
 
 
-def key_offenders(tables: Tables, unique: Iterable[TableSpec] = (), links: Sequence[Link] = ()) -> DataFrame:
-    """Find the rows that break the primary keys of the ``unique`` tables or the foreign keys in ``links``.
+def key_findings(tables: Tables, unique: Iterable[TableSpec] = (), links: Sequence[Link] = ()) -> DataFrame:
+    """The values that break the primary keys of the ``unique`` tables or the foreign keys in ``links``.
 
     A primary key may be 'repeated' or have a 'null_in_key', which never conflicts. A foreign key
-    without a null in it may have a 'missing_parent'. Read the result with ``key_findings`` and
-    ``count_orphan_rows``.
+    without a null in it may have a 'missing_parent' in its ``parent_table``. Each value comes with
+    its ``row_count``.
     """
     unique = list(unique)
     uses = _key_uses(tables, unique, links)
     suspects, at_fault = materialize_measuring(
-        _suspect_blocks(_emit(tables, uses), primary_keys=len(unique)),
+        _suspect_blocks(_in_blocks(_emit(tables, uses)), primary_keys=len(unique)),
         "suspect-keys",
         holders=F.expr("collect_set(if(crowded, key_id, NULL))"),
         users=F.expr("collect_set(if(missing <> 0, key_id, NULL))"),
     )
     uses = [use for use in uses if use.key_id in at_fault["users" if use.parent else "holders"]]
-    return _count_offenders(tables, uses, suspects) if uses else small_frame(suspects.sparkSession, [], _OFFENDERS)
+    return _count_offenders(tables, uses, suspects) if uses else small_frame(suspects.sparkSession, [], _FINDINGS)
 
 
-def key_findings(offenders: DataFrame) -> DataFrame:
-    """One finding per key and offending value, with the ``parent_table`` of a foreign key."""
-    finding = ["table_name", "column_name", "parent_table", "rule", "key_text"]
-    return offenders.groupBy(finding).agg(F.sum("row_count").alias("row_count"))
+def count_orphan_rows(tables: Tables, findings: DataFrame) -> dict[str, int]:
+    """Per name of a table that has any, its rows with a missing parent, going by stored ``key_findings``.
 
-
-def count_orphan_rows(offenders: DataFrame) -> DataFrame:
-    """Per ``table_name``, the ``orphan_rows``. A row with several missing parents counts once."""
-    orphans = offenders.where("rule = 'missing_parent'")
-    per_identity = orphans.groupBy("table_name", "row_identity").agg(F.max("row_count").alias("row_count"))
-    return per_identity.groupBy("table_name").agg(F.sum("row_count").alias("orphan_rows"))
+    A row with several missing parents counts once, so a table with several faulty keys is read again.
+    """
+    missing = findings.where("rule = 'missing_parent'")
+    faulty = defaultdict(dict)
+    # One row per foreign key at most.
+    for table, columns, row_count in missing.groupBy("table_name", "column_name").agg(F.sum("row_count")).collect():
+        faulty[table][columns] = row_count
+    orphans = {table: sum(keys.values()) for table, keys in faulty.items()}
+    overlapping = [spec for spec in tables if len(faulty[spec.name]) > 1]
+    if overlapping:
+        rows = union_all([_orphans(spec, tables[spec], missing, faulty[spec.name]) for spec in overlapping])
+        orphans |= dict(rows.groupBy("table_name").count().collect())
+    return orphans
+
+
+def _orphans(spec: TableSpec, rows: DataFrame, missing: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """A row for each orphan. Every key meets only its own missing values, which are few as a rule and so broadcast."""
+    flags = []
+    for key in keys:
+        columns, found = key.split(","), f"_missing_{len(flags)}"
+        value, kind = (F.expr(key_text(columns)), "string") if columns[1:] else (F.col(key), spec.fields[key].type)
+        own = missing.where((F.col("table_name") == spec.name) & (F.col("column_name") == key))
+        rows = rows.join(own.select(F.col("key_text").try_cast(kind).alias(found)), value == F.col(found), "left")
+        flags.append(F.isnotnull(found))
+    return rows.where(reduce(or_, flags)).select(F.lit(spec.name).alias("table_name"))
 
 
 def _key_uses(tables: Tables, unique: Sequence[TableSpec], links: Sequence[Link]) -> list[_KeyUse]:
@@ -99,53 +119,44 @@ def _suspect_blocks(values: DataFrame, primary_keys: int) -> DataFrame:
 
 
 def _count_offenders(tables: Tables, uses: Sequence[_KeyUse], suspects: DataFrame) -> DataFrame:
-    offence = [
-        F.expr("if(holds, if(complete, 'repeated', 'null_in_key'), 'missing_parent') AS rule"),
-        F.expr("concat_ws('', prefix, number) AS key_text"),
-        F.expr("if(holds, '', row_identity) AS row_identity"),
-    ]
-    counted = (
-        _emit(tables, uses)
-        .join(suspects, _BLOCK)
-        .where("if(holds, crowded, (bit & missing) <> 0)")
-        .groupBy("use_id", *offence)
-        .agg(F.count("*").alias("row_count"))
-        .where("rule <> 'repeated' OR row_count > 1")
-    )
+    values = _emit(tables, uses)
+    counted = _in_blocks(values.groupBy(values.columns).agg(F.count("*").alias("row_count")))
+    candidates = counted.where("NOT holds OR NOT complete OR row_count > 1")
+    suspects = suspects.select(F.struct(_BLOCK).alias("suspect"), "crowded", "missing")
+    offenders = candidates.join(suspects, F.struct(_BLOCK) == F.col("suspect"))
     labels = {
         "table_name": [literal(use.spec.name) for use in uses],
         "column_name": [literal(",".join(use.columns)) for use in uses],
         "parent_table": [literal(use.parent) if use.parent else "NULL" for use in uses],
     }
-    by_use = (f"elt(use_id + 1, {', '.join(values)}) AS {name}" for name, values in labels.items())
-    return counted.selectExpr(*by_use, "rule", "key_text", "row_identity", "row_count")
+    return offenders.where("if(holds, crowded, (bit & missing) <> 0)").selectExpr(
+        *(f"elt(use_id + 1, {', '.join(texts)}) AS {name}" for name, texts in labels.items()),
+        "if(holds, if(complete, 'repeated', 'null_in_key'), 'missing_parent') AS rule",
+        f"concat_ws('|', prefix, {', '.join(_NUMBERS)}) AS key_text",
+        "row_count",
+    )
 
 
 def _emit(tables: Tables, uses: Sequence[_KeyUse]) -> DataFrame:
-    """One row per table row and use, locating its value as a ``bit`` in a block. Scans each table once.
-
-    The ``row_identity`` is the value of all the row's foreign keys, since its primary key may be
-    repeated or null.
-    """
-    cells, referring = defaultdict(list), defaultdict(list)
+    """One row per table row and use, with the value of its key. Scans each table once."""
+    cells = defaultdict(list)
     for use_id, use in enumerate(uses):
-        complete = " AND ".join(f"`{column}` IS NOT NULL" for column in use.columns)
-        cells[use.spec].append([use_id, use.key_id, not use.parent, complete, *_prefix_and_number(use)])
-        if use.parent:
-            referring[use.spec] += use.columns
-
-    def values(spec: TableSpec) -> DataFrame:
-        rows = tables[spec].selectExpr("*", f"{key_text(referring[spec])} AS row_identity")
-        stacked = stack(cells[spec], "use_id", "key_id", "holds", "complete", "prefix", "number")
-        return rows.selectExpr("row_identity", stacked)
-
-    place = "zeroifnull(number) >> 6 AS block", "1L << int(zeroifnull(number) & 63) AS bit"
-    return union_all([values(spec) for spec in cells]).where("complete OR holds").selectExpr("*", *place)
-
-
-def _prefix_and_number(use: _KeyUse) -> tuple[str, str]:
-    """Split the text of a key before its last part, if that is an integer."""
-    *leading, last = use.columns
-    if use.spec.fields[last].type not in (INT.type, LONG.type):
-        return key_text(use.columns), "bigint(NULL)"
-    return f"concat({key_text(leading)}, '|')" if leading else "''", f"bigint(`{last}`)"
+        cells[use.spec].append([use_id, use.key_id, not use.parent, *_value(use)])
+    names = ["use_id", "key_id", "holds", "complete", "prefix", *_NUMBERS]
+    return union_all([tables[spec].selectExpr(stack(cells[spec], *names)) for spec in cells]).where("complete OR holds")
+
+
+def _in_blocks(values: DataFrame) -> DataFrame:
+    """Locate each value as a ``bit`` in a ``block``."""
+    return values.selectExpr("*", "zeroifnull(number) >> 6 AS block", "1L << int(zeroifnull(number) & 63) AS bit")
+
+
+def _value(use: _KeyUse) -> list[str]:
+    """Whether a key is complete, its prefix and its numbers. One with a null in it is all text."""
+    complete = " AND ".join(f"`{column}` IS NOT NULL" for column in use.columns)
+    last_parts = reversed(use.columns[-len(_NUMBERS) :])
+    integers = list(takewhile(lambda name: use.spec.fields[name].type in (INT.type, LONG.type), last_parts))[::-1]
+    others = use.columns[: len(use.columns) - len(integers)]
+    prefix = f"if({complete}, {key_text(others) if others else 'NULL'}, {key_text(use.columns)})"
+    numbers = [f"if({complete}, bigint(`{name}`), NULL)" for name in integers]
+    return [complete, prefix, *["bigint(NULL)"] * (len(_NUMBERS) - len(numbers)), *numbers]

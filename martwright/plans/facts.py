@@ -6,7 +6,7 @@ so such rows are set aside with a reason.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import date_parts, is_valid_month, is_valid_year, parse_date, period_start
 from martwright.functions.money import discount, from_cents, to_money
 from martwright.model import warehouse as model
-from martwright.model.spec import LONG, TEXT, TableSpec
+from martwright.model.spec import BOOLEAN, LONG, MONEY, TEXT, TableSpec
 from martwright.model.staging import STAGING_TABLES
 from martwright.operators.binding import as_declared
+from martwright.operators.constraints import Rule, fits_money
 from martwright.operators.history import lookup_version
 from martwright.operators.joins import UNKNOWN_MEMBER, lookup, resolve_member
 from martwright.plans.dimensions import Dimensions, derived_dimensions
@@ -51,15 +52,26 @@ def rejects_table(fact: TableSpec) -> TableSpec:
     return TableSpec(f"{fact.name}_rejects", {**input_table(fact).fields, "reason": TEXT, "row_count": LONG})
 
 
+def amount_rules(fact: TableSpec) -> list[Rule]:
+    """The tests that the amounts in a fact's input fit its money columns."""
+    return [fits_money(name) for name in input_table(fact).columns if fact.fields.get(name) == MONEY]
+
+
 def fact_rows(fact: TableSpec, source: SourceTables, dimensions: Dimensions) -> FactRows:
-    """Derive a fact from its input table and its dimensions. An amount too large for its column is null."""
-    rows = _BUILDERS[fact](source.table(input_table(fact).name), source, dimensions)
-    return FactRows(as_declared(rows.accepted, fact, lenient=True), rows.rejected)
+    """Derive a fact from its input table and its dimensions.
+
+    An amount too large for its column is null, and the extra column ``is_oversized`` flags its row.
+    """
+    is_oversized = F.expr(" OR ".join(f"({rule.broken})" for rule in amount_rules(fact)) or "false")
+    inputs = source.table(input_table(fact).name).withColumn("is_oversized", is_oversized)
+    rows = _BUILDERS[fact](inputs, source, dimensions)
+    flagged = replace(fact, fields={**fact.fields, "is_oversized": BOOLEAN})
+    return FactRows(as_declared(rows.accepted, flagged, lenient=True), rows.rejected)
 
 
 def derived_fact(fact: TableSpec, source: SourceTables, dimensions: Dimensions | None = None) -> DataFrame:
     """A fact computed straight from the sources, for questions asked without a stored warehouse."""
-    return fact_rows(fact, source, dimensions or derived_dimensions(source)).accepted
+    return fact_rows(fact, source, dimensions or derived_dimensions(source)).accepted.select(fact.columns)
 
 
 def with_version(
@@ -103,8 +115,9 @@ def _with_measures(lines: DataFrame) -> DataFrame:
 
 def _order_details(lines: DataFrame, source: SourceTables, dimensions: Dimensions) -> FactRows:
     # Versions are looked up once per order, and orders are joined last, so the wide rows are never shuffled.
-    lines = _with_product(lines, source, dimensions)
+    lines = _with_product(lines.withColumn("line_product_number", F.col("product_number")), source, dimensions)
     orders = _with_order_context(source.table("order_header"), dimensions)
+    orders = orders.withColumnRenamed("sales_staff_code", "order_staff_code")
     return FactRows(_with_measures(lookup(lines, orders, "order_number")))
 
 

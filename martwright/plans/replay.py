@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.model.spec import DATE, TableSpec
 from martwright.model.staging import DATABASES, STAGING_TABLES, SYSTEM_OF
 from martwright.operators.joins import lookup, union_all
-from martwright.operators.key_checks import key_findings, key_offenders
+from martwright.operators.key_checks import key_findings
 from martwright.plans.audit import LOAD_AUDIT, Run
 from martwright.plans.database_load import FATAL_FINDINGS, flag_findings
 from martwright.plans.publication import FATAL_COUNTS, CheckedSource
@@ -99,7 +99,7 @@ class _Replay:
     def _check_extracts(self) -> dict[tuple[str, datetime.date], dict[str, int]]:
         """The audit counts per table name and extract date."""
         tables = {copy.spec: copy.rows for copy in self._copies.values()}
-        findings = union_all([key_findings(key_offenders(tables, unique=tables)), *flag_findings(tables)])
+        findings = union_all([key_findings(tables, unique=tables), *flag_findings(tables)])
         findings = findings.withColumn("extract_date", F.substring_index("key_text", "|", 1).cast("date"))
         labelled = [rows.selectExpr(f"'{spec.name}' AS table_name", "extract_date") for spec, rows in tables.items()]
 

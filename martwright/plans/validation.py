@@ -12,10 +12,10 @@ from martwright.model import warehouse as model
 from martwright.model.spec import MONEY, TableSpec
 from martwright.operators import constraints
 from martwright.operators.joins import UNKNOWN_MEMBER, union_all
-from martwright.operators.key_checks import Tables, count_orphan_rows, declared_links, key_findings, key_offenders
+from martwright.operators.key_checks import Tables, count_orphan_rows, declared_links, key_findings
 from martwright.plans.audit import FINDINGS, Run
 from martwright.plans.dimensions import without_unknown_member
-from martwright.plans.facts import input_table
+from martwright.plans.facts import amount_rules, input_table
 from martwright.session import side_by_side
 from martwright.sources.base import SourceTables
 from martwright.storage.namespace import Draft
@@ -48,6 +48,7 @@ def write_metrics(spec: TableSpec) -> dict[str, Column]:
         "added_members": F.expr(f"count_if({is_added})"),
         "unknown_rows": F.expr(f"count_if(NOT {is_added} AND ({' OR '.join(unresolved) or 'false'}))"),
         "rules_broken": constraints.count_broken(constraints.declared_rules(spec)),
+        "oversized_rows": F.expr(f"count_if({'is_oversized' if spec in model.FACTS else 'false'})"),
     }
 
 
@@ -79,11 +80,11 @@ def _record_findings(run: Run, results: Sequence[DataFrame]) -> dict[str, Counte
 
 def _check_keys(tables: Tables) -> tuple[list[DataFrame], dict[str, int]]:
     """The findings on primary and foreign keys, if there are any, and the orphan rows per table."""
-    offenders = key_offenders(tables, unique=tables, links=declared_links(tables))
-    if offenders.isEmpty():
+    findings = key_findings(tables, unique=tables, links=declared_links(tables))
+    if findings.isEmpty():
         return [], {}
-    offenders = materialize(offenders, "offenders")
-    return [key_findings(offenders)], dict(count_orphan_rows(offenders).collect())
+    findings = materialize(findings, "key-findings")
+    return [findings], count_orphan_rows(tables, findings)
 
 
 def _check_values(built: Sequence[BuiltTable], tables: Tables, source: SourceTables) -> list[DataFrame]:
@@ -118,14 +119,13 @@ def _interval_findings(tables: Tables) -> list[DataFrame]:
 
 
 def _value_findings(draft: Draft, source: SourceTables) -> list[DataFrame]:
-    """List the values behind the rules that the write saw broken, and a fact's oversized input amounts."""
+    """List the values behind the rules that the write saw broken, and the oversized input amounts that it saw."""
     spec, checks = draft.spec, []
     if broken := list(compress(constraints.declared_rules(spec), draft.metrics["rules_broken"])):
         checks.append(constraints.rule_findings(spec.name, draft.rows, spec.key, broken))
-    if spec in model.FACTS:
+    if draft.metrics["oversized_rows"]:
         staged = input_table(spec)
-        if amounts := [constraints.fits_money(name) for name in staged.columns if spec.fields.get(name) == MONEY]:
-            checks.append(constraints.rule_findings(spec.name, source.table(staged.name), staged.key, amounts))
+        checks.append(constraints.rule_findings(spec.name, source.table(staged.name), staged.key, amount_rules(spec)))
     return checks
 
 

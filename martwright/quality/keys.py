@@ -7,7 +7,7 @@ from martwright.functions.money import from_cents, money_or_zero
 from martwright.model.staging import FEEDS, STAGING_TABLES
 from martwright.operators.constraints import repeated_keys
 from martwright.operators.joins import union_all
-from martwright.operators.key_checks import key_findings, key_offenders
+from martwright.operators.key_checks import key_findings
 from martwright.plans.orders import with_amounts
 from martwright.session import in_parallel
 from martwright.sources.base import Source
@@ -29,7 +29,7 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     # The other tables are the large ones and rarely repeat a key, which suits the bitmap screen.
     tables = {STAGING_TABLES[name]: landing.table(name) for name in UNPOOLED.values()}
-    repeats = key_findings(key_offenders(tables, unique=tables)).where("rule = 'repeated'")
+    repeats = key_findings(tables, unique=tables).where("rule = 'repeated'")
     return union_all([in_pools, repeats.selectExpr("table_name", "bigint(key_text) AS key_value", "row_count")])
 
 
@@ -47,7 +47,7 @@ def check_composite_keys(spark: SparkSession, folder: str) -> DataFrame:
 
     specs = [spec for spec in STAGING_TABLES.values() if len(spec.key) > 1]
     tables = dict(zip(specs, in_parallel(spark, rows, (spec.name for spec in specs))))
-    findings = key_findings(key_offenders(tables, unique=specs))
+    findings = key_findings(tables, unique=specs)
     return findings.select("table_name", "key_text", F.col("rule").alias("finding"), "row_count")
 
 

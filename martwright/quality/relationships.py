@@ -1,4 +1,4 @@
-"""Rows that point at something that is not there, or that contradict what they point at."""
+"""Rows whose references find no parent, or that contradict the rows that they refer to."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from martwright.model.staging import STAGING_TABLES
 from martwright.model.warehouse import DIM_MONTH_YEAR, DIM_YEAR, PERIODIC_FACTS
 from martwright.operators.history import lookup_version
 from martwright.operators.joins import lookup, splittable, union_all
-from martwright.operators.key_checks import declared_links, key_findings, key_offenders
+from martwright.operators.key_checks import declared_links, key_findings
 from martwright.plans.calendar import PERIOD_COLUMNS, calendar_days, calendar_members, periods_in_use
 from martwright.plans.dimensions import derived_dimensions
 from martwright.plans.facts import fact_rows
@@ -31,7 +31,7 @@ ORDER_MEMBERS = {
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """For all 33 foreign keys of staging, the values that the parent lacks and how many rows hold them."""
     tables = {STAGING_TABLES[name]: rows for name, rows in open_source(spark, source).tables(STAGING_TABLES).items()}
-    return key_findings(key_offenders(tables, links=declared_links(tables))).selectExpr(
+    return key_findings(tables, links=declared_links(tables)).selectExpr(
         "table_name AS child_table",
         "column_name AS child_column",
         "parent_table",

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,7 +18,9 @@ from martwright.statements import expand
 
 
 def sample_folder(scale: str) -> str:
-    """The landing folder of the sample data at a scale such as 'sf0.01'."""
+    """The landing folder of the sample data at a scale such as 'sf0.01'. Without any, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder with the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -45,6 +48,31 @@ def rows_of(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
+def measured(rows: DataFrame, metric: str, node: str) -> int:
+    """Run a DataFrame and add up a metric over the steps of its final plan whose name starts with ``node``."""
+
+    def below(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply(metric).value() if plan.nodeName().startswith(node) else 0
+        return own + sum(below(plan.children().apply(place)) for place in range(plan.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all shuffles of a DataFrame write."""
+    return measured(rows, "shuffleRecordsWritten", "Exchange")
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows all scans of a DataFrame decode."""
+    return measured(rows, "numOutputRows", "Scan")
+
+
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a landing folder's tables as views."""
     database = duckdb.connect(config={"threads": 2})

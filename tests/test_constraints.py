@@ -11,8 +11,8 @@ from martwright.model.spec import DATE, DOUBLE, LONG, TEXT, Field, TableSpec, re
 from martwright.operators import constraints
 from martwright.operators.binding import BindingError, bind_by_name, bind_by_position, coerce_types, require_types
 from martwright.operators.history import BEGINNING
-from martwright.operators.key_checks import count_orphan_rows, declared_links, key_findings, key_offenders
-from tests.support import frame, rows_of
+from martwright.operators.key_checks import count_orphan_rows, declared_links, key_findings
+from tests.support import frame, rows_of, settings, shuffled_rows
 
 ITEM = TableSpec("item", {"code": LONG, "price": DOUBLE, "label": TEXT}, key=("code",))
 MONTH = TableSpec("month", {"year": LONG, "month": LONG}, key=("year", "month"))
@@ -77,7 +77,7 @@ def tables(spark):
 
 
 def test_keys_with_a_null_are_reported_but_never_repeat(tables):
-    assert rows_of(key_findings(key_offenders(tables, unique=tables)), *FINDING) == Counter(
+    assert rows_of(key_findings(tables, unique=tables), *FINDING) == Counter(
         [
             ("month", "year,month", "repeated", "2020|1", 2),
             ("month", "year,month", "null_in_key", "2020|", 2),
@@ -88,10 +88,10 @@ def test_keys_with_a_null_are_reported_but_never_repeat(tables):
 
 
 def test_self_and_composite_foreign_keys_skip_nulls_and_count_a_row_once(tables):
-    offenders = key_offenders(tables, links=declared_links(tables))
+    findings = key_findings(tables, links=declared_links(tables))
     expected = [("sale", "follows", "missing_parent", "99", 3), ("sale", "year,month", "missing_parent", "2020|13", 3)]
-    assert rows_of(key_findings(offenders), *FINDING) == Counter(expected)
-    assert rows_of(count_orphan_rows(offenders)) == Counter([("sale", 4)])
+    assert rows_of(findings, *FINDING) == Counter(expected)
+    assert count_orphan_rows(tables, findings) == {"sale": 4}
 
 
 def test_keys_are_exact_across_block_borders_and_at_the_ends_of_the_range(spark):
@@ -103,10 +103,19 @@ def test_keys_are_exact_across_block_borders_and_at_the_ends_of_the_range(spark)
     expected += [("missing_parent", str(code), count) for code, count in used.items() if code not in held]
 
     tables = {SALE: frame(spark, SALE.schema, sales)}
-    findings = key_findings(key_offenders(tables, unique=tables, links=declared_links(tables)))
+    findings = key_findings(tables, unique=tables, links=declared_links(tables))
     assert rows_of(findings, "rule", "key_text", "row_count") == Counter(expected)
 
 
+def test_the_shuffle_follows_the_distinct_keys_and_not_the_rows(spark, tables):
+    sales = spark.range(300_000, numPartitions=4).selectExpr("id", "bigint(NULL)", "2020L", "1 + id % 3 * 6")
+    tables[SALE] = sales.toDF(*SALE.columns)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        findings = key_findings(tables, links=declared_links(tables))
+        assert shuffled_rows(findings) < 50
+    assert rows_of(findings, "key_text", "row_count") == Counter([("2020|7", 100_000), ("2020|13", 100_000)])
+
+
 def test_gaps_overlaps_and_loose_ends_are_bad_intervals(spark):
     spec = TableSpec("dim", {"code": TEXT, "valid_from": DATE, "valid_till": DATE}, business_key="code")
     march, april = date(2020, 3, 1), date(2020, 4, 1)
