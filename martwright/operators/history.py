@@ -46,15 +46,15 @@ def build_history(snapshots: DataFrame, key: Sequence[str]) -> DataFrame:
     return drop_unchanged(snapshots, key).withColumns(bounds).withColumnRenamed("extract_date", "opened_on")
 
 
-def merge_history(history: DataFrame, snapshots: DataFrame, key: Sequence[str], surrogate: str) -> DataFrame:
-    """Extend a stored history with snapshots that are no older than its last one.
+def merge_history(current: DataFrame, snapshots: DataFrame, key: Sequence[str], surrogate: str) -> DataFrame:
+    """What becomes of a history's ``current`` versions under snapshots that are no older than its last one.
 
     Stored versions keep their ``surrogate`` key and new ones get null, for ``mint_keys`` to fill.
     A snapshot with the date that opened a key's current version is a correction: it replaces that
-    version's attributes. Closed versions pass through without being compared.
+    version's attributes.
     """
     state = F.struct(*_attributes(snapshots, key)).alias("_state")
-    current = history.where(F.isnull("valid_till")).select(*key, surrogate, "valid_from", "opened_on", state)
+    current = current.select(*key, surrogate, "valid_from", "opened_on", state)
     arrivals = snapshots.select(*key, F.col("extract_date").alias("opened_on"), state)
     events = current.unionByName(arrivals, allowMissingColumns=True).withColumn("_new", F.isnull(surrogate))
 
@@ -74,8 +74,21 @@ def merge_history(history: DataFrame, snapshots: DataFrame, key: Sequence[str],
         }
     )
     versions = decided.where("_keep").withColumn("valid_till", F.lead("opened_on").over(timeline))
-    versions = versions.select(*key, surrogate, "_state.*", "valid_from", "valid_till", "opened_on")
-    return versions.unionByName(history.where(F.isnotnull("valid_till")).select(versions.columns))
+    return versions.select(*key, surrogate, "_state.*", "valid_from", "valid_till", "opened_on")
+
+
+def redo_history(
+    recent: DataFrame, snapshots: DataFrame, key: Sequence[str], surrogate: str, day: datetime.date
+) -> DataFrame:
+    """Like ``merge_history``, after undoing the history's last ``day``, whose whole snapshot is given again.
+
+    ``recent`` holds the current versions and those that the day closed. A version that the day opens
+    once more keeps its key, and one that it no longer opens is withdrawn.
+    """
+    undone = recent.where(F.col("opened_on") == day).select(*key, "opened_on", F.col(surrogate).alias("_undone"))
+    merged = merge_history(recent.where(F.col("opened_on") < day), snapshots, key, surrogate)
+    merged = merged.join(undone, [*key, "opened_on"], "left")
+    return merged.withColumn(surrogate, F.coalesce(surrogate, "_undone")).drop("_undone")
 
 
 def is_valid_on(day: datetime.date | None) -> Column:

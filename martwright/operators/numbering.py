@@ -53,17 +53,18 @@ def greatest_key(rows: DataFrame | None, key: str) -> int:
 
 
 def mint_keys(rows: DataFrame, key: str, identity: Sequence[str], after: int = 0) -> DataFrame:
-    """Give every row whose ``key`` is null or absent a new one above ``after``.
+    """Give every row whose ``key`` is null or absent a new one above ``after``. The others are not shuffled.
 
     Keys depend only on the rows' unique ``identity``, never on partitioning, so a retried task
     mints the same ones. Unlike ``number_rows`` this takes one pass and leaves gaps: rows are hashed
     into lanes, and lane ``n`` hands out ``n + 1``, ``n + 1 + KEY_LANES`` and so on.
     """
-    existing = F.col(key) if key in rows.columns else F.lit(None).cast("bigint")
+    if key in rows.columns:
+        unkeyed = rows.where(F.isnull(key)).drop(key)
+        return rows.where(F.isnotnull(key)).unionByName(mint_keys(unkeyed, key, identity, after))
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES)))
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(existing.isNotNull(), *identity))
-    minted = (place.cast("bigint") - 1) * KEY_LANES + F.col("_lane") + (after + 1)
-    return laned.withColumn(key, F.coalesce(existing, minted)).drop("_lane")
+    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity))
+    return laned.withColumn(key, (place.cast("bigint") - 1) * KEY_LANES + F.col("_lane") + (after + 1)).drop("_lane")
 
 
 def fill_null_keys(rows: DataFrame, key: str) -> DataFrame:

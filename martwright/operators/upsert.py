@@ -13,21 +13,24 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     return latest.select(*key, "_latest.*")
 
 
-def upsert(stored: DataFrame, snapshot: DataFrame, key: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
+def upsert(stored: DataFrame, snapshot: DataFrame, key: Sequence[str], as_of: str | None = None) -> DataFrame:
     """Overwrite the members that the snapshot has, add its new ones and keep those it lacks.
 
     Both sides hold one row per key. The added ``outcome`` is 'inserted', 'updated', 'unchanged' or
-    'retained'; differences in the ``ignore`` columns are taken over without counting as an update.
+    'retained'. The column ``as_of`` dates a row: a stored row that is newer than the snapshot's is
+    retained, and a newer date alone is no update.
     """
     columns = [name for name in snapshot.columns if name not in key]
     old = stored.select(*key, F.struct(*columns).alias("_old"))
     new = snapshot.select(*key, F.struct(*columns).alias("_new"))
-    same = " AND ".join(f"_old.`{name}` <=> _new.`{name}`" for name in columns if name not in ignore)
+    same = " AND ".join(f"_old.`{name}` <=> _new.`{name}`" for name in columns if name != as_of)
+    is_retained = F.expr(f"_new IS NULL OR _new.`{as_of}` < _old.`{as_of}`" if as_of else "_new IS NULL")
     outcome = (
         F.when(F.isnull("_old"), "inserted")
-        .when(F.isnull("_new"), "retained")
+        .when(is_retained, "retained")
         .when(F.expr(same), "unchanged")
         .otherwise("updated")
     )
-    merged = old.join(new, list(key), "full_outer").withColumn("_row", F.coalesce("_new", "_old"))
+    row = F.when(is_retained, F.col("_old")).otherwise(F.col("_new"))
+    merged = old.join(new, list(key), "full_outer").withColumn("_row", row)
     return merged.select(*key, "_row.*", outcome.alias("outcome"))

@@ -24,6 +24,11 @@ PERIOD_COLUMNS = {
 }
 
 
+def dated_by(fact: TableSpec) -> str:
+    """The source table that holds a fact's periods."""
+    return "order_header" if fact is model.FACT_ORDER_DETAILS else fact.name.removeprefix("fact_")
+
+
 def periods_in_use(source: SourceTables, names: Iterable[str] = (*DATE_COLUMNS, *PERIOD_COLUMNS)) -> DataFrame:
     """Per ``table_name``, ``year`` and ``month`` as found, valid or not, the ``row_count``."""
 

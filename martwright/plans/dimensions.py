@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from martwright.functions.text import full_name
 from martwright.model import warehouse as model
 from martwright.model.spec import LONG, TableSpec
+from martwright.operators.binding import bind_by_name
 from martwright.operators.history import BEGINNING, drop_unchanged, lookup_version
 from martwright.operators.joins import UNKNOWN_MEMBER, flatten_snowflake, lookup
 from martwright.operators.upsert import upsert
 from martwright.plans import conformed
-from martwright.plans.stored_history import LoadWindow, extend_history
+from martwright.plans.load_window import LoadWindow
+from martwright.plans.stored_history import extend_history
 from martwright.session import once_per_key, small_frame
 from martwright.sources.base import SourceTables
 from martwright.storage.namespace import Namespace
@@ -71,9 +73,13 @@ _LINEAGE = {
 }
 
 
-def newest_extract(spec: TableSpec, source: SourceTables) -> datetime.date | None:
-    """The date of the newest extract behind a versioned dimension."""
-    return source.latest_extract_date(*_LINEAGE[spec].tables)
+def load_window(
+    spec: TableSpec, source: SourceTables, warehouse: Namespace, load_date: datetime.date | None
+) -> LoadWindow:
+    """The extracts that a versioned dimension lacks. Those behind the versions that it points at count as its own."""
+    parents = [model.WAREHOUSE_TABLES[key.parent] for key in spec.foreign_keys]
+    dates = {name: source.dates_of(name) for dimension in (spec, *parents) for name in _LINEAGE[dimension].tables}
+    return LoadWindow.after(warehouse.mark(spec.name), dates, load_date)
 
 
 def versions(
@@ -89,7 +95,7 @@ def versions(
     untracked = (*spec.key, "valid_from", "valid_till", *model.HOUSEKEEPING)
     tracked = [name for name in spec.columns if name not in untracked]
     snapshots = lineage.snapshots(source, dimensions, *extracts).select(*tracked, "extract_date")
-    return extend_history(spec, stored, snapshots)
+    return extend_history(spec, stored, snapshots, window)
 
 
 def current_values(spec: TableSpec, source: SourceTables, stored: DataFrame | None = None) -> DataFrame:
@@ -97,7 +103,7 @@ def current_values(spec: TableSpec, source: SourceTables, stored: DataFrame | No
     rows = conformed.products(source) if spec is model.DIM_PRODUCT else source.table(spec.name.removeprefix("dim_"))
     columns = {name: field.type for name, field in spec.fields.items() if name not in model.HOUSEKEEPING}
     snapshot = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items()))
-    return snapshot if stored is None else upsert(stored, snapshot, spec.key).drop("outcome")
+    return snapshot if stored is None else upsert(bind_by_name(stored, spec), snapshot, spec.key).drop("outcome")
 
 
 def derived_dimensions(source: SourceTables) -> Dimensions:

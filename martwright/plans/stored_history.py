@@ -1,15 +1,15 @@
 """Tables that remember earlier loads: version histories, current values and key maps."""
 
 import datetime
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.model.spec import DATE, INT, LONG, TEXT, TableSpec
-from martwright.operators.history import StaleSnapshotError, build_history, diff_snapshots, merge_history
+from martwright.operators.history import build_history, diff_snapshots, merge_history, redo_history
 from martwright.operators.numbering import greatest_key, mint_keys, number_rows
 from martwright.operators.upsert import latest_per_key, upsert
+from martwright.plans.load_window import LoadWindow
 from martwright.sources.landing import Landing, tables_in
 from martwright.storage.namespace import Namespace
 
@@ -48,62 +48,49 @@ PERSON_KEYS = TableSpec(
 )
 
 
-@dataclass(frozen=True)
-class LoadWindow:
-    """The extracts that take a history from ``loaded_through`` to ``load_date``; None sets no limit.
+def extend_history(spec: TableSpec, stored: DataFrame | None, snapshots: DataFrame, window: LoadWindow) -> DataFrame:
+    """The ``stored`` versions, if any, and those that the window's snapshots open under new surrogate keys.
 
-    Loading the same date again takes that day's extract once more, as a correction. An earlier
-    date is refused.
+    Versions that were closed before the window are only copied.
     """
-
-    loaded_through: datetime.date | None = None
-    load_date: datetime.date | None = None
-
-    def __post_init__(self) -> None:
-        if self.loaded_through and self.load_date and self.load_date < self.loaded_through:
-            raise StaleSnapshotError(f"history is loaded through {self.loaded_through}; cannot merge {self.load_date}")
-
-    @classmethod
-    def of(cls, target: Namespace, spec: TableSpec, load_date: datetime.date | None) -> "LoadWindow":
-        """The window from the date that a stored table was published with."""
-        mark = target.mark(spec.name)
-        loaded_through = datetime.date.fromisoformat(mark) if mark else None
-        return cls(loaded_through, load_date or loaded_through)
-
-    def select(self, extracts: DataFrame) -> DataFrame:
-        """Keep the rows whose ``extract_date`` lies in the window."""
-        day = F.col("extract_date")
-        if self.load_date:
-            extracts = extracts.where(day <= self.load_date)
-        if self.loaded_through:
-            extracts = extracts.where((day > self.loaded_through) | (day == self.load_date))
-        return extracts
-
-
-def extend_history(spec: TableSpec, stored: DataFrame | None, snapshots: DataFrame) -> DataFrame:
-    """The ``stored`` versions, if any, and those that the snapshots open under new surrogate keys."""
     (surrogate,), key = spec.key, [spec.business_key]
-    history = build_history(snapshots, key) if stored is None else merge_history(stored, snapshots, key, surrogate)
-    return mint_keys(history, surrogate, [*key, "opened_on"], after=greatest_key(stored, surrogate))
+    identity = [*key, "opened_on"]
+    if stored is None:
+        return mint_keys(build_history(snapshots, key), surrogate, identity)
+    if window.redoes_first_day:
+        is_settled = F.ifnull(F.col("valid_till") < window.first_day, F.lit(False))
+        merged = redo_history(stored.where(~is_settled), snapshots, key, surrogate, window.first_day)
+    else:
+        is_settled = F.isnotnull("valid_till")
+        merged = merge_history(stored.where(~is_settled), snapshots, key, surrogate)
+    keyed = mint_keys(merged, surrogate, identity, after=greatest_key(stored, surrogate))
+    return keyed.unionByName(stored.where(is_settled).select(keyed.columns))
 
 
 def merge_snapshots(
-    target: Namespace, spec: TableSpec, snapshots: DataFrame, load_date: datetime.date | None
+    target: Namespace, spec: TableSpec, snapshots: DataFrame, load_date: datetime.date | None = None
 ) -> DataFrame:
-    """Bring a stored history up to ``load_date`` with the snapshots that it lacks, and return it."""
-    window = LoadWindow.of(target, spec, load_date)
-    history = extend_history(spec, target.read_if_present(spec), window.select(snapshots).distinct())
-    return target.replace(spec, history, mark=window.load_date)
+    """Bring a stored history up to ``load_date``, by default the newest snapshot, and return it.
+
+    A snapshot of the history's last day corrects that day. An older one that the history lacks, or nothing but
+    older ones, raises ``StaleSnapshotError``.
+    """
+    # At most one row per day of the calendar.
+    days = [day for (day,) in snapshots.select("extract_date").distinct().collect()]
+    window = LoadWindow.after(target.mark(spec.name), {"the snapshot": days}, load_date)
+    history = extend_history(spec, target.read_if_present(spec), window.select(snapshots).distinct(), window)
+    return target.replace(spec, history, mark=window.mark)
 
 
 def upsert_snapshots(target: Namespace, spec: TableSpec, snapshots: DataFrame) -> DataFrame:
     """Overwrite a stored table's members with their newest snapshot rows, and return it.
 
-    The table notes each member's ``last_seen`` date and the ``outcome`` of this upsert for it.
+    The table notes each member's ``last_seen`` date and the ``outcome`` of this upsert for it. A row
+    older than that date changes nothing, so snapshots may come in any order.
     """
     target.create([spec])
     newest = latest_per_key(snapshots, spec.key, ["extract_date"]).withColumnRenamed("extract_date", "last_seen")
-    return target.replace(spec, upsert(target.read(spec), newest, spec.key, ignore=["last_seen"]))
+    return target.replace(spec, upsert(target.read(spec), newest, spec.key, as_of="last_seen"))
 
 
 def scd1_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ from martwright.model import warehouse as model
 from martwright.model.spec import TableSpec
 from martwright.plans import calendar, dimensions, facts
 from martwright.plans.audit import BUILD_AUDIT, Run
-from martwright.plans.stored_history import LoadWindow
 from martwright.plans.validation import BuiltTable, validate, write_metrics
 from martwright.session import in_parallel, once_per_key, side_by_side
 from martwright.sources.base import SourceTables
@@ -30,16 +29,18 @@ def load_warehouse(
 ) -> DataFrame:
     """Bring ``warehouse``, empty or not, up to date with ``source``; return one audit row per table.
 
-    Versioned dimensions take in the extracts after their last load and up to ``load_date``, by
-    default their newest, and keep their surrogate keys. Current-value dimensions are upserted. The
-    calendar and the facts are rebuilt. Readers see the previous warehouse until all of it has passed
-    validation, so a run that fails or stops can simply be repeated.
+    Versioned dimensions take in the extracts that they lack up to ``load_date``, by default all, and
+    keep their surrogate keys; see ``load_window`` for extracts that come late. Current-value dimensions
+    are upserted. The calendar and the facts are rebuilt. Readers see the previous warehouse until all of
+    it has passed validation, so a run that fails or stops can simply be repeated.
 
-    Asking for some ``tables`` also loads the dimensions whose members they refer to.
+    Asking for some ``tables`` also loads the dimensions that they refer to. A late extract can withdraw
+    versions, so it also reloads the stored tables that refer to its dimension.
     """
     run = Run(warehouse)
     with run.recording_errors(BUILD_AUDIT):
-        built = in_parallel(source.spark, _Build(source, warehouse, load_date).table, _with_dimensions(tables))
+        build = _Build(source, warehouse, load_date, tables)
+        built = in_parallel(source.spark, build.table, build.specs)
         records = validate(run, built, source)
 
     if errors := [f"{record['table_name']}: {record['error']}" for record in records if record["error"]]:
@@ -51,26 +52,46 @@ def load_warehouse(
     return run.recorded(BUILD_AUDIT)
 
 
-def _with_dimensions(tables: Iterable[TableSpec]) -> list[TableSpec]:
-    """The tables and, transitively, the dimensions that they refer to, apart from the calendar."""
-    wanted = set(tables)
-    for spec in reversed(model.WAREHOUSE_TABLES.values()):
-        if spec in wanted:
-            parents = {model.WAREHOUSE_TABLES[key.parent] for key in spec.foreign_keys}
-            wanted |= parents - set(model.CALENDAR_DIMENSIONS)
-    return [spec for spec in model.WAREHOUSE_TABLES.values() if spec in wanted]
+def _parents(spec: TableSpec) -> set[TableSpec]:
+    return {model.WAREHOUSE_TABLES[key.parent] for key in spec.foreign_keys}
 
 
 class _Build:
     """Writes each table's draft once. A table that needs a dimension reads that dimension's draft."""
 
-    def __init__(self, source: SourceTables, warehouse: Namespace, load_date: datetime.date | None):
+    def __init__(
+        self, source: SourceTables, warehouse: Namespace, load_date: datetime.date | None, tables: Iterable[TableSpec]
+    ):
         self._source = source
         self._warehouse = warehouse
-        self._load_date = load_date
-        self._calendar_of = once_per_key(lambda source: calendar.calendar_days(calendar.periods_in_use(source)))
+        self._asked = set(tables)
+        self._window = once_per_key(lambda spec: dimensions.load_window(spec, source, warehouse, load_date))
+        self._calendar_of = once_per_key(self._calendar_days)
+        self.specs = self._with_related(self._asked)
         self.table = once_per_key(self._write)
 
+    def _with_related(self, tables: set[TableSpec]) -> list[TableSpec]:
+        """The tables and all others that must be loaded with them, each after those that it refers to."""
+        related = tables.union(*map(_parents, tables))
+        if not related.isdisjoint(model.CALENDAR_DIMENSIONS):
+            related.update(model.CALENDAR_DIMENSIONS)
+        for spec in set(model.WAREHOUSE_TABLES.values()) - related:
+            histories = [parent for parent in _parents(spec) & tables if self._warehouse.mark(parent.name)]
+            if any(self._window(parent).redoes_first_day for parent in histories) and self._warehouse.has(spec.name):
+                related.add(spec)
+        if related != tables:
+            return self._with_related(related)
+        return [spec for spec in model.WAREHOUSE_TABLES.values() if spec in related]
+
+    def _calendar_days(self, source: SourceTables) -> DataFrame:
+        """The days of the years that the loaded facts use, and of the stored calendar if any fact stays as it is."""
+        loaded = [spec for spec in self.specs if spec in model.FACTS]
+        users = loaded if self._asked.isdisjoint(model.CALENDAR_DIMENSIONS) else model.FACTS
+        years = calendar.periods_in_use(source, map(calendar.dated_by, users)).select("year")
+        if len(loaded) < len(model.FACTS) and self._warehouse.has(model.DIM_YEAR.name):
+            years = years.union(self._warehouse.read(model.DIM_YEAR))
+        return calendar.calendar_days(years)
+
     def _write(self, spec: TableSpec) -> BuiltTable:
         if spec in model.FACTS:
             return self._write_fact(spec)
@@ -84,9 +105,9 @@ class _Build:
             stored = dimensions.without_unknown_member(spec, stored)
         if not spec.business_key:
             return self._stage(spec, dimensions.current_values(spec, self._source, stored))
-        window = LoadWindow.of(self._warehouse, spec, self._load_date or dimensions.newest_extract(spec, self._source))
+        window = self._window(spec)
         versions = dimensions.versions(spec, self._source, self._members, stored, window)
-        return self._stage(spec, versions).marked(window.load_date)
+        return self._stage(spec, versions).marked(window.mark)
 
     def _write_fact(self, spec: TableSpec) -> BuiltTable:
         rows = facts.fact_rows(spec, self._source, self._members)
@@ -94,7 +115,7 @@ class _Build:
         if rows.rejected is not None:
             rejects = facts.rejects_table(spec)
             rejected = rows.rejected.select(rejects.columns)
-            steps.append(partial(self._warehouse.stage, rejects, rejected, input_rows=total("row_count")))
+            steps.append(partial(self._warehouse.audit.stage, rejects, rejected, input_rows=total("row_count")))
         return BuiltTable(*side_by_side(self._source.spark, *steps))
 
     def _members(self, spec: TableSpec) -> DataFrame:

@@ -40,8 +40,12 @@ class SourceTables(ABC):
         """All known extracts of a site, branch, employee or contact table, with ``extract_date``."""
 
     @abstractmethod
-    def latest_extract_date(self, *names: str) -> datetime.date | None:
-        """The date of the newest extract of any of the named tables, if there is one."""
+    def dates_of(self, name: str) -> list[datetime.date]:
+        """The dates of those extracts, oldest first."""
+
+    def latest_extract_date(self, name: str) -> datetime.date | None:
+        """The date of a table's newest extract, if there is one."""
+        return max(self.dates_of(name), default=None)
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables at once; those that take work to prepare are prepared side by side."""

@@ -94,14 +94,14 @@ class Landing(SourceTables):
         self.folder = folder
         self._before: datetime.date | None = None
         self._scans = once_per_key(self._scan)
-        self._latest_dates = once_per_key(self._find_latest_dates)
+        self._dates = once_per_key(self._find_dates)
         self._loadable_rows = once_per_key(self._find_loadable_rows)
 
     def before(self, day: datetime.date | None) -> "Landing":
         """The same folder without the extracts of ``day`` and later."""
         earlier = copy.copy(self)
         earlier._before = day
-        earlier._latest_dates = once_per_key(earlier._find_latest_dates)
+        earlier._dates = once_per_key(earlier._find_dates)
         return earlier
 
     def landed(self, name: str, *source_tables: str) -> DataFrame:
@@ -115,14 +115,13 @@ class Landing(SourceTables):
 
     def latest(self, pool: str, *source_tables: str) -> DataFrame:
         """Like ``landed``, keeping only each source table's own latest extract."""
-        dates = self._latest_dates(pool).items()
+        dates = ((table, days[-1]) for table, days in self._dates(pool).items())
         current = (f"(source_table = '{table}' AND extract_date = DATE '{day}')" for table, day in dates)
         return self.landed(pool, *source_tables).where(" OR ".join(current) or "false")
 
-    def latest_extract_date(self, *names: str) -> datetime.date | None:
-        """The date of the newest extract of any of the named tables, if there is one."""
-        dates = (self._latest_dates(LAYOUT[name][0]).get(name) for name in names)
-        return max(filter(None, dates), default=None)
+    def dates_of(self, name: str) -> list[datetime.date]:
+        """The days on which a dated table was extracted, oldest first."""
+        return self._dates(LAYOUT[name][0]).get(name, [])
 
     def extract_dates(self) -> list[datetime.date]:
         """All days on which anything was extracted, oldest first."""
@@ -157,10 +156,10 @@ class Landing(SourceTables):
         schema = POOL_SCHEMAS.get(name) or STAGING_TABLES[UNPOOLED[name]].schema
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
-    def _find_latest_dates(self, pool: str) -> dict[str, datetime.date]:
-        """Fetched once, at most four rows, so that every later scan can push the dates down as literals."""
+    def _find_dates(self, pool: str) -> dict[str, list[datetime.date]]:
+        """Fetched once, at most a date per day and table, so that every later scan can push them down as literals."""
         rows = self.landed(pool, *tables_in(pool))
-        return dict(rows.groupBy("source_table").agg(F.max("extract_date")).collect())
+        return dict(rows.groupBy("source_table").agg(F.sort_array(F.collect_set("extract_date"))).collect())
 
     def _find_loadable_rows(self, name: str) -> DataFrame:
         return judge_files(parse_feed(FEEDS[name], self.read_lines(FEEDS[name]))).rows

@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 
 from martwright.model.spec import DATE, LONG, TEXT, TableSpec
 from martwright.operators.history import BEGINNING, StaleSnapshotError, build_history, is_valid_on, lookup_version
-from martwright.plans.stored_history import assign_surrogate_keys, merge_snapshots, upsert_snapshots
+from martwright.plans.load_window import LoadWindow
+from martwright.plans.stored_history import assign_surrogate_keys, extend_history, merge_snapshots, upsert_snapshots
 from martwright.storage.namespace import Namespace
 from tests.landings import write_landing
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffled_rows
 
 JANUARY, FEBRUARY, MARCH, APRIL = DAYS = [date(2020, month, 1) for month in range(1, 5)]
 
@@ -96,6 +97,42 @@ def test_an_older_snapshot_is_refused_even_if_the_last_merge_changed_nothing(spa
     assert rows_of(reopened.read(CITIES)) == stored
 
 
+@pytest.mark.parametrize("load_date", [None, FEBRUARY, MARCH, APRIL])
+@pytest.mark.parametrize("offered", [[FEBRUARY], [JANUARY], DAYS], ids=["unseen", "seen before", "among newer ones"])
+def test_an_older_snapshot_is_refused_under_any_load_date(offered, load_date):
+    mark = LoadWindow.after(None, {"sites": [JANUARY, MARCH]}, None).mark
+    with pytest.raises(StaleSnapshotError):
+        LoadWindow.after(mark, {"sites": offered}, load_date)
+
+
+def test_a_late_extract_needs_the_others_of_its_day():
+    mark = LoadWindow.after(None, {"branch": [JANUARY, MARCH], "office": [JANUARY]}, None).mark
+    window = LoadWindow.after(mark, {"branch": [MARCH], "office": [MARCH, APRIL]}, None)
+    assert (window.first_day, window.redoes_first_day) == (MARCH, True)
+    with pytest.raises(StaleSnapshotError, match="without branch of 2020-03-01"):
+        LoadWindow.after(mark, {"office": [MARCH, APRIL]}, None)
+
+
+def test_a_history_that_notes_only_a_date_goes_on_after_it():
+    window = LoadWindow.after("2020-02-15", {"sites": DAYS}, None)
+    assert (window.first_day, window.redoes_first_day) == (date(2020, 2, 16), False)
+
+
+def test_without_a_load_date_the_newest_snapshot_is_taken(spark, namespace):
+    merge_snapshots(namespace, CITIES, frame(spark, SNAPSHOT, [(1, JANUARY, "A")]), APRIL)
+    merged = merge_snapshots(namespace, CITIES, frame(spark, SNAPSHOT, [(1, MARCH, "B")]))
+    assert rows_of(merged, *VERSION) == Counter([(1, "A", BEGINNING, MARCH), (1, "B", MARCH, None)])
+    with pytest.raises(StaleSnapshotError):
+        merge_snapshots(namespace, CITIES, frame(spark, SNAPSHOT, [(1, FEBRUARY, "C")]), APRIL)
+
+
+def test_closed_versions_pass_through_no_shuffle(spark, namespace):
+    days = spark.range(5000).selectExpr("1L AS code", "date_add('2000-01-01', int(id)) AS extract_date", "id AS city")
+    stored = merge_snapshots(namespace, CITIES, days)
+    extended = extend_history(CITIES, stored, frame(spark, SNAPSHOT, [(1, MARCH, "B")]), LoadWindow())
+    assert shuffled_rows(extended) < 10 and extended.count() == 5001
+
+
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(
     st.dictionaries(
@@ -123,6 +160,13 @@ def test_an_upsert_overwrites_adds_and_retains(spark, namespace):
     assert rows_of(upsert_snapshots(namespace, spec, latest).drop("outcome")) == rows_of(stored.drop("outcome"))
 
 
+def test_an_older_extract_never_overwrites_a_newer_value(spark, namespace):
+    spec = TableSpec("current", {"code": LONG, "city": TEXT, "last_seen": DATE, "outcome": TEXT}, key=("code",))
+    upsert_snapshots(namespace, spec, frame(spark, SNAPSHOT, [(1, MARCH, "new")]))
+    stored = upsert_snapshots(namespace, spec, frame(spark, SNAPSHOT, [(1, JANUARY, "old"), (2, JANUARY, "only")]))
+    assert rows_of(stored) == Counter([(1, "new", MARCH, "retained"), (2, "only", JANUARY, "inserted")])
+
+
 def test_a_later_run_numbers_only_new_people(spark, namespace, tmp_path):
     def keys_after(day, codes):
         people = [{"source_table": "sales_staff", "extract_date": day, "person_code": code} for code in codes]
