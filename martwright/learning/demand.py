@@ -2,10 +2,13 @@
 
 Single products sell too irregularly to show their own seasons, so the pattern and the growth rate
 are learned per product line, here called a family. A product's level is its exponentially weighted
-share of that curve. Everything is learned by aggregation, in a fixed number of passes, and a family
-has one row per calendar month, which bounds every window.
+share of that curve, and a backtest on the last known months chooses how fast that weight fades.
+Everything is learned by aggregation, in a fixed number of passes, and a family has one row per
+calendar month, which bounds every window.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +20,8 @@ from martwright.sources.base import Source
 from martwright.sources.landing import open_source
 from martwright.storage.scratch import materialize, materialize_measuring
 
-# The weight of a month's sales in a product's level, relative to the month after it.
-MEMORY = 0.8
-
-# The greatest yearly growth or decline, as a factor, that is projected forward.
-MAX_GROWTH = 1.5
-
-# A month that sells this many times more than any comparable one holds a one-off, not demand.
-ONE_OFF_FACTOR = 2.5
+# The choices for the weight of a month's sales in a product's level, relative to the month after it.
+MEMORIES = [tenths / 10 for tenths in range(1, 11)]
 
 # Forecasts drop the last digits, where the order in which tasks add up doubles would show.
 _DECIMALS = 4
@@ -60,20 +57,41 @@ def forecast_demand(history: DataFrame, catalogue: DataFrame, origin: int, horiz
     ``history`` has ``units`` per ``product_number`` and ``month``, as counted by ``month_number``, up
     to ``origin``. Both frames name each product's ``family``. A product that never sold gets zero.
     """
-    family_month = ["family", "month"]
     history = history.where("units > 0")
-    months = _without_one_offs(_family_months(history, origin, horizon))
-    curves = materialize(_with_curve(months, origin), "demand-curves")
+    memory = choose_memory(history, catalogue, origin, horizon)
+    return _forecasts(history, catalogue, origin, horizon, [memory]).drop("memory")
+
+
+def choose_memory(history: DataFrame, catalogue: DataFrame, origin: int, horizon: int) -> float:
+    """The memory that best forecasts the last ``horizon`` months up to ``origin`` from those before them.
+
+    Of equally good ones it is the longest.
+    """
+    start = origin - horizon
+    trials = _forecasts(history.where(F.col("month") <= start), catalogue, start, horizon, MEMORIES)
+    actual = history.where(F.col("month") > start).select("product_number", "month", "units")
+    miss = F.abs(F.col("predicted_units") - F.zeroifnull("units"))
+    errors = lookup(trials, actual, ["product_number", "month"]).groupBy("memory").agg(F.sum(miss)).collect()
+    return max(errors, key=lambda row: (-round(row[1], 2), row.memory)).memory if errors else MEMORIES[-1]
+
+
+def _forecasts(
+    history: DataFrame, catalogue: DataFrame, origin: int, horizon: int, memories: Sequence[float]
+) -> DataFrame:
+    """Like ``forecast_demand``, with a row for each ``memory``."""
+    each_memory = F.explode(F.lit(list(memories)))
+    months = _with_curve(_family_months(history, origin, horizon), origin).withColumn("memory", each_memory)
+    curves = materialize(_with_exposure(months, origin), "demand-curves")
 
     # A product's level compares its sales with those of level 1 from its first month on.
-    sold = F.sum(_weight(origin) * F.col("units") * F.col("recurring"))
-    levels = history.join(curves, family_month).groupBy("product_number")
-    levels = levels.agg(F.try_divide(sold, F.max("exposure")).alias("level"))
+    levels = history.join(curves, ["family", "month"]).groupBy("product_number", "memory")
+    levels = levels.agg(F.try_divide(F.sum(_weight(origin) * F.col("units")), F.max("exposure")).alias("level"))
 
-    future = F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + horizon)))
-    wanted = lookup(catalogue, levels, "product_number").withColumn("month", future)
-    predicted = F.round(F.zeroifnull(F.col("level") * F.col("curve")), _DECIMALS)
-    return lookup(wanted, curves, family_month).select("product_number", "month", predicted.alias("predicted_units"))
+    wanted = lookup(catalogue.withColumn("memory", each_memory), levels, ["product_number", "memory"])
+    wanted = wanted.withColumn("month", F.explode(F.sequence(F.lit(origin + 1), F.lit(origin + horizon))))
+    units = F.col("level") * F.col("curve")
+    predicted = F.round(F.when(units < float("inf"), units).otherwise(0.0), _DECIMALS).alias("predicted_units")
+    return lookup(wanted, curves, ["family", "month", "memory"]).select("product_number", "month", "memory", predicted)
 
 
 def _family_months(history: DataFrame, origin: int, horizon: int) -> DataFrame:
@@ -88,33 +106,27 @@ def _family_months(history: DataFrame, origin: int, horizon: int) -> DataFrame:
     )
 
 
-def _without_one_offs(months: DataFrame) -> DataFrame:
-    """Cut back a month far above its neighbours and its twins in other years; ``recurring`` is the share kept."""
-    in_order = Window.partitionBy("family").orderBy("month")
-    usual = F.greatest(*(F.lag("units", distance).over(in_order) for distance in (-12, -1, 1, 12)))
-    is_one_off = (usual > 0) & (F.col("units") > usual * ONE_OFF_FACTOR)
-    judged = months.withColumn("recurring", F.when(is_one_off, usual / F.col("units")).otherwise(1.0))
-    return judged.withColumn("units", F.col("units") * F.col("recurring"))
-
-
 def _with_curve(months: DataFrame, origin: int) -> DataFrame:
-    """Add the ``curve``, growth times season, and as ``exposure`` its weighted sum from a month to the origin."""
+    """Add the ``curve``: growth times season."""
     family, units = Window.partitionBy("family"), F.col("units")
 
     # Growth compares each month with the same month a year earlier, so that seasons cancel out.
     months = months.withColumn("year_ago", F.when(units.isNotNull(), F.lag(units, 12).over(family.orderBy("month"))))
     growth = F.try_divide(F.sum(F.when(F.isnotnull("year_ago"), units)).over(family), F.sum("year_ago").over(family))
-    growth = F.least(F.greatest(F.coalesce(growth, F.lit(1.0)), F.lit(1 / MAX_GROWTH)), F.lit(MAX_GROWTH))
+    growth = F.when(growth > 0, growth).otherwise(1.0)
     months = months.withColumn("trend", F.pow(growth, (F.col("month") - origin) / 12))
 
-    typical = F.avg(units / F.col("trend"))
+    typical = F.avg(F.try_divide(units, "trend"))
     season = F.coalesce(typical.over(Window.partitionBy("family", F.col("month") % 12)), typical.over(family))
-    months = months.withColumn("curve", F.col("trend") * season)
+    return months.withColumn("curve", F.col("trend") * season)
+
 
-    past = F.when(units.isNotNull(), _weight(origin) * F.col("curve"))
-    exposure = F.sum(past).over(family.orderBy(F.desc("month")))
-    return months.select("family", "month", "recurring", "curve", exposure.alias("exposure"))
+def _with_exposure(months: DataFrame, origin: int) -> DataFrame:
+    """Add as ``exposure`` the weighted sum of the curve from each month to the origin."""
+    past = F.when(F.isnotnull("units"), _weight(origin) * F.col("curve"))
+    exposure = F.sum(past).over(Window.partitionBy("family", "memory").orderBy(F.desc("month")))
+    return months.select("family", "month", "memory", "curve", exposure.alias("exposure"))
 
 
 def _weight(origin: int) -> Column:
-    return F.pow(F.lit(MEMORY), origin - F.col("month"))
+    return F.pow("memory", origin - F.col("month"))

@@ -46,11 +46,11 @@ RETURN_COUNTS = {
 _FOLDS = 5
 _NO_FOLD = -1
 
-# The resolution at which features are told apart in training.
-_GRID_STEPS = {"discount": 0.05, "log_quantity": 1.0, "log_price": 1.0}
-_ODDS_STEP = 0.2
-
 _REGULARISATION = 1e-4
+_TOLERANCE = 1e-10
+
+# A few dozen passes are usual. A fit that has not converged after this many is an error.
+_MOST_PASSES = 1000
 
 # Weights are rounded so that the order in which tasks add up gradients does not show in the scores.
 _WEIGHT_DECIMALS = 5
@@ -150,12 +150,11 @@ def _with_features(lines: DataFrame, counts: Mapping[str, DataFrame], base_rate:
 
 
 def _fit(featured: DataFrame, names: list[str]) -> dict[str, float]:
-    """Fit on the counts of a grid of feature values, so that the optimiser's passes do not reread the lines."""
-    steps = {name: _GRID_STEPS.get(name, _ODDS_STEP) for name in names}
-    cell = [(F.rint(F.col(name) / step) * step).alias(name) for name, step in steps.items()]
-    grid = materialize(featured.groupBy(*cell, F.col("was_returned").cast("double").alias("label")).count(), "grid")
-
-    examples = VectorAssembler(inputCols=names, outputCol="features").transform(grid)
-    fitted = LogisticRegression(weightCol="count", regParam=_REGULARISATION, maxIter=25, tol=1e-4).fit(examples)
+    """Fit on every line, with the features that scoring uses, until the loss no longer falls."""
+    examples = materialize(featured.select(*names, F.col("was_returned").cast("double").alias("label")), "examples")
+    regression = LogisticRegression(regParam=_REGULARISATION, maxIter=_MOST_PASSES, tol=_TOLERANCE)
+    fitted = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
+    if fitted.summary.totalIterations >= _MOST_PASSES:
+        raise ArithmeticError(f"the return risk model did not converge in {_MOST_PASSES} passes")
     weights = {"intercept": fitted.intercept, **dict(zip(names, fitted.coefficients))}
     return {term: round(float(weight), _WEIGHT_DECIMALS) for term, weight in weights.items()}

@@ -2,53 +2,39 @@
 
 MLlib seeds its centres by sampling partitions, so its groups shift when files are rewritten. Here
 the first groups are equal runs of the sorted points, and each pass of Lloyd's method can only
-tighten them.
+tighten them. The passes go on until no point moves.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.numbering import running_totals
 
-MAX_PASSES = 30
-MIN_GAIN = 0.002
+Centres = Mapping[int, Sequence[float]]
 
 # Centres are rounded so that the order in which tasks add up doubles cannot move a point.
 _CENTRE_DECIMALS = 9
 
 
-@dataclass(frozen=True)
-class _Grouping:
-    label: Column
-    centres: Mapping[int, Sequence[float]]
-    squared_error: float
-
-
 def k_means(points: DataFrame, features: Sequence[str], groups: int, order_by: Sequence[str]) -> DataFrame:
-    """Add ``cluster_id``, from 1, and the Euclidean ``distance`` to the mean of that cluster.
+    """Add ``cluster_id``, from 1, and the Euclidean ``distance`` to the mean of that cluster, which is the nearest.
 
-    ``order_by`` must tell all points apart. No cluster is empty, given as many points as groups.
+    ``order_by`` must tell all points apart. No cluster is empty, given as many distinct points as groups.
     """
     ranked, totals = running_totals(points, order_by, _rank=F.lit(1))
-    count = totals["_rank"]
-    best = _measure(ranked, features, _equal_runs(count, groups))
-    for _ in range(MAX_PASSES if count > groups else 0):
-        moved = _measure(ranked, features, _nearest(features, best.centres))
-        if len(moved.centres) < len(best.centres) or moved.squared_error >= best.squared_error:
-            break
-        best, gain = moved, 1 - moved.squared_error / best.squared_error
-        if gain < MIN_GAIN:
-            break
-
-    distances = (
-        F.when(F.col("cluster_id") == cluster, F.expr(f"sqrt({_squared_distance(features, centre)})"))
-        for cluster, centre in best.centres.items()
-    )
-    labelled = ranked.select(*points.columns, best.label.alias("cluster_id"))
-    return labelled.withColumn("distance", F.coalesce(*distances, F.lit(0.0)))
+    if not totals["_rank"]:
+        return points.withColumns({"cluster_id": F.lit(1), "distance": F.lit(0.0)})
+    centres, tried = _means(ranked, features, _equal_runs(totals["_rank"], groups)), []
+    # A settled grouping gives its own centres again. Remembering all guards against a cycle from rounding.
+    while centres not in tried:
+        tried.append(centres)
+        centres = _means(ranked, features, _nearest(features, centres)["cluster"])
+        centres = _refilled(ranked, features, centres, groups)
+
+    nearest = _nearest(features, centres)
+    return ranked.select(*points.columns, nearest["cluster"].alias("cluster_id"), nearest["distance"].alias("distance"))
 
 
 def _equal_runs(count: int, groups: int) -> Column:
@@ -57,20 +43,26 @@ def _equal_runs(count: int, groups: int) -> Column:
     return sum(((F.col("_rank") > end).cast("int") for end in run_ends), F.lit(1))
 
 
-def _measure(points: DataFrame, features: Sequence[str], label: Column) -> _Grouping:
-    spread = F.expr(f"count(*) * ({' + '.join(f'var_pop({name})' for name in features)})")
-    clusters = sorted(points.groupBy(label).agg(spread, *map(F.avg, features)).collect())
-    centres = {cluster: [round(mean, _CENTRE_DECIMALS) for mean in means] for cluster, _, *means in clusters}
-    return _Grouping(label, centres, sum(error for _, error, *_ in clusters))
+def _means(points: DataFrame, features: Sequence[str], label: Column) -> Centres:
+    clusters = sorted(points.groupBy(label).agg(*map(F.avg, features)).collect())
+    return {cluster: [round(mean, _CENTRE_DECIMALS) for mean in means] for cluster, *means in clusters}
+
+
+def _refilled(points: DataFrame, features: Sequence[str], centres: Centres, groups: int) -> Centres:
+    """Restart each cluster that has lost all its points at the point that lies farthest from any centre."""
+    for cluster in sorted(set(range(1, groups + 1)) - set(centres)):
+        distance = _nearest(features, centres)["distance"]
+        apart = points.where(distance > 10 ** (1 - _CENTRE_DECIMALS) * len(features))
+        if farthest := apart.orderBy(distance.desc(), *features).select(*features).first():
+            centres = {**centres, cluster: list(map(float, farthest))}
+    return centres
 
 
-def _squared_distance(features: Sequence[str], centre: Sequence[float]) -> str:
-    return " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(features, centre))
+def _nearest(features: Sequence[str], centres: Centres) -> Column:
+    """The ``distance`` to the nearest centre and its ``cluster``; of equally near ones the first."""
 
+    def option(cluster: int) -> str:
+        squares = (f"pow({name} - ({value!r}D), 2)" for name, value in zip(features, centres[cluster]))
+        return f"struct(sqrt({' + '.join(squares)}) AS distance, {cluster} AS cluster)"
 
-def _nearest(features: Sequence[str], centres: Mapping[int, Sequence[float]]) -> Column:
-    options = ", ".join(
-        f"struct({_squared_distance(features, centre)} AS distance, {cluster} AS cluster)"
-        for cluster, centre in centres.items()
-    )
-    return F.expr(f"array_min(array({options})).cluster")
+    return F.expr(f"array_min(array({', '.join(map(option, centres))}))")

@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.learning.demand import forecast_demand, learn_demand_forecast
+from martwright.learning.demand import choose_memory, forecast_demand, learn_demand_forecast
 from martwright.learning.return_risk import ReturnRiskModel, labelled_lines, learn_return_risk
 from martwright.learning.segments import cluster_headquarters_by_age
+from martwright.operators.clustering import k_means
 from martwright.sources.landing import Landing
 from tests.support import frame, rows_of, sample_folder, settings, stated
 
@@ -109,12 +110,22 @@ def test_a_pure_season_is_continued_also_for_a_new_product(spark):
     assert set(rows_of(forecast_demand(history, catalogue, origin=30, horizon=2))) == expected
 
 
-def test_a_one_off_is_not_forecast_but_a_yearly_peak_is(spark):
-    sales = [(1, "bulk order", month, 900 if month == 19 else 10) for month in range(1, 31)]
-    sales += [(2, "festive", month, 900 if month % 12 == 7 else 10) for month in range(1, 31)]
+def test_a_yearly_peak_and_steep_growth_are_forecast_in_full(spark):
+    sales = [(1, "booming", month, 4 ** (month // 12)) for month in range(12, 48)]
+    sales += [(2, "festive", month, 900 if month % 12 == 0 else 10) for month in range(12, 48)]
     history = frame(spark, "product_number bigint, family string, month int, units bigint", sales)
     catalogue = history.select("product_number", "family").distinct()
-    assert set(rows_of(forecast_demand(history, catalogue, origin=30, horizon=1))) == {(1, 31, 10.0), (2, 31, 900.0)}
+    assert set(rows_of(forecast_demand(history, catalogue, origin=47, horizon=1))) == {(1, 48, 256.0), (2, 48, 900.0)}
+
+
+def test_the_backtest_forgets_fast_after_a_shift_and_slowly_amid_noise(spark):
+    def memory(units):
+        sales = [(product, "all", month, units(product, month)) for product in (0, 1) for month in range(1, 31)]
+        history = frame(spark, "product_number bigint, family string, month int, units bigint", sales)
+        return choose_memory(history, history.select("product_number", "family").distinct(), origin=30, horizon=1)
+
+    assert memory(lambda product, month: 10 + 80 * (product == (month > 27))) == 0.1
+    assert memory(lambda product, month: 10 + 80 * (product == month % 2)) == 1.0
 
 
 def age_mixes(folder):
@@ -144,6 +155,19 @@ def test_clusters_are_tighter_than_sorted_runs_and_ignore_partitioning(spark, fo
         assert clusters(spark, folder).cluster_id.equals(found.cluster_id)
 
 
+def test_every_point_ends_in_its_nearest_cluster(spark):
+    points, found = age_mixes(sample_folder("sf0.1")), clusters(spark, sample_folder("sf0.1"))
+    means = points.groupby(found.cluster_id).mean()
+    distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
+    assert list(means.index[distances.argmin(axis=1)]) == list(found.cluster_id)
+
+
+def test_a_cluster_that_loses_all_its_points_starts_anew(spark):
+    points = frame(spark, "code int, x double", enumerate([0.0, 0.0, 1.0, 8.0, 10.0, 10.0]))
+    found = dict(k_means(points, ["x"], 3, order_by=["code"]).select("x", "cluster_id").collect())
+    assert found == {0.0: 1, 1.0: 1, 8.0: 2, 10.0: 3}
+
+
 def test_a_handful_of_odd_headquarters_is_clustered_too(spark, odd_folder):
     points, found = age_mixes(odd_folder), clusters(spark, odd_folder)
     assert found.index.equals(points.index)
