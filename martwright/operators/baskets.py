@@ -1,6 +1,7 @@
 """Exact counts of the item pairs that share baskets, whatever the size of the baskets.
 
-Counting pairs is quadratic in a basket's size, so large baskets get two kinds of relief:
+Counting pairs is quadratic in a basket's size. So items that are in too few baskets to be part of a
+frequent pair are dropped first, and large baskets get two more kinds of relief:
 
 * An item sits out its ``min_baskets - 1`` largest ones (prefix filtering; Chaudhuri et al., 2006).
   A pair that shares ``min_baskets`` still meets in the smallest basket that it shares, and the
@@ -11,7 +12,7 @@ Counting pairs is quadratic in a basket's size, so large baskets get two kinds o
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup, splittable
+from martwright.operators.joins import lookup, matching, splittable
 from martwright.session import shuffle_partitions
 from martwright.storage.scratch import materialize, materialize_measuring
 
@@ -23,6 +24,8 @@ def frequent_pairs(items: DataFrame, min_baskets: int, tile_size: int = TILE_SIZ
 
     The result has ``item_a``, a greater ``item_b``, and the number of ``baskets`` holding both.
     """
+    frequent = items.groupBy("item").count().where(F.col("count") >= min_baskets)
+    items = materialize(matching(items, splittable(frequent), "item"), "frequent-items")
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     large, counts = materialize_measuring(sizes.where(F.col("size") > tile_size), "baskets", large=F.count("*"))
     small = items.join(large, "basket", "left_anti")
@@ -48,8 +51,9 @@ def _cut_into_tiles(items: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _pairs_within(tiles: DataFrame) -> DataFrame:
-    firsts = tiles.select(F.explode("items").alias("item_a"), "items")
-    return firsts.select("item_a", F.explode("items").alias("item_b")).where("item_a < item_b")
+    """Pair each item with the greater ones only."""
+    firsts = tiles.selectExpr("sort_array(items) AS items").selectExpr("posexplode(items) AS (place, item_a)", "items")
+    return firsts.selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
 
 
 def _pairs_between(tiles: DataFrame) -> DataFrame:
