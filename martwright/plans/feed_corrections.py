@@ -4,7 +4,7 @@ The staging load refuses a file over a single bad line or a known key. That suit
 but it also refuses corrections. Here bad lines go to a quarantine and known keys are updated.
 """
 
-import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from martwright.plans.feed_load import quarantine_table
 from martwright.session import in_parallel
 from martwright.sources.feeds import ParsedFeed, parse_feed
 from martwright.sources.landing import Landing
+from martwright.storage.appends import by_batch, stage_append
 from martwright.storage.monthly import by_month, stage_monthly_merge
 from martwright.storage.namespace import Draft, Namespace
 
@@ -29,9 +30,8 @@ def corrected_table(feed: Feed) -> TableSpec:
 
 
 def skipped_lines_table(feed: Feed) -> TableSpec:
-    """The quarantine of the lenient load, to which each merge adds its new bad lines as a partition."""
-    fields = {**quarantine_table(feed).fields, "merge_id": TEXT}
-    return TableSpec(f"{feed.name}_skipped", fields, key=("file_name", "line_no"), partition_by="merge_id")
+    """The quarantine of the lenient load, to which each merge appends its new bad lines."""
+    return by_batch(replace(quarantine_table(feed), name=f"{feed.name}_skipped", key=("file_name", "line_no")))
 
 
 def stage_corrections(target: Namespace, feed: Feed, raw_lines: DataFrame) -> list[Draft]:
@@ -60,7 +60,7 @@ def _stage_good_lines(target: Namespace, parsed: ParsedFeed) -> Draft:
 def _stage_bad_lines(target: Namespace, parsed: ParsedFeed) -> Draft:
     spec = skipped_lines_table(parsed.feed)
     unseen = parsed.bad_lines.join(target.read(spec), list(spec.key), "left_anti")
-    return target.stage_partitions(spec, unseen.withColumn("merge_id", F.lit(uuid.uuid4().hex)))
+    return stage_append(target, spec, unseen)
 
 
 def merge_corrections(target: Namespace, feed: Feed, raw_lines: DataFrame) -> None:

@@ -41,15 +41,15 @@ _RELEASE_NAME = "{:012d}.json"
 class Draft:
     """Rows that are written but not yet visible.
 
-    A ``partial`` draft replaces only its own partitions. ``mark`` notes how far the load behind the
-    rows has come, such as a load date or a batch number, and is published together with them.
+    A partial draft replaces only its own partitions and those whose values ``replaces`` lists. ``mark``
+    notes how far the load behind the rows has come, such as a batch number, and is published with them.
     """
 
     spark: SparkSession
     spec: TableSpec
     folder: str
     metrics: Mapping[str, Any]
-    partial: bool = False
+    replaces: tuple[int, ...] | None = None
     mark: str | None = None
 
     def marked(self, mark: object) -> "Draft":
@@ -150,9 +150,9 @@ class Namespace:
         as_declared(observed, spec).write.parquet(folder, partitionBy=spec.partition_by)
         return Draft(self.spark, spec, folder, observation.get)
 
-    def stage_partitions(self, spec: TableSpec, rows: DataFrame) -> Draft:
-        """Like ``stage``, but publishing keeps the partitions in which ``rows`` has nothing."""
-        return dataclasses.replace(self.stage(spec, rows), partial=True)
+    def stage_partitions(self, spec: TableSpec, rows: DataFrame, replaces: Iterable[int] = ()) -> Draft:
+        """Like ``stage``, but publishing keeps the partitions that are neither in ``rows`` nor in ``replaces``."""
+        return dataclasses.replace(self.stage(spec, rows), replaces=tuple(replaces))
 
     def adopt(self, spec: TableSpec, folder: str, row_count: int) -> Draft:
         """Treat Parquet files that are already written as a draft. Without rows there need be no folder."""
@@ -228,8 +228,9 @@ class Namespace:
             return placement
         written = {name: f"{draft.folder}/{name}" for name in Folder(self.spark, draft.folder).names()}
         kept = self._placements.get(draft.spec.name, placement).partitions
-        if not draft.partial and kept.keys() - written.keys():
-            kept = dict.fromkeys(kept, self._empty_folder(draft.spec.name))
+        replaced = kept if draft.replaces is None else (f"{draft.spec.partition_by}={n}" for n in draft.replaces)
+        if emptied := (kept.keys() - written.keys()).intersection(replaced):
+            kept = kept | dict.fromkeys(emptied, self._empty_folder(draft.spec.name))
         return dataclasses.replace(placement, partitions=kept | written)
 
     def _emptied(self, table: str) -> Placement:

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from martwright.functions.sql_text import identifier, literal
 from martwright.model.spec import TableSpec
@@ -38,6 +39,8 @@ def register_table(spark: SparkSession, table: str, placement: Placement) -> Non
 
 def repoint_table(spark: SparkSession, table: str, placement: Placement, previous: Placement | None) -> None:
     """Move a table, and the partitions that differ from its ``previous`` placement, to other folders."""
+    if previous and previous.schema != placement.schema:
+        _add_columns(spark, table, placement.schema)
     known = previous.partitions if previous else {}
     changed = {name: folder for name, folder in placement.partitions.items() if known.get(name) != folder}
     _add_partitions(spark, table, {name: folder for name, folder in changed.items() if name not in known})
@@ -45,6 +48,13 @@ def repoint_table(spark: SparkSession, table: str, placement: Placement, previou
     in_parallel(spark, spark.sql, (f"ALTER TABLE {part} SET LOCATION {literal(to)}" for part, to in moves.items()))
 
 
+def _add_columns(spark: SparkSession, table: str, schema: str) -> None:
+    """Show the columns that a table's declaration has gained since it was registered."""
+    present = spark.table(table).columns
+    if added := StructType([column for column in StructType.fromDDL(schema) if column.name not in present]):
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toDDL()})")
+
+
 def _add_partitions(spark: SparkSession, table: str, partitions: Mapping[str, str]) -> None:
     if clauses := " ".join(f"{_partition(name)} LOCATION {literal(folder)}" for name, folder in partitions.items()):
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {clauses}")

@@ -5,17 +5,15 @@ be arbitrarily late, and batch joins get adaptive execution to split their hot k
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.model.spec import LONG, TableSpec
+from martwright.model.spec import TableSpec
 from martwright.storage.namespace import Draft, Namespace
 from martwright.storage.scratch import scratch_scope
 
-StageBatch = Callable[[DataFrame, int], Sequence[Draft]]
+StageBatch = Callable[[DataFrame], Sequence[Draft]]
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,7 +31,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Publish the drafts that ``stage_batch`` makes of each micro-batch, all together.
 
-    The drafts must include the first of ``tables``, which names the stream. They carry their batch
+    The first draft must be of the first of ``tables``, which names the stream. It carries the batch
     number, so a batch that Spark replays after a stop is recognised and skipped. The stream runs
     every ``interval``, such as '1 minute'; without one it ends when it has caught up.
     """
@@ -44,17 +42,8 @@ def start_batches(
         if target.mark(name) == str(batch_id):
             return
         with scratch_scope(target.spark):
-            target.publish([draft.marked(batch_id) for draft in stage_batch(batch, batch_id)])
+            first, *others = stage_batch(batch)
+            target.publish([first.marked(batch_id), *others])
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{target.location}/streams/{name}")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
-
-
-def by_batch(spec: TableSpec) -> TableSpec:
-    """Declare an append-only table, which gains one partition per micro-batch."""
-    return replace(spec, fields={**spec.fields, "batch_id": LONG}, partition_by="batch_id")
-
-
-def stage_append(target: Namespace, spec: TableSpec, rows: DataFrame, batch_id: int) -> Draft:
-    """Write a batch's rows as a new partition of a table declared with ``by_batch``."""
-    return target.stage_partitions(spec, rows.withColumn("batch_id", F.lit(batch_id)))

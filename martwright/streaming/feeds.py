@@ -22,7 +22,7 @@ def start_feed(lines: DataFrame, feed: Feed, target: Namespace, interval: str |
     holds whole files. A file that arrives late never overwrites one with a greater name.
     """
 
-    def stage_batch(batch: DataFrame, _: int) -> list[Draft]:
+    def stage_batch(batch: DataFrame) -> list[Draft]:
         numbered = batch if "line_no" in batch.columns else number_lines(batch, feed.name)
         return stage_corrections(target, feed, numbered)
 

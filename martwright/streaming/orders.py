@@ -9,14 +9,16 @@ from martwright.functions.numbers import total
 from martwright.model.spec import DATE, INT, LONG, MONEY, MONEY_TOTAL, TableSpec
 from martwright.model.warehouse import DIM_PRODUCT, DIM_SALES_REPRESENTATIVE
 from martwright.operators.joins import lookup, matching, resolve_member, splittable
+from martwright.operators.ranges import covering_ranges
 from martwright.plans.dimensions import Dimensions
 from martwright.plans.facts import with_version
-from martwright.plans.orders import dated_orders, with_amounts, with_order_date
+from martwright.plans.orders import with_amounts, with_order_date
 from martwright.sources.base import SourceTables
+from martwright.storage.appends import by_batch, stage_append
 from martwright.storage.monthly import by_month, stage_monthly_merge
 from martwright.storage.namespace import Draft, Namespace
 from martwright.storage.scratch import materialize
-from martwright.streaming.batches import by_batch, stage_append, start_batches
+from martwright.streaming.batches import start_batches
 
 LIVE_ORDER_FACTS = by_batch(
     TableSpec(
@@ -57,10 +59,8 @@ def start_order_facts(
 ) -> StreamingQuery:
     """Append one row to ``LIVE_ORDER_FACTS`` per arriving line, by the rules of the order fact."""
 
-    def stage_batch(batch: DataFrame, batch_id: int) -> list[Draft]:
-        # Narrowing the headers to the batch's orders first keeps the cost in step with the batch.
-        wanted = batch.select("order_number").distinct()
-        orders = with_order_date(matching(source.table("order_header"), wanted, "order_number"))
+    def stage_batch(batch: DataFrame) -> list[Draft]:
+        orders = matching(_headers_around(batch, source), batch.select("order_number").distinct(), "order_number")
         orders = with_version(
             orders, DIM_SALES_REPRESENTATIVE, dimensions, code="sales_staff_code", date="order_date", start="staff_from"
         )
@@ -69,7 +69,7 @@ def start_order_facts(
         facts = with_amounts(facts).withColumnRenamed("order_detail_code", "order_code").withColumns(
             {"turnover": from_cents("turnover_cents"), "profit": from_cents("profit_cents")}
         )
-        return [stage_append(target, LIVE_ORDER_FACTS, facts, batch_id)]
+        return [stage_append(target, LIVE_ORDER_FACTS, facts)]
 
     return start_batches(lines, target, [LIVE_ORDER_FACTS], stage_batch, interval)
 
@@ -86,8 +86,9 @@ def start_monthly_sales(
             total_money("turnover").alias("turnover"),
         )
 
-    def stage_batch(batch: DataFrame, _: int) -> list[Draft]:
-        dated = with_amounts(batch.where("product_number IS NOT NULL")).join(dated_orders(source), "order_number")
+    def stage_batch(batch: DataFrame) -> list[Draft]:
+        orders = _headers_around(batch, source).where("order_date IS NOT NULL")
+        dated = with_amounts(batch.where("product_number IS NOT NULL")).join(orders, "order_number")
         changes = dated.groupBy(*MONTHLY_SALES.key).agg(
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("units"),
@@ -97,3 +98,8 @@ def start_monthly_sales(
         return [stage_monthly_merge(target, MONTHLY_SALES, changes, ("order_year", "order_month"), add_up)]
 
     return start_batches(lines, target, [MONTHLY_SALES], stage_batch, interval)
+
+
+def _headers_around(lines: DataFrame, source: SourceTables) -> DataFrame:
+    """The headers in the ranges of the lines' orders. Order numbers rise with entry, so the scan skips the others."""
+    return with_order_date(source.table("order_header").where(covering_ranges(lines, "order_number")))

@@ -9,11 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.dates import parse_date
 from martwright.functions.money import from_cents, line_cents, to_cents
 from martwright.model.spec import DATE, LONG, MONEY, TableSpec
+from martwright.operators.joins import lookup, union_all
+from martwright.operators.ranges import covering_ranges
 from martwright.session import side_by_side
+from martwright.storage.appends import by_batch, stage_append
+from martwright.storage.buckets import Bucketing, by_bucket, read_buckets
 from martwright.storage.namespace import Draft, Namespace
-from martwright.streaming.batches import by_batch, stage_append, start_batches
+from martwright.storage.scratch import materialize
+from martwright.streaming.batches import start_batches
 
 _RETURN = {"return_code": LONG, "order_detail_code": LONG, "return_date": DATE}
+_BY_LINE = Bucketing("order_detail_code", run_length=1 << 16)
 
 PRICED_RETURNS = by_batch(
     TableSpec(
@@ -22,7 +28,7 @@ PRICED_RETURNS = by_batch(
         key=("return_code",),
     )
 )
-WAITING_RETURNS = TableSpec("waiting_returns", {**_RETURN, "return_quantity": LONG}, key=("return_code",))
+WAITING_RETURNS = by_bucket(TableSpec("waiting_returns", {**_RETURN, "return_quantity": LONG}, key=("return_code",)))
 LINE_PRICES = by_batch(
     TableSpec(
         "line_prices",
@@ -38,7 +44,7 @@ def start_return_matching(
     """Append each return to ``PRICED_RETURNS`` as soon as both it and its order line have arrived.
 
     Lines are remembered in ``LINE_PRICES`` for returns that come later, and returns stay in
-    ``WAITING_RETURNS`` until their line comes.
+    ``WAITING_RETURNS`` until their line comes. A batch reads both only around its own codes.
     """
     both = returns.withColumn("is_return", F.lit(True)).unionByName(
         lines.withColumn("is_return", F.lit(False)), allowMissingColumns=True
@@ -47,23 +53,36 @@ def start_return_matching(
     return start_batches(both, target, tables, partial(_stage_matches, target), interval)
 
 
-def _stage_matches(target: Namespace, batch: DataFrame, batch_id: int) -> list[Draft]:
-    code = F.col("order_detail_code")
-    lines = batch.where("NOT is_return").withColumn("sale_cents", to_cents("unit_sale_price"))
-    returns = batch.where(F.col("is_return") & code.isNotNull()).withColumn("return_date", parse_date("return_date"))
-    prices, (low, high) = side_by_side(
+def _stage_matches(target: Namespace, batch: DataFrame) -> list[Draft]:
+    code = "order_detail_code"
+    lines = batch.where("NOT is_return").select(code, "product_number", to_cents("unit_sale_price").alias("sale_cents"))
+    returns = batch.where(f"is_return AND {code} IS NOT NULL").withColumn("return_date", parse_date("return_date"))
+    returns = returns.select(*_RETURN, "return_quantity")
+    prices, near_returns, near_lines = side_by_side(
         target.spark,
-        lambda: stage_append(target, LINE_PRICES, lines, batch_id),
-        returns.agg(F.min(code), F.max(code)).first,
+        lambda: stage_append(target, LINE_PRICES, lines),
+        lambda: covering_ranges(returns, code),
+        lambda: covering_ranges(lines, code),
     )
 
-    # Only new returns can match earlier lines. The scan skips the row groups outside their codes.
-    candidates = target.read(LINE_PRICES).where(code.between(low, high)).unionByName(prices.rows)
-    unpriced = target.read(WAITING_RETURNS).union(returns.select(WAITING_RETURNS.columns))
-    matches = (
-        unpriced.join(candidates, "order_detail_code")
-        .withColumn("refund_cents", line_cents("return_quantity", "sale_cents"))
-        .withColumn("refund", from_cents("refund_cents"))
+    # A new return can match any line, and one that has been waiting only a new line.
+    known = target.read(LINE_PRICES).where(near_returns).select(lines.columns).union(lines)
+    new = lookup(returns, known.withColumn("has_line", F.lit(True)), code)
+    released = target.read(WAITING_RETURNS).where(near_lines).join(lines, code)
+    released = released.withColumns({"has_line": F.lit(True), "waited": F.lit(True)})
+    met = materialize(union_all([released.drop("bucket"), new]), "met-returns")
+
+    matches = met.where("has_line").withColumn("refund_cents", line_cents("return_quantity", "sale_cents"))
+    priced, waiting = side_by_side(
+        target.spark,
+        lambda: stage_append(target, PRICED_RETURNS, matches.withColumn("refund", from_cents("refund_cents"))),
+        lambda: _stage_waiting(target, met.where("has_line IS NULL"), met.where("waited")),
     )
-    priced = stage_append(target, PRICED_RETURNS, matches, batch_id)
-    return [priced, prices, target.stage(WAITING_RETURNS, unpriced.join(priced.rows, "return_code", "left_anti"))]
+    return [priced, prices, waiting]
+
+
+def _stage_waiting(target: Namespace, added: DataFrame, released: DataFrame) -> Draft:
+    """Rewrite just the buckets in which a return starts or stops waiting."""
+    buckets = _BY_LINE.touched_by(added.union(released))
+    staying = read_buckets(target, WAITING_RETURNS, buckets).join(released, "return_code", "left_anti")
+    return _BY_LINE.stage(target, WAITING_RETURNS, staying.unionByName(added.select(staying.columns)), buckets)

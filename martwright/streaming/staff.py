@@ -5,30 +5,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.model.spec import DATE, LONG, TEXT, TableSpec
 from martwright.operators.history import build_history
-from martwright.operators.joins import matching
+from martwright.storage.buckets import Bucketing, by_bucket, read_buckets
 from martwright.storage.namespace import Draft, Namespace
-from martwright.streaming.batches import by_batch, stage_append, start_batches
+from martwright.streaming.batches import start_batches
 
 _POST = {"person_code": LONG, "position_en": TEXT, "premises_code": LONG, "manager_code": LONG}
+_BY_PERSON = Bucketing("person_code", run_length=256)
 
-STAFF_HISTORY = TableSpec(
-    "staff_history", {**_POST, "valid_from": DATE, "valid_till": DATE}, key=("person_code", "valid_from")
+STAFF_HISTORY = by_bucket(
+    TableSpec("staff_history", {**_POST, "valid_from": DATE, "valid_till": DATE}, key=("person_code", "valid_from"))
 )
-STAFF_SIGHTINGS = by_batch(TableSpec("staff_sightings", {**_POST, "extract_date": DATE}))
+STAFF_SIGHTINGS = by_bucket(TableSpec("staff_sightings", {**_POST, "extract_date": DATE}))
 
 
 def start_staff_history(extracts: DataFrame, target: Namespace, interval: str | None = None) -> StreamingQuery:
     """Keep ``STAFF_HISTORY`` equal to the history of all extract rows that have arrived so far.
 
     A late extract can split a version that later ones merely confirmed, so every sighting is kept,
-    and the people in a batch have their versions derived anew from theirs.
+    and the buckets of the people in a batch have their versions derived anew from theirs.
     """
 
-    def stage_batch(batch: DataFrame, batch_id: int) -> list[Draft]:
-        arrived = stage_append(target, STAFF_SIGHTINGS, batch.select(*_POST, "extract_date").distinct(), batch_id)
-        earlier = matching(target.read(STAFF_SIGHTINGS), arrived.rows, "person_code")
-        rebuilt = build_history(earlier.unionByName(arrived.rows).drop("batch_id").distinct(), ["person_code"])
-        others = target.read(STAFF_HISTORY).join(arrived.rows, "person_code", "left_anti")
-        return [target.stage(STAFF_HISTORY, others.unionByName(rebuilt.drop("opened_on"))), arrived]
+    def stage_batch(batch: DataFrame) -> list[Draft]:
+        buckets = _BY_PERSON.touched_by(batch)
+        seen = read_buckets(target, STAFF_SIGHTINGS, buckets).unionByName(batch.select(*_POST, "extract_date"))
+        sightings = _BY_PERSON.stage(target, STAFF_SIGHTINGS, seen.distinct(), buckets)
+        versions = build_history(sightings.rows, ["person_code"])
+        return [_BY_PERSON.stage(target, STAFF_HISTORY, versions, buckets), sightings]
 
     return start_batches(extracts, target, [STAFF_HISTORY, STAFF_SIGHTINGS], stage_batch, interval)

@@ -12,11 +12,13 @@ import pytest
 
 from martwright.model.spec import INT, LONG, TEXT, TableSpec
 from martwright.operators.binding import BindingError
+from martwright.operators.ranges import covering_ranges
 from martwright.session import in_parallel, once_per_key
+from martwright.storage.appends import by_batch, stage_append
 from martwright.storage.inspection import count_rows, describe_columns, reset_and_report
 from martwright.storage.namespace import Namespace
 from martwright.storage.scratch import materialize, scratch_scope, shared_folder
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, scanned_rows
 
 NOTES = TableSpec("notes", {"code": LONG, "year": INT, "note": TEXT}, key=("code",))
 YEARLY = replace(NOTES, name="yearly", partition_by="year")
@@ -128,6 +130,40 @@ def test_only_folders_that_no_table_reads_are_listed_as_unused(spark, namespace)
     assert shared.folder not in namespace.unused_folders()
 
 
+def test_a_table_shows_a_column_that_its_declaration_has_gained(spark, namespace):
+    namespace.replace(replace(NOTES, fields={"code": LONG}), notes(spark, (1, 2020, "a")))
+    assert rows_of(namespace.replace(NOTES, notes(spark, (2, 2021, "b")))) == Counter([(2, 2021, "b")])
+
+
+def test_appends_are_folded_into_few_partitions_without_losing_a_row(spark, namespace, monkeypatch):
+    monkeypatch.setattr("martwright.storage.appends.FOLD", 2)
+    spec = by_batch(NOTES)
+    namespace.create([spec])
+    for batch in range(18):
+        rows = [(batch, 2020, "a")] * (batch % 3)
+        namespace.publish([stage_append(namespace, spec, notes(spark, *rows))])
+    assert rows_of(namespace.read(spec), "code", "batch_id") == +Counter({(n, n): n % 3 for n in range(18)})
+    assert spark.sql(f"SHOW PARTITIONS {namespace.name}.notes").count() <= 5
+
+
+def test_a_few_old_and_new_keys_read_a_small_part_of_the_appended_rows(spark, namespace):
+    spec = by_batch(NOTES)
+    namespace.create([spec])
+    unordered = spark.range(1_000_003, numPartitions=1).selectExpr("id * 7919 % 1000003", "2020", "'a'")
+    namespace.publish([stage_append(namespace, spec, unordered.toDF(*NOTES.columns))])
+    wanted = frame(spark, "code bigint", zip([17, None, 999_990, 999_999]))
+    near = namespace.read(spec).where(covering_ranges(wanted, "code"))
+    assert scanned_rows(near) < 70_000
+    assert near.join(wanted, "code").count() == 3
+
+
+def test_ranges_cover_any_number_of_scattered_keys(spark):
+    keys = spark.range(30_000).selectExpr("xxhash64(id) AS code")
+    keys = keys.union(frame(spark, "code bigint", zip([-(2**63), 2**63 - 1])))
+    assert keys.where(covering_ranges(keys, "code")).count() == 30_002
+    assert keys.where(covering_ranges(keys.limit(0), "code")).isEmpty()
+
+
 def test_a_scope_frees_its_own_scratch_but_not_remembered_results(spark):
     remembered = once_per_key(lambda label: materialize(spark.range(3), label))
     with scratch_scope(spark):

@@ -12,12 +12,13 @@ from martwright.operators.history import BEGINNING
 from martwright.plans.dimensions import derived_dimensions
 from martwright.plans.feed_corrections import corrected_table, skipped_lines_table
 from martwright.sources.landing import Landing
+from martwright.storage.appends import BATCH_COLUMNS
 from martwright.storage.namespace import Namespace
 from martwright.streaming.batches import read_arrivals
 from martwright.streaming.feeds import read_csv_arrivals, start_feed
 from martwright.streaming.orders import LIVE_ORDER_FACTS, MONTHLY_SALES, start_monthly_sales, start_order_facts
 from martwright.streaming.returns import PRICED_RETURNS, WAITING_RETURNS, start_return_matching
-from martwright.streaming.staff import STAFF_HISTORY, start_staff_history
+from martwright.streaming.staff import STAFF_HISTORY, STAFF_SIGHTINGS, start_staff_history
 from tests.landings import write_landing
 from tests.support import assert_same_table, frame, rows_of, stated
 
@@ -43,7 +44,7 @@ def test_a_late_csv_file_never_overwrites_a_newer_one(spark, namespace, tmp_path
 
     counts = rows_of(namespace.read(corrected_table(INVENTORY_FEED)), "product_number", "inventory_count", "file_name")
     assert counts == Counter([(1, 31, "2020-03.csv"), (2, 20, "2020-02.csv")])
-    quarantined = rows_of(namespace.read(skipped_lines_table(INVENTORY_FEED)).drop("merge_id"))
+    quarantined = rows_of(namespace.read(skipped_lines_table(INVENTORY_FEED)).drop(*BATCH_COLUMNS))
     assert quarantined == Counter([("2020-03.csv", 4, "field_count", b"7,1")])
 
 
@@ -78,7 +79,7 @@ def test_streamed_order_facts_equal_the_batch_fact(spark, namespace, tmp_path, o
 
     streamed = namespace.read(LIVE_ORDER_FACTS)
     assert len(rows_of(streamed, "batch_id")) == 3
-    shared = streamed.drop("batch_id", "sales_staff_code")
+    shared = streamed.drop(*BATCH_COLUMNS, "sales_staff_code")
     query = f"-- uses: fact_order_details\nSELECT {', '.join(shared.columns)} FROM fact_order_details"
     assert_same_table(shared.toArrow(), stated(odd_folder, query))
 
@@ -94,7 +95,7 @@ def test_a_return_is_priced_whether_it_comes_before_or_after_its_line(spark, nam
         line_stream = deliver(spark, tmp_path / "lines", LINES, *lines)
         start_return_matching(return_stream, line_stream, namespace).awaitTermination()
 
-    assert rows_of(namespace.read(PRICED_RETURNS).drop("batch_id")) == Counter(
+    assert rows_of(namespace.read(PRICED_RETURNS).drop(*BATCH_COLUMNS)) == Counter(
         [
             (1, 10, date(2020, 1, 5), 7, 2, Decimal("5.00")),
             (4, 10, None, 7, None, None),
@@ -123,3 +124,27 @@ def test_a_late_extract_splits_and_moves_versions(spark, namespace, tmp_path):
             (2, "Lead", BEGINNING, None),
         ]
     )
+
+
+def files_by_bucket(namespace, spec):
+    return set(rows_of(namespace.read(spec).selectExpr("bucket", "input_file_name()").distinct()))
+
+
+def test_a_small_batch_of_extracts_rewrites_only_its_own_bucket(spark, namespace, tmp_path):
+    schema = "person_code bigint, extract_date date, position_en string, premises_code bigint, manager_code bigint"
+    files = []
+    for rows in ([(code, date(2020, 1, 1), "Agent") for code in range(2560)], [(700, date(2020, 2, 1), "Lead")]):
+        start_staff_history(deliver(spark, tmp_path / "inbox", schema, *rows), namespace).awaitTermination()
+        files.append(files_by_bucket(namespace, STAFF_HISTORY) | files_by_bucket(namespace, STAFF_SIGHTINGS))
+    assert len(files[0]) == 20 and {bucket for bucket, _ in files[0] ^ files[1]} == {2}
+    assert namespace.read(STAFF_HISTORY).count() == 2561
+
+
+def test_a_line_releases_its_return_without_rewriting_the_other_waiting_ones(spark, namespace, tmp_path):
+    files = []
+    for returns, lines in (([(code, None, code << 16, 1, 1) for code in range(6)], []), ([], [(3 << 16,)])):
+        streams = deliver(spark, tmp_path / "back", RETURNS, *returns), deliver(spark, tmp_path / "in", LINES, *lines)
+        start_return_matching(*streams, namespace).awaitTermination()
+        files.append(files_by_bucket(namespace, WAITING_RETURNS))
+    assert files[1] < files[0] and {bucket for bucket, _ in files[1]} == {0, 1, 2, 4, 5}
+    assert rows_of(namespace.read(PRICED_RETURNS), "return_code") == Counter([(3,)])
