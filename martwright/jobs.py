@@ -19,6 +19,7 @@ from martwright.plans import (
 )
 from martwright.quality import keys, matching, profiling, relationships, values
 from martwright.reports import customers, organisation, products, sales, staff, stock
+from martwright.reports.star import StarSource
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -123,3 +124,6 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for group in JOB_GROUPS.values() for job in group}
+
+# The reports that also take a warehouse's namespace in place of the landing folder.
+WAREHOUSE_REPORTS = [name for name, job in JOBS.items() if job.__annotations__.get("source") == StarSource]

@@ -4,7 +4,7 @@ Four dimensions keep every version of a member, five keep current values, and th
 calendar. A version is valid from ``valid_from`` up to, but not including, ``valid_till``.
 """
 
-from martwright.model.spec import BOOLEAN, DATE, INT, LONG, MONEY, RATE, TableSpec, refers_to, required, text
+from martwright.model.spec import BOOLEAN, DATE, DOUBLE, INT, LONG, MONEY, RATE, TableSpec, refers_to, required, text
 
 KEY = required(LONG)
 CALENDAR_PART = required(INT)
@@ -30,6 +30,9 @@ GEOGRAPHY = {
 # flag that tells the added unknown member from a real member with the same code.
 HOUSEKEEPING = ("opened_on", "is_unknown")
 
+# Source values that only reports need: a line's employee and product, listed or not, and what a product costs.
+FOR_REPORTS = ("order_staff_code", "line_product_number", "production_cost")
+
 _UNKNOWN_FLAG = {"is_unknown": required(BOOLEAN)}
 _VERSIONING = {"valid_from": required(DATE), "valid_till": DATE, "opened_on": DATE, **_UNKNOWN_FLAG}
 
@@ -134,6 +137,7 @@ DIM_PRODUCT = TableSpec(
         "product_image": text(50),
         "language": text(50),
         "description": text(500),
+        "production_cost": DOUBLE,
         **_UNKNOWN_FLAG,
     },
     key=("product_number",),
@@ -226,6 +230,8 @@ FACT_ORDER_DETAILS = TableSpec(
         "order_year": INT,
         "order_method_code": KEY,
         **_LINE_MEASURES,
+        "order_staff_code": LONG,
+        "line_product_number": LONG,
     },
     key=("order_code",),
     foreign_keys=(

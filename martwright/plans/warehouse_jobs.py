@@ -150,4 +150,5 @@ def _load(spark: SparkSession, source: Source, warehouse: Namespace | None, *tab
 
 def _load_one(spark: SparkSession, source: Source, warehouse: Namespace | None, spec: TableSpec) -> DataFrame:
     rows = _load(spark, source, warehouse, spec).read(spec)
-    return (without_unknown_member(spec, rows) if spec.business_key else rows).drop(*model.HOUSEKEEPING)
+    members = without_unknown_member(spec, rows) if spec.business_key else rows
+    return members.drop(*model.HOUSEKEEPING, *model.FOR_REPORTS)

@@ -1,5 +1,6 @@
 """Business questions, answered from a landing folder or from staging with the warehouse's rules.
 
 Reports sum order lines to a coarser grain as early as the question allows, and bring two facts to a
-shared grain before they join them, so that neither multiplies the other.
+shared grain before they join them, so that neither multiplies the other. Those that take a
+``StarSource`` can also read the stored warehouse.
 """

@@ -11,7 +11,7 @@ from martwright.functions.numbers import total
 from martwright.functions.sketches import distinct_sketch
 from martwright.model.warehouse import AGE_BANDS
 from martwright.operators.history import build_history, lookup_version
-from martwright.operators.joins import flatten_snowflake, lookup, matching, splittable
+from martwright.operators.joins import flatten_snowflake, lookup, matching, splittable, union_all
 from martwright.plans.conformed import age_shares, merge_sites, product_lines
 from martwright.plans.orders import dated_lines, dated_order_totals, dated_orders, order_lines, per_order
 from martwright.sources.base import Source, SourceTables
@@ -26,11 +26,11 @@ def net_sales_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     """
     source = open_source(spark, source)
     returns = source.table("returned_item").groupBy("order_detail_code").agg(total("return_quantity").alias("returned"))
-    orders = per_order(
-        lookup(order_lines(source), returns, "order_detail_code"),
-        F.count("returned").alias("returned_lines"),
-        F.sum(F.col("returned") * from_cents("sale_cents")).alias("refunds"),
+    refunded = returns.join(order_lines(source), "order_detail_code").groupBy("order_number")
+    refunded = refunded.agg(
+        F.count("*").alias("returned_lines"), F.sum(F.col("returned") * from_cents("sale_cents")).alias("refunds")
     )
+    orders = union_all([per_order(order_lines(source)), refunded])
     sums = [
         *(total(name).alias(name) for name in ("line_count", "returned_lines")),
         *(F.sum(name).alias(name) for name in ("turnover", "refunds")),

@@ -9,28 +9,32 @@ from martwright.functions.numbers import ratio, total
 from martwright.model.warehouse import DIM_SALES_BRANCH
 from martwright.operators.history import lookup_version
 from martwright.operators.joins import lookup, resolve_member
-from martwright.plans.conformed import product_lines
 from martwright.plans.dimensions import derived_dimensions
 from martwright.plans.orders import dated_order_totals, dated_orders, order_lines, per_order
+from martwright.reports.star import StarSource, open_star
 from martwright.sources.base import Source
 from martwright.sources.landing import open_source
+from martwright.storage.scratch import materialize_measuring
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A percentile's rank is off by at most one in this many orders.
 _PERCENTILE_ACCURACY = 2_000
 
+# The percentile sketch holds doubles, which keep every cent of an amount below this one.
+_EXACT_AS_DOUBLE = 10**13
 
-def sales_by_line_quarter(spark: SparkSession, source: Source) -> DataFrame:
+
+def sales_by_line_quarter(spark: SparkSession, source: StarSource) -> DataFrame:
     """Lines, units, turnover and profit per product line and quarter.
 
     Every order line counts once; those without a product line or a date form groups of their own.
     """
-    source = open_source(spark, source)
+    star = open_star(spark, source)
     quarter = ["order_year", "order_quarter"]
-    orders = dated_orders(source).withColumn("order_quarter", quarter_of("order_month"))
     per_product = (
-        lookup(order_lines(source), orders, "order_number")
+        star.lines()
+        .withColumn("order_quarter", quarter_of("order_month"))
         .groupBy("product_number", *quarter)
         .agg(
             F.count("*").alias("line_count"),
@@ -40,7 +44,7 @@ def sales_by_line_quarter(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return (
-        lookup(per_product, product_lines(source), "product_number")
+        lookup(per_product, star.products(), "product_number")
         .groupBy("product_line_en", *quarter)
         .agg(
             total("line_count").alias("line_count"),
@@ -129,4 +133,13 @@ def approx_order_value_percentiles(spark: SparkSession, source: Source) -> DataF
         F.percentile_approx("turnover", list(_PERCENTILES.values()), _PERCENTILE_ACCURACY).alias("values"),
     )
     percentiles = (F.col("values")[place].alias(name) for place, name in enumerate(_PERCENTILES))
-    return summary.select(*group, "order_count", *percentiles)
+    is_rough = F.greatest(*map(F.abs, _PERCENTILES)) >= _EXACT_AS_DOUBLE
+    summary = summary.select(*group, "order_count", *percentiles)
+    summary, counts = materialize_measuring(summary, "percentiles", rough=F.count_if(is_rough))
+    if not counts["rough"]:
+        return summary
+
+    values = orders.select(F.struct(group).alias("group"), "turnover")
+    nearest = (F.expr(f"min_by(turnover, (abs(turnover - {name}), turnover)) AS {name}") for name in _PERCENTILES)
+    rough = summary.where(is_rough).join(values, F.struct(group) == F.col("group"))
+    return summary.where(~is_rough).unionByName(rough.groupBy(*group, "order_count").agg(*nearest))

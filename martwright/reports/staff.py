@@ -16,6 +16,7 @@ from martwright.operators.joins import lookup, union_all
 from martwright.plans.dimensions import derived_dimensions
 from martwright.plans.facts import derived_fact
 from martwright.plans.orders import dated_order_totals
+from martwright.reports.star import StarSource, open_star
 from martwright.session import in_parallel
 from martwright.sources.base import Source
 from martwright.sources.landing import open_source
@@ -35,17 +36,17 @@ def dimension_as_of(
     return versions.where("as_of IS NOT NULL")
 
 
-def target_attainment(spark: SparkSession, source: Source) -> DataFrame:
+def target_attainment(spark: SparkSession, source: StarSource) -> DataFrame:
     """Each employee's monthly turnover against the sum of their targets, for months that have either."""
-    source = open_source(spark, source)
+    star = open_star(spark, source)
     month = ["sales_staff_code", "sales_year", "sales_period"]
     targets = (
-        derived_fact(FACT_SALES_TARGET, source)
+        star.fact(FACT_SALES_TARGET)
         .groupBy(month)
         .agg(F.count("*").alias("target_count"), F.sum("sales_target").cast(MONEY_TOTAL.type).alias("target_total"))
     )
     sales = (
-        dated_order_totals(source)
+        star.staff_sales()
         .where("sales_staff_code IS NOT NULL")
         .withColumnsRenamed({"order_year": "sales_year", "order_month": "sales_period"})
         .groupBy(month)

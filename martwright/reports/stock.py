@@ -9,18 +9,14 @@ from martwright.functions.numbers import ratio, total
 from martwright.model.spec import MONEY_TOTAL
 from martwright.model.warehouse import FACT_INVENTORY_LEVELS, FACT_PRODUCT_FORECAST
 from martwright.operators.joins import lookup
-from martwright.plans.conformed import products
-from martwright.plans.facts import derived_fact
-from martwright.plans.orders import dated_lines
-from martwright.sources.base import Source, SourceTables
-from martwright.sources.landing import open_source
+from martwright.reports.star import Star, StarSource, open_star
 
 _STOCK_COLUMNS = ("product_number", "inventory_year", "inventory_month", "inventory_count")
 
 
-def stock_month_change(spark: SparkSession, source: Source) -> DataFrame:
+def stock_month_change(spark: SparkSession, source: StarSource) -> DataFrame:
     """Each stock count against that of the calendar month before it; null if that month has none."""
-    stock = derived_fact(FACT_INVENTORY_LEVELS, open_source(spark, source))
+    stock = open_star(spark, source).fact(FACT_INVENTORY_LEVELS)
     months = Window.partitionBy("product_number").orderBy(month_number("inventory_year", "inventory_month"))
     previous, change = F.col("previous_count"), F.col("inventory_count") - F.col("previous_count")
     return stock.withColumn("previous_count", F.max("inventory_count").over(months.rangeBetween(-1, -1))).select(
@@ -28,18 +24,18 @@ def stock_month_change(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def stock_by_line_quarter(spark: SparkSession, source: Source) -> DataFrame:
+def stock_by_line_quarter(spark: SparkSession, source: StarSource) -> DataFrame:
     """Closing and average stock per product line and quarter, from each product's own counted months."""
-    source = open_source(spark, source)
+    star = open_star(spark, source)
     quarter = ["inventory_year", "inventory_quarter"]
     per_product = (
-        derived_fact(FACT_INVENTORY_LEVELS, source)
+        star.fact(FACT_INVENTORY_LEVELS)
         .withColumn("inventory_quarter", quarter_of("inventory_month"))
         .groupBy("product_number", *quarter)
         .agg(F.max_by("inventory_count", "inventory_month").alias("closing"), F.avg("inventory_count").alias("average"))
     )
     return (
-        lookup(per_product, products(source), "product_number")
+        lookup(per_product, star.products(), "product_number")
         .groupBy("product_line_en", *quarter)
         .agg(
             F.count("*").alias("product_count"),
@@ -50,17 +46,17 @@ def stock_by_line_quarter(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def stock_cover(spark: SparkSession, source: Source, months: int = 3) -> DataFrame:
+def stock_cover(spark: SparkSession, source: StarSource, months: int = 3) -> DataFrame:
     """How long each stock count lasts at the pace of the last ``months``, flagging empty and idle stock."""
-    source = open_source(spark, source)
+    star = open_star(spark, source)
     sold_in = month_number("year", "month")
     recent = (
-        _monthly_units(source)
+        _monthly_units(star)
         .withColumn("month_number", F.explode(F.sequence(sold_in, sold_in + (months - 1))))
         .groupBy("product_number", "month_number")
         .agg(total("units_sold").alias("recent_units"))
     )
-    stock = derived_fact(FACT_INVENTORY_LEVELS, source)
+    stock = star.fact(FACT_INVENTORY_LEVELS)
     stock = stock.withColumn("month_number", month_number("inventory_year", "inventory_month"))
 
     count, units = F.col("inventory_count"), F.zeroifnull("recent_units")
@@ -72,14 +68,14 @@ def stock_cover(spark: SparkSession, source: Source, months: int = 3) -> DataFra
     )
 
 
-def forecast_vs_units_sold(spark: SparkSession, source: Source) -> DataFrame:
+def forecast_vs_units_sold(spark: SparkSession, source: StarSource) -> DataFrame:
     """Forecast and units sold per listed product and month, keeping months that have only one of them."""
-    source = open_source(spark, source)
+    star = open_star(spark, source)
     month = ["product_number", "year", "month"]
-    sold = _monthly_units(source).join(source.table("product").select("product_number"), "product_number")
+    sold = _monthly_units(star).join(star.products().select("product_number"), "product_number")
     expected, units = F.col("expected_volume"), F.zeroifnull("units_sold")
     return (
-        derived_fact(FACT_PRODUCT_FORECAST, source)
+        star.fact(FACT_PRODUCT_FORECAST)
         .join(sold, month, "full_outer")
         .select(
             *month,
@@ -91,6 +87,6 @@ def forecast_vs_units_sold(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _monthly_units(source: SourceTables) -> DataFrame:
+def _monthly_units(star: Star) -> DataFrame:
     month = ["product_number", F.col("order_year").alias("year"), F.col("order_month").alias("month")]
-    return dated_lines(source).groupBy(month).agg(total("quantity").alias("units_sold"))
+    return star.lines().where("order_year IS NOT NULL").groupBy(month).agg(total("quantity").alias("units_sold"))

@@ -1,13 +1,15 @@
 """Sketch-based jobs stay within their error bounds of exact answers."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
 from martwright.quality.profiling import JOIN_KEYS, approx_hot_keys, profile_source_columns
 from martwright.reports.customers import approx_buying_sites
 from martwright.reports.sales import approx_order_value_percentiles
-from tests.support import sample_folder, stated
+from tests.landings import write_landing
+from tests.support import rows_of, sample_folder, stated
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
@@ -55,6 +57,15 @@ def test_order_value_percentiles(spark, folder):
             assert bisect_right(values, estimate) >= (quantile - 0.002) * count - 1
 
 
+def test_a_percentile_keeps_its_cents_beyond_the_precision_of_a_double(spark, tmp_path):
+    prices = [(1, 9e12)] * 10 + [(1, 0.01), (2, 2.5)]
+    lines = [{"order_number": order, "quantity": 1, "unit_sale_price": price} for order, price in prices]
+    orders = [{"order_number": 1, "order_date": "2020-01-01"}, {"order_number": 2, "order_date": "2021-01-01"}]
+    found = approx_order_value_percentiles(spark, write_landing(tmp_path, order_details=lines, order_header=orders))
+    huge, small = Decimal("90000000000000.01"), Decimal("2.50")
+    assert set(rows_of(found)) == {(2020, None, 1, huge, huge, huge), (2021, None, 1, small, small, small)}
+
+
 def test_hot_keys(spark, folder):
     found = {(column, key): estimate for column, key, estimate in approx_hot_keys(spark, folder).collect()}
     for table, column in ((table, column) for table, columns in JOIN_KEYS.items() for column in columns):

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.jobs import JOBS, WAREHOUSE_REPORTS
 from martwright.model import warehouse as model
 from martwright.operators.history import BEGINNING, StaleSnapshotError
 from martwright.plans import facts
@@ -64,7 +65,7 @@ def test_a_refresh_keeps_old_keys_and_equals_a_full_build(refreshed, odd_folder,
 
 @pytest.mark.parametrize("spec", model.FACTS, ids=lambda spec: spec.name)
 def test_refreshed_facts_equal_a_full_build(warehouse, odd_folder, spec):
-    assert_as_stated(warehouse.read(spec), odd_folder, spec.name)
+    assert_as_stated(warehouse.read(spec).drop(*model.FOR_REPORTS), odd_folder, spec.name)
 
 
 @pytest.mark.parametrize(
@@ -91,6 +92,21 @@ def test_plain_sql_on_the_star_gives_the_same_report_as_the_sources(spark, wareh
     assert_as_stated(report, odd_folder, "sales_by_line_quarter")
 
 
+@pytest.mark.parametrize("name", WAREHOUSE_REPORTS)
+def test_a_report_gives_the_same_rows_from_the_stored_star_alone(spark, warehouse, odd_folder, name):
+    report = JOBS[name](spark, warehouse)
+    assert_as_stated(report, odd_folder, name)
+    assert not any(odd_folder in path for path in report.inputFiles())
+
+
+def test_no_table_reads_a_folder_that_is_listed_as_unused(warehouse):
+    both = (warehouse, warehouse.audit)
+    unused = [folder.rpartition("/")[2] for namespace in both for folder in namespace.unused_folders()]
+    read = [path for namespace in both for table in namespace.tables() for path in namespace.read(table).inputFiles()]
+    assert unused and any("_rejects-" in path for path in read)
+    assert not [path for path in read if any(folder in path for folder in unused)]
+
+
 def test_rejected_rows_are_stored_with_their_reason(warehouse, odd_folder):
     stored = Counter()
     for spec in model.PERIODIC_FACTS:
@@ -163,6 +179,54 @@ def test_successive_staging_snapshots_become_history(spark, namespace, tmp_path)
     assert [warehouse.read(spec).count() for spec in model.CALENDAR_DIMENSIONS] == [1, 12, 366]
 
 
+def test_a_system_that_lags_gives_the_history_of_a_full_build(spark, namespace, tmp_path):
+    january, february, march = (date(2020, month, 1) for month in (1, 2, 3))
+
+    def load(name, deliveries, tables):
+        """Member 1 moves to B in February, which only its preferred system says. Member 2 never changes."""
+        premises = [
+            {"source_table": table, "extract_date": day, "premises_code": code, "city": "B" if moved else "A"}
+            for tables_of_system, days, knows in deliveries
+            for table in tables_of_system
+            for day in days
+            for code, moved in ((1, knows and day > january), (2, False))
+        ]
+        contact = {"source_table": "customer_contact", "person_code": 5, "premises_code": 2}
+        order = {"order_number": 1, "order_date": "2020-02-10", "sales_branch_code": 2, "retailer_site_code": 1}
+        folder = write_landing(
+            tmp_path / name,
+            premises=premises,
+            person=[{**contact, "extract_date": day} for day in deliveries[0][1]],
+            order_header=[order],
+            order_details=[{"order_detail_code": 1, "order_number": 1}],
+        )
+        load_warehouse(Landing(spark, folder), namespace, tables=tables)
+        return namespace.read(model.DIM_SALES_BRANCH).where("NOT is_unknown")
+
+    prompt, lagging = ("sales_branch", "retailer_site"), ("sales_office", "customer_store")
+    first = [(prompt, [january, february], False), (lagging, [january], True)]
+    keys = rows_of(load("first", first, [model.FACT_ORDER_DETAILS]), "sales_branch_sk", "branch_code", "valid_from")
+    second = [(prompt, [january, february, march], False), (lagging, [january, february, march], True)]
+    branches = load("second", second, [model.DIM_SALES_BRANCH])
+
+    assert rows_of(branches, "branch_code", "city", "pk_sales_office", "valid_from", "valid_till") == Counter(
+        [(1, "A", "1", BEGINNING, february), (1, "B", "1", february, None), (2, "A", "2", BEGINNING, None)]
+    )
+    assert rows_of(branches, "sales_branch_sk", "branch_code", "valid_from") < keys
+    contacts = namespace.read(model.DIM_CUSTOMER_CONTACT).where("NOT is_unknown")
+    assert rows_of(contacts, "site_from", "valid_from", "valid_till") == Counter([(BEGINNING, BEGINNING, None)])
+    assert rows_of(namespace.read(model.FACT_ORDER_DETAILS), "branch_from", "site_from") == {(BEGINNING, february): 1}
+
+
+def test_a_fact_that_is_loaded_alone_extends_the_calendar(spark, namespace, tmp_path):
+    for year, table in ((2023, model.DIM_DATE), (2025, model.FACT_ORDER_DETAILS)):
+        order, line = {"order_number": 1, "order_date": f"{year}-03-04"}, {"order_detail_code": 1, "order_number": 1}
+        folder = write_landing(tmp_path / str(year), order_header=[order], order_details=[line])
+        load_warehouse(Landing(spark, folder), namespace, tables=[table])
+    assert rows_of(namespace.read(model.DIM_YEAR)) == Counter(zip([2023, 2024, 2025]))
+    assert namespace.read(model.DIM_DATE).where("full_date = '2025-03-04'").count() == 1
+
+
 def test_a_refused_source_never_reaches_the_warehouse(spark, refused_folder):
     outcome = rows_of(load_end_to_end(spark, refused_folder), "layer", "status")
     assert ("staging", "failed") in outcome and ("warehouse", "published") not in outcome
