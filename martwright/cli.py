@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.jobs import JOB_GROUPS, JOBS
+from martwright.jobs import JOB_GROUPS, JOBS, WAREHOUSE_REPORTS
 from martwright.model.staging import FEEDS
 from martwright.operators.history import StaleSnapshotError
 from martwright.plans.audit import LOAD_AUDIT
@@ -15,7 +15,7 @@ from martwright.plans.feed_load import load_feed
 from martwright.plans.staging_refresh import LOAD_ORDER, Sources, create_staging_tables, refresh_staging
 from martwright.plans.warehouse_load import InvalidWarehouseError, load_warehouse
 from martwright.session import build_session
-from martwright.sources.csv_files import CsvFiles
+from martwright.sources.csv_files import CsvFiles, MalformedFileError, read_typed_csv
 from martwright.sources.landing import Landing
 from martwright.sources.staged import StagedTables
 from martwright.storage.inspection import reset_and_report
@@ -35,12 +35,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         given = [name for name in LOAD_ORDER if getattr(options, name)]
         if len(given) != (0 if options.landing else len(LOAD_ORDER)):
             parser.error("give either --landing or the locations of all six sources")
+    if options.command is _run_job and options.warehouse and options.job not in WAREHOUSE_REPORTS:
+        parser.error(f"{options.job} needs --landing")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (InvalidWarehouseError, StaleSnapshotError) as error:
+    except (InvalidWarehouseError, MalformedFileError, StaleSnapshotError) as error:
         log.error("nothing was published: %s", error)
         return _REFUSED
 
@@ -67,10 +69,16 @@ def _parser() -> argparse.ArgumentParser:
         kind = "CSV file, folder or glob" if name in FEEDS else "SQLite file or JDBC URL"
         refresh.add_argument(f"--{name.replace('_', '-')}", metavar="LOCATION", help=kind)
     refresh.add_argument("--resume", action="store_true", help="go on with the last refresh if it never finished")
+    refresh.add_argument(
+        "--table", nargs=2, action="append", default=[], metavar=("STAGING", "SOURCE"), help="map a table's name"
+    )
 
-    append = add("append-feed", _append_feed, "staging")
-    append.add_argument("feed", choices=FEEDS)
-    append.add_argument("files", help="CSV file, folder or glob")
+    feed_commands = add("append-feed", _append_feed, "staging"), add("check-feed", _check_feed)
+    for command in feed_commands:
+        command.add_argument("feed", choices=FEEDS)
+        command.add_argument("files", help="CSV file, folder or glob")
+    for command in (refresh, *feed_commands):
+        command.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted CSV fields")
 
     warehouse = add("load-warehouse", _load_warehouse, "warehouse")
     origin = warehouse.add_mutually_exclusive_group(required=True)
@@ -84,8 +92,11 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     add("jobs", _list_jobs)
-    run = add("run", _run_job, "landing")
+    run = add("run", _run_job)
     run.add_argument("job", choices=JOBS, metavar="JOB")
+    origin = run.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--landing", metavar="FOLDER")
+    origin.add_argument("--warehouse", metavar="FOLDER", help=f"only for {', '.join(WAREHOUSE_REPORTS)}")
     run.add_argument("--output", metavar="FOLDER", help="write the whole result to this new Parquet folder")
     return parser
 
@@ -111,7 +122,10 @@ def _reset_staging(options: argparse.Namespace) -> None:
 def _refresh_staging(options: argparse.Namespace) -> int:
     """Replace all staging tables from the three databases and the three feeds."""
     spark = build_session()
-    sources = Sources.landed(spark, options.landing) if options.landing else Sources.at(spark, vars(options))
+    if options.landing:
+        sources = Sources.landed(spark, options.landing)
+    else:
+        sources = Sources.at(spark, vars(options), dict(options.table), options.multi_line)
     refresh = refresh_staging(sources, _staging(spark, options), resume=options.resume)
     _show(refresh.run.recorded(LOAD_AUDIT).where("table_name IS NOT NULL").orderBy("source", "table_name"))
     return _REFUSED if refresh.failed_source else 0
@@ -120,7 +134,12 @@ def _refresh_staging(options: argparse.Namespace) -> int:
 def _append_feed(options: argparse.Namespace) -> None:
     """Add new files of one feed to its staging table."""
     spark = build_session()
-    load_feed(_staging(spark, options), FEEDS[options.feed], CsvFiles(spark, options.files))
+    load_feed(_staging(spark, options), FEEDS[options.feed], CsvFiles(spark, options.files, options.multi_line))
+
+
+def _check_feed(options: argparse.Namespace) -> None:
+    """Show the first typed rows of a feed's files without loading them, or name their first fault."""
+    _show(read_typed_csv(build_session(), options.files, FEEDS[options.feed], options.multi_line))
 
 
 def _load_warehouse(options: argparse.Namespace) -> None:
@@ -143,8 +162,9 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    """Run one job on a landing folder, and store its result or show the first rows."""
-    result = JOBS[options.job](build_session(), options.landing)
+    """Run one job on a landing folder or the warehouse, and store its result or show the first rows."""
+    spark = build_session()
+    result = JOBS[options.job](spark, options.landing or Namespace(spark, options.warehouse_name, options.warehouse))
     if options.output:
         result.write.parquet(options.output)
     else:

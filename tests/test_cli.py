@@ -31,6 +31,13 @@ def test_staging_is_created_appended_to_and_reset(spark, tmp_path):
     assert spark.table("typed_in.product_forecast").isEmpty()
 
 
+def test_a_feed_is_checked_without_being_loaded(spark, tmp_path, caplog):
+    path = tmp_path / "forecast.csv"
+    path.write_text("product_number,year,month,expected_volume\n1,2020,1,n/a\n")
+    assert main(["check-feed", "product_forecast", str(path)]) == 1
+    assert "line 2, column expected_volume: not_whole" in caplog.text
+
+
 def test_a_refused_source_gives_a_failing_exit_code(spark, refused_folder, tmp_path):
     arguments = ["refresh-staging", "--landing", refused_folder, "--staging", str(tmp_path / "staging")]
     assert main(["--staging-name", "refused", *arguments]) == 1

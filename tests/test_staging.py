@@ -3,8 +3,10 @@
 import sqlite3
 from collections import Counter
 from contextlib import closing
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from martwright.model.staging import DATABASES, FEEDS, FORECAST_FEED, STAGING_TABLES
 from martwright.operators.binding import BindingError
@@ -15,10 +17,11 @@ from martwright.plans.feed_load import feed_type_rejects, load_feed
 from martwright.plans.staging_refresh import Sources, refresh_staging
 from martwright.session import in_parallel
 from martwright.sources.landing import Landing
+from martwright.storage.appends import BATCH_COLUMNS
 from martwright.storage.inspection import count_rows
 from martwright.storage.namespace import Namespace
 from tests.landings import file_lines, write_landing
-from tests.support import assert_same_table, duckdb_over, rows_of, sample_folder, stated
+from tests.support import assert_same_table, duckdb_over, frame, rows_of, sample_folder, stated
 
 FORECAST_HEADER = b"product_number,year,month,expected_volume"
 
@@ -49,13 +52,21 @@ def test_sqlite_and_csv_files_arrive_in_staging_value_for_value(spark, namespace
                 database.execute(f"CREATE TABLE {spec.name} ({', '.join(f'source_{name}' for name in spec.fields)})")
                 values = ", ".join(f":{name}" for name in spec.fields)
                 database.executemany(f"INSERT INTO {spec.name} VALUES ({values})", expected[spec.name].to_pylist())
+    with closing(sqlite3.connect(tmp_path / "sales")) as database:
+        database.executescript("""
+            ALTER TABLE order_header RENAME TO "Order ""Head"" 2";
+            ALTER TABLE product RENAME TO articles;
+            CREATE VIEW product AS SELECT * FROM articles""")
     files = "SELECT source_table, file_name, list(line_bytes ORDER BY line_no) FROM feed_line GROUP BY ALL"
     for feed, name, lines in duckdb_over(sample.folder).sql(files).fetchall():
         (tmp_path / feed).mkdir(exist_ok=True)
         (tmp_path / feed / name).write_bytes(b"\n".join(lines) + b"\n")
+    (tmp_path / "sales_target" / "empty.csv").touch()
 
-    sources = Sources.at(spark, {name: str(tmp_path / name) for name in (*DATABASES, *FEEDS)})
+    locations = {name: str(tmp_path / name) for name in (*DATABASES, *FEEDS)}
+    sources = Sources.at(spark, locations, table_names={"order_header": 'Order "Head" 2'})
     assert refresh_staging(sources, namespace).failed_source is None
+    assert namespace.audit.read(FILE_AUDIT).where("file_name = 'empty.csv'").first().status == "bad_header"
 
     with_new_keys = "-- uses: fill_missing_keys\nSELECT * EXCLUDE (was_filled) FROM fill_missing_keys"
     expected["sales_demographic"] = stated(sample.folder, with_new_keys)
@@ -87,6 +98,18 @@ def test_a_wrong_column_count_is_recorded_under_its_source_and_raised(spark, nam
     assert namespace.tables() == []
 
 
+def test_all_rows_with_a_mistyped_value_are_listed_when_the_load_fails(spark, namespace):
+    class CodesAsText:
+        def read_table(self, spec):
+            rows = [("1", "sound"), ("2.5", "fraction"), ("x", "letter")]
+            return frame(spark, "a string, b string", rows) if spec.name == "course" else frame(spark, spec.schema, [])
+
+    with pytest.raises(PySparkException, match="course.course_code cannot hold"):
+        load_database(namespace, "staff", CodesAsText())
+    findings = rows_of(namespace.audit.read(FINDINGS), "rule", "column_name", "key_text")
+    assert findings == Counter([("bad_type", "course_code", "2.5"), ("bad_type", "course_code", "x")])
+
+
 def test_a_refused_database_ends_the_refresh_and_a_resume_goes_on_from_there(spark, namespace, tmp_path):
     def sources(name, code, demographic_codes):
         tables = {
@@ -135,6 +158,20 @@ def test_an_append_counts_its_own_rows_apart_from_the_table_and_refuses_known_ke
     assert verdicts == Counter([("b", "loaded", 3), ("a", "loaded", 5), ("b", "key_exists", 5)])
 
 
+@pytest.mark.parametrize("step", ["Namespace.publish", "repoint_table"])
+def test_a_feed_load_that_is_stopped_and_run_again_holds_every_row_once(spark, namespace, tmp_path, monkeypatch, step):
+    january, february = forecast_file("a", b"1,2020,1,5"), forecast_file("b", b"1,2020,2,5", b"2,2020,2,5")
+    load_feed(namespace, FORECAST_FEED, landing(spark, tmp_path, "first", feed_line=january))
+    files = landing(spark, tmp_path, "second", feed_line=february)
+    with monkeypatch.context() as patches, pytest.raises(InterruptedError):
+        patches.setattr(f"martwright.storage.namespace.{step}", Mock(side_effect=InterruptedError))
+        load_feed(namespace, FORECAST_FEED, files)
+    assert namespace.read(FORECAST_FEED.table).count() == 1
+
+    stored = load_feed(Namespace(spark, namespace.name, namespace.location), FORECAST_FEED, files)
+    assert rows_of(stored) == Counter([(1, 2020, 1, 5), (1, 2020, 2, 5), (2, 2020, 2, 5)])
+
+
 def test_typed_and_quarantined_lines_add_up_to_the_data_lines(spark, namespace, odd_folder):
     feed_type_rejects(spark, odd_folder, namespace)
     counts = count_rows(namespace)
@@ -158,5 +195,5 @@ def test_corrections_may_come_in_any_order_or_twice_and_rewrite_only_their_month
 
     stored = rows_of(namespace.read(spec), "month", "first_expected_volume", "expected_volume", "file_name")
     assert stored == Counter([(1, 10, 31, "late"), (2, 7, 7, "late"), (13, 5, 5, "early")])
-    quarantined = rows_of(namespace.read(skipped_lines_table(FORECAST_FEED)).drop("merge_id"))
+    quarantined = rows_of(namespace.read(skipped_lines_table(FORECAST_FEED)).drop(*BATCH_COLUMNS))
     assert quarantined == Counter([("late", 5, "bad_number", b"1,2020,1,n/a")])
