@@ -11,4 +11,4 @@ They are composed from ``operators`` and ``functions``, which know nothing about
 table declarations in ``model``, and keep their output in ``storage``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
