@@ -29,9 +29,7 @@ class Merges:
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the words that lie between ``offsets`` in ``symbols``. Returns their tokens in the same form."""
-        tokens, starts, lengths = symbols.astype(np.int64), offsets[:-1], np.diff(offsets)
-        ranks = self._ranks(tokens, np.roll(tokens, -1))
-        ranks[offsets[1:][lengths > 0] - 1] = _NO_RANK
+        tokens, starts, lengths = symbols.copy(), offsets[:-1], np.diff(offsets)
         widths = 1 << np.frexp(lengths + 1)[1].astype(np.int64)
         for width in np.unique(widths).tolist():
             alike = np.flatnonzero(widths == width)
@@ -39,7 +37,8 @@ class Merges:
                 places = ranges(starts[words], lengths[words])
                 leaves = ranges(np.arange(len(words)) * width + 1, lengths[words])
                 padded, leaf_ranks = np.full(len(words) * width, _GONE), np.full(len(words) * width, _NO_RANK)
-                padded[leaves], leaf_ranks[leaves] = tokens[places], ranks[places]
+                padded[leaves] = tokens[places]
+                leaf_ranks[leaves] = self._ranks(padded[leaves], padded[leaves + 1])
                 if len(words) >= _FEWEST_IN_STEP:
                     self._merge_in_step(padded, _trees(leaf_ranks, len(words)), len(words))
                 else:
@@ -47,7 +46,7 @@ class Merges:
                         word[:] = self._merge_one(word.tolist(), _trees(word_ranks, 1).tolist())
                 tokens[places] = padded[leaves]
         left = np.flatnonzero(tokens != _GONE)
-        return tokens[left].astype(symbols.dtype), np.searchsorted(left, offsets)
+        return tokens[left], np.searchsorted(left, offsets)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pairs.get_indexer(left << 32 | right) & _NO_RANK

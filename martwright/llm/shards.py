@@ -11,6 +11,7 @@ last and marks the folder as complete. Shards appear whole, and a task that is r
 
 import json
 import math
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -38,6 +39,7 @@ SEQUENCE_LENGTH = 1024
 SEQUENCES_PER_SHARD = 1 << 14
 MANIFEST = "manifest.json"
 
+_BYTES_PER_SYNC = 4 << 20
 _ENCODED = "length long, hash long, tokens binary"
 _PARCELS = "shard int, places array<long>, lengths array<long>, documents array<long>, tokens binary"
 _INDEX = "slot long, sequence_id long, shard int, byte_offset long, n_tokens long, crc32 long, doc_ids array<long>"
@@ -97,12 +99,8 @@ def write_shards(
     if target.names():
         raise FileExistsError(f"{address} is not empty")
 
-    def encoded(texts: pa.Array) -> list:
-        ids, offsets = encode_documents(tokenizer, texts, end_id)
-        tokens = cut_bytes(ids.astype(dtype), offsets)
-        return [np.diff(offsets), [xxhash.xxh3_64_intdigest(some.as_buffer()) >> 1 for some in tokens], tokens]
-
-    blocks = cut_into_blocks(docs, id_column, text_column, encoded, _ENCODED, block_bytes)
+    encode = partial(_encode_block, tokenizer, end_id, dtype)
+    blocks = cut_into_blocks(docs, id_column, text_column, encode, _ENCODED, block_bytes)
     ends, totals = running_totals(blocks.drop("tokens"), ["id", "hash", "block", "row"], end=F.col("length"))
     layout = ShardLayout(totals["end"], sequence_length, sequences_per_shard, dtype, end_id, key)
 
@@ -145,13 +143,26 @@ def _file_system(address: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
 
 
+def _compressed(tokens: np.ndarray) -> bytes:
+    """Spark's own compression finds little in token ids, whose repeats are mostly just two tokens long."""
+    parameters = zstandard.ZstdCompressionParameters.from_level(3, min_match=4)
+    return zstandard.ZstdCompressor(compression_params=parameters).compress(tokens)
+
+
+def _encode_block(tokenizer: BpeTokenizer, end_id: int, dtype: str, texts: pa.Array) -> list:
+    """Each document's number of tokens and their hash. The first row carries the tokens of the whole block."""
+    ids, offsets = encode_documents(tokenizer, texts, end_id)
+    ids = ids.astype(dtype)
+    hashes = [xxhash.xxh3_64_intdigest(own) >> 1 for own in np.split(ids, offsets[1:-1])]
+    return [np.diff(offsets), hashes, [_compressed(ids), *[None] * (len(texts) - 1)]]
+
+
 def _parcels(block: pa.Table, ends: pa.Table, layout: ShardLayout, fields: pa.Schema) -> pa.Table:
     """Cut a block's documents where sequences end, and pack the fragments by the shard that they go to."""
-    length = layout.sequence_length
-    tokens, offsets = flat_bytes(block["tokens"])
-    tokens, offsets = tokens.view(layout.dtype), offsets // np.dtype(layout.dtype).itemsize
-    stops = ends.sort_by("row")["end"].to_numpy()[block["row"].to_numpy()]
-    starts = stops - np.diff(offsets)
+    length, block = layout.sequence_length, block.sort_by("row")
+    tokens = np.frombuffer(zstandard.decompress(block["tokens"][0].as_buffer()), layout.dtype)
+    stops = ends.sort_by("row")["end"].to_numpy()
+    starts = stops - block["length"].to_numpy()
 
     spanned = (stops - 1) // length - starts // length + 1
     owners = np.repeat(np.arange(len(block)), spanned)
@@ -163,8 +174,7 @@ def _parcels(block: pa.Table, ends: pa.Table, layout: ShardLayout, fields: pa.Sc
     order = np.argsort(shards, kind="stable")
     shards, counts = np.unique(shards, return_counts=True)
     bounds, (data, edges) = offsets_of(counts), flat_bytes(cut_bytes(tokens, offsets_of(lengths)).take(order))
-    # The shuffle's own compression finds next to nothing in token ids.
-    packed = [zstandard.compress(parcel) for parcel in np.split(data, edges[bounds[1:-1]])]
+    packed = [_compressed(parcel) for parcel in np.split(data, edges[bounds[1:-1]])]
     details = (rows * length + firsts % length)[order], lengths[order], block["id"].combine_chunks().take(owners[order])
     return pa.table(typed_batch([shards, *(cut_lists(values, bounds) for values in details), packed], fields))
 
@@ -196,7 +206,20 @@ def _write_range(
 
 def _publish(address: str, name: str, content: np.ndarray) -> None:
     files, path = _file_system(address)
-    pending = f"{path}/_{uuid.uuid4().hex}"
-    with files.open_output_stream(pending) as stream:
-        stream.write(content.view(np.uint8))
+    pending, data = f"{path}/_{uuid.uuid4().hex}", content.view(np.uint8)
+    if isinstance(files, fs.LocalFileSystem) and hasattr(os, "posix_fadvise"):
+        _write_through(pending, data)
+    else:
+        with files.open_output_stream(pending) as stream:
+            stream.write(data)
     files.move(pending, f"{path}/{name}")
+
+
+def _write_through(path: str, data: np.ndarray) -> None:
+    """Write to a mounted disk so that the bytes outlast this machine and do not crowd its page cache."""
+    with open(path, "xb") as stream:
+        for part in np.split(data, range(_BYTES_PER_SYNC, len(data), _BYTES_PER_SYNC)):
+            stream.write(part)
+            stream.flush()
+            os.fdatasync(stream.fileno())
+            os.posix_fadvise(stream.fileno(), 0, 0, os.POSIX_FADV_DONTNEED)
