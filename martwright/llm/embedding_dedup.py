@@ -71,7 +71,7 @@ def group_similar_vectors(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     rows = _grouped(vectors, id_column, vector_column, label_column)
-    copies = rows.where("group IS NOT NULL").groupBy("group", "vector")
+    copies = rows.where("group IS NOT NULL").groupBy("group", "digest", "vector")
     points = copies.agg(F.min("id").alias("first"), F.count("*").alias("weight"))
     points = materialize(points.withColumn("node", F.monotonically_increasing_id()), "points")
 
@@ -83,9 +83,9 @@ def group_similar_vectors(
         [_compared(tiles, signed, search, turns) for turns in batched(range(search.passes), _PASSES_PER_JOB)]
     )
 
-    outcomes = points.select("group", "vector", "node").join(_outcomes(signed, findings), "node")
+    outcomes = points.select("group", "digest", "node").join(_outcomes(signed, findings), "node")
     component = F.coalesce("smallest", "id")
-    return lookup(rows, outcomes, ["group", "vector"]).select(
+    return lookup(rows, outcomes, ["group", "digest"]).select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -110,13 +110,14 @@ class _Search:
 
 
 def _grouped(vectors: DataFrame, id_column: str, vector_column: str, label_column: str | None) -> DataFrame:
-    """Each row's ``id``, ``vector`` and the ``group`` in which it is compared. Only usable vectors have the two."""
+    """Each row's ``id`` and, if usable, its ``vector``, a 128-bit ``digest`` and the ``group`` to compare it in."""
     vector = F.col(vector_column)
     label = F.col(label_column).cast("string") if label_column else F.lit("")
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0) & F.isnotnull(label)
     group = F.concat(F.size(vector).cast("string"), F.lit(":"), label)
-    both = F.when(usable, F.struct(group.alias("group"), vector.alias("vector")))
-    return vectors.select(F.col(id_column).alias("id"), both.alias("usable")).select("id", "usable.*")
+    digest = F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
+    details = F.when(usable, F.struct(group.alias("group"), digest.alias("digest"), vector.alias("vector")))
+    return vectors.select(F.col(id_column).alias("id"), details.alias("usable")).select("id", "usable.*")
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -175,7 +176,7 @@ def _signed(points: DataFrame, search: _Search, centres: list[np.ndarray]) -> Da
         return [cut_lists(hashes.ravel(), np.arange(len(vectors) + 1) * search.passes), cliques]
 
     signed = with_computed(points, "vector", sign, "hashes array<int>, clique int", _COMPONENTS_AT_ONCE)
-    return materialize(signed, "signed")
+    return materialize(signed.drop("digest"), "signed")
 
 
 def _tiles(signed: DataFrame, search: _Search, tile_size: int) -> DataFrame:

@@ -1,11 +1,19 @@
 """From verified pairs to groups, without shuffling every pair of a dense group."""
 
+import math
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_components
 from martwright.operators.joins import lookup, splittable
+from martwright.storage.scratch import materialize_measuring
+
+_LINKS_AT_ONCE = 1 << 20
 
 
 def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -25,9 +33,21 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
 def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` the ``smallest`` of the ``first`` values of all nodes that it reaches, itself included.
 
-    ``links`` has the columns ``node`` and ``other``.
+    ``links`` has the columns ``node`` and ``other``. Bounded portions of them are first turned into stars, which
+    shortens the paths and so saves most of the distributed passes.
     """
-    components = connected_components(links, "node", "other")
+    links, counts = materialize_measuring(links.select("node", "other"), "verified-links", links=F.count("*"))
+    stars = links.coalesce(math.ceil((counts["links"] + 1) / _LINKS_AT_ONCE)).mapInArrow(_as_stars, links.schema)
+    components = connected_components(stars, "node", "other")
     minima = nodes.join(components, "node").groupBy("component").agg(F.min("first").alias("smallest"))
     reached = components.join(splittable(minima), "component")
     return lookup(nodes, reached, "node").select("node", F.coalesce("smallest", "first").alias("smallest"))
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in chain(batches, [None]):
+        if held and (batch is None or sum(map(len, held)) >= _LINKS_AT_ONCE):
+            ends, held = (column.to_numpy() for column in pa.Table.from_batches(held).columns), []
+            yield pa.record_batch(list(spanning_stars(*ends)), ["node", "other"])
+        held.append(batch)
