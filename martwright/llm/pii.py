@@ -74,9 +74,9 @@ def _iban_check(iban: str) -> str:
 
 
 def _email(match: re.Match, cipher: _Cipher) -> str | None:
-    """The letters and digits before the @ change; case, punctuation and the domain stay."""
+    """The ASCII letters and digits before the @ change; case, other characters and the domain stay."""
     name = list(match["name"])
-    places = [place for place, sign in enumerate(name) if sign.isalnum()]
+    places = [place for place, sign in enumerate(name) if sign.isascii() and sign.isalnum()]
     signs = [name[place].lower() for place in places]
     domains = [string.digits if sign.isdigit() else string.ascii_lowercase for sign in signs]
     for place, sign in zip(places, cipher.move(f"email {match['domain'].lower()}", signs, domains)):
@@ -151,7 +151,7 @@ def _alone(pattern: str) -> re.Pattern:
     return re.compile(rf"(?<!\w)(?<!\d[.\-/])(?:{pattern})(?!\w|[.\-/]\d)", re.ASCII)
 
 
-_EMAIL = r"(?<![\w%+\-])(?P<name>[\w.%+\-]{1,64}+)@(?P<domain>(?:[A-Za-z\d\-]{1,63}+\.){1,8}[A-Za-z]{2,63})"
+_EMAIL = r"(?u:(?<![\w%+\-])(?P<name>[\w.%+\-]{1,64}+))@(?P<domain>(?:[A-Za-z\d\-]{1,63}+\.){1,8}[A-Za-z]{2,63})"
 _CARD = r"\d{13,19}|\d{4}(?P<gap>[ \-])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5})"
 _AMERICAN_PHONE = (
     r"(?:\+1[ .\-]?|1[.\-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .\-])[2-9]\d\d[ .\-]\d{4}|\+1 ?[2-9]\d\d ?[2-9]\d{6}"

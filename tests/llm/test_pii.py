@@ -11,7 +11,7 @@ from tests.support import frame, rows_of
 
 KEY = "made-up key"
 VALUES = {
-    "email": ["Jo.Doe+7@mail.example.com", "jo.doe+7@MAIL.example.com", "a@example.org"],
+    "email": ["Jo.Doe+7@mail.example.com", "jo.doe+7@MAIL.example.com", "a@example.org", "josé@example.org"],
     "iban": ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89370400440532013000"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
     "ssn": ["078-05-1120"],
