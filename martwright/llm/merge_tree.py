@@ -11,7 +11,7 @@ from collections.abc import Mapping
 import numpy as np
 import pandas as pd
 
-from martwright.llm.arrays import offsets_of, ranges
+from martwright.llm.arrays import ranges
 
 _GONE = -1
 _NO_RANK = (1 << 24) - 1
