@@ -76,9 +76,17 @@ _LINEAGE = {
 def load_window(
     spec: TableSpec, source: SourceTables, warehouse: Namespace, load_date: datetime.date | None
 ) -> LoadWindow:
-    """The extracts that a versioned dimension lacks. Those behind the versions that it points at count as its own."""
-    parents = [model.WAREHOUSE_TABLES[key.parent] for key in spec.foreign_keys]
-    dates = {name: source.dates_of(name) for dimension in (spec, *parents) for name in _LINEAGE[dimension].tables}
+    """The extracts that a versioned dimension lacks.
+
+    Its rows point at the versions that its parents had on their day, so the parents' extracts up to its own newest
+    count too.
+    """
+    dates = {name: source.dates_of(name) for name in _LINEAGE[spec].tables}
+    own_days = (day for days in dates.values() for day in days if day <= (load_date or day))
+    newest = max(own_days, default=datetime.date.min)
+    for key in spec.foreign_keys:
+        for name in _LINEAGE[model.WAREHOUSE_TABLES[key.parent]].tables:
+            dates[name] = [day for day in source.dates_of(name) if day <= newest]
     return LoadWindow.after(warehouse.mark(spec.name), dates, load_date)
 
 
