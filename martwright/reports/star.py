@@ -29,9 +29,13 @@ class StoredStar:
         """The rows of a fact."""
         return self.warehouse.read(spec)
 
+    def dimension(self, spec: TableSpec) -> DataFrame:
+        """The real members of a dimension."""
+        return stored_dimensions(self.warehouse)(spec)
+
     def products(self) -> DataFrame:
         """Every product that was ever listed, with its line and production cost."""
-        return stored_dimensions(self.warehouse)(DIM_PRODUCT)
+        return self.dimension(DIM_PRODUCT)
 
     def lines(self) -> DataFrame:
         """Every order line with its product, quantity, amounts in cents, and year and month if it has a date."""
@@ -54,6 +58,10 @@ class DerivedStar:
         """The rows that a load would store."""
         return derived_fact(spec, self.source, self._dimensions)
 
+    def dimension(self, spec: TableSpec) -> DataFrame:
+        """The members that a load would store."""
+        return self._dimensions(spec)
+
     def products(self) -> DataFrame:
         """The listed products."""
         return conformed.products(self.source)
