@@ -29,6 +29,7 @@ MONEY_TOTAL = Field("decimal(25,2)")
 RATE = Field("decimal(10,4)")
 TEXT = Field("string")
 TIMESTAMP = Field("timestamp")
+WHOLE_TOTAL = Field("decimal(38,0)")
 
 
 def text(max_length: int) -> Field:

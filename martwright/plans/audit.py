@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.model.spec import INT, LONG, TEXT, TIMESTAMP, TableSpec
+from martwright.model.spec import DATE, INT, LONG, TEXT, TIMESTAMP, WHOLE_TOTAL, TableSpec
 from martwright.session import side_by_side, small_frame
 from martwright.storage.namespace import Namespace
 
@@ -69,6 +69,27 @@ BUILD_AUDIT = TableSpec(
     },
 )
 
+# One row per attempt at taking the sources of a load date through staging into the warehouse.
+CYCLE_AUDIT = TableSpec(
+    "cycle_audit", {**_STAMP, "load_date": DATE, "status": TEXT, "failed_source": TEXT, "error": TEXT}
+)
+
+# One row per column of a mapped load, with control totals that the source's owner can recompute.
+COLUMN_AUDIT = TableSpec(
+    "column_audit",
+    {
+        **_STAMP,
+        "table_name": TEXT,
+        "column_name": TEXT,
+        "source_name": TEXT,
+        "status": TEXT,
+        "rows_read": LONG,
+        "rows_loaded": LONG,
+        "value_count": LONG,
+        "value_total": WHOLE_TOTAL,
+    },
+)
+
 # The individual keys and values behind the counts above.
 FINDINGS = TableSpec(
     "findings",
@@ -123,7 +144,7 @@ class Run:
         return rows.where((rows.run_id == self.run_id) & (rows.attempt == self.attempt)).drop(*_STAMP)
 
     @contextmanager
-    def recording_errors(self, spec: TableSpec, **subject: str) -> Iterator[None]:
+    def recording_errors(self, spec: TableSpec, **subject: object) -> Iterator[None]:
         """Record any error of the block as a failure of ``subject``, and let it propagate."""
         try:
             yield
