@@ -84,10 +84,10 @@ def load_window(
     dates = {name: source.dates_of(name) for name in _LINEAGE[spec].tables}
     own_days = (day for days in dates.values() for day in days if day <= (load_date or day))
     newest = max(own_days, default=datetime.date.min)
-    for key in spec.foreign_keys:
-        for name in _LINEAGE[model.WAREHOUSE_TABLES[key.parent]].tables:
-            dates[name] = [day for day in source.dates_of(name) if day <= newest]
-    return LoadWindow.after(warehouse.mark(spec.name), dates, load_date)
+    of_parents = [name for key in spec.foreign_keys for name in _LINEAGE[model.WAREHOUSE_TABLES[key.parent]].tables]
+    for name in of_parents:
+        dates[name] = [day for day in source.dates_of(name) if day <= newest]
+    return LoadWindow.after(warehouse.mark(spec.name), dates, load_date, indirect=of_parents)
 
 
 def versions(

@@ -7,7 +7,7 @@ merely offered again, and so none is ever passed over in silence.
 
 import datetime
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -41,12 +41,17 @@ class LoadWindow:
 
     @classmethod
     def after(
-        cls, mark: str | None, dates: Mapping[str, Iterable[datetime.date]], load_date: datetime.date | None
+        cls,
+        mark: str | None,
+        dates: Mapping[str, Iterable[datetime.date]],
+        load_date: datetime.date | None,
+        indirect: Collection[str] = (),
     ) -> "LoadWindow":
         """What a history that was published with ``mark`` takes of the tables' ``dates`` up to ``load_date``.
 
         It takes all that are newer than its last day. It takes that day again if one of its extracts is new, or, as
-        a correction, if nothing newer is offered. What it cannot merge raises ``StaleSnapshotError``.
+        a correction, if nothing newer is offered. What it cannot merge raises ``StaleSnapshotError``. The ``indirect``
+        tables reach the history only through another one, so it can take a day again without them.
         """
         limit = load_date or datetime.date.max
         offered = {Extract(day, table) for table, days in dates.items() for day in days if day <= limit}
@@ -63,7 +68,8 @@ class LoadWindow:
             raise StaleSnapshotError(f"history is loaded through {last_day} without {min(late)}; rebuild it")
         if not late and newest > last_day:
             return cls(last_day + datetime.timedelta(days=1), load_date, False, ledger)
-        if gone := {extract for extract in held - offered if extract.day == last_day}:
+        needed = {extract for extract in held if extract.day == last_day and extract.table not in indirect}
+        if gone := needed - offered:
             raise StaleSnapshotError(f"{last_day} cannot be loaded again without {min(gone)}")
         return cls(last_day, load_date, bool(late), ledger)
 

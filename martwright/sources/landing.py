@@ -9,7 +9,7 @@ import copy
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.model.spec import TableSpec
@@ -92,23 +92,27 @@ class Landing(SourceTables):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._before: datetime.date | None = None
+        self._delivered = F.lit(True)
         self._scans = once_per_key(self._scan)
         self._dates = once_per_key(self._find_dates)
         self._loadable_rows = once_per_key(self._find_loadable_rows)
 
     def before(self, day: datetime.date | None) -> "Landing":
         """The same folder without the extracts of ``day`` and later."""
-        earlier = copy.copy(self)
-        earlier._before = day
-        earlier._dates = once_per_key(earlier._find_dates)
-        return earlier
+        return self.only(F.col("extract_date") < day) if day else self
+
+    def only(self, extracts: Column) -> "Landing":
+        """The same folder with just the extracts that meet a condition on ``source_table`` and ``extract_date``."""
+        part = copy.copy(self)
+        part._delivered = self._delivered & extracts
+        part._dates = once_per_key(part._find_dates)
+        return part
 
     def landed(self, name: str, *source_tables: str) -> DataFrame:
         """A table as delivered. Of a pool, only the rows of the given source tables, if any are given."""
         rows = self._scans(name)
-        if name in DATED_POOLS and self._before:
-            rows = rows.where(F.col("extract_date") < self._before)
+        if name in DATED_POOLS:
+            rows = rows.where(self._delivered)
         if name in POOL_SCHEMAS and source_tables:
             rows = rows.where(f"source_table IN ({', '.join(map(repr, source_tables))})")
         return rows
