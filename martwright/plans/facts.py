@@ -2,7 +2,10 @@
 
 Order lines and returns are never dropped: a key that finds no member points at the unknown one.
 In the other five facts those keys are part of the primary key, where unknown members would collide,
-so such rows are set aside with a reason.
+so such rows are set aside with the first reason that applies: 'null_key', 'invalid_year', 'invalid_month',
+'unknown_product', 'unknown_code' for a course or satisfaction type, or 'unknown_employee'.
+
+An input row of those five may stand for several equal ones, if it has a ``row_count``.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_parts, is_valid_month, is_valid_year, parse_date, period_start
 from martwright.functions.money import discount, from_cents, to_money
+from martwright.functions.numbers import total
 from martwright.model import warehouse as model
 from martwright.model.spec import BOOLEAN, LONG, MONEY, TEXT, TableSpec
 from martwright.model.staging import STAGING_TABLES
@@ -52,6 +56,12 @@ def rejects_table(fact: TableSpec) -> TableSpec:
     return TableSpec(f"{fact.name}_rejects", {**input_table(fact).fields, "reason": TEXT, "row_count": LONG})
 
 
+def count_input(fact: TableSpec, source: SourceTables) -> int:
+    """The number of input rows that a fact and its rejects must account for."""
+    rows = source.table(input_table(fact).name)
+    return rows.agg(total(_copies(rows))).first()[0]
+
+
 def amount_rules(fact: TableSpec) -> list[Rule]:
     """The tests that the amounts in a fact's input fit its money columns."""
     return [fits_money(name) for name in input_table(fact).columns if fact.fields.get(name) == MONEY]
@@ -134,43 +144,40 @@ def _returned_item(returns: DataFrame, source: SourceTables, dimensions: Dimensi
 
 def _product_forecast(forecasts: DataFrame, _: SourceTables, dimensions: Dimensions) -> FactRows:
     rows = _flag_listed(forecasts, model.DIM_PRODUCT, dimensions)
-    return _screen(rows, {"unknown_product": F.col("is_listed"), **_period_tests("year", "month")})
+    return _screen(rows, model.FACT_PRODUCT_FORECAST, _product_month_tests("year", "month"))
 
 
 def _inventory_levels(counts: DataFrame, _: SourceTables, dimensions: Dimensions) -> FactRows:
     rows = _flag_listed(counts, model.DIM_PRODUCT, dimensions)
-    return _screen(rows, {"unknown_product": F.col("is_listed"), **_period_tests("inventory_year", "inventory_month")})
+    return _screen(rows, model.FACT_INVENTORY_LEVELS, _product_month_tests("inventory_year", "inventory_month"))
 
 
 def _sales_target(targets: DataFrame, _: SourceTables, dimensions: Dimensions) -> FactRows:
     rows = _flag_listed(targets, model.DIM_PRODUCT, dimensions)
     rows = _with_employee(rows, dimensions, "sales_staff_code", period_start("sales_year", "sales_period"))
-    tests = {
-        "unknown_product": F.col("is_listed"),
-        **_period_tests("sales_year", "sales_period"),
-        "unknown_employee": F.isnotnull("staff_from"),
-    }
-    return _screen(rows, tests)
+    tests = {**_product_month_tests("sales_year", "sales_period"), "unknown_employee": F.isnotnull("staff_from")}
+    return _screen(rows, model.FACT_SALES_TARGET, tests)
 
 
 def _satisfaction(ratings: DataFrame, _: SourceTables, dimensions: Dimensions) -> FactRows:
-    return _staff_records(ratings, dimensions, model.DIM_SATISFACTION_TYPE, "unknown_satisfaction_type")
+    return _staff_records(ratings, dimensions, model.FACT_SATISFACTION, model.DIM_SATISFACTION_TYPE)
 
 
 def _training(attendances: DataFrame, _: SourceTables, dimensions: Dimensions) -> FactRows:
-    return _staff_records(attendances, dimensions, model.DIM_COURSE, "unknown_course")
+    return _staff_records(attendances, dimensions, model.FACT_TRAINING, model.DIM_COURSE)
 
 
-def _staff_records(records: DataFrame, dimensions: Dimensions, labels: TableSpec, unlisted: str) -> FactRows:
+def _staff_records(records: DataFrame, dimensions: Dimensions, fact: TableSpec, labels: TableSpec) -> FactRows:
     """A yearly fact without measures. Copies of an accepted record are set aside as 'repeated'."""
-    rows = _flag_listed(records.groupBy(records.columns).agg(F.count("*").alias("row_count")), labels, dimensions)
+    distinct = records.groupBy(records.drop("row_count").columns).agg(F.sum(_copies(records)).alias("row_count"))
+    rows = _flag_listed(distinct, labels, dimensions)
     rows = _with_employee(rows, dimensions, "sales_representative_code", period_start("year"))
     tests = {
         "invalid_year": is_valid_year("year"),
-        unlisted: F.col("is_listed"),
+        "unknown_code": F.col("is_listed"),
         "unknown_employee": F.isnotnull("staff_from"),
     }
-    return _screen(rows, tests)
+    return _screen(rows, fact, tests)
 
 
 def _flag_listed(rows: DataFrame, spec: TableSpec, dimensions: Dimensions) -> DataFrame:
@@ -183,15 +190,24 @@ def _with_employee(rows: DataFrame, dimensions: Dimensions, code: str, day: Colu
     return with_version(dated, model.DIM_SALES_REPRESENTATIVE, dimensions, code, "first_day", "staff_from")
 
 
-def _period_tests(year: str, month: str) -> dict[str, Column]:
-    return {"invalid_year": is_valid_year(year), "invalid_month": is_valid_month(month)}
+def _product_month_tests(year: str, month: str) -> dict[str, Column]:
+    return {
+        "invalid_year": is_valid_year(year),
+        "invalid_month": is_valid_month(month),
+        "unknown_product": F.col("is_listed"),
+    }
+
+
+def _copies(rows: DataFrame) -> Column:
+    return F.col("row_count") if "row_count" in rows.columns else F.lit(1)
 
 
-def _screen(rows: DataFrame, tests: Mapping[str, Column]) -> FactRows:
-    """Accept the rows that pass all tests; the name of the first that fails is the others' reason."""
+def _screen(rows: DataFrame, fact: TableSpec, tests: Mapping[str, Column]) -> FactRows:
+    """Accept the rows with a whole key that pass all tests; the name of the first that fails is the others' reason."""
+    tests = {"null_key": F.expr(" AND ".join(f"{name} IS NOT NULL" for name in input_table(fact).key)), **tests}
     reason = F.coalesce(*(F.when(~passes.eqNullSafe(True), name) for name, passes in tests.items()))
-    copies = F.col("row_count") if "row_count" in rows.columns else F.lit(1)
-    set_aside = {"reason": F.coalesce(reason, F.lit("repeated")), "row_count": copies - reason.isNull().cast("int")}
+    left_over = _copies(rows) - reason.isNull().cast("int")
+    set_aside = {"reason": F.coalesce(reason, F.lit("repeated")), "row_count": left_over}
     return FactRows(rows.where(reason.isNull()), rejected=rows.withColumns(set_aside).where("row_count > 0"))
 
 

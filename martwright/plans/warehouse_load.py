@@ -111,7 +111,7 @@ class _Build:
 
     def _write_fact(self, spec: TableSpec) -> BuiltTable:
         rows = facts.fact_rows(spec, self._source, self._members)
-        steps = [partial(self._stage, spec, rows.accepted), self._source.table(facts.input_table(spec).name).count]
+        steps = [partial(self._stage, spec, rows.accepted), partial(facts.count_input, spec, self._source)]
         if rows.rejected is not None:
             rejects = facts.rejects_table(spec)
             rejected = rows.rejected.select(rejects.columns)

@@ -10,16 +10,18 @@ WITH employees AS (
     SELECT 'fact_sales_target', product_number, sales_year, sales_period, sales_staff_code FROM load_target_feed
 ), judged (table_name, reason) AS (
     SELECT table_name,
-        CASE WHEN product_number NOT IN (SELECT product_number FROM product) THEN 'unknown_product'
-            WHEN year NOT BETWEEN 1900 AND 2099 THEN 'invalid_year'
+        CASE WHEN year NOT BETWEEN 1900 AND 2099 THEN 'invalid_year'
             WHEN month NOT BETWEEN 1 AND 12 THEN 'invalid_month'
+            WHEN product_number NOT IN (SELECT product_number FROM product) THEN 'unknown_product'
             WHEN staff_code IS NOT NULL AND person_code IS NULL THEN 'unknown_employee'
         END
     FROM monthly LEFT JOIN employees ON person_code = staff_code
     UNION ALL
     SELECT 'fact_' || r.source_table,
-        CASE WHEN coalesce(record_year, 0) NOT BETWEEN 1900 AND 2099 THEN 'invalid_year'
-            WHEN code IS NULL THEN 'unknown_' || labels
+        CASE WHEN record_year IS NULL OR sales_representative_code IS NULL
+                OR if(labels = 'course', course_code, satisfaction_type_code) IS NULL THEN 'null_key'
+            WHEN record_year NOT BETWEEN 1900 AND 2099 THEN 'invalid_year'
+            WHEN code IS NULL THEN 'unknown_code'
             WHEN person_code IS NULL THEN 'unknown_employee'
             WHEN row_number() OVER (PARTITION BY labels, record_year, person_code, code) > 1 THEN 'repeated'
         END
