@@ -36,8 +36,8 @@ class BuiltTable:
     rejects: Draft | None = None
 
 
-def write_metrics(spec: TableSpec) -> dict[str, Column]:
-    """What validation needs counted while a table is written, which spares it a scan."""
+def member_metrics(spec: TableSpec) -> dict[str, Column]:
+    """Count a table's added unknown member, and its other rows that point at one."""
     is_added = "is_unknown" if model.has_unknown_member(spec) else "false"
     unresolved = [
         f"{key.columns[0]} = {UNKNOWN_MEMBER}"
@@ -47,6 +47,13 @@ def write_metrics(spec: TableSpec) -> dict[str, Column]:
     return {
         "added_members": F.expr(f"count_if({is_added})"),
         "unknown_rows": F.expr(f"count_if(NOT {is_added} AND ({' OR '.join(unresolved) or 'false'}))"),
+    }
+
+
+def write_metrics(spec: TableSpec) -> dict[str, Column]:
+    """What validation needs counted while a table is written, which spares it a scan."""
+    return {
+        **member_metrics(spec),
         "rules_broken": constraints.count_broken(constraints.declared_rules(spec)),
         "oversized_rows": F.expr(f"count_if({'is_oversized' if spec in model.FACTS else 'false'})"),
     }

@@ -12,7 +12,7 @@ from martwright.model import warehouse as model
 from martwright.operators.history import BEGINNING, StaleSnapshotError
 from martwright.plans import facts
 from martwright.plans.audit import BUILD_AUDIT, FINDINGS
-from martwright.plans.end_to_end import load_end_to_end, load_everything
+from martwright.plans.end_to_end import load_end_to_end, run_cycle
 from martwright.plans.staging_refresh import Sources
 from martwright.plans.warehouse_load import InvalidWarehouseError, load_warehouse
 from martwright.sources.landing import Landing
@@ -167,7 +167,7 @@ def test_successive_staging_snapshots_become_history(spark, namespace, tmp_path)
             order_header=[{"order_number": n, "retailer_site_code": 1, "order_date": f"2020-0{n}-01"} for n in (5, 6)],
             order_details=[{"order_detail_code": n, "order_number": n, "product_number": 7, **prices} for n in (5, 6)],
         )
-        outcome = load_everything(Sources.landed(spark, folder), namespace, warehouse, day)
+        outcome = run_cycle(Sources.landed(spark, folder), namespace, warehouse, day).tables
     assert rows_of(outcome, "layer", "status") == {("staging", "loaded"): 31, ("warehouse", "published"): 19}
 
     sales = warehouse.read(model.FACT_ORDER_DETAILS).join(warehouse.read(model.DIM_CUSTOMER_SITE), "customer_store_sk")
