@@ -11,7 +11,10 @@ from martwright.jobs import JOB_GROUPS, JOBS, WAREHOUSE_REPORTS
 from martwright.model.staging import FEEDS
 from martwright.operators.history import StaleSnapshotError
 from martwright.plans.audit import LOAD_AUDIT
+from martwright.plans.end_to_end import run_cycle
 from martwright.plans.feed_load import load_feed
+from martwright.plans.late_extracts import load_delivery
+from martwright.plans.rejects import retry_rejects
 from martwright.plans.staging_refresh import LOAD_ORDER, Sources, create_staging_tables, refresh_staging
 from martwright.plans.warehouse_load import InvalidWarehouseError, load_warehouse
 from martwright.session import build_session
@@ -31,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code: 0 for success, 1 if the data was refused."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command is _refresh_staging:
+    if options.command in (_refresh_staging, _run_cycle):
         given = [name for name in LOAD_ORDER if getattr(options, name)]
         if len(given) != (0 if options.landing else len(LOAD_ORDER)):
             parser.error("give either --landing or the locations of all six sources")
@@ -64,32 +67,39 @@ def _parser() -> argparse.ArgumentParser:
     add("reset-staging", _reset_staging, "staging")
 
     refresh = add("refresh-staging", _refresh_staging, "staging")
-    refresh.add_argument("--landing", metavar="FOLDER", help="read all six sources from a landing folder")
-    for name in LOAD_ORDER:
-        kind = "CSV file, folder or glob" if name in FEEDS else "SQLite file or JDBC URL"
-        refresh.add_argument(f"--{name.replace('_', '-')}", metavar="LOCATION", help=kind)
     refresh.add_argument("--resume", action="store_true", help="go on with the last refresh if it never finished")
-    refresh.add_argument(
-        "--table", nargs=2, action="append", default=[], metavar=("STAGING", "SOURCE"), help="map a table's name"
-    )
+    cycle = add("run-cycle", _run_cycle, "staging", "warehouse")
+    for command in (refresh, cycle):
+        command.add_argument("--landing", metavar="FOLDER", help="read all six sources from a landing folder")
+        for name in LOAD_ORDER:
+            kind = "CSV file, folder or glob" if name in FEEDS else "SQLite file or JDBC URL"
+            command.add_argument(f"--{name.replace('_', '-')}", metavar="LOCATION", help=kind)
+        command.add_argument(
+            "--table", nargs=2, action="append", default=[], metavar=("STAGING", "SOURCE"), help="map a table's name"
+        )
 
     feed_commands = add("append-feed", _append_feed, "staging"), add("check-feed", _check_feed)
     for command in feed_commands:
         command.add_argument("feed", choices=FEEDS)
         command.add_argument("files", help="CSV file, folder or glob")
-    for command in (refresh, *feed_commands):
+    for command in (refresh, cycle, *feed_commands):
         command.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted CSV fields")
 
     warehouse = add("load-warehouse", _load_warehouse, "warehouse")
     origin = warehouse.add_mutually_exclusive_group(required=True)
     origin.add_argument("--staging", metavar="FOLDER", help="take in the current contents of staging")
     origin.add_argument("--landing", metavar="FOLDER", help="take in the dated extracts of a landing folder")
-    warehouse.add_argument(
-        "--load-date",
-        type=datetime.date.fromisoformat,
-        metavar="YYYY-MM-DD",
-        help="by default today for staging, and the newest extract for a landing folder",
-    )
+    kind = warehouse.add_mutually_exclusive_group()
+    for flag, load, purpose in (
+        ("--delivery", load_delivery, "keep the newest extracts, so that a later delivery can complete their day"),
+        ("--retry-rejects", retry_rejects, "only take in new members and admit the stored rejects that now fit"),
+    ):
+        kind.add_argument(flag, dest="load", action="store_const", const=load, default=load_warehouse, help=purpose)
+    defaults = {cycle: "today", warehouse: "today for staging, and the newest extract for a landing folder"}
+    for command, day in defaults.items():
+        command.add_argument(
+            "--load-date", type=datetime.date.fromisoformat, metavar="YYYY-MM-DD", help=f"by default {day}"
+        )
 
     add("jobs", _list_jobs)
     run = add("run", _run_job)
@@ -105,6 +115,16 @@ def _staging(spark: SparkSession, options: argparse.Namespace) -> Namespace:
     return Namespace(spark, options.staging_name, options.staging)
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Namespace:
+    return Namespace(spark, options.warehouse_name, options.warehouse)
+
+
+def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
+    if options.landing:
+        return Sources.landed(spark, options.landing)
+    return Sources.at(spark, vars(options), dict(options.table), options.multi_line)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
@@ -122,11 +142,7 @@ def _reset_staging(options: argparse.Namespace) -> None:
 def _refresh_staging(options: argparse.Namespace) -> int:
     """Replace all staging tables from the three databases and the three feeds."""
     spark = build_session()
-    if options.landing:
-        sources = Sources.landed(spark, options.landing)
-    else:
-        sources = Sources.at(spark, vars(options), dict(options.table), options.multi_line)
-    refresh = refresh_staging(sources, _staging(spark, options), resume=options.resume)
+    refresh = refresh_staging(_sources(spark, options), _staging(spark, options), resume=options.resume)
     _show(refresh.run.recorded(LOAD_AUDIT).where("table_name IS NOT NULL").orderBy("source", "table_name"))
     return _REFUSED if refresh.failed_source else 0
 
@@ -149,8 +165,15 @@ def _load_warehouse(options: argparse.Namespace) -> None:
         source = Landing(spark, options.landing)
     else:
         source = StagedTables(_staging(spark, options), options.load_date or datetime.date.today())
-    warehouse = Namespace(spark, options.warehouse_name, options.warehouse)
-    _show(load_warehouse(source, warehouse, options.load_date).orderBy("table_name"))
+    _show(options.load(source, _warehouse(spark, options), options.load_date).orderBy("table_name"))
+
+
+def _run_cycle(options: argparse.Namespace) -> int:
+    """Refresh staging and, if it accepts every source, the warehouse."""
+    spark, day = build_session(), options.load_date or datetime.date.today()
+    cycle = run_cycle(_sources(spark, options), _staging(spark, options), _warehouse(spark, options), day)
+    _show(cycle.tables.orderBy("layer", "table_name"))
+    return _REFUSED if cycle.failed_source else 0
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -164,7 +187,7 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     """Run one job on a landing folder or the warehouse, and store its result or show the first rows."""
     spark = build_session()
-    result = JOBS[options.job](spark, options.landing or Namespace(spark, options.warehouse_name, options.warehouse))
+    result = JOBS[options.job](spark, options.landing or _warehouse(spark, options))
     if options.output:
         result.write.parquet(options.output)
     else:

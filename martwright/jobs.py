@@ -12,13 +12,15 @@ from martwright.plans import (
     end_to_end,
     feed_corrections,
     feed_load,
+    late_extracts,
+    rejects,
     replay,
     staging_refresh,
     stored_history,
     warehouse_jobs,
 )
-from martwright.quality import keys, matching, profiling, relationships, values
-from martwright.reports import customers, organisation, products, sales, staff, stock
+from martwright.quality import keys, matching, profiling, relationships, timeliness, values
+from martwright.reports import customers, offices, organisation, product_months, products, sales, staff, stock
 from martwright.reports.star import StarSource
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -41,6 +43,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Warehouse": (
         end_to_end.load_end_to_end,
+        end_to_end.run_load_cycles,
         warehouse_jobs.build_warehouse,
         warehouse_jobs.refresh_warehouse,
         warehouse_jobs.dim_customer_site,
@@ -57,6 +60,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         warehouse_jobs.fact_sales_target,
         warehouse_jobs.fact_satisfaction,
         warehouse_jobs.fact_training,
+        rejects.retry_fact_rejects,
         conformed.merge_customer_sites,
         conformed.pivot_age_bands,
         calendar.distinct_periods,
@@ -67,6 +71,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         stored_history.scd2_backfill,
         stored_history.assign_surrogate_keys,
         stored_history.extract_changes,
+        late_extracts.merge_late_extracts,
     ),
     "Data quality": (
         keys.check_primary_keys,
@@ -79,6 +84,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         relationships.check_return_consistency,
         relationships.fact_reject_reasons,
         relationships.late_arriving_members,
+        timeliness.late_entered_orders,
         values.check_required_columns,
         values.check_active_flags,
         values.check_column_bounds,
@@ -104,6 +110,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         products.product_abc_classes,
         products.products_bought_together,
         products.return_rate_by_reason,
+        product_months.publish_product_month_summary,
         stock.stock_month_change,
         stock.stock_by_line_quarter,
         stock.stock_cover,
@@ -113,6 +120,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         staff.satisfaction_by_year,
         staff.courses_per_representative,
         staff.representative_scorecard,
+        offices.employee_office_timeline,
         organisation.manager_hierarchy,
         organisation.team_sales_rollup,
     ),
