@@ -46,3 +46,12 @@ def test_a_refused_source_gives_a_failing_exit_code(spark, refused_folder, tmp_p
 def test_a_refresh_needs_all_of_its_sources(tmp_path):
     with pytest.raises(SystemExit):
         main(["refresh-staging", "--staging", str(tmp_path), "--sales", "sales.sqlite"])
+
+
+def test_a_refused_cycle_is_audited_and_leaves_the_warehouse_alone(spark, refused_folder, tmp_path):
+    names = ["--staging-name", "cycle_staging", "--warehouse-name", "cycled"]
+    folders = ["--landing", refused_folder, "--staging", str(tmp_path / "one"), "--warehouse", str(tmp_path / "other")]
+    assert main([*names, "run-cycle", *folders, "--load-date", "2024-03-01"]) == 1
+    (cycle,) = spark.table("cycled_audit.cycle_audit").collect()
+    assert (str(cycle.load_date), cycle.status, cycle.failed_source) == ("2024-03-01", "failed", "sales")
+    assert "repeated_keys" in cycle.error and spark.sql("SHOW TABLES IN cycled").where("NOT isTemporary").isEmpty()
