@@ -73,14 +73,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: that with the smallest id, null coming last.
 
-    Rows that share an id are told apart by their text, so each is judged in its own group.
+    Rows that share an id are told apart by their text, so each is judged in its own group. Texts are shuffled once at
+    most, and not at all if Spark measures the list of the rows that go to be small enough to broadcast.
     """
     identity, place = spare_name(docs, "identity"), spare_name(docs, "place")
     docs = docs.withColumn(identity, F.struct(F.isnull(id_column), id_column, F.xxhash64(text_column)))
     groups = group_near_duplicates(docs, identity, text_column, shingle_words, max_distance)
-    winners = groups.where(F.col(identity) == F.col("component_id")).select(identity).distinct()
-    numbered = docs.withColumn(place, F.row_number().over(Window.partitionBy(identity).orderBy(id_column)))
-    return numbered.where(F.col(place) == 1).join(winners, identity, "left_semi").drop(identity, place)
+    copies = groups.groupBy(identity, (F.col(identity) == F.col("component_id")).alias("wins")).count()
+    surplus, counts = materialize_measuring(copies.where("count > 1 OR NOT wins"), "surplus", wins=F.count_if("wins"))
+    kept = docs.join(surplus.select(identity), identity, "left_anti")
+    if counts["wins"]:
+        repeated = docs.join(surplus.where("wins").select(identity), identity, "left_semi")
+        numbered = repeated.withColumn(place, F.row_number().over(Window.partitionBy(identity).orderBy(id_column)))
+        kept = kept.union(numbered.where(F.col(place) == 1).drop(place))
+    return kept.drop(identity)
 
 
 def group_fingerprints(

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from martwright.llm.linking import spanning_stars
 from martwright.llm.simhash import drop_near_duplicates, group_fingerprints, group_near_duplicates
 from tests.llm.corpora import documents, odd_rows, prose, smallest_ids, words_of
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings, shuffled_rows
 
 ROWS = [*odd_rows(), *((100 + n, f"{prose(n % 5, 400)} {prose(n, n % 7)}") for n in range(60))]
 
@@ -76,3 +76,12 @@ def test_spanning_stars_connect_what_the_links_connect(links):
     leaves, roots = spanning_stars(*np.array(links, np.int64).reshape(-1, 2).T)
     expected = {node: root for node, root in enumerate(smallest_ids(list(range(31)), links)) if node != root}
     assert dict(zip(leaves.tolist(), roots.tolist())) == expected
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffled"), [("10MB", 0), ("-1", 201 + 1)])
+def test_dropping_shuffles_each_text_once_at_most(spark, broadcast_limit, shuffled):
+    docs = frame(spark, "doc_id long, text string", [(number, f"text {number % 200}") for number in range(201)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = drop_near_duplicates(docs)
+        assert shuffled_rows(kept) == shuffled
+    assert sorted(rows_of(kept, "doc_id").elements()) == list(zip(range(200)))
