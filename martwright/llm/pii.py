@@ -8,6 +8,7 @@ is its own pseudonym, and whoever has the key can undo the replacement.
 Pseudonyms hide values, not their equality: frequencies and context can still give a person away.
 """
 
+import ipaddress
 import math
 import re
 import string
@@ -25,12 +26,35 @@ from martwright.llm.feistel import encipher
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS)})"
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_MONTH_NAME = rf"(?P<month>(?i:{'|'.join([*_MONTHS, 'Sept', *_SHORT_MONTHS])}))\.?"
+_DAY = r"(?P<day>\d\d?)(?P<suffix>st|nd|rd|th)?"
 _YEAR = r"(?P<year>(?:19|20)\d\d)"
 # The numbers that an octet of one, two or three digits can be.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area numbers that United States social security numbers can have.
 _SSN_AREAS = [*range(1, 666), *range(667, 900)]
+# The countries whose IBANs have each length, by ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -117,6 +141,20 @@ def _ip_address(match: re.Match, cipher: _Cipher) -> str | None:
     return ".".join(map(str, cipher.move("ip", octets, domains)))
 
 
+def _ipv6_address(match: re.Match, cipher: _Cipher) -> str | None:
+    """The first group, which tells the kind of network, and all leading zeros stay, so any abbreviation still fits."""
+    try:
+        ipaddress.IPv6Address(match[0])
+    except ValueError:
+        return None
+    groups = match[0].split(":")
+    places = [place for place, group in enumerate(groups) if place and group.lstrip("0")]
+    domains = [range(16 ** (width - 1), 16**width) for width in (len(groups[place].lstrip("0")) for place in places)]
+    for place, number in zip(places, cipher.move("ipv6", [int(groups[place], 16) for place in places], domains)):
+        groups[place] = f"{number:0{len(groups[place])}{'X' if match[0].isupper() else 'x'}}"
+    return ":".join(groups) if places else None
+
+
 def _american_phone(match: re.Match, cipher: _Cipher) -> str:
     digits = _digits(match[0])
     domains = [string.digits[2:] if place in (0, 3) else string.digits for place in range(10)]
@@ -131,27 +169,67 @@ def _international_phone(match: re.Match, cipher: _Cipher) -> str:
 
 def _date(match: re.Match, cipher: _Cipher) -> str | None:
     """A day has the same pseudonym in every notation."""
-    named = match["month"] in _MONTHS
-    month = _MONTHS.index(match["month"]) + 1 if named else int(match["month"])
+    written = match["month"]
+    month = int(written) if written.isdigit() else _SHORT_MONTHS.index(written[:3].title()) + 1
     try:
         day = date(int(match["year"]), month, int(match["day"]))
     except ValueError:
         return None
-    days = range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)
-    moved, text = date.fromordinal(*cipher.move("date", [day.toordinal()], [days])), match[0]
-    for field in sorted(("year", "month", "day"), key=match.start, reverse=True):
-        number, start, end = getattr(moved, field), match.start(field) - match.start(), match.end(field) - match.start()
-        spelled = _MONTHS[number - 1] if named and field == "month" else f"{number:0{1 if named else end - start}}"
-        text = text[:start] + spelled + text[end:]
+    moved, text = _moved_day(day, cipher), match[0]
+    spellings = {
+        "year": str(moved.year),
+        "month": _month_like(written, moved.month),
+        "day": f"{moved.day:0{len(match['day'])}}",
+        "suffix": {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}.get(moved.day, "th"),
+    }
+    for field in sorted(filter(match.groupdict().get, spellings), key=match.start, reverse=True):
+        text = text[: match.start(field) - match.start()] + spellings[field] + text[match.end(field) - match.start() :]
     return text
 
 
-def _alone(pattern: str) -> re.Pattern:
-    """A pattern that matches no part of a longer word or number."""
-    return re.compile(rf"(?<!\w)(?<!\d[.\-/])(?:{pattern})(?!\w|[.\-/]\d)", re.ASCII)
+def _moved_day(day: date, cipher: _Cipher) -> date:
+    """Walk the cycle of all days to the next one that every notation writes and reads in the same way.
+
+    Its month and day have as many digits, and its day can pass for a month only if the original's can.
+    """
+
+    def form(of: date) -> tuple[bool, bool, bool]:
+        return of.month > 9, of.day > 9, of.day > 12
 
+    moved, days = day, range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)
+    while True:
+        moved = date.fromordinal(*cipher.move("date", [moved.toordinal()], [days]))
+        if form(moved) == form(day):
+            return moved
 
-_EMAIL = r"(?u:(?<![\w%+\-])(?P<name>[\w.%+\-]{1,64}+))@(?P<domain>(?:[A-Za-z\d\-]{1,63}+\.){1,8}[A-Za-z]{2,63})"
+
+def _month_like(written: str, month: int) -> str:
+    if written.isdigit():
+        return f"{month:0{len(written)}}"
+    name = (_MONTHS if written.title() in _MONTHS else _SHORT_MONTHS)[month - 1]
+    return name.upper() if written.isupper() else name.lower() if written.islower() else name
+
+
+def _alone(pattern: str, joiners: str = ".-") -> re.Pattern:
+    """A pattern that matches no part of a longer word, or of a longer number that the ``joiners`` hold together."""
+    joiner = f"[{re.escape(joiners)}]"
+    return re.compile(rf"(?<!\w)(?<!\d{joiner})(?:{pattern})(?!\w|{joiner}\d)", re.ASCII)
+
+
+_DOMAIN = r"(?:[\w\-]{1,63}+\.){1,8}(?:[A-Za-z]{2,63}|[^\W\d_]{2,63})"
+_EMAIL = rf"(?<![\w%+\-])(?!')(?P<name>[\w.%+\-']{{1,64}}+)@(?P<domain>{_DOMAIN})"
+# Only its country's length tells where an IBAN ends and the next word or number begins.
+_REGISTERED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_OTHER_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{0,2}\d)?)"
+# A time may follow such a date directly, and a dash may join it to another date but to no other number.
+_YEAR_FIRST_DATE = (
+    r"(?<![^\W_])(?:(?<!\d[.\-])|(?<=\d{4}\D\d\d\D\d\d-))"
+    rf"{_YEAR}(?P<gap>[.\-/])(?P<month>\d\d)(?P=gap)(?P<day>\d\d)"
+    r"(?:(?![.\-]?\d)|(?=-\d{4}\D\d\d\D\d\d))"
+)
 _CARD = r"\d{13,19}|\d{4}(?P<gap>[ \-])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5})"
 _AMERICAN_PHONE = (
     r"(?:\+1[ .\-]?|1[.\-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .\-])[2-9]\d\d[ .\-]\d{4}|\+1 ?[2-9]\d\d ?[2-9]\d{6}"
@@ -159,16 +237,19 @@ _AMERICAN_PHONE = (
 
 # Where two formats overlap, the earlier one gets the text.
 _FORMATS: tuple[tuple[str, re.Pattern, Callable[[re.Match, _Cipher], str | None]], ...] = (
-    ("email", re.compile(_EMAIL, re.ASCII), _email),
-    ("iban", _alone(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{0,2}\d)?)"), _iban),
+    ("email", re.compile(_EMAIL), _email),
+    ("iban", _alone(rf"(?=[A-Z]{{2}}\d)(?:{_REGISTERED_IBAN}|{_OTHER_IBAN})"), _iban),
+    ("ip_address", _alone(r"(?i:(?:[23][\da-f]|f[cde])[\da-f]{2}(?:::?[\da-f]{1,4}){1,7}+(?:::)?)"), _ipv6_address),
     ("card", _alone(rf"(?<!\+)(?:{_CARD})"), _card),
     ("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _ssn),
-    ("ip_address", re.compile(r"(?<!\w)(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)", re.ASCII), _ip_address),
-    ("date", re.compile(rf"(?<![\w\-]){_YEAR}([\-/])(?P<month>\d\d)\2(?P<day>\d\d)(?!\d|-\d)", re.ASCII), _date),
-    ("date", _alone(rf"(?P<month>\d\d?)/(?P<day>\d\d?)/{_YEAR}"), _date),
-    ("date", _alone(rf"(?P<day>\d\d?)([.\-/])(?P<month>\d\d?)\2{_YEAR}"), _date),
-    ("date", _alone(rf"{_MONTH_NAME} (?P<day>\d\d?),? {_YEAR}"), _date),
-    ("date", _alone(rf"(?P<day>\d\d?) {_MONTH_NAME} {_YEAR}"), _date),
+    ("ip_address", _alone(r"(?:\d{1,3}\.){3}\d{1,3}", "."), _ip_address),
+    ("date", re.compile(_YEAR_FIRST_DATE, re.ASCII), _date),
+    ("date", _alone(rf"(?P<month>\d\d?)/(?P<day>\d\d?)/{_YEAR}", "./"), _date),
+    ("date", _alone(rf"(?P<day>\d\d?)(?P<gap>[./])(?P<month>\d\d?)(?P=gap){_YEAR}", "./"), _date),
+    ("date", _alone(rf"(?P<day>\d\d?)-(?P<month>\d\d?)-{_YEAR}"), _date),
+    ("date", _alone(rf"(?P<month>\d\d?)-(?P<day>\d\d?)-{_YEAR}"), _date),
+    ("date", _alone(rf"{_MONTH_NAME} {_DAY},? {_YEAR}", "."), _date),
+    ("date", _alone(rf"{_DAY}(?: of |[ \-]){_MONTH_NAME}(?:,? |-){_YEAR}", "."), _date),
     ("phone", _alone(_AMERICAN_PHONE), _american_phone),
     ("phone", _alone(r"\+[1-9](?:[ .\-()]{0,2}\d){7,14}"), _international_phone),
 )
@@ -177,7 +258,7 @@ _ANCHOR, _REACH = re.compile(r"[0-9@]"), 600
 
 
 def pseudonymise(docs: DataFrame, key: str | bytes, text_column: str = "text") -> DataFrame:
-    """Replace e-mail names, IBANs, card, social security and phone numbers, IPv4 addresses and dates in each text.
+    """Replace e-mail names, IBANs, card, social security and phone numbers, IP addresses and dates in each text.
 
     Adds ``pii``, replacing a column of that name: the ``kind`` of each pseudonym, and its ``start`` and ``end`` in code
     points of the new text. Values that fail their checks, and all other text, stay as they are. A null text stays null
@@ -189,8 +270,8 @@ def pseudonymise(docs: DataFrame, key: str | bytes, text_column: str = "text") -
 def reveal(docs: DataFrame, key: str | bytes, text_column: str = "text") -> DataFrame:
     """Undo ``pseudonymise``.
 
-    A date comes back as the same day, but may gain or lose a leading zero. A date with slashes is read month first
-    wherever that gives a real day, so one that was written day first may not come back.
+    Every value comes back, and nearly always as it was spelled. A pseudonym in May cannot show that the month was
+    abbreviated, nor an IPv6 address without letters that it was in upper case, and "Sept" comes back as "Sep".
     """
     return _rewritten(docs, text_column, key, step=-1)
 

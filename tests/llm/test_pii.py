@@ -1,5 +1,6 @@
 """Format-preserving pseudonyms. Every key, address and number here is made up for the test."""
 
+import ipaddress
 import re
 from datetime import date, datetime
 
@@ -21,8 +22,22 @@ VALUES = {
 }
 NOT_VALUES = (
     "4111111111111112 GB83WEST12345698765432 666-05-1120 192.0.2.256 1.2.3.4.5 2021-02-30 version 4.0. "
-    "@name 12345 x4111111111111111 0.4111111111111111 +123 e3b3ed3cc8548923d6"
+    "@name 12345 x4111111111111111 0.4111111111111111 +123 e3b3ed3cc8548923d6 "
+    "rows[1::2] 2021:12:30 fe80:: 2001:db8::1::2 12:30:45 Feb 30th, 2021 1.2021.03.05.7 7-2021-03-05-9 1/03/05/2021"
 )
+# Texts with a brace for each value, and those values.
+IN_CONTEXT = {
+    "{} 2021": ["BE68 5390 0754 7034"],
+    "{} BANK {} 12": ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332"],
+    "to {}.": ["MT84 MALT 0110 0001 2345 MTLC AST0 01S"],
+    "{}/12/25": ["4111111111111111"],
+    "{}/{}": ["212-555-0142", "212-555-0143"],
+    "{}-{} or {}-{}": ["2021-03-05", "2021-04-06", "03/05/2021", "04/06/2021"],
+    "scan-{}.pdf log_{}T10:00": ["2021-03-05", "2021.04.06"],
+    "'{}' <{}>": ["sean.o'neil@example.org", "ann@bücher.example"],
+    "[{}]:80 {}: {}/48": ["2001:db8:85a3::8a2e:370:7334", "FE80::1FF:FE23:4567:890A", "2001:db8:12::"],
+    "{}; {}; {}; {}": ["Nov. 21st, 2021", "05-DEC-2021", "3rd of march 2021", "12-25-2021"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +104,32 @@ def test_neighbouring_values_at_the_end_of_a_long_text(spark, pseudonyms):
     assert [row.body[span.start : span.end] for span in row.pii] == list(map(pseudonyms.get, values))
 
 
+def test_values_are_found_next_to_other_numbers_and_signs(spark):
+    rows = [(template, template.format(*values)) for template, values in IN_CONTEXT.items()]
+    docs = frame(spark, "template string, text string", rows)
+    hidden = pseudonymise(docs, KEY)
+    for row in hidden.collect():
+        found, values = [row.text[span.start : span.end] for span in row.pii], IN_CONTEXT[row.template]
+        assert len(found) == len(values) and not set(found) & set(values) and row.text == row.template.format(*found)
+    assert rows_of(reveal(hidden, KEY), "text") == rows_of(docs, "text")
+
+
+def test_an_ipv6_address_stays_linked_however_it_is_abbreviated(spark):
+    text = "2001:db8::370:7334 2001:0DB8:0000:0000:0000:0000:0370:7334 2001:db8:0:0:0:0:370:7334"
+    hidden = pseudonymise(frame(spark, "text string", [(text,)]), KEY).first().text
+    (address,) = set(map(ipaddress.ip_address, hidden.split()))
+    assert address != ipaddress.ip_address(text.split()[0]) and len(hidden) == len(text)
+
+
+def test_numeric_dates_keep_their_widths_and_their_order_of_day_and_month(spark):
+    days = [date.fromordinal(date(2020, 1, 1).toordinal() + number) for number in range(366)]
+    text = " ".join(f"{day:%d/%m/%Y %m-%d-%Y} {day.day}.{day.month}.{day.year}" for day in days)
+    hidden = pseudonymise(frame(spark, "text string", [(text,)]), KEY)
+    pairs = list(zip(text.split(), hidden.first().text.split(), strict=True))
+    assert all(old != new and len(old) == len(new) for old, new in pairs)
+    assert reveal(hidden, KEY).first().text == text
+
+
 def test_other_texts_odd_rows_and_empty_tables_are_left_alone(spark):
     docs = documents(spark, [*odd_rows(), (50, NOT_VALUES)])
     hidden = pseudonymise(docs, KEY)
