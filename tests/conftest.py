@@ -10,17 +10,23 @@ from tests.landings import OddTables, write_landing
 
 pytest.register_assert_rewrite("tests.support")
 
+# Tiny inputs never repay the optimising compiler or a concurrent collector. Huge pages, where the system has them, save
+# most page faults, which are dear on a virtual machine.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -XX:MetaspaceSize=512m "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One local session. Tiny inputs never repay the JVM's optimising compiler, so it is switched off."""
+    """One local session."""
     folder = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -Dderby.system.home={folder}"
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "8g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
