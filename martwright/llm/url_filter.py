@@ -67,9 +67,9 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     # A rule's path is a prefix, as if it ended in a wildcard.
     literals = _tokens(host, F.concat(path, F.lit("*")), _LITERAL_TOKEN)
     options = rules.select("verdict", "rule").dropna().withColumn("token", F.explode(literals))
-    options = materialize(options, "rule-tokens")
 
-    counts = url_tokens.join(options, "token", "left_semi").groupBy("token").count()
+    # Counting before the join folds a token that most URLs have, such as "com", in the tasks that read them.
+    counts = url_tokens.groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     index = lookup(options, splittable(counts), "token").groupBy("verdict", "rule")
     index = index.agg(F.min(rarity)["token"].alias("token"))
