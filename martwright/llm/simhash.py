@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import Words, offsets_of, ranges, sizes_of, slices
 from martwright.llm.batches import spare_name, with_computed
 from martwright.llm.linking import smallest_reachable, spanning_stars
-from martwright.operators.joins import splittable, union_all
+from martwright.operators.joins import never_broadcast, splittable, union_all
 from martwright.storage.scratch import materialize, materialize_measuring
 
 SHINGLE_WORDS = 3
@@ -143,12 +143,12 @@ def _bucket_members(nodes: DataFrame, max_distance: int) -> DataFrame:
     variants = variants.selectExpr("segment", "wildcard", "value & ~wildcard AS key", "value", "size")
     zeros = variants.where("value = key").drop("value")
     ones = variants.where("value != key").drop("value").withColumnRenamed("size", "more")
-    one_bit_apart = zeros.join(ones, ["key", "wildcard", "segment"]).selectExpr(
+    one_bit_apart = zeros.join(never_broadcast(ones), ["key", "wildcard", "segment"]).selectExpr(
         "segment", "explode(array(key, key | wildcard)) AS value", "size + more AS size", "segment ^ wildcard AS mask"
     )
     # Equal segments share all their variants; one bucket stands for them all.
     equal = values.where("size > 1").withColumn("mask", F.col("segment"))
-    members = in_segments.join(one_bit_apart.unionByName(equal), ["segment", "value"])
+    members = never_broadcast(in_segments).join(one_bit_apart.unionByName(equal), ["segment", "value"])
     return members.selectExpr("mask", "node & mask AS key", "node", "size")
 
 

@@ -11,9 +11,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from martwright.llm.linking import spanning_stars
-from martwright.llm.simhash import drop_near_duplicates, group_fingerprints, group_near_duplicates
+from martwright.llm.simhash import _bucket_members, drop_near_duplicates, group_fingerprints, group_near_duplicates
+from martwright.storage.scratch import materialize
 from tests.llm.corpora import documents, odd_rows, prose, smallest_ids, words_of
-from tests.support import frame, rows_of, settings, shuffled_rows
+from tests.support import broadcast_rows, frame, rows_of, settings, shuffled_rows
 
 ROWS = [*odd_rows(), *((100 + n, f"{prose(n % 5, 400)} {prose(n, n % 7)}") for n in range(60))]
 
@@ -85,3 +86,10 @@ def test_dropping_shuffles_each_text_once_at_most(spark, broadcast_limit, shuffl
         kept = drop_near_duplicates(docs)
         assert shuffled_rows(kept) == shuffled
     assert sorted(rows_of(kept, "doc_id").elements()) == list(zip(range(200)))
+
+
+def test_the_variants_of_a_small_file_are_not_broadcast(spark):
+    nodes = materialize(spark.range(2000).selectExpr("xxhash64(id div 2) ^ (id % 2) AS node"), "nodes")
+    members = _bucket_members(nodes, 3)
+    assert broadcast_rows(members) == 0
+    assert len(rows_of(members, "node")) == 2000

@@ -68,6 +68,11 @@ def shuffled_rows(rows: DataFrame) -> int:
     return measured(rows, "shuffleRecordsWritten", "Exchange")
 
 
+def broadcast_rows(rows: DataFrame) -> int:
+    """How many rows all broadcasts of a DataFrame gather in one place."""
+    return measured(rows, "numOutputRows", "BroadcastExchange")
+
+
 def scanned_rows(rows: DataFrame) -> int:
     """How many rows all scans of a DataFrame decode."""
     return measured(rows, "numOutputRows", "Scan")
