@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.components import connected_components
-from martwright.operators.joins import lookup, splittable
+from martwright.operators.joins import lookup, never_broadcast, splittable
 from martwright.storage.scratch import materialize_measuring
 
 _LINKS_AT_ONCE = 1 << 20
@@ -39,9 +39,11 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links, counts = materialize_measuring(links.select("node", "other"), "verified-links", links=F.count("*"))
     stars = links.coalesce(math.ceil((counts["links"] + 1) / _LINKS_AT_ONCE)).mapInArrow(_as_stars, links.schema)
     components = connected_components(stars, "node", "other")
-    minima = nodes.join(components, "node").groupBy("component").agg(F.min("first").alias("smallest"))
-    reached = components.join(splittable(minima), "component")
-    return lookup(nodes, reached, "node").select("node", F.coalesce("smallest", "first").alias("smallest"))
+    linked = nodes.join(never_broadcast(components), "node")
+    minima = linked.groupBy("component").agg(F.min("first").alias("smallest"))
+    reached = never_broadcast(components).join(splittable(minima), "component")
+    labelled = lookup(nodes, never_broadcast(reached), "node")
+    return labelled.select("node", F.coalesce("smallest", "first").alias("smallest"))
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,7 +101,8 @@ def group_fingerprints(
     buckets = members.groupBy("mask", "key").agg(F.collect_set("node").alias("nodes")).select("nodes")
     links = buckets.mapInArrow(partial(_verify, max_distance), "node long, other long")
     components = smallest_reachable(nodes, links).toDF("fingerprint", "component_id")
-    return fingerprints.join(splittable(components), "fingerprint").select("id", "fingerprint", "component_id")
+    grouped = never_broadcast(fingerprints).join(splittable(components), "fingerprint")
+    return grouped.select("id", "fingerprint", "component_id")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:

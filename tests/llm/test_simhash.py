@@ -93,3 +93,10 @@ def test_the_variants_of_a_small_file_are_not_broadcast(spark):
     members = _bucket_members(nodes, 3)
     assert broadcast_rows(members) == 0
     assert len(rows_of(members, "node")) == 2000
+
+
+def test_no_table_with_a_row_per_document_is_broadcast(spark):
+    pairs = spark.range(2000).selectExpr("id", "xxhash64(id div 2) ^ (id % 2) AS fingerprint")
+    grouped = group_fingerprints(materialize(pairs, "fingerprints"))
+    assert broadcast_rows(grouped) == 0
+    assert rows_of(grouped, "id", "component_id") == Counter((number, number // 2 * 2) for number in range(2000))
