@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import matching
+from martwright.operators.joins import matching, never_broadcast
 from martwright.storage.scratch import materialize_measuring
 
 _NEVER_CROWDED = 32
@@ -50,7 +50,8 @@ def edit_distance_join(left: DataFrame, right: DataFrame, block: Sequence[str],
 
 
 def _meet(left: DataFrame, right: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    return left.join(right.withColumnRenamed(text, "matched_text"), ["_signature", *block]).drop("_signature")
+    matches = never_broadcast(right.withColumnRenamed(text, "matched_text"))
+    return left.join(matches, ["_signature", *block]).drop("_signature")
 
 
 def _segment_index(texts: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.sql_text import literal, stack
 from martwright.functions.text import folded, squeezed
 from martwright.operators.components import connected_components
-from martwright.operators.joins import lookup, splittable, union_all
+from martwright.operators.joins import lookup, never_broadcast, splittable, union_all
 from martwright.operators.similarity import edit_distance_join
 from martwright.session import in_parallel
 from martwright.sources.landing import BRANCH_TABLES, EMPLOYEE_TABLES, LAYOUT, SITE_TABLES, Landing
@@ -64,8 +64,8 @@ def match_sites_across_systems(spark: SparkSession, folder: str, max_edits: int
         F.sum("stores").alias("candidate_count"), F.min(F.struct("edits", "first_store")).alias("best")
     )
 
-    own_stores = stores.select("code", *town, F.col("street").alias("own_street"))
-    matched = lookup(lookup(sites, own_stores, ["code", *town]), splittable(candidates), address)
+    own_stores = never_broadcast(stores.select("code", *town, F.col("street").alias("own_street")))
+    matched = lookup(lookup(sites, own_stores, ["code", *town]), never_broadcast(splittable(candidates)), address)
     own_is_best = F.levenshtein("street", "own_street", max_edits) == F.col("best.edits")
     return matched.select(
         F.col("code").alias("retailer_site_code"),

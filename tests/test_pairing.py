@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter
+from datetime import date
 from itertools import combinations, product
 
 import pytest
 
 from martwright.operators.baskets import frequent_pairs
 from martwright.operators.similarity import edit_distance_join
-from tests.support import frame, rows_of
+from martwright.quality.matching import match_sites_across_systems
+from tests.landings import write_landing
+from tests.support import broadcast_rows, frame, rows_of
 
 
 def edit_distance(one, other):
@@ -45,6 +48,19 @@ def test_no_near_pair_is_missed(spark, make, max_edits):
     assert rows_of(pairs, "block", "text", "matched_text", "edits") == Counter(expected)
 
 
+def test_matching_sites_broadcasts_neither_addresses_nor_their_segments(spark, tmp_path):
+    # The addresses are made up for the test.
+    place = {"extract_date": date(2024, 1, 1), "country_code": 1}
+    premises = [
+        {**place, "source_table": table, "premises_code": first + number, "city": f"Town {number}", "address1": street}
+        for table, first, street in (("retailer_site", 0, "Quay Row 1"), ("customer_store", 1000, "quay rw 1"))
+        for number in range(200)
+    ]
+    matched = match_sites_across_systems(spark, write_landing(tmp_path, premises=premises))
+    assert broadcast_rows(matched) == 0
+    assert rows_of(matched) == Counter((number, 1000 + number, 1, 1) for number in range(200))
+
+
 @pytest.mark.parametrize(("min_baskets", "tile_size"), [(3, 512), (3, 4), (1, 7), (5, 10)])
 def test_pairs_are_counted_exactly_whatever_the_basket_sizes(spark, min_baskets, tile_size):
     generator = random.Random(4)
