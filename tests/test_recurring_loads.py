@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from martwright.model import warehouse as model
 from martwright.operators.history import BEGINNING, StaleSnapshotError
+from martwright.plans.audit import Run
+from martwright.plans.database_load import check_database
 from martwright.plans.end_to_end import run_load_cycles
 from martwright.plans.facts import rejects_table
 from martwright.plans.late_extracts import load_delivery
 from martwright.plans.rejects import retry_rejects
+from martwright.plans.reuse import Reuse
 from martwright.plans.warehouse_load import load_warehouse
 from martwright.reports.offices import employee_office_timeline
-from martwright.sources.landing import Landing
+from martwright.sources.landing import UNDATED_TABLES, Landing
 from martwright.storage.namespace import Namespace
+from martwright.storage.scratch import scratch_scope
 from tests.landings import file_lines, write_landing
 from tests.support import rows_of, stated
 
@@ -58,6 +62,26 @@ def test_only_accepted_days_enter_the_warehouse(spark, tmp_path):
     assert rows_of(cycles, *columns) == Counter((*cycle, *size) for cycle, sizes in expected.items() for size in sizes)
 
 
+def test_undated_tables_are_copied_once_but_checked_against_each_days_parents(spark, namespace, tmp_path):
+    folder = write_landing(
+        tmp_path / "landing",
+        order_header=[{"order_number": 1, "sales_branch_code": 1}],
+        order_details=[{"order_detail_code": 1, "order_number": 2}],
+        premises=[place("sales_branch", JAN, "A"), place("sales_branch", FEB, "B", premises_code=2)],
+    )
+    landing, reuse = Landing(spark, folder), Reuse(UNDATED_TABLES)
+    folders, orphans = [], []
+    for day in (JAN, FEB):
+        with scratch_scope(spark):
+            checked = check_database(Run(namespace), "sales", landing.only(F.col("extract_date") == day), reuse=reuse)
+        folders.append({draft.spec.name: draft.folder for draft in checked.drafts})
+        orphans.append([checked.counts[name]["orphan_rows"] for name in ("order_header", "order_details")])
+
+    copied_again = {name for name, first in folders[0].items() if folders[1][name] != first}
+    assert copied_again == {"retailer_site", "sales_branch", "sales_staff"}
+    assert orphans == [[0, 1], [1, 1]]
+
+
 def test_a_late_extract_completes_its_day_from_stored_state_alone(spark, namespace, tmp_path):
     def deliver(name, load_date=None, **tables):
         reopened = Namespace(spark, namespace.name, namespace.location)
