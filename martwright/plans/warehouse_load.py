@@ -12,7 +12,7 @@ from martwright.model.spec import TableSpec
 from martwright.plans import calendar, dimensions, facts
 from martwright.plans.audit import BUILD_AUDIT, Run
 from martwright.plans.validation import BuiltTable, validate, write_metrics
-from martwright.session import in_parallel, once_per_key, side_by_side
+from martwright.session import in_parallel, once_per_key, side_by_side, tune_for_facts
 from martwright.sources.base import SourceTables
 from martwright.storage.namespace import Draft, Namespace
 
@@ -37,6 +37,7 @@ def load_warehouse(
     Asking for some ``tables`` also loads the dimensions that they refer to. A late extract can withdraw
     versions, so it also reloads the stored tables that refer to its dimension.
     """
+    tune_for_facts(source.spark)
     run = Run(warehouse)
     with run.recording_errors(BUILD_AUDIT):
         build = _Build(source, warehouse, load_date, tables)

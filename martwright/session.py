@@ -19,6 +19,7 @@ Key = TypeVar("Key", bound=Hashable)
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 12
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -28,7 +29,7 @@ DEFAULT_SETTINGS = {
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Facts span a few years, so a task can write them side by side instead of sorting by year first.
-    "spark.sql.maxConcurrentOutputFileWriters": "6",
+    OPEN_FILES_SETTING: "6",
     # A load generates hundreds of classes, and micro-batches and iterative passes reuse theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
@@ -45,6 +46,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tune_for_facts(spark: SparkSession) -> None:
+    """Spare a session that was started elsewhere the sort of every fact by year. What it already sets is kept.
+
+    No result depends on this.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(OPEN_FILES_SETTING, DEFAULT_SETTINGS[OPEN_FILES_SETTING])
+
+
 @contextmanager
 def in_background(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]

@@ -1,10 +1,14 @@
-"""Submitting work from several threads."""
+"""Session settings, and submitting work from several threads."""
 
 import threading
 
 import pytest
 
+from martwright.model.warehouse import DIM_COURSE
+from martwright.plans.warehouse_load import load_warehouse
 from martwright.session import in_parallel, once_per_key
+from martwright.sources.landing import Landing
+from tests.support import settings
 
 
 def test_calls_overlap_keep_their_order_and_inherit_the_job_description(spark):
@@ -40,3 +44,13 @@ def test_threads_share_one_computation_per_key(spark):
     remembered = once_per_key(lambda key: computed.append(key) or key.upper())
     assert in_parallel(spark, remembered, "abab") == list("ABAB")
     assert sorted(computed) == ["a", "b"]
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, "6"), ("0", "0")])
+def test_a_load_writes_years_side_by_side_unless_told_otherwise(spark, namespace, empty_folder, chosen, expected):
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    with settings(spark, {open_files: chosen or "0"}):
+        if chosen is None:
+            spark.conf.unset(open_files)
+        load_warehouse(Landing(spark, empty_folder), namespace, tables=[DIM_COURSE])
+        assert spark.conf.get(open_files) == expected
