@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_parts, is_valid_month, is_valid_year, parse_date
+from martwright.functions.numbers import total
 from martwright.model import warehouse as model
 from martwright.model.spec import TableSpec
 from martwright.operators.joins import union_all
@@ -34,12 +35,16 @@ def periods_in_use(source: SourceTables, names: Iterable[str] = (*DATE_COLUMNS,
 
     def periods(name: str, rows: DataFrame) -> DataFrame:
         if name in DATE_COLUMNS:
-            rows = rows.select(parse_date(DATE_COLUMNS[name]).alias("day"))
+            # Dates repeat, and counting a text is cheaper than reading it.
+            rows = rows.groupBy(DATE_COLUMNS[name]).count().withColumn("day", parse_date(DATE_COLUMNS[name]))
+        else:
+            rows = rows.withColumn("count", F.lit(1))
         year, month = PERIOD_COLUMNS.get(name, ("year(day)", "month(day)"))
-        return rows.selectExpr(f"'{name}' AS table_name", f"bigint({year}) AS year", f"bigint({month}) AS month")
+        period = f"bigint({year}) AS year", f"bigint({month}) AS month"
+        return rows.selectExpr(f"'{name}' AS table_name", *period, "count")
 
     used = union_all([periods(name, rows) for name, rows in source.tables(names).items()])
-    return used.groupBy("table_name", "year", "month").agg(F.count("*").alias("row_count"))
+    return used.groupBy("table_name", "year", "month").agg(total("count").alias("row_count"))
 
 
 def calendar_days(periods: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from martwright.jobs import JOB_GROUPS
 from martwright.model import warehouse as model
 from martwright.operators.history import build_history, lookup_version
 from martwright.operators.joins import lookup, splittable
+from martwright.plans.calendar import periods_in_use
 from martwright.plans.warehouse_jobs import fact_returned_item
 from martwright.reports.customers import top_products_by_segment
 from martwright.reports.sales import sales_by_line_quarter
@@ -74,6 +75,12 @@ def test_a_stored_fact_is_pruned_by_year(spark, odd_folder, namespace, capsys):
     assert re.search(r"PartitionFilters: .*return_year#\d+ = 2023", plan)
 
 
+def test_the_calendar_counts_date_texts_before_it_reads_them(spark, odd_folder, capsys):
+    periods_in_use(Landing(spark, odd_folder), ["order_header"]).explain()
+    after_counting, _, before_counting = capsys.readouterr().out.rpartition("HashAggregate")
+    assert "RLIKE" in after_counting and "RLIKE" not in before_counting
+
+
 @pytest.fixture
 def hot_rows(spark):
     """A third of the rows have code 0."""
