@@ -76,8 +76,8 @@ def test_a_stored_fact_is_pruned_by_year(spark, odd_folder, namespace, capsys):
 
 
 def test_the_calendar_counts_date_texts_before_it_reads_them(spark, odd_folder, capsys):
-    periods_in_use(Landing(spark, odd_folder), ["order_header"]).explain()
-    after_counting, _, before_counting = capsys.readouterr().out.rpartition("HashAggregate")
+    plan = plan_of(periods_in_use(Landing(spark, odd_folder), ["order_header"]), capsys)
+    before_counting, _, after_counting = plan.partition(") Exchange")
     assert "RLIKE" in after_counting and "RLIKE" not in before_counting
 
 
