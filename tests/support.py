@@ -78,6 +78,18 @@ def scanned_rows(rows: DataFrame) -> int:
     return measured(rows, "numOutputRows", "Scan")
 
 
+def watch_materialized(monkeypatch: pytest.MonkeyPatch, module) -> list[DataFrame]:
+    """A list that gains every DataFrame which ``module`` hands to ``materialize_measuring``."""
+    seen, original = [], module.materialize_measuring
+
+    def watched(rows, label, **metrics):
+        seen.append(rows)
+        return original(rows, label, **metrics)
+
+    monkeypatch.setattr(module, "materialize_measuring", watched)
+    return seen
+
+
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a landing folder's tables as views."""
     database = duckdb.connect(config={"threads": 2})

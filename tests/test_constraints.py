@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from martwright.model.spec import DATE, DOUBLE, LONG, TEXT, Field, TableSpec, refers_to, text
-from martwright.operators import constraints
+from martwright.operators import constraints, key_checks
 from martwright.operators.binding import BindingError, bind_by_name, bind_by_position, coerce_types, require_types
 from martwright.operators.history import BEGINNING
 from martwright.operators.key_checks import count_orphan_rows, declared_links, key_findings
-from tests.support import frame, rows_of, settings, shuffled_rows
+from tests.support import frame, measured, rows_of, settings, shuffled_rows, watch_materialized
 
 ITEM = TableSpec("item", {"code": LONG, "price": DOUBLE, "label": TEXT}, key=("code",))
 MONTH = TableSpec("month", {"year": LONG, "month": LONG}, key=("year", "month"))
@@ -116,6 +116,24 @@ def test_the_shuffle_follows_the_distinct_keys_and_not_the_rows(spark, tables):
     assert rows_of(findings, "key_text", "row_count") == Counter([("2020|7", 100_000), ("2020|13", 100_000)])
 
 
+def test_rows_are_not_repeated_for_each_of_many_foreign_keys(spark, tables, monkeypatch):
+    roles = [f"item_{number}" for number in range(6)]
+    links = (*(refers_to("item", **{role: "code"}) for role in roles), refers_to("month", "year", "month"))
+    fact = TableSpec("fact", dict.fromkeys(["id", *roles, "year", "month"], LONG), key=("id",), foreign_keys=links)
+    items = [*["id % 2"] * 4, "nullif(id % 2, 1)", "if(id < 3, -64, 0L)"]
+    rows = spark.range(10_000).selectExpr("id", *items, "2020L", "CASE id WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE 1L END")
+    star = {
+        fact: rows.toDF(*fact.columns),
+        ITEM: frame(spark, ITEM.schema, [(0,), (1,)]),
+        MONTH: tables[MONTH],
+    }
+    passes = watch_materialized(monkeypatch, key_checks)
+    findings = key_findings(star, unique=[fact], links=declared_links(star))
+    expected = [("fact", "item_5", "missing_parent", "-64", 3), ("fact", "year,month", "missing_parent", "2020|0", 1)]
+    assert rows_of(findings, *FINDING) == Counter(expected)
+    assert measured(passes[0], "numOutputRows", "Generate") < 11_000
+
+
 def test_gaps_overlaps_and_loose_ends_are_bad_intervals(spark):
     spec = TableSpec("dim", {"code": TEXT, "valid_from": DATE, "valid_till": DATE}, business_key="code")
     march, april = date(2020, 3, 1), date(2020, 4, 1)

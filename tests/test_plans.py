@@ -10,6 +10,8 @@ from martwright.model import warehouse as model
 from martwright.operators.history import build_history, lookup_version
 from martwright.operators.joins import lookup, splittable
 from martwright.plans.calendar import periods_in_use
+from martwright.plans.dimensions import derived_dimensions
+from martwright.plans.facts import derived_fact
 from martwright.plans.warehouse_jobs import fact_returned_item
 from martwright.reports.customers import top_products_by_segment
 from martwright.reports.sales import sales_by_line_quarter
@@ -81,6 +83,14 @@ def test_the_calendar_counts_date_texts_before_it_reads_them(spark, odd_folder,
     assert "RLIKE" in after_counting and "RLIKE" not in before_counting
 
 
+def test_the_jvm_can_compile_every_stage_of_the_returns_fact(spark, odd_folder, capsys):
+    source = Landing(spark, odd_folder)
+    members = derived_dimensions(source)
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        derived_fact(model.FACT_RETURNED_ITEM, source, lambda spec: F.broadcast(members(spec))).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.fixture
 def hot_rows(spark):
     """A third of the rows have code 0."""
