@@ -12,7 +12,8 @@ from martwright.operators import constraints, key_checks
 from martwright.operators.binding import BindingError, bind_by_name, bind_by_position, coerce_types, require_types
 from martwright.operators.history import BEGINNING
 from martwright.operators.key_checks import count_orphan_rows, declared_links, key_findings
-from tests.support import frame, measured, rows_of, settings, shuffled_rows, watch_materialized
+from martwright.storage.scratch import materialize
+from tests.support import frame, measured, rows_of, scanned_rows, settings, shuffled_rows, watch_materialized
 
 ITEM = TableSpec("item", {"code": LONG, "price": DOUBLE, "label": TEXT}, key=("code",))
 MONTH = TableSpec("month", {"year": LONG, "month": LONG}, key=("year", "month"))
@@ -134,6 +135,35 @@ def test_rows_are_not_repeated_for_each_of_many_foreign_keys(spark, tables, monk
     assert measured(passes[0], "numOutputRows", "Generate") < 11_000
 
 
+def test_many_foreign_keys_share_one_scan_whatever_their_types_nulls_and_copies(spark, tables, monkeypatch):
+    tag = TableSpec("tag", {"label": TEXT}, key=("label",))
+    roles = [f"item_{number}" for number in range(5)]
+    fields = {**dict.fromkeys(["id", *roles, "year", "month"], LONG), "label": TEXT}
+    to_items = (refers_to("item", **{role: "code"}) for role in roles)
+    links = (*to_items, refers_to("month", "year", "month"), refers_to("tag", "label"))
+    fact = TableSpec("fact", fields, key=("id",), foreign_keys=links)
+    orphan = (2, 0, None, 0, 0, 64, 2020, 13, "")
+    rows = [(1, 0, 0, 0, 0, 0, 2020, 1, "a"), orphan, orphan, (3, 0, 0, 0, 0, 0, 1999, None, None), (None,)]
+    star = {
+        fact: materialize(frame(spark, fact.schema, rows), "fact"),
+        ITEM: frame(spark, ITEM.schema, [(0,)]),
+        MONTH: tables[MONTH],
+        tag: frame(spark, tag.schema, [("a",)]),
+    }
+    passes = watch_materialized(monkeypatch, key_checks)
+    assert rows_of(key_findings(star, unique=[fact], links=declared_links(star)), *FINDING) == Counter(
+        [
+            ("fact", "id", "repeated", "2", 2),
+            ("fact", "id", "null_in_key", "", 1),
+            ("fact", "item_4", "missing_parent", "64", 2),
+            ("fact", "year,month", "missing_parent", "2020|13", 2),
+            ("fact", "label", "missing_parent", "", 2),
+        ]
+    )
+    assert scanned_rows(passes[0]) == 2 * len(rows)
+    assert key_findings({**star, fact: frame(spark, fact.schema, [])}, links=declared_links(star)).isEmpty()
+
+
 def test_gaps_overlaps_and_loose_ends_are_bad_intervals(spark):
     spec = TableSpec("dim", {"code": TEXT, "valid_from": DATE, "valid_till": DATE}, business_key="code")
     march, april = date(2020, 3, 1), date(2020, 4, 1)
