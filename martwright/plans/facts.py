@@ -56,9 +56,14 @@ def rejects_table(fact: TableSpec) -> TableSpec:
     return TableSpec(f"{fact.name}_rejects", {**input_table(fact).fields, "reason": TEXT, "row_count": LONG})
 
 
-def count_input(fact: TableSpec, source: SourceTables) -> int:
-    """The number of input rows that a fact and its rejects must account for."""
+def count_input(fact: TableSpec, source: SourceTables, counted: int | None = None) -> int:
+    """The number of input rows that a fact and its rejects must account for.
+
+    Rows that the caller has ``counted`` in the source are only read again if one may stand for several.
+    """
     rows = source.table(input_table(fact).name)
+    if counted is not None and "row_count" not in rows.columns:
+        return counted
     return rows.agg(total(_copies(rows))).first()[0]
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.numbers import total
 from martwright.model import warehouse as model
@@ -15,6 +16,7 @@ from martwright.plans.validation import BuiltTable, validate, write_metrics
 from martwright.session import in_parallel, once_per_key, side_by_side, tune_for_facts
 from martwright.sources.base import SourceTables
 from martwright.storage.namespace import Draft, Namespace
+from martwright.storage.scratch import materialize_measuring
 
 
 class InvalidWarehouseError(RuntimeError):
@@ -67,6 +69,7 @@ class _Build:
         self._warehouse = warehouse
         self._asked = set(tables)
         self._window = once_per_key(lambda spec: dimensions.load_window(spec, source, warehouse, load_date))
+        self._periods_of = once_per_key(self._count_periods)
         self._calendar_of = once_per_key(self._calendar_days)
         self.specs = self._with_related(self._asked)
         self.table = once_per_key(self._write)
@@ -84,15 +87,26 @@ class _Build:
             return self._with_related(related)
         return [spec for spec in model.WAREHOUSE_TABLES.values() if spec in related]
 
-    def _calendar_days(self, source: SourceTables) -> DataFrame:
-        """The days of the years that the loaded facts use, and of the stored calendar if any fact stays as it is."""
+    def _count_periods(self, source: SourceTables) -> tuple[DataFrame, dict[str, int]]:
+        """The periods that the calendar must hold and, from the same pass, the rows of each table that has them."""
         loaded = [spec for spec in self.specs if spec in model.FACTS]
         users = loaded if self._asked.isdisjoint(model.CALENDAR_DIMENSIONS) else model.FACTS
-        years = calendar.periods_in_use(source, map(calendar.dated_by, users)).select("year")
-        if len(loaded) < len(model.FACTS) and self._warehouse.has(model.DIM_YEAR.name):
+        names = [calendar.dated_by(spec) for spec in users]
+        sizes = {name: total(F.when(F.col("table_name") == name, F.col("row_count"))) for name in names}
+        return materialize_measuring(calendar.periods_in_use(source, names), "periods", **sizes)
+
+    def _calendar_days(self, source: SourceTables) -> DataFrame:
+        """The days of the years that the loaded facts use, and of the stored calendar if any fact stays as it is."""
+        periods, _ = self._periods_of(source)
+        years = periods.select("year")
+        if any(spec not in self.specs for spec in model.FACTS) and self._warehouse.has(model.DIM_YEAR.name):
             years = years.union(self._warehouse.read(model.DIM_YEAR))
         return calendar.calendar_days(years)
 
+    def _count_input(self, spec: TableSpec) -> int:
+        _, sizes = self._periods_of(self._source)
+        return facts.count_input(spec, self._source, sizes.get(facts.input_table(spec).name))
+
     def _write(self, spec: TableSpec) -> BuiltTable:
         if spec in model.FACTS:
             return self._write_fact(spec)
@@ -112,7 +126,7 @@ class _Build:
 
     def _write_fact(self, spec: TableSpec) -> BuiltTable:
         rows = facts.fact_rows(spec, self._source, self._members)
-        steps = [partial(self._stage, spec, rows.accepted), partial(facts.count_input, spec, self._source)]
+        steps = [partial(self._stage, spec, rows.accepted), partial(self._count_input, spec)]
         if rows.rejected is not None:
             rejects = facts.rejects_table(spec)
             rejected = rows.rejected.select(rejects.columns)

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.session import small_frame
@@ -78,6 +78,28 @@ def scanned_rows(rows: DataFrame) -> int:
     return measured(rows, "numOutputRows", "Scan")
 
 
+def watch_reads(monkeypatch: pytest.MonkeyPatch, spark: SparkSession, path: str) -> list[DataFrame]:
+    """A list that gains every DataFrame over the file ``path`` that is collected or written as Parquet."""
+    seen, frames = [], type(spark.range(0))
+    collect, write = frames.collect, DataFrameWriter.parquet
+
+    def note(rows):
+        if any(name.endswith(path) for name in rows.inputFiles()):
+            seen.append(rows)
+
+    def watched_collect(rows):
+        note(rows)
+        return collect(rows)
+
+    def watched_write(writer, *arguments, **options):
+        note(writer._df)
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(frames, "collect", watched_collect)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    return seen
+
+
 def watch_materialized(monkeypatch: pytest.MonkeyPatch, module) -> list[DataFrame]:
     """A list that gains every DataFrame which ``module`` hands to ``materialize_measuring``."""
     seen, original = [], module.materialize_measuring

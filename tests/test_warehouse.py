@@ -18,7 +18,7 @@ from martwright.plans.warehouse_load import InvalidWarehouseError, load_warehous
 from martwright.sources.landing import Landing
 from martwright.storage.namespace import Namespace
 from tests.landings import EXTRACT_DATES, write_landing
-from tests.support import assert_as_stated, rows_of, stated
+from tests.support import assert_as_stated, rows_of, stated, watch_reads
 
 VERSION_STARTS = {
     model.DIM_CUSTOMER_SITE: "site_from",
@@ -227,6 +227,30 @@ def test_a_fact_that_is_loaded_alone_extends_the_calendar(spark, namespace, tmp_
     assert namespace.read(model.DIM_DATE).where("full_date = '2025-03-04'").count() == 1
 
 
+def test_one_pass_finds_the_calendar_and_counts_the_input_with_its_nulls_and_copies(
+    spark, namespace, tmp_path, monkeypatch
+):
+    attendance = {"source_table": "training", "sales_representative_code": 1, "course_code": 1}
+    folder = write_landing(
+        tmp_path / "landing",
+        code_list=[{"source_table": "course", "code": 1}],
+        person=[{"source_table": "sales_representative", "person_code": 1, "extract_date": date(2020, 1, 1)}],
+        staff_record=[
+            *({**attendance, "record_year": year} for year in (2020, 2020, 23, None)),
+            {"source_table": "training", "record_year": 2022},
+        ],
+    )
+    loaded = [model.FACT_TRAINING, model.FACT_SATISFACTION]
+    reads = watch_reads(monkeypatch, spark, "staff_record.parquet")
+    audit = load_warehouse(Landing(spark, folder), namespace, tables=loaded).where("table_name LIKE 'fact%'")
+
+    expected = [("fact_training", 5, 1, 4), ("fact_satisfaction", 0, 0, 0)]
+    assert rows_of(audit, "table_name", "input_rows", "row_count", "rejected_rows") == Counter(expected)
+    assert rows_of(namespace.read(model.DIM_YEAR)) == Counter(zip([2020, 2021, 2022]))
+    # Besides the shared pass, each fact reads its input for its rows and for its rejects.
+    assert len(reads) == 1 + 2 * len(loaded)
+
+
 def test_a_refused_source_never_reaches_the_warehouse(spark, refused_folder):
     outcome = rows_of(load_end_to_end(spark, refused_folder), "layer", "status")
     assert ("staging", "failed") in outcome and ("warehouse", "published") not in outcome
